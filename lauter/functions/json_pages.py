@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from lauter.functions import ColumnLike, as_column
+from lauter.functions import built_once
 
 # A word that no source sends.
 _SEAL = "lauter_5c1e07b9a4d2"
@@ -23,13 +23,13 @@ _STRICT = {
 }
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value a single time, however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _utf8(body: ColumnLike) -> Column:
-    return F.try_validate_utf8(as_column(body).cast("string"))
+def _utf8(body: str) -> Column:
+    return F.try_validate_utf8(F.col(body).cast("string"))
 
 
 def _strict_array(text: Column, element_type: StructType | StringType) -> Column:
@@ -45,7 +45,7 @@ def _strict_array(text: Column, element_type: StructType | StringType) -> Column
         sealed = (second[element_type.names[0]] if is_struct else second) == _SEAL
         return F.when(sealed & parsed[error].isNull(), F.get(parsed[_SEAL], 0))
 
-    return _once(F.from_json(envelope, schema, _STRICT), unwrap)
+    return _let(F.from_json(envelope, schema, _STRICT), unwrap)
 
 
 def _pad_strings(text: Column) -> Column:
@@ -54,14 +54,18 @@ def _pad_strings(text: Column) -> Column:
     return F.replace(padded, F.lit('\\" '), F.lit('\\"'))
 
 
-def element_count(body: ColumnLike) -> Column:
+@built_once
+def element_count(body: str) -> Column:
     """The number of top-level elements."""
     text = _utf8(body)
-    objects = _strict_array(text, StructType().add(_SEAL, StringType()))
-    return F.array_size(F.coalesce(objects, _strict_array(text, StringType()))).cast("long")
+    # Skipping over objects is the cheaper way, but it fails on other elements.
+    element_types = (StructType().add(_SEAL, StringType()), StringType())
+    sizes = (F.array_size(_strict_array(text, each)) for each in element_types)
+    return F.coalesce(*sizes).cast("long")
 
 
-def parse_elements(body: ColumnLike, record: StructType) -> Column:
+@built_once
+def parse_elements(body: str, record: StructType) -> Column:
     """The elements as structs of the text fields in `record`; null where one is not an object.
 
     Pages of objects take one pass. Only the others are taken apart element by element.
@@ -75,13 +79,13 @@ def parse_elements(body: ColumnLike, record: StructType) -> Column:
     return F.coalesce(_strict_array(text, record), one_by_one)
 
 
-def page_objects(body: ColumnLike) -> Column:
+def page_objects(body: str) -> Column:
     """The elements that are objects, in the form that `field_types` takes."""
     elements = _strict_array(_pad_strings(_utf8(body)), StringType())
     return F.filter(elements, lambda element: element.startswith("{"))
 
 
-def field_types(page_object: ColumnLike) -> Column:
+def field_types(page_object: str) -> Column:
     """An object's layout: the parallel arrays `names` and `types` of its top-level fields.
 
     Types tell how a value is written, so quoted digits are a 'string'. Repeated names all appear.
@@ -102,4 +106,4 @@ def field_types(page_object: ColumnLike) -> Column:
         types = F.transform(F.map_values(fields), json_type)
         return F.struct(names.alias("names"), types.alias("types"))
 
-    return _once(F.from_json(page_object, "map<string, string>"), layout)
+    return _let(F.from_json(page_object, "map<string, string>"), layout)

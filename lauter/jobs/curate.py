@@ -28,14 +28,20 @@ def curate(
     clock: datetime | None = None,
     tolerances: Mapping[str, float] = FLAG_TOLERANCES,
     strict_address: bool = False,
-) -> MergeCounts:
+) -> MergeCounts | None:
     """Upsert the newest valid run: new ids are inserted, changed ones replaced, none deleted.
 
     Written rows are stamped with `clock`. Raises `JobFailed`, before any write, if no run is
     committed, a page is unreadable or a check fails. An older run is not tried in its place.
+
+    If a merge of this run was stopped, the job only completes it and returns None. Merging once
+    more would insert a record without an id twice.
     """
-    finish_interrupted(spark, dimension)
+    completed = finish_interrupted(spark, dimension)
     run = newest_valid_run(raw.current_markers(spark))
+    if run.run_id in completed:
+        return None
+
     records = records_and_bad_pages(run.rows_of(raw.pages.read(spark)))
     cleaned = dimension_rows(records, processing_time(clock), strict_address)
     batch = materialize(cleaned.select(*dimension.schema.names, "bad_body"))
@@ -43,6 +49,6 @@ def curate(
     report = batch_report(batch, tolerances=tolerances, also=[readable_pages()])
     enforce(report, f"Run {run.run_id}")
 
-    counts = upsert(dimension, batch, ["id"], fingerprint_differs())
+    counts = upsert(dimension, batch, ["id"], fingerprint_differs(), label=run.run_id)
     log.info("Merged run %s: %s", run.run_id, counts)
     return counts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lauter.operators.cleaning import dimension_rows, flag_quality, resolve_fields
+from lauter.operators.cleaning import clean_records, dimension_rows
 from lauter.operators.joins import look_up
 from lauter.schemas import DIMENSION, INGESTION_DATE, PAGE, RECORD_NO, RUN_ID, SOURCE_RECORD, column
 from lauter.scratch import materialize
@@ -53,7 +53,7 @@ def with_reasons(records: DataFrame) -> DataFrame:
         .when(F.col("record_no") < F.col("last_record_no"), "superseded")
         .when(~F.col("has_proper_encoding"), "bad_encoding")
     )
-    judged = look_up(flag_quality(resolve_fields(originals)), repeats, ["run_id", "id"])
+    judged = look_up(clean_records(originals), repeats, ["run_id", "id"])
     return judged.select("original.*", reason.alias("reason"))
 
 

@@ -7,6 +7,7 @@ work for any column that a query does not use.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.functions import built_once
 from lauter.functions.dates import utc_midnight
 from lauter.functions.fingerprint import fingerprint
 from lauter.functions.flags import all_present, well_encoded
@@ -37,55 +38,52 @@ VALUE_COLUMNS = (
 FLAG_COLUMNS = ("has_proper_encoding", "has_geolocation", "has_address", "has_website")
 
 
-def resolve_fields(records: DataFrame, strict_address: bool = False) -> DataFrame:
-    """Merge the source's old and new fields into `state` and `address`, and type the coordinates.
-
-    The old field is used only where the new one is null. A missing address is '', which leaves
-    `has_address` true in every row; with `strict_address` it is null instead.
-    """
+@built_once
+def _resolved_fields(strict_address: bool) -> dict[str, Column]:
+    """Merge the source's old and new fields, and type the coordinates."""
     lines = (F.coalesce("address_1", "street"), "address_2", "address_3")
-    return records.withColumns(
-        {
-            "state": F.coalesce("state_province", "state"),
-            "address": join_lines(*lines, empty_as_null=strict_address),
-            **{axis: parse_number(axis) for axis in COORDINATES},
-        }
-    )
+    return {
+        "state": F.coalesce("state_province", "state"),
+        "address": join_lines(*lines, empty_as_null=strict_address),
+        **{axis: parse_number(axis) for axis in COORDINATES},
+    }
 
 
-def normalize_values(resolved: DataFrame) -> DataFrame:
-    """Remove differences of spelling only: padding, case, phone format and excess decimals."""
-    return resolved.withColumns(
-        {
-            "name": strip_spaces("name"),
-            "phone": dial_characters("phone"),
-            **{place: title_case(place) for place in CITY_KEYS},
-            **{axis: round_coordinate(axis) for axis in COORDINATES},
-        }
-    )
+@built_once
+def _values_and_flags() -> dict[str, Column]:
+    """Remove differences of spelling only, and set the flags, which are never null.
 
+    Both read the resolved fields. Normalizing cannot change a flag, so checks and filters that
+    need only the flags skip the costly casing and rounding.
+    """
+    return {
+        "name": strip_spaces("name"),
+        "phone": dial_characters("phone"),
+        **{place: title_case(place) for place in CITY_KEYS},
+        **{axis: round_coordinate(axis) for axis in COORDINATES},
+        "has_proper_encoding": well_encoded("name", "address", *CITY_KEYS),
+        "has_geolocation": all_present(*COORDINATES),
+        "has_address": all_present("address"),
+        "has_website": all_present("website_url"),
+    }
 
-def flag_quality(resolved: DataFrame) -> DataFrame:
-    """Add the four quality flags. None is ever null, and no row is dropped or repaired."""
-    return resolved.withColumns(
-        {
-            "has_proper_encoding": well_encoded("name", "address", *CITY_KEYS),
-            "has_geolocation": all_present(*COORDINATES),
-            "has_address": all_present("address"),
-            "has_website": all_present("website_url"),
-        }
-    )
+
+@built_once
+def _fingerprint() -> Column:
+    return fingerprint(DIMENSION[name] for name in VALUE_COLUMNS + FLAG_COLUMNS)
 
 
 def clean_records(records: DataFrame, strict_address: bool = False) -> DataFrame:
     """Source records with standard values, quality flags and the fingerprint `hash_merge`.
 
-    Normalizing cannot change a flag, so flags come first: checks and filters that need only
-    them skip the costly casing and rounding.
+    No row is dropped and no damage is repaired. A missing address is '', which leaves
+    `has_address` true in every row; with `strict_address` it is null and the flag false.
     """
-    flagged = flag_quality(resolve_fields(records, strict_address))
-    hashed = (DIMENSION[name] for name in VALUE_COLUMNS + FLAG_COLUMNS)
-    return normalize_values(flagged).withColumn("hash_merge", fingerprint(hashed))
+    return (
+        records.withColumns(_resolved_fields(strict_address))
+        .withColumns(_values_and_flags())
+        .withColumn("hash_merge", _fingerprint())
+    )
 
 
 def dimension_rows(

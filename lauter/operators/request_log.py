@@ -5,19 +5,20 @@ no answer, an unreadable one or an empty one. A short page does not end it, and
 gap in the page numbers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.json_pages import element_count
 from lauter.operators.pages import PAGE_KEYS, volume_problem
 from lauter.operators.ranking import first_per_group
-from lauter.scratch import materialize
 
 MAX_ATTEMPTS = 3
 FIRST_ERROR_STATUS = 400
 
 ATTEMPT_KEYS = ("run_id", "page", "attempt")
 
+PAGES_PER_BLOCK = 50_000
+
 
 def attempt_failed() -> Column:
     """Whether the request timed out or drew an error status. The body does not matter."""
@@ -46,30 +47,39 @@ def judge_runs(
     """Per run: `last_page` of its data, `total_pages`, `total_records` and its `problem`, if any.
 
     Bodies are reduced to a count where they are read, so only a few numbers per page are shuffled.
+    Pages are totalled in blocks and then blocks in runs, so that no task gets a whole run.
     """
     answer = F.struct("attempt", element_count("body").alias("n_records"))
-    pages = materialize(
+    n_records = F.col("answer.n_records")
+    fault = F.when(F.col("answer").isNull(), "fetch_failed").when(n_records.isNull(), "bad_page")
+    end = F.when(F.coalesce(n_records, F.lit(0)) == 0, F.struct("page", fault.alias("fault")))
+    pages = (
         request_log.withColumn("answer", F.when(attempt_answered(max_attempts), answer))
         .groupBy("run_id", "page")
         .agg(F.min("answer").alias("answer"))
+        .select(
+            "run_id",
+            F.floor(F.col("page") / PAGES_PER_BLOCK).alias("block"),
+            end.alias("end"),
+            F.col("page").alias("last_page"),
+            F.lit(1).alias("total_pages"),
+            n_records.alias("total_records"),
+        )
     )
-    n_records = F.col("answer.n_records")
-    fault = F.when(F.col("answer").isNull(), "fetch_failed").when(n_records.isNull(), "bad_page")
-    ends = (
-        pages.where(F.coalesce(n_records, F.lit(0)) == 0)
-        .groupBy("run_id")
-        .agg(F.min(F.struct("page", fault.alias("fault"))).alias("end"))
+    runs = _total_before_end(_total_before_end(pages, "run_id", "block"), "run_id")
+    problem = F.coalesce("end.fault", volume_problem(F.col("total_records"), min_records))
+    return runs.withColumn("problem", problem).drop("end")
+
+
+def _total_before_end(parts: DataFrame, *keys: str) -> DataFrame:
+    """Combine the parts of each group that lie before the group's first `end`."""
+    is_data = F.col("end").isNull() | (F.col("last_page") < F.col("end.page"))
+    sums = (
+        F.sum(F.when(is_data, F.col(name)).otherwise(0)).alias(name)
+        for name in ("total_pages", "total_records")
     )
-    is_data = F.coalesce(F.col("page") < F.col("end.page"), F.lit(True))
-    totals = (
-        # One row per run.
-        pages.join(F.broadcast(ends), "run_id", "left")
-        .groupBy("run_id", F.col("end.fault").alias("fault"))
-        .agg(
-            F.max(F.when(is_data, F.col("page"))).alias("last_page"),
-            F.count_if(is_data).alias("total_pages"),
-            F.sum(F.when(is_data, n_records).otherwise(0)).alias("total_records"),
-        )
+    return (
+        parts.withColumn("end", F.min("end").over(Window.partitionBy(*keys)))
+        .groupBy(*keys, "end")
+        .agg(F.max(F.when(is_data, F.col("last_page"))).alias("last_page"), *sums)
     )
-    problem = F.coalesce("fault", volume_problem(F.col("total_records"), min_records))
-    return totals.withColumn("problem", problem).drop("fault")

@@ -42,9 +42,9 @@ class RawLayer:
         self.markers.append(markers.withColumn("commit_no", F.lit(IMPORTED)))
 
     def marker_log(self, spark: SparkSession) -> DataFrame:
-        """Every marker ever written and not yet expired."""
+        """Every marker not yet expired. At three per run, they are not worth a shuffle."""
         finish_interrupted(spark, self.markers)
-        return self.markers.read(spark)
+        return self.markers.read(spark).coalesce(1)
 
     def current_markers(self, spark: SparkSession) -> DataFrame:
         """The markers that hold now."""

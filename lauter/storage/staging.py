@@ -42,21 +42,27 @@ class Stage:
         """Whether publishing has begun and not ended."""
         return files.exists(self.spark, self._note)
 
-    def publish(self, vacated: Collection[str] = (), layout: Layout | None = None) -> None:
+    def publish(
+        self, vacated: Collection[str] = (), layout: Layout | None = None, label: str = ""
+    ) -> None:
         """Put the staged rows into the table.
 
         `vacated` names partitions that lost rows; those left with none are cleared. `layout`
-        arranges rows into files, by default with `Table.balanced`.
+        arranges rows into files, by default with `Table.balanced`. `label` lets a restarted job
+        recognize its own write.
         """
         emptied = set(vacated) - self.table.partitions_of(self.rows()) if vacated else ()
-        files.write_note(self.spark, self._note, json.dumps(sorted(emptied)))
+        note = {"label": label, "emptied": sorted(emptied)}
+        files.write_note(self.spark, self._note, json.dumps(note))
         self.finish(layout)
 
-    def finish(self, layout: Layout | None = None) -> None:
-        """Do what the note asks for. Any number of attempts give the same table."""
+    def finish(self, layout: Layout | None = None) -> str:
+        """Do what the note asks for, and return its label. Trying again gives the same table."""
+        note = json.loads(files.read_note(self.spark, self._note))
         self.table.overwrite_partitions((layout or self.table.balanced)(self.rows()))
-        self.table.clear_partitions(self.spark, json.loads(files.read_note(self.spark, self._note)))
+        self.table.clear_partitions(self.spark, note["emptied"])
         files.rename(self.spark, self._note, f"{self.folder}/published.json")
+        return note["label"]
 
 
 def _staging_root(table: Table) -> str:
@@ -76,11 +82,15 @@ def staged(table: Table, rows: DataFrame) -> Iterator[Stage]:
         yield Stage(spark, table, folder)
 
 
-def finish_interrupted(spark: SparkSession, table: Table) -> None:
-    """Complete a publish that was stopped. Jobs call this before they rely on the table."""
-    root = _staging_root(table)
+def finish_interrupted(spark: SparkSession, table: Table) -> list[str]:
+    """Complete any publish that was stopped, and return the labels of those completed.
+
+    Jobs call this before they rely on the table.
+    """
+    root, labels = _staging_root(table), []
     for name in files.child_names(spark, root):
         stage = Stage(spark, table, f"{root}/{name}")
         if stage.is_publishing():
-            stage.finish()
+            labels.append(stage.finish())
             log.warning("Finished an interrupted write; %s is no longer needed", stage.folder)
+    return labels
