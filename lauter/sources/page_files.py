@@ -1,10 +1,13 @@
 """Pages as one JSON file each, in `ingestion_date=D/run_id=R/page_N.json`.
 
-This is the layout in which tools outside Spark hand pages over or expect them.
+This is the layout in which tools outside Spark hand pages over or expect them. Markers are files
+too, in the folder of their day or run.
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
+from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,9 +15,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.control import control_frame
+from lauter.operators.runs import LATEST, SUCCESS
+from lauter.sources.exports import EXPORT_SCHEMAS
 from lauter.storage import files
 
 _PAGE_PATH = r"/ingestion_date=([^/]+)/run_id=([^/]+)/[^/]*page_(\d+)\.json$"
+_MARKER_PATH = re.compile(r"ingestion_date=([^/]+)/(?:run_id=([^/]+)/)?([^/]+)$")
 
 
 def write_page_files(pages: DataFrame, folder: str) -> int:
@@ -63,3 +70,19 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("body"),
     )
+
+
+def read_marker_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the markers of the days in `folder`.
+
+    Spark's readers hide names that start with an underscore. There are only three markers per
+    run, so they are opened directly.
+    """
+    day = f"{folder}/ingestion_date=*"
+    rows = []
+    for pattern in (f"{day}/{SUCCESS}", f"{day}/{LATEST}", f"{day}/run_id=*/{SUCCESS}"):
+        for path, written_at in files.matching(spark, pattern).items():
+            found = _MARKER_PATH.search(path)
+            marker = (date.fromisoformat(found[1]), found[2], found[3])
+            rows.append((found[0], *marker, files.read_note(spark, path), written_at))
+    return control_frame(spark, rows, EXPORT_SCHEMAS["run_markers"])

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def matching(spark: SparkSession, pattern: str) -> dict[str, datetime]:
+    """The paths that match a glob pattern, each with the time of its last change."""
+    file_system, glob = _resolve(spark, pattern)
+    return {
+        status.getPath().toString(): datetime.fromtimestamp(status.getModificationTime() / 1e3, UTC)
+        for status in file_system.globStatus(glob) or ()
+    }
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not yet taken."""
     file_system, source = _resolve(spark, path)
