@@ -1,19 +1,29 @@
 """Exact similarity join of texts by the Jaccard index of their trigrams.
 
-Two sets that share enough trigrams must share one among their rarest few (Xiao, Wang, Lin and Yu,
-WWW 2008). Only texts that do are compared, in full. Words that most names have, such as
-"brewing", hardly ever bring two texts together, and equal texts are compared once.
+Equal texts are merged first. The others meet in buckets, to begin with one for each block. Two
+sets that share enough trigrams must share one among their rarest few (Xiao, Wang, Lin and Yu, WWW
+2008), two among their rarest few plus one, and so on. A crowded bucket can therefore be split by
+trigram, and again if need be, without parting a similar pair. Within a bucket a 64-bit digest
+rules out nearly all pairs (Sandes, Teodoro and Melo, 2017), and the rest are compared in full.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.text import trigrams
-from lauter.operators.joins import prefixed, with_group_totals
+from lauter.operators.joins import look_up, prefixed, with_group_totals
 from lauter.scratch import materialize
 
+# A bucket of more texts than this is split, until it is keyed by MAX_KEY_TRIGRAMS trigrams.
+MAX_BUCKET = 1000
+MAX_KEY_TRIGRAMS = 4
+
+# Texts with more trigrams than this are split only once; they would go into too many buckets.
+MAX_SPLIT_SIZE = 64
+
 # Copies of one text are paired up in tiles of about this many by this many.
 TILE_SIZE = 500
 
@@ -23,21 +33,31 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float) -> D
 
     Returns `left_id`, a greater `right_id` and their `similarity`, which is at least `threshold`.
     """
-    members = materialize(
-        with_group_totals(
-            materialize(items.select("id", "text", *block)).where(F.length("text") >= 3),
-            [*block, "text"],
-            [F.min("id").alias("text_id"), F.count("*").alias("copies")],
-            spread_by="id",
-        )
+    items = materialize(items.select("id", "text", *block)).where(F.length("text") >= 3)
+    identity = [F.min("id").alias("text_id"), F.count("*").alias("copies")]
+    texts = materialize(
+        items.groupBy(*block, "text")
+        .agg(*identity)
+        .withColumns({"block": F.struct(*block), "grams": trigrams("text")})
+        .withColumns({"size": F.size("grams"), "digest": _digest("grams")})
+        .drop(*block, "grams")
     )
-    texts = members.where(F.col("id") == F.col("text_id")).select(
-        "text_id", "copies", F.struct(*block).alias("block"), trigrams("text").alias("grams")
-    )
-    matches = _verify(_candidates(texts, threshold), texts, threshold)
-    repeated = texts.where(F.col("copies") > 1)
-    itself = repeated.select("text_id", "copies", "text_id", "copies", F.lit(1.0))
-    return _pair_members(matches.union(itself), members)
+    matches = _verify(_candidates(_bucket_entries(texts, threshold), threshold), texts, threshold)
+
+    is_repeated = F.col("copies") > 1
+    itself = texts.where(is_repeated).select("text_id", "copies", "text_id", "copies", F.lit(1.0))
+    copies = with_group_totals(items, [*block, "text"], identity, "id", having=is_repeated)
+    return _pair_copies(matches.union(itself), copies)
+
+
+def _digest(grams: str) -> Column:
+    """Each trigram flips one of 64 bits, so two digests differ in no more bits than the sets do."""
+
+    def flip(bits: Column, gram: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(gram).bitwiseAND(63))
+        return bits.bitwiseXOR(bit)
+
+    return F.aggregate(grams, F.lit(0).cast("long"), flip)
 
 
 def _at_least(value: Column) -> Column:
@@ -45,35 +65,66 @@ def _at_least(value: Column) -> Column:
     return F.ceil(value - 1e-9)
 
 
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    grams = (
-        texts.withColumn("size", F.size("grams"))
-        .withColumn("gram", F.explode_outer("grams"))
-        .select("text_id", "size", F.xxhash64("block", "gram").alias("key"))
-    )
-    shared = with_group_totals(
-        grams,
-        ["key"],
-        [F.count("*").alias("frequency")],
-        spread_by="text_id",
-        having=F.col("frequency") > 1,
+def _with_crowds(entries: DataFrame) -> DataFrame:
+    """Add the number of texts in each entry's bucket, and drop the texts that are alone."""
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    return look_up(entries, crowds, ["bucket"], "inner")
+
+
+def _rare_trigrams(entries: DataFrame, least_shared: Column) -> DataFrame:
+    """The trigrams by which each text can be split off, with their `rank` from the commonest."""
+    grams = entries.withColumn("gram", F.explode(trigrams("text"))).select(
+        "text_id", "size", F.xxhash64("bucket", "gram").alias("bucket")
     )
-    # If a trigram is the rarest that two texts share, `room` is the most that they can share.
-    commonest_first = Window.partitionBy("text_id").orderBy(F.desc("frequency"), "key")
-    ranked = materialize(
-        shared.withColumn("room", F.row_number().over(commonest_first))
-        .where(F.col("room") >= _at_least(threshold * F.col("size")))
-        .drop("frequency")
+    commonest_first = Window.partitionBy("text_id").orderBy(F.desc("crowd"), "bucket")
+    return (
+        _with_crowds(grams)
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") + MAX_KEY_TRIGRAMS > least_shared)
+        .select("text_id", F.col("bucket").alias("gram"), "rank")
     )
 
+
+def _bucket_entries(texts: DataFrame, threshold: float) -> DataFrame:
+    """One entry for each text and bucket.
+
+    `room` is the most trigrams that the text can share with another, given that those in the
+    bucket's key are the rarest they share.
+    """
+    size, least_shared = F.col("size"), _at_least(threshold * F.col("size"))
+    is_crowded = F.col("crowd") > MAX_BUCKET
+    columns = ("bucket", "text_id", "size", "digest", "room")
+    entries = _with_crowds(texts.withColumns({"bucket": F.xxhash64("block"), "room": size}))
+    rare, settled = None, []
+    for depth in range(MAX_KEY_TRIGRAMS):
+        splitting = entries.where(is_crowded & ((least_shared <= MAX_SPLIT_SIZE) | (depth == 0)))
+        if splitting.isEmpty():
+            break
+        if rare is None:
+            rare = materialize(_rare_trigrams(splitting, least_shared))
+        # A pair stays behind if it needs no further trigram, or if both texts are long.
+        stays = (least_shared <= depth) | ((size > MAX_SPLIT_SIZE) & (depth > 0))
+        settled.append(entries.where(~is_crowded | stays).select(*columns))
+        room_left = F.col("rank") + depth
+        narrower = (
+            splitting.join(rare, "text_id")
+            .where(room_left.between(least_shared, F.col("room")))
+            .withColumns({"bucket": F.xxhash64("bucket", "gram"), "room": room_left})
+        )
+        entries = materialize(_with_crowds(narrower.select(*columns)))
+    return reduce(DataFrame.union, settled, entries.select(*columns))
+
+
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     share = threshold / (1 + threshold)
-    shorter = ranked.where(F.col("room") >= _at_least(2 * share * F.col("size")))
+    shorter = entries.where(F.col("room") >= _at_least(2 * share * F.col("size")))
     needed = _at_least(share * (F.col("a_size") + F.col("b_size")))
+    by_digest = F.expr("(a_size + b_size - bit_count(a_digest ^ b_digest)) / 2")
     return (
-        prefixed(shorter, "a_", keep=["key"])
-        .join(prefixed(ranked, "b_", keep=["key"]), "key")
+        prefixed(shorter, "a_", keep=["bucket"])
+        .join(prefixed(entries, "b_", keep=["bucket"]), "bucket")
+        .where(F.least(by_digest, "a_room", "b_room") >= needed)
         .where("a_size < b_size OR a_size = b_size AND a_text_id < b_text_id")
-        .where(F.least("a_room", "b_room") >= needed)
         .select("a_text_id", "b_text_id")
         .distinct()
     )
@@ -82,26 +133,31 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     for side in ("a_", "b_"):
         candidates = candidates.join(prefixed(texts, side), f"{side}text_id")
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    similarity = common / (F.size("a_grams") + F.size("b_grams") - common)
+    common = F.size(F.array_intersect(trigrams("a_text"), trigrams("b_text")))
+    similarity = F.expr("common / (a_size + b_size - common)").alias("similarity")
     return (
         candidates.where(F.col("a_block") == F.col("b_block"))
-        .select("a_text_id", "a_copies", "b_text_id", "b_copies", similarity.alias("similarity"))
+        .withColumn("common", common)
+        .select("a_text_id", "a_copies", "b_text_id", "b_copies", similarity)
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _pair_members(matches: DataFrame, members: DataFrame) -> DataFrame:
+def _pair_copies(matches: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs of texts into pairs of ids. Tiles spread a much-copied text over many tasks."""
 
-    def n_tiles(copies: str) -> Column:
-        return F.ceil(F.col(copies) / TILE_SIZE)
+    def n_tiles(n_copies: str) -> Column:
+        return F.ceil(F.col(n_copies) / TILE_SIZE)
 
-    tiled = members.select("id", "text_id", F.pmod(F.hash("id"), n_tiles("copies")).alias("tile"))
+    tiled = copies.select("id", "text_id", F.pmod(F.hash("id"), n_tiles("copies")).alias("tile"))
     for side in ("a_", "b_"):
         tiles = F.explode(F.sequence(F.lit(0), n_tiles(f"{side}copies") - 1))
-        matches = matches.withColumn(f"{side}tile", tiles).join(
-            prefixed(tiled, side), [f"{side}text_id", f"{side}tile"]
+        only_id = F.when(F.col(f"{side}copies") == 1, F.col(f"{side}text_id"))
+        matches = (
+            matches.withColumn(f"{side}tile", tiles)
+            .join(prefixed(tiled, side), [f"{side}text_id", f"{side}tile"], "left")
+            .withColumn(f"{side}id", F.coalesce(f"{side}id", only_id))
+            .where(F.col(f"{side}id").isNotNull())
         )
     return matches.where("a_text_id != b_text_id OR a_id < b_id").select(
         F.least("a_id", "b_id").alias("left_id"),

@@ -102,8 +102,10 @@ def test_nearest_neighbours_match_all_pairs(spark):
             assert row.distance_km == pytest.approx(km[index, nearest], abs=1e-9)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
-def test_similar_pairs_match_all_pairs(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(("threshold", "max_bucket"), [(0.5, 999), (0.7, 999), (0.7, 6), (1.0, 1)])
+def test_similar_pairs_match_all_pairs(spark, monkeypatch, threshold, max_bucket):
+    monkeypatch.setattr(similarity, "MAX_BUCKET", max_bucket)
+    monkeypatch.setattr(similarity, "MAX_SPLIT_SIZE", 28)
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)
     rng = random.Random(5)
     texts = ["aaa", "aaaa", "ab", None] + ["copperkettle"] * 15 + ["copperkettles"] * 6
