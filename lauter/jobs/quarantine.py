@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lauter.operators.cleaning import clean_records, dimension_rows
-from lauter.operators.joins import look_up
+from lauter.operators.joins import broadcast_if_small, look_up
 from lauter.schemas import DIMENSION, INGESTION_DATE, PAGE, RECORD_NO, RUN_ID, SOURCE_RECORD, column
-from lauter.scratch import materialize
 from lauter.storage.tables import Table
 from lauter.storage.warehouse import Warehouse
 
@@ -39,9 +38,9 @@ def with_reasons(records: DataFrame) -> DataFrame:
     """Add the first `reason` to reject each record, or null to accept it.
 
     Of a run's records with one id, all but the last are superseded. Only the ids that do repeat
-    are joined back, so in a mostly sound run the records themselves are not shuffled.
+    are joined back, so while they are few the records themselves are not shuffled.
     """
-    repeats = materialize(
+    repeats = broadcast_if_small(
         records.where(F.col("id").isNotNull())
         .groupBy("run_id", "id")
         .agg(F.count("*").alias("copies"), F.max("record_no").alias("last_record_no"))
@@ -58,8 +57,11 @@ def with_reasons(records: DataFrame) -> DataFrame:
 
 
 def sort_records(records: DataFrame, accepted: Table, quarantine: Table) -> None:
-    """Write each record to exactly one of the two tables. Sorting a run again is harmless."""
+    """Write each record of whole runs to one of the two tables. Sorting a run again is harmless.
+
+    Accepted records are written where they are read; the few rejected ones are gathered first.
+    """
     judged = with_reasons(records)
     is_rejected = F.col("reason").isNotNull()
-    accepted.overwrite_partitions(dimension_rows(accepted.balanced(judged.where(~is_rejected))))
+    accepted.overwrite_partitions(dimension_rows(judged.where(~is_rejected)))
     quarantine.overwrite_partitions(quarantine.balanced(judged.where(is_rejected)))

@@ -1,7 +1,7 @@
 """Learning from labelled pairs whether two listings are the same business."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,9 @@ from lauter.scratch import materialize
 
 UNDECIDED = 0.5
 REGULARIZATION = 0.005
-MAX_ITERATIONS = 25
+
+# With so few features, reweighted least squares needs far fewer passes than gradient descent.
+MAX_PASSES = 6
 
 _FUZZY_TRAITS = ("name", "address")
 _EXACT_TRAITS = ("name", "address", "phone", "site", "postal_area", "city", "brewery_type")
@@ -77,9 +79,10 @@ def score_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
 
     training = training_rows(examples).withColumn("label", F.col("same_place").cast("double"))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(training)
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(examples).withColumn("score", probability)
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=REGULARIZATION, maxIter=MAX_PASSES, predictionCol="score"
+        )
+        scored = regression.fit(training).transform(examples)
     else:
         scored = examples.withColumn("score", F.lit(UNDECIDED))
     verdict = (F.col("score") >= UNDECIDED).alias("predicted_same")

@@ -27,9 +27,7 @@ FLAG_TOLERANCES = {
 # The summary keys whose nulls deserve a warning. A listing without a city is not unusual.
 EXPECTED_KEYS = ("country", "state", "brewery_type")
 
-
-def _total() -> Column:
-    return F.coalesce(F.sum("_weight"), F.lit(0))
+_TOTAL = "coalesce(sum(_weight), 0)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,8 +46,8 @@ class Check:
     def violations(self) -> Column:
         """The aggregate that counts violations within `measure`."""
         if self.violated_by is None:
-            return (_total() == 0).cast("long")
-        return F.count_if(F.col("_weight").isNotNull() & self.violated_by)
+            return F.expr(f"bigint({_TOTAL} = 0)")
+        return F.count_if(F.isnotnull("_weight") & self.violated_by)
 
 
 def non_empty() -> Check:
@@ -91,20 +89,17 @@ def measure(
         F.struct(
             F.lit(check.name).alias("check_name"),
             F.lit(check.severity).alias("severity"),
-            _total().alias("total"),
             check.violations().alias("violations"),
             F.lit(check.tolerance).cast("double").alias("threshold"),
         )
         for check in checks
     ]
-    has_tolerance = F.col("threshold").isNotNull()
-    share = F.coalesce(F.try_divide("violations", "total"), F.lit(0.0))
-    passed = F.when(has_tolerance, share <= F.col("threshold")).otherwise(F.col("violations") == 0)
     return (
         rows.groupBy(*by)
-        .agg(F.array(*results).alias("results"))
-        .select(*by, F.inline("results"))
-        .withColumns({"ratio": F.when(has_tolerance, share), "passed": passed})
+        .agg(F.expr(f"{_TOTAL} AS total"), F.array(*results).alias("results"))
+        .select(*by, "total", F.inline("results"))
+        .withColumn("ratio", F.expr("if(threshold IS NULL, NULL, violations / greatest(total, 1))"))
+        .withColumn("passed", F.expr("coalesce(ratio <= threshold, violations = 0)"))
     )
 
 

@@ -6,15 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.flags import all_of
+from lauter.scratch import materialize
 
 SALTS = 1024
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a row costs in a join's hash table, beyond its values.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Put `prefix` before all column names but those in `keep`, ready for a self-join."""
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))
 
 
+def row_bytes(columns: Sequence[str]) -> Column:
+    """A generous estimate of the memory that a row of these columns takes in a broadcast."""
+    return 2 * F.octet_length(F.concat_ws("", *columns)).cast("long") + _ROW_OVERHEAD_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Have `rows` broadcast in the next join if they fit; larger ones are joined by a shuffle.
+
+    Adaptive execution decides the same, but only after the other side was shuffled. Unless the
+    total of `row_bytes` is given, the rows are stored and measured first.
+    """
+    if n_bytes is None:
+        rows = materialize(rows)
+        n_bytes = rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0
+    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter.operators import checks
 from lauter.operators.cleaning import clean_records, dimension_rows
-from lauter.operators.joins import look_up
+from lauter.operators.joins import broadcast_if_small, look_up
 from lauter.operators.pages import volume_problem
 from lauter.operators.runs import committed_runs
 from lauter.operators.summary import location_counts
@@ -61,7 +61,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeats are found from the keys alone, and only their records are cleaned and hashed.
     """
     records, keys = read_archive(spark, data_dir), ["run_id", "id"]
-    repeats = records.groupBy(*keys).count().where(F.col("count") > 1)
+    repeats = broadcast_if_small(records.groupBy(*keys).count().where(F.col("count") > 1))
     return (
         clean_records(look_up(records, repeats, keys, "left_semi"))
         .groupBy(*keys)

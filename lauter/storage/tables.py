@@ -114,7 +114,7 @@ class Table:
     def read(self, spark: SparkSession) -> DataFrame:
         """The table by name, in declared column order, with other sessions' writes included."""
         spark.catalog.refreshTable(self.name)
-        return spark.table(self.name).select(*self.schema.names)
+        return spark.table(self.name).selectExpr(*map(_identifier, self.schema.names))
 
     def read_partitions(self, spark: SparkSession, keys: Collection[str]) -> DataFrame:
         """Some partitions only. The files of the others are not listed."""
@@ -168,4 +168,4 @@ class Table:
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         """Inserts go by position, and the catalog keeps partition columns last."""
         data_columns = (name for name in self.schema.names if name not in self.partition_by)
-        return rows.select(*data_columns, *self.partition_by)
+        return rows.selectExpr(*map(_identifier, (*data_columns, *self.partition_by)))

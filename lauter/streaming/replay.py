@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,30 +25,38 @@ class Inbox:
     def __init__(self, rows: DataFrame, shuffle_by: str, parts: int = sum(BATCHES_PER_START)):
         self.spark, self.schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self.spark, "replay")
-        self._delivered = 0
         dealt = rows.withColumn("part", F.pmod(F.xxhash64(shuffle_by), F.lit(parts)))
         dealt.write.partitionBy("part").parquet(f"{self._folder}/waiting")
         files.make_folder(self.spark, f"{self._folder}/inbox")
+        self.files_per_part = [
+            len(files.child_names(self.spark, self._waiting(part))) for part in range(parts)
+        ]
+        self._undelivered = iter(range(parts))
+
+    def _waiting(self, part: int) -> str:
+        return f"{self._folder}/waiting/part={part}"
 
     def deliver(self, parts: int) -> DataFrame:
         """Let the next `parts` arrive. Returns a stream that reads them in as many batches."""
-        n_files = 0
-        for part in range(self._delivered, self._delivered + parts):
-            waiting = f"{self._folder}/waiting/part={part}"
-            if names := files.child_names(self.spark, waiting):
-                n_files += len(names)
-                files.rename(self.spark, waiting, f"{self._folder}/inbox/delivery-{part}")
-        self._delivered += parts
-        per_batch = max(math.ceil(n_files / parts), 1)
+        due = [part for part in islice(self._undelivered, parts) if self.files_per_part[part]]
+        for part in due:
+            files.rename(self.spark, self._waiting(part), f"{self._folder}/inbox/delivery-{part}")
+        per_batch = math.ceil(sum(self.files_per_part[part] for part in due) / parts)
         return (
             self.spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=max(per_batch, 1))
             .parquet(f"{self._folder}/inbox")
         )
 
 
 def replay(start: Callable[..., StreamingQuery], *inboxes: Inbox) -> None:
-    """Run `start(*streams, schedule=...)` over the inboxes, with a stop and restart on the way."""
-    schedule = Schedule(scratch_folder(inboxes[0].spark, "progress"))
+    """Run `start(*streams, schedule=...)` over the inboxes, with a stop and restart on the way.
+
+    The input's size is known here, so state is partitioned to match it.
+    """
+    spark = inboxes[0].spark
+    widest = max(max(inbox.files_per_part) for inbox in inboxes)
+    partitions = max(spark.sparkContext.defaultParallelism, widest)
+    schedule = Schedule(scratch_folder(spark, "progress"), state_partitions=partitions)
     for batches in BATCHES_PER_START:
         start(*(inbox.deliver(batches) for inbox in inboxes), schedule=schedule).awaitTermination()

@@ -10,17 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from lauter.session import scoped_setting
 from lauter.storage.tables import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
     """Where a query keeps its progress, in a shared folder, and when it runs.
 
     With an `interval` such as '1 minute' it keeps running. Without one it works through what has
-    arrived and then stops.
+    arrived and then stops. `state_partitions` is fixed by the first start, and by default is the
+    session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
@@ -33,13 +37,16 @@ class Schedule:
                 write(batch, batch_no)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(write_adaptively)
-            .start()
         )
+        spark = stream.sparkSession
+        partitions = self.state_partitions or spark.conf.get(_PARTITIONS)
+        with scoped_setting(spark, _PARTITIONS, str(partitions)):
+            return writer.start()
 
 
 def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
