@@ -26,6 +26,10 @@ def row_bytes(columns: Sequence[str]) -> Column:
     return 2 * F.octet_length(F.concat_ws("", *columns)).cast("long") + _ROW_OVERHEAD_BYTES
 
 
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Have `rows` broadcast in the next join if they fit; larger ones are joined by a shuffle.
 
@@ -34,10 +38,21 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame
     """
     if n_bytes is None:
         rows = materialize(rows)
-        n_bytes = rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0
+        n_bytes = _total_bytes(rows)
     return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with `wanted`, drop the rows that cannot match, if that takes no shuffle.
+
+    `wanted` is read twice. If its keys are too many to broadcast, all rows are returned.
+    """
+    wanted_keys = wanted.select(*keys)
+    if _total_bytes(wanted_keys) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

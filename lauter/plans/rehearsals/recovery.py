@@ -70,7 +70,7 @@ def curate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_catalog_loss(spark: SparkSession, data_dir: str) -> dict[str, Table]:
-    """Fill both tables, repeat the set-up, drop their catalog entries and set up once more."""
+    """Fill both tables, repeat the set-up, drop them and their namespaces, and set up again."""
     warehouse = Warehouse.sandbox(spark)
     tables = {"dimension": warehouse.dimension, "summary": warehouse.summary}
     set_up(spark, warehouse)
@@ -79,6 +79,7 @@ def _after_catalog_loss(spark: SparkSession, data_dir: str) -> dict[str, Table]:
     set_up(spark, warehouse)
     for table in tables.values():
         table.unregister(spark)
+        spark.sql(f"DROP NAMESPACE {table.namespace.name}")
     set_up(spark, warehouse)
     return tables
 
@@ -98,3 +99,33 @@ def setup_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_role string, column_name string, data_type string, is_partition boolean, "
         "has_comment boolean, table_rows long",
     )
+
+
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kind, load properties, partitions and rows of each table after the same drill."""
+    rows = []
+    for role, table in _after_catalog_loss(spark, data_dir).items():
+        properties, content = table.stored_properties(spark), table.read(spark)
+        described = (properties["load_type"], properties["update_frequency"])
+        size = (len(table.partitions_of(content)), content.count())
+        rows.append((role, spark.catalog.getTable(table.name).tableType, *described, *size))
+    return control_frame(
+        spark,
+        rows,
+        "table_role string, table_type string, load_type string, update_frequency string, "
+        "n_partitions long, table_rows long",
+    )
+
+
+def ensure_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that each namespace lists after the same drill, with their row counts."""
+    rows = []
+    for table in _after_catalog_loss(spark, data_dir).values():
+        namespace = table.namespace.name
+        layer = namespace.rpartition("_")[2]
+        rows += [
+            (layer, each.name, spark.table(f"{namespace}.{each.name}").count())
+            for each in spark.catalog.listTables(namespace)
+            if not each.isTemporary
+        ]
+    return control_frame(spark, rows, "layer string, table_name string, table_rows long")

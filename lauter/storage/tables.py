@@ -39,12 +39,15 @@ class Namespace:
     """A catalog database and the folder that holds its tables."""
 
     name: str
-    location: str
+    folder: str
 
     def ensure(self, spark: SparkSession) -> None:
-        """Create the namespace if the catalog lacks it."""
+        """Create the namespace if the catalog lacks it.
+
+        Dropping a namespace deletes its location, so that lies beside the tables, not above them.
+        """
         if not spark.catalog.databaseExists(_identifier(self.name)):
-            name, location = _identifier(self.name), _literal(self.location)
+            name, location = _identifier(self.name), _literal(f"{self.folder}/managed")
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {location}")
 
 
@@ -71,7 +74,7 @@ class Table:
     @property
     def location(self) -> str:
         """The folder of the data files."""
-        return f"{self.namespace.location}/{self.short_name}"
+        return f"{self.namespace.folder}/{self.short_name}"
 
     def ddl(self) -> str:
         """The statement that creates the table where absent."""

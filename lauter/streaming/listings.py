@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lauter.operators.cleaning import clean_records, dimension_rows
+from lauter.operators.joins import narrowed_to
 from lauter.operators.merge import changed_rows, replaced_rows, stored
 from lauter.operators.snapshots import newest_records
 from lauter.operators.summary import REQUIRED_FLAGS, shift_counts, surviving_counts
@@ -15,7 +16,7 @@ from lauter.schemas import BATCH_NO, DIMENSION, RECORD_NO, RUN_ID, SUMMARY, SUMM
 from lauter.scratch import materialize
 from lauter.storage.staging import finish_interrupted, staged
 from lauter.storage.tables import Table
-from lauter.storage.upsert import upsert
+from lauter.storage.upsert import find_changes, write_changes
 from lauter.storage.warehouse import Warehouse
 from lauter.streaming.schedule import Schedule, append_once
 
@@ -45,7 +46,9 @@ def start_dimension_upsert(
     """Keep each listing's newest record. A late or repeated one never replaces a newer row."""
 
     def write(batch: DataFrame, _batch_no: int) -> None:
-        upsert(dimension, dimension_rows(newest_records(batch)), ["id"], _is_newer())
+        arrived = dimension_rows(newest_records(batch))
+        changes = find_changes(dimension, arrived, ["id"], _is_newer(), sparse=True)
+        write_changes(dimension, changes, ["id"])
 
     return schedule.start(records, write)
 
@@ -85,8 +88,9 @@ def update_counts(batch: DataFrame, batch_no: int, members: Table, counts: Table
     if not published.where(F.col("batch_no") >= batch_no).isEmpty():
         return
     columns = ("id", *_MEMBERSHIP, "run_id", "record_no")
-    known = newest_records(members.read(spark).where(F.col("batch_no") < batch_no))
-    arrived = dimension_rows(newest_records(batch)).select(*columns)
+    arrived = materialize(dimension_rows(newest_records(batch)).select(*columns))
+    earlier = members.read(spark).where(F.col("batch_no") < batch_no)
+    known = newest_records(narrowed_to(earlier, arrived, ["id"]))
     moves = materialize(changed_rows(known, arrived, ["id"], _is_newer()))
 
     append_once(members, moves, batch_no)

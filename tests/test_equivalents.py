@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lauter.plans.catalog import all_queries
-from lauter.plans.cleaning import rules
 from lauter.plans.equivalents import sql_files
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
@@ -13,7 +12,6 @@ QUERIES = all_queries()
 
 SQL_NAMES = {
     **{name: name for name in QUERIES if name in sql_files()},
-    **{name: "rule_previews" for name in QUERIES if QUERIES[name].__module__ == rules.__name__},
     "table_scan": "current_listings",
     "stream_location_summary": "location_summary",
 }
@@ -46,9 +44,9 @@ def comparisons(request, spark, data_dir, awkward_dir):
         for setting, value in SETTINGS[tables].items():
             session.conf.set(setting, value)
         result = QUERIES[name](session, folders[tables]).drop(*OPEN_COLUMNS.get(name, ()))
-        selection = ", ".join(f'"{column}"' for column in result.columns)
-        expected = sql_rows(folders[tables], SQL_NAMES[name], f"SELECT {selection} FROM result")
+        expected = sql_rows(folders[tables], SQL_NAMES[name])
         assert expected, "an empty result would prove little"
+        assert sorted(result.columns) == sorted(expected[0])
         assert_same_rows(rows_of(result), expected, result.columns)
 
     selected = [

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.operators import joins
 from lauter.operators.cleaning import dimension_rows
-from lauter.operators.joins import look_up
 from lauter.operators.pages import page_records, records_and_bad_pages
 from lauter.operators.summary import summary_rows
 from lauter.plans.catalog import all_queries
@@ -86,6 +86,20 @@ def test_a_hot_key_is_split_when_rows_look_up_their_own_totals(spark, plan_of):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     key = F.when(F.col("id") % 20 == 0, F.col("id"))
     rows = session.range(0, 200_000, 1, 8).withColumn("key", key)
-    joined = look_up(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.max("count"))
+    totals = rows.groupBy("key").count()
+    joined = joins.look_up(rows, totals, ["key"]).agg(F.sum("id"), F.max("count"))
     assert joined.collect()[0][1] == 190_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("n_keys", "fits"), [(10, True), (1000, False)])
+def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch, plan_of, n_keys, fits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, keys = session.range(5000), session.range(n_keys)
+    for joined in (
+        rows.join(joins.broadcast_if_small(keys), "id"),
+        joins.narrowed_to(rows, keys, ["id"]).join(keys, "id"),
+    ):
+        assert ("Broadcast" in plan_of(joined), joined.count()) == (fits, n_keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.control import control_frame, control_rows
+from lauter.operators import joins
 from lauter.operators.merge import fingerprint_differs
 from lauter.plans.rehearsals.recovery import Stopped, StoppingTable
 from lauter.scratch import shared_root
@@ -57,7 +58,9 @@ def registered_again(spark, table) -> Table:
     return table
 
 
-def test_upsert_inserts_replaces_and_keeps(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_upsert_inserts_replaces_and_keeps(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table = new_table(
         spark,
         ("changed", "N", "h1", "old"),
