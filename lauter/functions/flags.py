@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions import ColumnLike, as_column
 
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def all_of(conditions: Iterable[ColumnLike]) -> Column:
@@ -29,4 +29,5 @@ def all_filled(*texts: ColumnLike) -> Column:
 
 def well_encoded(*texts: ColumnLike) -> Column:
     """True if no text holds U+FFFD, the trace of a failed decoding. Null counts as clean."""
-    return ~F.concat_ws("", *texts).contains(REPLACEMENT_CHARACTER)
+    damaged = (as_column(text).contains(REPLACEMENT_CHARACTER) for text in texts)
+    return all_of(~each.eqNullSafe(True) for each in damaged)

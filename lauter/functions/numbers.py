@@ -14,7 +14,7 @@ _JAVA_LITERAL = "[0-9.][dDfFxX]"
 
 
 def parse_number(text: ColumnLike) -> Column:
-    """Read decimal text as a double. Exponents, NaN, Infinity and padding pass; the rest is null."""
+    """Read decimal text as a double, or null. Exponents, NaN, Infinity and padding are allowed."""
     text = as_column(text)
     return F.when(~text.rlike(_JAVA_LITERAL), text.try_cast("double"))
 
@@ -31,8 +31,12 @@ def number_text(number: ColumnLike) -> Column:
     they must not change with the JVM.
     """
     number = as_column(number)
-    attempts = (F.format_string(f"%.{decimals}e", number) for decimals in (14, 15, 16))
-    shortest = F.coalesce(*(F.when(text.cast("double") == number, text) for text in attempts))
+
+    def suffices(pattern: str) -> Column:
+        return F.format_string(pattern, number).try_cast("double") == number
+
+    pattern = F.when(suffices("%.14e"), "%.14e").when(suffices("%.15e"), "%.15e").otherwise("%.16e")
+    shortest = F.printf(pattern, number)
     return F.when(
         F.abs(number).between(2.0**53, sys.float_info.max),
         F.regexp_replace(shortest, r"(\.\d+?)0*e\+", "$1E"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lauter.operators.cleaning import clean_records, dimension_rows
+from lauter.operators.cleaning import dimension_rows, resolve
 from lauter.operators.joins import broadcast_if_small, look_up
 from lauter.schemas import DIMENSION, INGESTION_DATE, PAGE, RECORD_NO, RUN_ID, SOURCE_RECORD, column
 from lauter.storage.tables import Table
@@ -46,14 +46,14 @@ def with_reasons(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max("record_no").alias("last_record_no"))
         .where(F.col("copies") > 1)
     )
-    originals = records.withColumn("original", F.struct(*records.columns))
     reason = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("record_no") < F.col("last_record_no"), "superseded")
         .when(~F.col("has_proper_encoding"), "bad_encoding")
     )
-    judged = look_up(clean_records(originals), repeats, ["run_id", "id"])
-    return judged.select("original.*", reason.alias("reason"))
+    joined = look_up(records, repeats, ["run_id", "id"])
+    flagged = resolve(joined.withColumn("as_sent", F.struct(*records.columns)))
+    return flagged.select("as_sent.*", reason.alias("reason"))
 
 
 def sort_records(records: DataFrame, accepted: Table, quarantine: Table) -> None:

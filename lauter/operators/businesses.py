@@ -21,21 +21,26 @@ LOCATION_COLUMNS = ("city", "state", "country", "latitude", "longitude")
 def cluster_listings(listings: DataFrame) -> DataFrame:
     """Add `cluster_id`, the smallest id reachable by shared phones and sites, and `cluster_size`.
 
-    Listings with one phone or site are linked to the smallest id among them, not to each other,
-    so a number that a million listings share makes a million edges and no more.
+    The listings with one phone or site are represented by the smallest id among them, their hub.
+    Only a listing with two different hubs adds an edge to the graph, so a number that a million
+    listings share is a single node.
     """
     listings = materialize(listings)
     # A site has a dot and a phone has none, so the two kinds cannot be confused.
     contact = F.explode(F.array(real_phone("phone"), web_site("website_url"))).alias("contact")
-    edges = with_group_totals(
-        listings.select(F.col("id").alias("a"), contact).dropna(),
+    shared_contacts = with_group_totals(
+        listings.select("id", contact).dropna(),
         ["contact"],
-        [F.min("a").alias("b"), F.count("*").alias("users")],
-        spread_by="a",
+        [F.min("id").alias("hub"), F.count("*").alias("users")],
+        spread_by="id",
         having=F.col("users") > 1,
     )
+    linked = materialize(
+        shared_contacts.groupBy("id").agg(F.min("hub").alias("a"), F.max("hub").alias("b"))
+    )
+    labelled = linked.join(connected_components(linked), F.col("a") == F.col("node"), "left")
     clusters = with_group_totals(
-        connected_components(edges).withColumnRenamed("node", "id"),
+        labelled.select("id", F.coalesce("component", "a").alias("component")),
         ["component"],
         [F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")],
         spread_by="id",

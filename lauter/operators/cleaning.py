@@ -1,7 +1,8 @@
 """The rules that make a source record into a row of the dimension.
 
 All steps are projections of built-in functions. Other columns pass through, and Spark drops the
-work for any column that a query does not use.
+work for any column that a query does not use. `resolve` is cheap and makes rows narrower, while the
+steps after it are costly, so a query that discards most records does so in between.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,6 @@ FLAG_COLUMNS = ("has_proper_encoding", "has_geolocation", "has_address", "has_we
 
 @built_once
 def _resolved_fields(strict_address: bool) -> dict[str, Column]:
-    """Merge the source's old and new fields, and type the coordinates."""
     lines = (F.coalesce("address_1", "street"), "address_2", "address_3")
     return {
         "state": F.coalesce("state_province", "state"),
@@ -50,53 +50,62 @@ def _resolved_fields(strict_address: bool) -> dict[str, Column]:
 
 
 @built_once
-def _values_and_flags() -> dict[str, Column]:
-    """Remove differences of spelling only, and set the flags, which are never null.
+def _flags() -> dict[str, Column]:
+    return {
+        "has_proper_encoding": well_encoded("name", "address", *CITY_KEYS),
+        "has_geolocation": all_present(*COORDINATES),
+        "has_address": all_present("address"),
+        "has_website": all_present("website_url"),
+    }
 
-    Both read the resolved fields. Normalizing cannot change a flag, so checks and filters that
-    need only the flags skip the costly casing and rounding.
-    """
+
+@built_once
+def _standard_values() -> dict[str, Column]:
     return {
         "name": strip_spaces("name"),
         "phone": dial_characters("phone"),
         **{place: title_case(place) for place in CITY_KEYS},
         **{axis: round_coordinate(axis) for axis in COORDINATES},
-        "has_proper_encoding": well_encoded("name", "address", *CITY_KEYS),
-        "has_geolocation": all_present(*COORDINATES),
-        "has_address": all_present("address"),
-        "has_website": all_present("website_url"),
     }
 
 
 @built_once
-def _fingerprint() -> Column:
-    return fingerprint(DIMENSION[name] for name in VALUE_COLUMNS + FLAG_COLUMNS)
+def _stored_values() -> dict[str, Column]:
+    return {
+        **{key: empty_to_null(key) for key in STATE_KEYS},
+        "ingestion_timestamp": utc_midnight("ingestion_date"),
+        "hash_merge": fingerprint(DIMENSION[name] for name in VALUE_COLUMNS + FLAG_COLUMNS),
+    }
 
 
-def clean_records(records: DataFrame, strict_address: bool = False) -> DataFrame:
-    """Source records with standard values, quality flags and the fingerprint `hash_merge`.
+def resolve(records: DataFrame, strict_address: bool = False) -> DataFrame:
+    """Merge the source's old and new fields, type the coordinates and add the quality flags.
 
-    No row is dropped and no damage is repaired. A missing address is '', which leaves
-    `has_address` true in every row; with `strict_address` it is null and the flag false.
+    No row is dropped, no damage is repaired and no flag is null. A missing address is '', which
+    leaves `has_address` true in every row; with `strict_address` it is null and the flag false.
     """
-    return (
-        records.withColumns(_resolved_fields(strict_address))
-        .withColumns(_values_and_flags())
-        .withColumn("hash_merge", _fingerprint())
-    )
+    return records.withColumns(_resolved_fields(strict_address)).withColumns(_flags())
 
 
-def dimension_rows(
-    records: DataFrame, stamp: Column | None = None, strict_address: bool = False
-) -> DataFrame:
-    """Cleaned records as the dimension stores them.
+def normalize(resolved: DataFrame) -> DataFrame:
+    """Remove differences of spelling only: padding, case, phone format and excess decimals.
+
+    None of this can change a flag.
+    """
+    return resolved.withColumns(_standard_values())
+
+
+def for_storage(normalized: DataFrame, stamp: Column | None = None) -> DataFrame:
+    """Add `hash_merge` and `ingestion_timestamp`, which is `stamp` or the start of the run's day.
 
     A folder cannot be named by the empty string, so an empty country or state becomes null.
-    `ingestion_timestamp` is `stamp`, by default the start of the record's `ingestion_date`.
     """
-    return clean_records(records, strict_address).withColumns(
-        {
-            **{key: empty_to_null(key) for key in STATE_KEYS},
-            "ingestion_timestamp": utc_midnight("ingestion_date") if stamp is None else stamp,
-        }
-    )
+    stamped = {} if stamp is None else {"ingestion_timestamp": stamp}
+    return normalized.withColumns(_stored_values() | stamped)
+
+
+def dimension_rows(
+    records: DataFrame, stamp: Column | None = None, strict_address: bool = False
+) -> DataFrame:
+    """All steps in one: source records as the dimension stores them."""
+    return for_storage(normalize(resolve(records, strict_address)), stamp)

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from lauter.scratch import materialize
 
-# A graph that has shrunk to this many edges, some tens of megabytes, is finished in memory.
-MAX_REMAINING_EDGES = 500_000
+# A graph that has shrunk to this many edges, a few megabytes, is finished in memory.
+MAX_REMAINING_EDGES = 100_000
 
 
 def connected_components(
@@ -26,7 +26,7 @@ def connected_components(
 
     `component` is one of the component's nodes. A node linked only to itself does not appear.
     """
-    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     passes = []
     while remaining.count() > max_remaining_edges:
         leaders = materialize(_choose_leaders(remaining, seed=len(passes)))

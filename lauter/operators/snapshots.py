@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lauter.control import control_rows
-from lauter.operators.cleaning import dimension_rows
+from lauter.operators.cleaning import dimension_rows, for_storage, normalize, resolve
 from lauter.operators.ranking import first_per_group
 from lauter.schemas import DIMENSION
 
@@ -17,14 +17,19 @@ def newest_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return first_per_group(keyed, ["id", *per], [F.desc("run_id"), F.desc("record_no")])
 
 
+def newest_rows(records: DataFrame, strict_address: bool = False) -> DataFrame:
+    """Each listing's newest record as a dimension row. Only those are normalized and hashed."""
+    return for_storage(normalize(newest_records(resolve(records, strict_address))))
+
+
 def latest_listings(records: DataFrame) -> DataFrame:
-    """One dimension row per listing, from its newest record. Only the winners are cleaned."""
-    return dimension_rows(newest_records(records)).select(*DIMENSION.names)
+    """`newest_rows` in exactly the dimension's columns."""
+    return newest_rows(records).select(*DIMENSION.names)
 
 
 def observations(records: DataFrame) -> DataFrame:
     """One dimension row per listing and run, along with the archive's own columns."""
-    return dimension_rows(newest_records(records, per=["run_id"]))
+    return newest_records(dimension_rows(records), per=["run_id"])
 
 
 def timeline() -> WindowSpec:

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.operators.cleaning import FLAG_COLUMNS, VALUE_COLUMNS, clean_records, dimension_rows
+from lauter.operators.cleaning import (
+    FLAG_COLUMNS,
+    VALUE_COLUMNS,
+    dimension_rows,
+    normalize,
+    resolve,
+)
 from lauter.operators.snapshots import latest_listings
 from lauter.schemas import DIMENSION
 from lauter.sources.exports import read_archive
@@ -10,18 +16,19 @@ from lauter.sources.exports import read_archive
 
 def standardize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its name, place, address, phone and coordinates in standard form."""
-    return clean_records(read_archive(spark, data_dir)).select("record_no", "id", *VALUE_COLUMNS)
+    standard = normalize(resolve(read_archive(spark, data_dir)))
+    return standard.select("record_no", "id", *VALUE_COLUMNS)
 
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's flags for sound encoding and for having coordinates, address and website."""
-    cleaned = clean_records(read_archive(spark, data_dir))
-    return cleaned.select("record_no", "run_id", "id", *FLAG_COLUMNS)
+    flagged = resolve(read_archive(spark, data_dir))
+    return flagged.select("record_no", "run_id", "id", *FLAG_COLUMNS)
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's `hash_merge`, by which a merge tells whether the listing changed."""
-    return clean_records(read_archive(spark, data_dir)).select("record_no", "id", "hash_merge")
+    return dimension_rows(read_archive(spark, data_dir)).select("record_no", "id", "hash_merge")
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:

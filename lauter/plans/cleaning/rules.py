@@ -6,7 +6,7 @@ These answer "why does this row look like that?" and show the effect of a change
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.operators.cleaning import clean_records, dimension_rows
+from lauter.operators.cleaning import dimension_rows, normalize, resolve
 from lauter.schemas import SOURCE_FIELDS
 from lauter.sources.exports import read_archive
 
@@ -17,7 +17,7 @@ def _sent(*fields: str) -> list[Column]:
 
 def _preview(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     records = read_archive(spark, data_dir).withColumn("sent", F.struct(*SOURCE_FIELDS))
-    return clean_records(records).select("record_no", *columns)
+    return normalize(resolve(records)).select("record_no", *columns)
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:

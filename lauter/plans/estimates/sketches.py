@@ -12,10 +12,12 @@ from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.schemas import CITY_KEYS, STATE_KEYS
 from lauter.sources.exports import read_archive, read_export
 
-# Tracking this many locations keeps every estimate within 0.1% of all records, so a cut at 0.75%
-# takes in each location with 1% and none with under 0.5%.
+# Tracking and reporting this many locations per lane each cost at most 0.1% of all records in
+# accuracy, so a cut at 0.75% takes in every location with 1% and none with under 0.5%.
 TRACKED_LOCATIONS = 4096
+REPORTED_LOCATIONS = 1024
 HOT_SHARE = 0.0075
+SKETCH_LANES = 512
 
 LATENCY_QUANTILES = {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -42,21 +44,29 @@ def approx_directory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities with about 1% of all records or more, which skew any work grouped by place."""
-    locations = dimension_rows(read_archive(spark, data_dir)).select(
-        F.to_json(F.array(*CITY_KEYS)).alias("location")
-    )
-    n_reported = F.lit(int(2 / HOT_SHARE))
-    top = F.call_function("approx_top_k", F.col("location"), n_reported, F.lit(TRACKED_LOCATIONS))
+    """The cities with about 1% of all records or more, which skew any work grouped by place.
+
+    The input is dealt into lanes that each keep a frequent-items sketch, and the lanes' leading
+    counts are added up. No task receives a sketch from every input split.
+    """
+    records = read_archive(spark, data_dir)
+    total = records.count()
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    leaders = F.expr(f"approx_top_k(location, {REPORTED_LOCATIONS}, {TRACKED_LOCATIONS})")
     place = F.from_json("item", "array<string>")
     return (
-        locations.agg(top.alias("top"), F.count("*").alias("total_records"))
-        .select(F.inline("top"), "total_records")
-        .where(F.col("count") >= HOT_SHARE * F.col("total_records"))
+        dimension_rows(records.withColumn("lane", F.pmod(split, F.lit(SKETCH_LANES))))
+        .withColumn("location", F.to_json(F.array(*CITY_KEYS)))
+        .groupBy("lane")
+        .agg(leaders.alias("leaders"))
+        .select(F.inline("leaders"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_records"))
+        .where(F.col("approx_records") >= HOT_SHARE * total)
         .select(
             *(place[index].alias(key) for index, key in enumerate(CITY_KEYS)),
-            F.col("count").alias("approx_records"),
-            "total_records",
+            "approx_records",
+            F.lit(total).cast("long").alias("total_records"),
         )
     )
 

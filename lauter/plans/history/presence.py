@@ -103,7 +103,7 @@ def daily_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_day = Window.partitionBy("id").orderBy("ingestion_date")
     stays = (
-        dimension_rows(newest_records(read_archive(spark, data_dir), per=["ingestion_date"]))
+        newest_records(dimension_rows(read_archive(spark, data_dir)), per=["ingestion_date"])
         .withColumn("newest_run_id", F.max("run_id").over(by_day))
         .where(F.col("run_id") == F.col("newest_run_id"))
         .withColumn("left_on", F.lead("ingestion_date").over(by_day))

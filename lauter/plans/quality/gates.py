@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators import checks
-from lauter.operators.cleaning import clean_records, dimension_rows
+from lauter.operators.cleaning import dimension_rows, resolve
 from lauter.operators.joins import broadcast_if_small, look_up
 from lauter.operators.pages import volume_problem
 from lauter.operators.runs import committed_runs
@@ -20,13 +20,13 @@ _RATIO_COLUMNS = ("run_id", "check_name", "total", "violations", "ratio", "thres
 
 def check_batch_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six checks of each run: non-empty, unique id and the four flag tolerances."""
-    batches = clean_records(read_archive(spark, data_dir))
+    batches = resolve(read_archive(spark, data_dir))
     return checks.batch_report(batches, by=["run_id"]).select(*_RATIO_COLUMNS)
 
 
 def check_flag_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the flag tolerances of each run, which take one pass and shuffle no records."""
-    batches = clean_records(read_archive(spark, data_dir))
+    batches = resolve(read_archive(spark, data_dir))
     return checks.measure(batches, checks.flag_ratios(), by=["run_id"]).select(*_RATIO_COLUMNS)
 
 
@@ -63,7 +63,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     records, keys = read_archive(spark, data_dir), ["run_id", "id"]
     repeats = broadcast_if_small(records.groupBy(*keys).count().where(F.col("count") > 1))
     return (
-        clean_records(look_up(records, repeats, keys, "left_semi"))
+        dimension_rows(look_up(records, repeats, keys, "left_semi"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_records"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.cleaning import dimension_rows
-from lauter.operators.snapshots import newest_records
+from lauter.operators.snapshots import newest_rows
 from lauter.operators.summary import count_listings, is_countable, summary_rows
 from lauter.plans.cleaning.records import current_listings
 from lauter.schemas import SUMMARY_KEYS
@@ -28,7 +28,7 @@ def distinct_count_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_address_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary if an empty address counted as missing, beside what that would exclude."""
-    listings = dimension_rows(newest_records(read_archive(spark, data_dir)), strict_address=True)
+    listings = newest_rows(read_archive(spark, data_dir), strict_address=True)
     return (
         listings.where("has_proper_encoding")
         .groupBy(*SUMMARY_KEYS)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For Parquet files that are read once: dictionaries take longer to build than they then save.
+TRANSIENT_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.

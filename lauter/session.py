@@ -11,7 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A load runs more distinct stages than the default 100 generated classes that Spark keeps.
+    # A page is some 80 kB, so the default batch of 4096 rows would take hundreds of megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Loads and micro-batches repeat the same stages; let them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

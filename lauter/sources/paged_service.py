@@ -27,6 +27,9 @@ PAGE_SIZE = 200
 TIMEOUT_SECONDS = 30
 RETRY_PAUSE_SECONDS = 2
 
+# The most that has to be fetched again when an executor is lost.
+MAX_PAGES_PER_TASK = 4096
+
 # Asks for one page and returns HTTP status and body, or None if that page number is not in use.
 # Raises OSError if no answer arrives.
 Request = Callable[[int], tuple[int, bytes | None] | None]
@@ -119,7 +122,7 @@ class LiveSource:
             lanes.mapInArrow(self._lane_fetcher(run, end, schema), schema).write.parquet(waves[-1])
             if self._reaches_end(spark.read.schema(schema).parquet(waves[-1])):
                 return spark.read.schema(schema).parquet(*waves)
-            first, size = end, 2 * size
+            first, size = end, min(2 * size, self.connections * MAX_PAGES_PER_TASK)
         raise IngestFailed(f"{self.url} has more than {self.max_pages} pages")
 
     def _reaches_end(self, wave: DataFrame) -> bool:

@@ -45,8 +45,11 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
         wanted = control_frame(spark, wanted_files.items(), "_key string, _files long")
-        sized = rows.withColumn("_key", table.partition_key()).join(F.broadcast(wanted), "_key")
-        return sized.repartition("_key", F.pmod(F.xxhash64(*rows.columns), "_files"))
+        # Rows are dealt out by where they were staged, so that even equal rows spread evenly.
+        chunk = F.xxhash64("_metadata.file_name", F.expr("_metadata.row_index div 1024"))
+        keyed = rows.withColumns({"_key": table.partition_key(), "_chunk": chunk})
+        sized = keyed.join(F.broadcast(wanted), "_key")
+        return sized.repartition("_key", F.pmod("_chunk", "_files"))
 
     with staged(table, table.read_partitions(spark, wanted_files)) as stage:
         stage.publish(layout=one_task_per_file)

@@ -48,7 +48,8 @@ class RawLayer:
 
     def current_markers(self, spark: SparkSession) -> DataFrame:
         """The markers that hold now."""
-        return first_per_group(self.marker_log(spark), [*RUN_KEYS, "marker"], [F.desc("commit_no")])
+        newest_first = [F.desc("commit_no"), F.desc("written_at")]
+        return first_per_group(self.marker_log(spark), [*RUN_KEYS, "marker"], newest_first)
 
     def land(self, pages: DataFrame, clock: datetime | None = None) -> None:
         """Store pages under their day and run, in place of what a stopped attempt left there."""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.scratch import TRANSIENT_FILE_OPTIONS
 from lauter.storage import files
 from lauter.storage.tables import Table
 
@@ -78,7 +79,7 @@ def staged(table: Table, rows: DataFrame) -> Iterator[Stage]:
         return Stage(spark, table, folder).is_publishing()
 
     with files.working_folder(spark, _staging_root(table), keep_if=is_needed) as folder:
-        rows.to(table.schema).write.parquet(f"{folder}/rows")
+        rows.to(table.schema).write.options(**TRANSIENT_FILE_OPTIONS).parquet(f"{folder}/rows")
         yield Stage(spark, table, folder)
 
 

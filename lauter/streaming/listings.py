@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lauter.operators.cleaning import clean_records, dimension_rows
+from lauter.operators.cleaning import dimension_rows
 from lauter.operators.joins import narrowed_to
 from lauter.operators.merge import changed_rows, replaced_rows, stored
-from lauter.operators.snapshots import newest_records
+from lauter.operators.snapshots import newest_records, newest_rows
 from lauter.operators.summary import REQUIRED_FLAGS, shift_counts, surviving_counts
 from lauter.schemas import BATCH_NO, DIMENSION, RECORD_NO, RUN_ID, SUMMARY, SUMMARY_KEYS
 from lauter.scratch import materialize
@@ -46,7 +46,7 @@ def start_dimension_upsert(
     """Keep each listing's newest record. A late or repeated one never replaces a newer row."""
 
     def write(batch: DataFrame, _batch_no: int) -> None:
-        arrived = dimension_rows(newest_records(batch))
+        arrived = newest_rows(batch)
         changes = find_changes(dimension, arrived, ["id"], _is_newer(), sparse=True)
         write_changes(dimension, changes, ["id"])
 
@@ -88,7 +88,7 @@ def update_counts(batch: DataFrame, batch_no: int, members: Table, counts: Table
     if not published.where(F.col("batch_no") >= batch_no).isEmpty():
         return
     columns = ("id", *_MEMBERSHIP, "run_id", "record_no")
-    arrived = materialize(dimension_rows(newest_records(batch)).select(*columns))
+    arrived = materialize(newest_rows(batch).select(*columns))
     earlier = members.read(spark).where(F.col("batch_no") < batch_no)
     known = newest_records(narrowed_to(earlier, arrived, ["id"]))
     moves = materialize(changed_rows(known, arrived, ["id"], _is_newer()))
@@ -124,7 +124,7 @@ def start_version_feed(records: DataFrame, feed: Table, schedule: Schedule) -> S
     much-repeated record to one task. A version is new while all its sightings share a batch time.
     """
     sightings = (
-        clean_records(records.where(F.col("id").isNotNull()))
+        dimension_rows(records.where(F.col("id").isNotNull()))
         .withColumn("seen_at", F.current_timestamp())
         .groupBy("id", "hash_merge")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
 from lauter.functions.flags import all_of
 from lauter.operators.checks import FLAG_TOLERANCES
-from lauter.operators.cleaning import clean_records
+from lauter.operators.cleaning import resolve
 from lauter.operators.merge import stored
 from lauter.operators.request_log import ATTEMPT_KEYS, attempt_failed
 from lauter.schemas import RUN_ID, column
@@ -59,7 +59,7 @@ def start_quality_monitor(records: DataFrame, report: Table, schedule: Schedule)
         for name, flag in WATCHED_FLAGS.items()
     )
     windows = (
-        clean_records(records)
+        resolve(records)
         .groupBy(F.window("loaded_at", QUALITY_WINDOW), "run_id")
         .agg(F.count("*").alias("total"), *counts)
         .withColumns({"window_start": F.col("window.start"), "alert": ~tolerable})

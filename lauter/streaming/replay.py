@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.scratch import scratch_folder
+from lauter.scratch import TRANSIENT_FILE_OPTIONS, scratch_folder
 from lauter.storage import files
 from lauter.streaming.schedule import Schedule
 
@@ -26,7 +26,8 @@ class Inbox:
         self.spark, self.schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self.spark, "replay")
         dealt = rows.withColumn("part", F.pmod(F.xxhash64(shuffle_by), F.lit(parts)))
-        dealt.write.partitionBy("part").parquet(f"{self._folder}/waiting")
+        writer = dealt.write.options(**TRANSIENT_FILE_OPTIONS).partitionBy("part")
+        writer.parquet(f"{self._folder}/waiting")
         files.make_folder(self.spark, f"{self._folder}/inbox")
         self.files_per_part = [
             len(files.child_names(self.spark, self._waiting(part))) for part in range(parts)

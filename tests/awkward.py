@@ -16,9 +16,9 @@ _NAMES = [
     " copper-kettle  BREWING ",
     "Copper Kettle Brewing Co",
     "Café Brew",
-    "Café Brew",
+    "Cafe\u0301 Brew",
     "Caf� Brew",
-    "\tTabbed ",
+    "\tTabbed\u00a0",
     "a||b",
     "🍺",
     "𝔅𝔯𝔢𝔴 麦酒",
@@ -61,7 +61,7 @@ _POINTS = [
     ("", "4.2"),
     (None, None),
 ]
-_PHONES = ["555 010 0001", "(555) 010-0001", "+555+0100002", "0000000", "５５５", "n/a", *[None] * 30]
+_PHONES = ["555 010 0001", "(555) 010-0001", "+555+0100002", "0000000", "５５５", "n/a"]
 _URLS = [
     " HTTPS://WWW.Chain.example/ ",
     "chain.example//",
@@ -69,7 +69,6 @@ _URLS = [
     "www.www.other.example#top",
     "none",
     "",
-    *[None] * 20,
 ]
 _LINES = ["1 Mill Lane", " ", "", None, None]
 _BAD_BODIES = [b"", b"[{", b'{"message": "busy"}', b'["\xff"]', b"[] []", b"[1,]", b"null"]
@@ -89,8 +88,8 @@ def _odd_record(rng: random.Random, key: str | None) -> dict:
         "country": rng.choice(_COUNTRIES),
         "latitude": latitude,
         "longitude": longitude,
-        "phone": rng.choice(_PHONES),
-        "website_url": rng.choice(_URLS),
+        "phone": rng.choice(_PHONES + [None] * 30),
+        "website_url": rng.choice(_URLS + [None] * 20),
     }
 
 
@@ -108,7 +107,7 @@ def _sound_records(edition: int) -> list[dict]:
 
 def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(7)
-    keys = [None, None, "", " ", "a", "A", "a ", "é", "￿", "🍺", *map(str, range(140))]
+    keys = [None, None, "", " ", "a", "A", "a ", "é", "\uffff", "🍺", *map(str, range(140))]
     odd_runs = [
         (each, [_odd_record(rng, rng.choice(keys)) for _ in range(130)])
         for each in (run(1), run(3), run(3, 18), run(6), run(9))

@@ -126,4 +126,4 @@ def test_similar_pairs_match_all_pairs(spark, monkeypatch, threshold, max_bucket
         if block == other_block and len(a & b) / len(a | b) >= threshold
     ]
     rows = control_frame(spark, items, "id string, area string, text string")
-    assert sorted(map(tuple, similarity.similar_pairs(rows, ["area"], threshold).collect())) == expected
+    assert sorted(similarity.similar_pairs(rows, ["area"], threshold).collect()) == expected

@@ -44,7 +44,8 @@ def test_an_expected_group_without_rows_fails_only_the_non_empty_check(spark):
 
 
 @pytest.mark.parametrize(
-    ("groups", "failed"), [([], ["non_empty"]), ([("A", None, "C", "micro", 0)], ["positive_count"])]
+    ("groups", "failed"),
+    [([], ["non_empty"]), ([("A", None, "C", "micro", 0)], ["positive_count"])],
 )
 def test_enforce_raises_with_the_blocking_checks(spark, groups, failed):
     report = checks.measure(control_frame(spark, groups, SUMMARY), checks.summary_checks())

@@ -15,7 +15,7 @@ from lauter.functions.contacts import real_phone, web_host, web_site
 from lauter.functions.dates import processing_time
 from lauter.functions.numbers import number_text, parse_number, round_coordinate
 from lauter.functions.text import dial_characters, fold, strip_spaces, title_case, trigrams
-from lauter.operators.cleaning import FLAG_COLUMNS, clean_records, dimension_rows
+from lauter.operators.cleaning import FLAG_COLUMNS, dimension_rows, normalize, resolve
 from tests.builders import archive, listing, run
 from tests.comparison import rows_of
 
@@ -26,7 +26,11 @@ def apply(spark, function, values, data_type="string") -> list:
 
 
 def cleaned(spark, *records, **options) -> list:
-    return clean_records(archive(spark, (run(1), records)), **options).collect()
+    return normalize(resolve(archive(spark, (run(1), records)), **options)).collect()
+
+
+def fingerprints(spark, *records) -> list[str]:
+    return [row.hash_merge for row in dimension_rows(archive(spark, (run(1), records))).collect()]
 
 
 CASES = {
@@ -78,7 +82,8 @@ def test_numbers_print_with_the_fewest_digits(spark):
 
 
 @given(st.lists(st.text(st.characters(max_codepoint=0x52F)), min_size=100))
-@example(["São-Paulo", "한국", unicodedata.normalize("NFD", "한국"), "Ø½ �", "İ", "ΟΔΟΣ"])
+@example(["São-Paulo", "한국", unicodedata.normalize("NFD", "한국")])
+@example(["Ø½ �", "İ", "ΟΔΟΣ"])
 def test_folding_keeps_decomposed_letters_and_numbers(spark, texts):
     def folded(text: str) -> str:
         lowered = unicodedata.normalize("NFD", text).lower()
@@ -118,28 +123,29 @@ def test_flags(spark):
 
 
 def test_fingerprint_format(spark):
-    (row,) = cleaned(spark, listing("a", latitude="0.00043", longitude="-0.0", website_url=None))
+    record = listing("a", latitude="0.00043", longitude="-0.0", website_url=None)
     text = (
         "Brewery a||micro||1 Mill Lane||00100||Alderport||North||Examplia||4.3E-4||0.0||5550100"
         "||||true||true||true||false"
     )
-    assert row.hash_merge == hashlib.sha256(text.encode()).hexdigest()
+    assert fingerprints(spark, record) == [hashlib.sha256(text.encode()).hexdigest()]
 
 
 def test_fingerprint_ignores_key_spelling_and_null_against_empty(spark):
-    base, same, different = cleaned(
+    base, same, different = fingerprints(
         spark,
         listing("a", name="X", phone=None),
         listing("b", name=" X ", phone="", city="ALDERPORT", latitude="50.50000001"),
         listing("a", name="x", phone=None),
     )
-    assert base.hash_merge == same.hash_merge != different.hash_merge
+    assert base == same != different
 
 
 def test_dimension_rows_take_the_clock_and_store_no_empty_partition_value(spark):
     records = archive(spark, (run(2), [listing("a", country=" ", state_province="", city="")]))
     clock = processing_time(datetime(2025, 5, 6, 7, tzinfo=UTC))
-    (by_day,), (by_clock,) = rows_of(dimension_rows(records)), rows_of(dimension_rows(records, clock))
+    (by_day,) = rows_of(dimension_rows(records))
+    (by_clock,) = rows_of(dimension_rows(records, clock))
     assert (by_day["country"], by_day["state"], by_day["city"]) == (None, None, "")
     assert by_day["ingestion_timestamp"] == datetime(2025, 3, 2)
     assert by_clock["ingestion_timestamp"] == datetime(2025, 5, 6, 7)

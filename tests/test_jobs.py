@@ -98,7 +98,7 @@ def test_summarize_replaces_all_groups_unless_a_check_fails(spark, warehouse):
 def test_shifting_the_summary_equals_recounting(spark, warehouse):
     stay = [listing("stays"), listing("absent")]
     old = [listing("moves", city="Old"), listing("breaks"), listing("heals", name="�")]
-    new = [listing("moves", city="New"), listing("breaks", name="�"), listing("heals", city="New")]
+    new = [listing(key, city="New") for key in ("moves", "heals")] + [listing("breaks", name="�")]
     store_listings(spark, warehouse, *stay, *old)
     summarize(spark, warehouse.dimension, warehouse.summary)
 

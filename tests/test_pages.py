@@ -71,8 +71,8 @@ def test_only_strict_json_arrays_are_readable(spark):
 
 
 def test_fields_are_read_as_text_and_matched_exactly(spark):
-    content = b'[{"id": 7, "name": "\\u00e9", "City": "x", "phone": [1, {"a": true}], "y": {"state": 1}}]'
-    (record,) = page_records(pages_of(spark, content)).collect()
+    sent = {"id": 7, "name": "é", "City": "x", "phone": [1, {"a": True}], "y": {"state": 1}}
+    (record,) = page_records(pages_of(spark, body(sent))).collect()
     assert (record.id, record.name, record.phone) == ("7", "é", '[1,{"a":true}]')
     assert record.city is record.state is None
 

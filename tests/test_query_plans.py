@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lauter.operators import joins
 from lauter.operators.cleaning import dimension_rows
 from lauter.operators.pages import page_records, records_and_bad_pages
-from lauter.operators.summary import summary_rows
+from lauter.operators.summary import REQUIRED_FLAGS, summary_rows
 from lauter.plans.catalog import all_queries
 from lauter.sources.exports import read_export
 from tests.builders import archive, listing, run
@@ -70,7 +70,7 @@ def test_filters_reach_the_stored_dimension(spark, warehouse, plan_of):
     plan = plan_of(summary_rows(north), "formatted")
     assert re.search(r"PushedFilters: .*has_proper_encoding", plan)
     assert "state=North" in plan and "state=South" not in plan
-    assert columns_read(plan) == {"id", "city", "brewery_type", "has_proper_encoding", "has_address"}
+    assert columns_read(plan) == {"id", "city", "brewery_type", *REQUIRED_FLAGS}
 
 
 def test_telling_bad_pages_apart_costs_no_second_parse(spark, data_dir, plan_of):

@@ -72,7 +72,7 @@ def test_upsert_inserts_replaces_and_keeps(spark, monkeypatch, broadcast_bytes):
     counts = merge(spark, table, *((key, "N", digest, "new") for key, digest in source))
     assert counts == (1, 1, 1)
     notes = {row[0]: row[3] for row in stored_rows(spark, table)}
-    assert notes == {"changed": "new", "gone": "old", "new": "new", "same": "old", "unhashed": "old"}
+    assert notes == dict(changed="new", gone="old", new="new", same="old", unhashed="old")
 
 
 def test_a_null_key_is_inserted_every_time(spark):

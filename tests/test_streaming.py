@@ -34,7 +34,8 @@ class Feeder:
 
     def deliver(self, *row_lists: list[dict], twice: bool = False) -> None:
         for name, rows in zip(self.table_names, row_lists, strict=True):
-            frame(self.spark, name, rows).coalesce(1).write.parquet(f"{self.folder}/{name}", "append")
+            one_file = frame(self.spark, name, rows).coalesce(1)
+            one_file.write.parquet(f"{self.folder}/{name}", mode="append")
         if twice:
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 self._run(StopsAfterWriting)
