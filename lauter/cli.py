@@ -52,8 +52,9 @@ def _setup(spark: SparkSession, args: Namespace) -> Warehouse:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Copy the source into the raw layer and commit it."""
     raw, (source, runs) = _setup(spark, args).raw, _source(spark, args)
-    for outcome in ingest(spark, source, raw, runs, args.min_records, args.several_per_day):
-        outcome.raise_on_failure()
+    outcomes = ingest(spark, source, raw, runs, args.min_records, args.several_per_day)
+    if failed := [outcome.run.run_id for outcome in outcomes if not outcome.succeeded]:
+        raise JobFailed(f"These runs were not committed: {', '.join(failed)}")
 
 
 def _curate(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """Predicting the type of a listing from the words of its name and from which fields it fills."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,14 @@ from lauter.functions.text import empty_to_null, strip_spaces
 from lauter.models.holdout import role, training_rows
 from lauter.scratch import materialize
 
-# The model has one weight per hash bucket and class, whatever the size of the data. Labels rarer
-# than the commonest MAX_CLASSES are typing errors that are not worth predicting.
-HASH_BUCKETS = 2**13
+# The model has one weight per clue and class, whatever the size of the data. Labels rarer than
+# the commonest MAX_CLASSES are typing errors that are not worth predicting.
+MAX_CLUES = 8192
 MAX_CLASSES = 64
 
+# Words in fewer names than this are mostly proper names, which only add noise.
+MIN_CLUE_SHARE = 0.002
+
 
 def _clues() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"\p{L}+"), 0)
@@ -52,8 +55,10 @@ def predict_types(listings: DataFrame) -> DataFrame:
         )
 
     classes = F.lit(labels)
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASH_BUCKETS)
-    vectors = hashing.transform(examples)
+    vocabulary = CountVectorizer(
+        inputCol="clues", outputCol="features", vocabSize=MAX_CLUES, minDF=MIN_CLUE_SHARE
+    )
+    vectors = vocabulary.fit(training_rows(examples)).transform(examples)
     class_no = F.array_position(classes, F.col("label")) - 1
     training = training_rows(vectors).withColumn("class_no", class_no).where("class_no >= 0")
     model = NaiveBayes(labelCol="class_no").fit(training)
