@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.flags import all_present
-from lauter.functions.geo import grid_index
+from lauter.functions.geo import canonical_longitude, grid_index
 from lauter.models.holdout import role, training_rows
 from lauter.operators.joins import look_up
 from lauter.operators.ranking import first_per_group, most_frequent
@@ -46,7 +46,7 @@ def predict_states(located: DataFrame) -> DataFrame:
             role("id", all_present(*STATE_KEYS)).alias("role"),
             *STATE_KEYS,
             grid_index(F.col("latitude") + 90, CELLS_PER_DEGREE).alias("row"),
-            grid_index(F.col("longitude") + 180, CELLS_PER_DEGREE).alias("col"),
+            grid_index(canonical_longitude() + 180, CELLS_PER_DEGREE).alias("col"),
         )
     )
     predicted = {f"predicted_{key}": F.col(key) for key in STATE_KEYS}

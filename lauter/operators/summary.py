@@ -42,24 +42,17 @@ def shift_counts(counts: DataFrame, leaving: DataFrame, joining: DataFrame) -> D
     """Move listings between groups without recounting the others.
 
     `leaving` holds the old rows of changed listings and `joining` their new rows and those of new
-    listings, one per id. Returns every group with its `old_count` and `new_count`.
+    listings, one per id. Groups that fall to zero are dropped.
     """
 
-    def entries(rows: DataFrame, old: Column, new: Column) -> DataFrame:
-        return rows.select(*SUMMARY_KEYS, old.alias("old_count"), new.alias("new_count"))
+    def steps(listings: DataFrame, step: int) -> DataFrame:
+        return listings.where(is_countable()).select(*SUMMARY_KEYS, F.lit(step))
 
-    stored = F.col("brewery_count")
-    ledger = (
-        entries(counts, stored, stored)
-        .union(entries(leaving.where(is_countable()), F.lit(0), F.lit(-1)))
-        .union(entries(joining.where(is_countable()), F.lit(0), F.lit(1)))
+    return (
+        counts.select(*SUMMARY_KEYS, "brewery_count")
+        .union(steps(leaving, -1))
+        .union(steps(joining, 1))
+        .groupBy(*SUMMARY_KEYS)
+        .agg(F.sum("brewery_count").alias("brewery_count"))
+        .where(F.col("brewery_count") > 0)
     )
-    return ledger.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("old_count").alias("old_count"), F.sum("new_count").alias("new_count")
-    )
-
-
-def surviving_counts(shifted: DataFrame) -> DataFrame:
-    """The groups of `shift_counts` that still hold a listing, with their `brewery_count`."""
-    new_count = F.col("new_count")
-    return shifted.where(new_count > 0).select(*SUMMARY_KEYS, new_count.alias("brewery_count"))

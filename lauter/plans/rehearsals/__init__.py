@@ -1,5 +1,5 @@
 """The jobs, run end to end on exported tables in a sandbox warehouse.
 
-Each rehearsal returns what it reads back from the stored tables. The sandbox lies in the shared
-scratch folder and stays there for inspection; no live table is touched.
+A rehearsal returns the job's report or what it reads back from the stored tables. The sandbox lies
+in the shared scratch folder and stays there for inspection; no live table is touched.
 """

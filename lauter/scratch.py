@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # For Parquet files that are read once: dictionaries take longer to build than they then save.
@@ -36,3 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and cut their lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block, but as Parquet.
+
+    That is dearer to write, and pays off for wide rows of which most readers need few columns.
+    """
+    spark = rows.sparkSession
+    with files.working_folder(spark, shared_root(spark)) as folder:
+        rows.write.options(**TRANSIENT_FILE_OPTIONS).parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -79,7 +79,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 @contextmanager
 def working_folder(
-    spark: SparkSession, parent: str, keep_if: Callable[[str], bool]
+    spark: SparkSession, parent: str, keep_if: Callable[[str], bool] | None = None
 ) -> Iterator[str]:
     """Create a new folder under `parent`, and remove it after the block unless `keep_if` it."""
     folder = f"{parent}/{uuid.uuid4().hex}"
@@ -88,5 +88,5 @@ def working_folder(
     try:
         yield folder
     finally:
-        if not keep_if(folder):
+        if keep_if is None or not keep_if(folder):
             file_system.delete(made, True)

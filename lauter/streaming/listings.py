@@ -11,7 +11,7 @@ from lauter.operators.cleaning import dimension_rows
 from lauter.operators.joins import narrowed_to
 from lauter.operators.merge import changed_rows, replaced_rows, stored
 from lauter.operators.snapshots import newest_records, newest_rows
-from lauter.operators.summary import REQUIRED_FLAGS, shift_counts, surviving_counts
+from lauter.operators.summary import REQUIRED_FLAGS, shift_counts
 from lauter.schemas import BATCH_NO, DIMENSION, RECORD_NO, RUN_ID, SUMMARY, SUMMARY_KEYS
 from lauter.scratch import materialize
 from lauter.storage.staging import finish_interrupted, staged
@@ -95,7 +95,7 @@ def update_counts(batch: DataFrame, batch_no: int, members: Table, counts: Table
 
     append_once(members, moves, batch_no)
     shifted = shift_counts(published, replaced_rows(moves, _MEMBERSHIP), joining=moves)
-    with staged(counts, surviving_counts(shifted).withColumn("batch_no", F.lit(batch_no))) as stage:
+    with staged(counts, shifted.withColumn("batch_no", F.lit(batch_no))) as stage:
         stage.publish()
 
 
