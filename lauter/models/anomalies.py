@@ -31,7 +31,7 @@ def _traits() -> dict[str, tuple[Column, tuple[str, ...]]]:
 
     def symbols(text: str) -> Column:
         found = F.regexp_extract_all(text, F.lit(r"[^\p{L}\p{M}\p{N} '.&-]"), 0)
-        return F.array_join(F.sort_array(F.array_distinct(found)), "")
+        return F.concat_ws("", F.sort_array(F.array_distinct(found)))
 
     area = F.concat_ws(",", *(F.floor(F.col(axis) / AREA_DEGREES) for axis in COORDINATES))
     return {

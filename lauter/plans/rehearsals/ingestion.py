@@ -69,32 +69,31 @@ def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_pages(spark, raw)
 
 
-def _fetch_newest_run(spark: SparkSession, data_dir: str) -> tuple[RawLayer, list[RunOutcome]]:
-    """Ingest through the parallel fetcher, from a playback of the newest recorded run."""
+def _fetch_from_playback(spark: SparkSession, data_dir: str) -> tuple[RawLayer, list[RunOutcome]]:
     recorded, raw = recorded_source(spark, data_dir), _empty_raw_layer(spark)
-    runs = recorded.runs()[-1:]
     connections = spark.sparkContext.defaultParallelism
     source = LiveSource(
         "playback",
         retry_pause_seconds=0,
         connections=connections,
-        connect=playback_connection(recorded.request_log(spark, runs), connections),
+        connect=playback_connection(recorded.responses, connections),
     )
-    return raw, ingest(spark, source, raw, runs)
+    return raw, ingest(spark, source, raw, recorded.runs(), several_per_day=True)
 
 
 def live_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the directory page by page on the executors, with retries, then land and commit it.
 
-    The service is played by its newest recording, failures included. Gives the run's outcome.
+    This is done once for each recorded run, whose answers and failures play the service. Gives
+    every run's outcome.
     """
-    _, outcomes = _fetch_newest_run(spark, data_dir)
+    _, outcomes = _fetch_from_playback(spark, data_dir)
     return _outcome_rows(spark, outcomes)
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that the fetcher of `live_source_ingest` brings in, with their record counts."""
-    raw, _ = _fetch_newest_run(spark, data_dir)
+    raw, _ = _fetch_from_playback(spark, data_dir)
     return profile_pages(raw.pages.read(spark)).select(*PAGE_KEYS, "n_bytes", "n_records")
 
 

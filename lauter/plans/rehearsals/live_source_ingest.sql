@@ -1,2 +1,2 @@
 -- uses: recorded_outcomes
-SELECT * EXCLUDE (end_page) FROM recorded_outcomes ORDER BY run_id DESC LIMIT 1
+SELECT * EXCLUDE (end_page) FROM recorded_outcomes

@@ -34,8 +34,8 @@ MAX_PAGES_PER_TASK = 4096
 # Raises OSError if no answer arrives.
 Request = Callable[[int], tuple[int, bytes | None] | None]
 
-# Opens one connection per task. It is sent to the executors, so it must be picklable.
-Connect = Callable[[], AbstractContextManager[Request]]
+# Opens a connection for one task of the run with the given id. It is pickled for the executors.
+Connect = Callable[[str], AbstractContextManager[Request]]
 
 
 class PageSource(Protocol):
@@ -72,7 +72,7 @@ def http_connection(url: str, page_size: int, timeout_seconds: float) -> Connect
     """Reach the service over HTTP with keep-alive. The executors need the `requests` package."""
 
     @contextmanager
-    def connect() -> Iterator[Request]:
+    def connect(_run_id: str) -> Iterator[Request]:
         import requests
 
         with requests.Session() as session:
@@ -162,7 +162,7 @@ class LiveSource:
             return rows, False
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with connect() as request:
+            with connect(run_columns["run_id"]) as request:
                 for first in (page for batch in batches for page in batch["id"].to_pylist()):
                     for page in range(first, end, stride):
                         rows, goes_on = attempt_page(request, page)

@@ -1,4 +1,4 @@
-"""A connection that answers from a recorded run, to try the fetcher without the service."""
+"""A connection that answers from a request log, to try the fetcher without the service."""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.control import control_rows
 from lauter.scratch import scratch_folder
 from lauter.sources.paged_service import Connect, Request
 from lauter.storage import files
@@ -18,45 +19,47 @@ from lauter.storage import files
 PAGES_PER_SHARD = 256
 
 
-def playback_connection(recorded_run: DataFrame, connections: int) -> Connect:
-    """Answer the n-th request for a page as the n-th attempt was answered in `recorded_run`.
+def playback_connection(request_log: DataFrame, connections: int) -> Connect:
+    """Answer a run's n-th request for a page as its n-th attempt was answered in `request_log`.
 
     The log is laid out in shards that follow the lanes of a `LiveSource` with the same number of
-    `connections`, so each shard is read by one task, once. An attempt that was not recorded times
-    out, and pages after the last recorded one are empty.
+    `connections`, so each shard is read by one task. An attempt that was not recorded times out,
+    and pages after a run's last recorded one are empty.
     """
-    spark = recorded_run.sparkSession
+    spark = request_log.sparkSession
     folder = files.qualified(spark, scratch_folder(spark, "playback"))
-    span = connections * PAGES_PER_SHARD
-    shard = F.concat_ws("-", F.floor(F.col("page") / span), F.pmod("page", F.lit(connections)))
-    sharded = recorded_run.select("page", "attempt", "http_status", "body", shard.alias("shard"))
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
-    last_page = recorded_run.agg(F.max("page")).first()[0] or 0
     folder_uri = quote(folder, safe="/:@")
+    span = connections * PAGES_PER_SHARD
+    shard = F.expr(f"concat_ws('-', hex(run_id), page div {span}, page % {connections}) AS shard")
+    sharded = request_log.select("page", "attempt", "http_status", "body", shard)
+    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    last_pages = dict(control_rows(request_log.groupBy("run_id").agg(F.max("page"))))
 
     @contextmanager
-    def connect() -> Iterator[Request]:
+    def connect(run_id: str) -> Iterator[Request]:
         file_system, root = FileSystem.from_uri(folder_uri)
+        times_asked = defaultdict(int)
 
         @lru_cache(maxsize=1)
-        def load(name: str) -> tuple[dict, dict]:
-            replies = {}
-            selector = FileSelector(f"{root}/shard={name}", allow_not_found=True)
-            for found in file_system.get_file_info(selector):
+        def load(block: int, lane: int) -> dict[int, dict[int, dict]]:
+            pages = defaultdict(dict)
+            path = f"{root}/shard={run_id.encode().hex().upper()}-{block}-{lane}"
+            for found in file_system.get_file_info(FileSelector(path, allow_not_found=True)):
                 if found.extension == "parquet":
                     with pq.ParquetFile(found.path, filesystem=file_system) as part:
-                        rows = part.read().to_pylist()
-                    replies.update(((row["page"], row["attempt"]), row) for row in rows)
-            return replies, defaultdict(int)
+                        for batch in part.iter_batches(PAGES_PER_SHARD):
+                            for row in batch.to_pylist():
+                                pages[row["page"]][row["attempt"]] = row
+            return pages
 
         def request(page: int) -> tuple[int, bytes | None] | None:
-            if page > last_page:
+            if page > last_pages.get(run_id, 0):
                 return 200, b"[]"
-            replies, times_asked = load(f"{page // span}-{page % connections}")
-            if not any(recorded == page for recorded, _ in replies):
+            attempts = load(page // span, page % connections).get(page)
+            if attempts is None:
                 return None
             times_asked[page] += 1
-            reply = replies.get((page, times_asked[page]))
+            reply = attempts.get(times_asked[page])
             if reply is None or reply["http_status"] is None:
                 raise TimeoutError(f"No answer for page {page}")
             return reply["http_status"], reply["body"]

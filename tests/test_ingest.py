@@ -33,7 +33,7 @@ def service(n_pages: int, faults: dict[int, list]):
     """A service with one record a page. `faults` lists what a page's first attempts give."""
 
     @contextmanager
-    def connect():
+    def connect(_run_id):
         pending = {number: list(replies) for number, replies in faults.items()}
 
         def request(number):
@@ -167,7 +167,7 @@ def test_http_requests_carry_page_size_and_timeout(monkeypatch):
         return reply
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send)
-    with http_connection("https://directory.example/v1", 200, 30)() as request:
+    with http_connection("https://directory.example/v1", 200, 30)(run(1).run_id) as request:
         assert request(4) == (200, b"[\xff]")
         with pytest.raises(OSError):
             request(5)
