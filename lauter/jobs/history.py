@@ -38,7 +38,8 @@ def history_table(warehouse: Warehouse) -> Table:
 
 def rebuild_history(records: DataFrame, history: Table) -> None:
     """Replace the history by that of `records`. Absence from a run does not end a version."""
-    history.overwrite(versions(observations(records)))
+    # The versions are already spread evenly by id, so they are written without another shuffle.
+    history.overwrite_partitions(versions(observations(records)))
 
 
 def active_listings_table(warehouse: Warehouse) -> Table:

@@ -150,7 +150,8 @@ class Table:
     def overwrite_partitions(self, arranged: DataFrame) -> None:
         """Replace the partitions that occur in `arranged`. Writing the same rows again is harmless.
 
-        Rows are not shuffled here: each task writes one file for each partition that it holds.
+        An unpartitioned table is replaced whole. Rows are not shuffled here: each task writes one
+        file for each partition that it holds.
         """
         with scoped_setting(arranged.sparkSession, _OVERWRITE_MODE, "dynamic"):
             self._in_stored_order(arranged).write.insertInto(self.name, overwrite=True)

@@ -15,8 +15,8 @@ from lauter.storage.tables import Namespace, Table
 
 GOVERNANCE = {"update_frequency": "daily", "sensitive_data": "no", "needs_masking": "no"}
 
-# A page is some 80 kB. Short row groups keep a reader's batch of bodies to tens of megabytes.
-PAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "512"}
+# A page is some 80 kB. Short row groups keep a reader's batches small and the files splittable.
+PAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "64"}
 
 
 @dataclass(frozen=True)
