@@ -46,19 +46,25 @@ class Stage:
     def publish(
         self, vacated: Collection[str] = (), layout: Layout | None = None, label: str = ""
     ) -> None:
-        """Put the staged rows into the table.
+        """Put the staged rows into the table: `announce`, then `finish`."""
+        self.announce(vacated, label)
+        self.finish(layout)
+
+    def announce(self, vacated: Collection[str] = (), label: str = "") -> None:
+        """Leave the note. From here on the rows will be published, by this job or the next.
 
-        `vacated` names partitions that lost rows; those left with none are cleared. `layout`
-        arranges rows into files, by default with `Table.balanced`. `label` lets a restarted job
-        recognize its own write.
+        `vacated` names partitions that lost rows; those left with none are cleared. `label` lets
+        a restarted job recognize its own write.
         """
         emptied = set(vacated) - self.table.partitions_of(self.rows()) if vacated else ()
         note = {"label": label, "emptied": sorted(emptied)}
         files.write_note(self.spark, self._note, json.dumps(note))
-        self.finish(layout)
 
     def finish(self, layout: Layout | None = None) -> str:
-        """Do what the note asks for, and return its label. Trying again gives the same table."""
+        """Do what the note asks for, and return its label. Trying again gives the same table.
+
+        `layout` arranges the rows into files, by default with `Table.balanced`.
+        """
         note = json.loads(files.read_note(self.spark, self._note))
         self.table.overwrite_partitions((layout or self.table.balanced)(self.rows()))
         self.table.clear_partitions(self.spark, note["emptied"])

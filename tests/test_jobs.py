@@ -12,7 +12,7 @@ from lauter.jobs.daily import daily_load
 from lauter.jobs.summarize import merge_and_shift, summarize
 from lauter.operators.cleaning import dimension_rows
 from lauter.operators.snapshots import latest_listings
-from lauter.plans.rehearsals.recovery import setup_tables_job
+from lauter.plans.rehearsals.recovery import Stopped, StoppingTable, setup_tables_job
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.schemas import DIMENSION, SUMMARY
 from lauter.sources.paged_service import RecordedSource
@@ -95,7 +95,8 @@ def test_summarize_replaces_all_groups_unless_a_check_fails(spark, warehouse):
     assert city_counts(spark, warehouse) == {"New": 2}
 
 
-def test_shifting_the_summary_equals_recounting(spark, warehouse):
+@pytest.mark.parametrize("stopped_in", [None, "dimension", "summary"])
+def test_shifting_the_summary_equals_recounting(spark, warehouse, stopped_in):
     stay = [listing("stays"), listing("absent")]
     old = [listing("moves", city="Old"), listing("breaks"), listing("heals", name="�")]
     new = [listing(key, city="New") for key in ("moves", "heals")] + [listing("breaks", name="�")]
@@ -103,11 +104,28 @@ def test_shifting_the_summary_equals_recounting(spark, warehouse):
     summarize(spark, warehouse.dimension, warehouse.summary)
 
     arrivals = latest_listings(archive(spark, (run(2), [stay[0], listing("joins"), *new])))
+    tables = {"dimension": warehouse.dimension, "summary": warehouse.summary}
+    if stopped_in:
+        faulty = {**tables, stopped_in: StoppingTable.like(tables[stopped_in])}
+        with pytest.raises(Stopped):
+            merge_and_shift(arrivals, **faulty)
     for _ in range(2):
-        merge_and_shift(arrivals, warehouse.dimension, warehouse.summary)
+        merge_and_shift(arrivals, **tables)
         assert city_counts(spark, warehouse) == {"Alderport": 3, "New": 2}
 
 
+def test_a_shift_that_stopped_before_its_merge_is_not_counted_twice(spark, warehouse, monkeypatch):
+    def stop(*_arguments):
+        raise Stopped
+
+    arrivals = latest_listings(archive(spark, (run(1), [listing("a")])))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("lauter.jobs.summarize.write_changes", stop)
+        merge_and_shift(arrivals, warehouse.dimension, warehouse.summary)
+    merge_and_shift(arrivals, warehouse.dimension, warehouse.summary)
+    assert city_counts(spark, warehouse) == {"Alderport": 1}
+
+
 def test_daily_load_names_the_stage_that_failed_and_goes_on_after_a_skip(spark, warehouse):
     responses = [
         response(run(1, 6), 1, b"[]"),
