@@ -9,12 +9,6 @@ from lauter.session import build_session
 from lauter.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 
-# Inputs are tiny, so the JVM's optimizing compiler would never pay for itself.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
-)
-
 # Each example is a Spark job, so examples are few and large, and are not shrunk.
 settings.register_profile(
     "spark",
@@ -33,7 +27,7 @@ def spark():
         local_cores=8,
         settings={
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "4",
             # Without checksum files, which double the cost of writing many small partitions.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
