@@ -5,40 +5,30 @@ a constant share of the nodes whatever the shape of the graph, so a chain of a m
 tens of passes and not a million. Hubs are harmless: neighbours are only ever reduced to a minimum.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lauter.scratch import materialize
 
-# A graph that has shrunk to this many edges, a few megabytes, is finished in memory.
-MAX_REMAINING_EDGES = 100_000
-
 
-def connected_components(
-    edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (`a`, `b`), numbers or text, as (`node`, `component`).
 
     `component` is one of the component's nodes. A node linked only to itself does not appear.
     """
-    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     passes = []
-    while remaining.count() > max_remaining_edges:
-        leaders = materialize(_choose_leaders(remaining, seed=len(passes)))
+    while not remaining.isEmpty():
+        # Two passes with the same hashes absorb a star, where new ones would only halve it.
+        leaders = materialize(_choose_leaders(remaining, seed=len(passes) // 2))
         remaining = materialize(_contract(remaining, leaders))
         passes.append(leaders)
 
-    labels = materialize(_label_remainder(remaining))
+    labels = (passes.pop() if passes else remaining).toDF("node", "component")
     for leaders in reversed(passes):
         led = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(led.select("node", component))
-    return labels
+        labels = led.select("node", F.coalesce("component", "leader").alias("component"))
+    return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -56,26 +46,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ("a_leader", "b_leader")
     contracted = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return contracted.where(F.col("a") != F.col("b")).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Vectorised union-find over a graph whose size has been checked."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        encoded = ends.dictionary_encode()
-        a, b = np.split(encoded.indices.to_numpy(), 2)
-        root = np.arange(len(encoded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        nodes = encoded.dictionary
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    node_type = edges.schema["a"].dataType
-    schema = StructType().add("node", node_type).add("component", node_type)
-    return edges.coalesce(1).mapInArrow(label, schema)

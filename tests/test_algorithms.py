@@ -47,8 +47,7 @@ def test_medians_are_the_lower_middle_values(spark):
     }
 
 
-@pytest.mark.parametrize("max_remaining_edges", [0, 100, 10_000])
-def test_components_of_chains_stars_and_random_graphs(spark, max_remaining_edges):
+def test_components_of_chains_stars_and_random_graphs(spark):
     rng = random.Random(2)
     edges = [(n, n + 1) for n in range(100)]
     edges += [(1000 + n, 1000) for n in range(1, 200)] * 2
@@ -59,7 +58,7 @@ def test_components_of_chains_stars_and_random_graphs(spark, max_remaining_edges
         expected = [each for each in expected if each not in touched] + [edge.union(*touched)]
 
     graph = control_frame(spark, [*edges, (-1, -1)], "a long, b long")
-    labels = connected_components(graph, max_remaining_edges)
+    labels = connected_components(graph)
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in found)
