@@ -4,11 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.backoff import backoff_scores
+from lauter.llm.decontamination import as_items, contamination, find_leaks
+from lauter.llm.domains import domain_posteriors, train_classifier
 from lauter.llm.exact_dedup import exact_duplicates
+from lauter.llm.language_id import identify_languages, train_tagger
+from lauter.llm.mixing import draw_copies, fit_rates
+from lauter.llm.near_dedup import Similarity, near_duplicates
 from lauter.llm.sharding import assign_shards
 from lauter.llm.substring_dedup import remove_spans, repeated_spans
 from lauter.llm.support.frames import texts_of
-from lauter.llm.tables import read_table
+from lauter.llm.tables import read_domains, read_table
+
+N_SHARDS = 40
+
+# The shares of the training tokens: all the clean text, some of the noisy, and nothing toxic.
+TARGET_MIX = {"clean": 0.9, "noisy": 0.1, "toxic": 0.0}
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how much of them."""
+    documents = read_table(spark, data_dir, "documents")
+    items = as_items(read_table(spark, data_dir, "benchmark"))
+    return contamination(documents, find_leaks(documents, items))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document. A third is `held_out` to measure the accuracy."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predictions = identify_languages(documents, train_tagger(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +51,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents")
     digests = texts_of(documents).select("doc_id", F.crc32("text").alias("text_crc32"))
-    return _with_digests(assign_shards(documents, n_shards=40), digests).select(
+    return _with_digests(assign_shards(documents, N_SHARDS), digests).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -37,6 +62,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likely domains, and its rate and copies in a corpus with the `TARGET_MIX`."""
+    return target_mixture(read_table(spark, data_dir, "documents"), read_domains(spark, data_dir))
+
+
+def target_mixture(documents: DataFrame, domains: DataFrame) -> DataFrame:
+    """Classify documents by the labelled `domains`, and draw the `TARGET_MIX` without repeats."""
+    memberships = domain_posteriors(documents, train_classifier(documents, domains))
+    return draw_copies(fit_rates(memberships, TARGET_MIX))
+
+
 def stupid_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
     return backoff_scores(read_table(spark, data_dir, "documents"))
@@ -53,6 +89,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remainders.withColumn("kept_sha256", F.sha2(spaced, 256)).drop("text")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 3-word shingles that agree to 85% or more."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates(documents, Similarity(shingle_words=3, threshold=0.85))
+
+
 def _with_digests(results: DataFrame, digests: DataFrame) -> DataFrame:
     """Add the digest column. Should an id have several texts, it shows the smallest digest."""
     name = digests.columns[-1]

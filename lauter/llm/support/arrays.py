@@ -1,4 +1,4 @@
-"""Ragged arrays inside a task: flat values, and `bounds` such that row i is `[bounds[i], bounds[i + 1])`."""
+"""Ragged arrays inside a task: row i is `values[bounds[i] : bounds[i + 1]]`."""
 
 from collections.abc import Iterable, Iterator
 
@@ -8,18 +8,23 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 # Text that a task works on at once. Its working arrays take some thirty times as much.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+# So many 64-bit values stay in the processor's cache from one array operation to the next.
+_CACHED_VALUES = 2**15
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed bijection of unsigned 64-bit integers: the output function of SplitMix64."""
-    mixed = values + np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    result = values.ravel() + np.uint64(0x9E3779B97F4A7C15)
+    for start in range(0, len(result), _CACHED_VALUES):
+        mixed = result[start : start + _CACHED_VALUES]
+        mixed ^= mixed >> np.uint64(30)
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(27)
+        mixed *= np.uint64(0x94D049BB133111EB)
+        mixed ^= mixed >> np.uint64(31)
+    return result.reshape(values.shape)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

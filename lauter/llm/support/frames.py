@@ -25,6 +25,11 @@ def texts_of(documents: DataFrame) -> DataFrame:
     )
 
 
+def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `doc_id` is among the `chosen`."""
+    return documents.join(chosen.select("doc_id"), "doc_id", "left_semi").select(documents["*"])
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores a DataFrame in the shared folder until the block ends.

@@ -15,9 +15,10 @@ _GRAM_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is `data[starts[i]:ends[i]]`, and `bounds` divides the words among the texts."""
+    """Word i is `data[starts[i]:ends[i]]`. `offsets` divides bytes among texts, `bounds` words."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -52,7 +53,7 @@ class Words:
         edge[offsets] = True
         starts = np.flatnonzero(edge[:-1] & inside)
         ends = np.flatnonzero(edge[1:] & inside) + 1
-        return cls(data, starts, ends, np.searchsorted(starts, offsets))
+        return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -66,6 +67,14 @@ class Words:
         """The words at which `length` consecutive words of one text begin."""
         return ranges(self.bounds[:-1], np.maximum(self.counts() - length + 1, 0))
 
+    def character_offsets(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Where in its text each stretch from word `first` to word `last` starts and ends."""
+        origins = self.offsets[np.searchsorted(self.bounds, first, side="right") - 1]
+        in_bytes = np.stack([origins, self.starts[first], self.ends[last]])
+        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        in_characters = in_bytes - np.searchsorted(continuations, in_bytes)
+        return (in_characters[1:] - in_characters[0]).astype(np.int32)
+
     def hashes(self) -> np.ndarray:
         """A hash of each whole word, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

@@ -8,8 +8,19 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `labels` as a `domain`: toxic, or else clean or noisy by quality. Null where unsure."""
+    domain = (
+        F.when(F.col("toxic") == 1, "toxic")
+        .when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
+        .when((F.col("toxic") == 0) & (F.col("quality") == 0), "noisy")
+    )
+    return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))

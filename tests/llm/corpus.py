@@ -65,3 +65,16 @@ def tuples_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+SYLLABLES = {
+    "aa": "ka ki ku ta ti na ni ma".split(),
+    "bb": "sch ung ber ein öl ma keit zu".split(),
+    "cc": "ло ми да ре ну ста ков ще".split(),
+}
+
+
+def speech(rng: random.Random, language: str, n_words: int) -> str:
+    """Words of an invented language."""
+    syllables = SYLLABLES[language]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n_words))
