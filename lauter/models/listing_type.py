@@ -1,23 +1,20 @@
 """Predicting the type of a listing from the words of its name and from which fields it fills."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.control import control_rows
 from lauter.functions.flags import all_filled
 from lauter.functions.text import empty_to_null, strip_spaces
 from lauter.models.holdout import role, training_rows
 from lauter.scratch import materialize
 
-# The model has one weight per clue and class, whatever the size of the data. Labels rarer than
-# the commonest MAX_CLASSES are typing errors that are not worth predicting.
-MAX_CLUES = 8192
-MAX_CLASSES = 64
-
-# Words in fewer names than this are mostly proper names, which only add noise.
-MIN_CLUE_SHARE = 0.002
+# Every word counts. Hashing keeps the model at this many weights per label, whatever the data.
+N_FEATURES = 2**14
+SMOOTHING = 0.1
 
 
 def _clues() -> Column:
@@ -47,21 +44,19 @@ def predict_types(listings: DataFrame) -> DataFrame:
             _clues().alias("clues"),
         )
     )
-    frequent = training_rows(examples).groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in frequent.take(MAX_CLASSES)]
+    distinct = training_rows(examples).select("label").distinct()
+    labels = sorted(row.label for row in control_rows(distinct))
     if not labels:
         return examples.drop("clues").withColumns(
             {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
 
     classes = F.lit(labels)
-    vocabulary = CountVectorizer(
-        inputCol="clues", outputCol="features", vocabSize=MAX_CLUES, minDF=MIN_CLUE_SHARE
-    )
-    vectors = vocabulary.fit(training_rows(examples)).transform(examples)
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=N_FEATURES)
+    vectors = hashing.transform(examples)
     class_no = F.array_position(classes, F.col("label")) - 1
-    training = training_rows(vectors).withColumn("class_no", class_no).where("class_no >= 0")
-    model = NaiveBayes(labelCol="class_no").fit(training)
+    training = training_rows(vectors).withColumn("class_no", class_no)
+    model = NaiveBayes(labelCol="class_no", smoothing=SMOOTHING).fit(training)
     return model.transform(vectors).select(
         "id",
         "role",

@@ -17,7 +17,9 @@ UNDECIDED = 0.5
 REGULARIZATION = 0.005
 
 # With so few features, reweighted least squares needs far fewer passes than gradient descent.
-MAX_PASSES = 6
+# It ends when no weight moves by more than the tolerance, and fails if that takes too many passes.
+TOLERANCE = 1e-3
+MAX_PASSES = 100
 
 _FUZZY_TRAITS = ("name", "address")
 _EXACT_TRAITS = ("name", "address", "phone", "site", "postal_area", "city", "brewery_type")
@@ -80,9 +82,12 @@ def score_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     training = training_rows(examples).withColumn("label", F.col("same_place").cast("double"))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         regression = GeneralizedLinearRegression(
-            family="binomial", regParam=REGULARIZATION, maxIter=MAX_PASSES, predictionCol="score"
+            family="binomial", regParam=REGULARIZATION, tol=TOLERANCE, maxIter=MAX_PASSES
         )
-        scored = regression.fit(training).transform(examples)
+        model = regression.fit(training)
+        if model.summary.numIterations >= MAX_PASSES:
+            raise ArithmeticError(f"The pair model had not settled after {MAX_PASSES} passes")
+        scored = model.setPredictionCol("score").transform(examples)
     else:
         scored = examples.withColumn("score", F.lit(UNDECIDED))
     verdict = (F.col("score") >= UNDECIDED).alias("predicted_same")

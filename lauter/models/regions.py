@@ -22,7 +22,8 @@ STARTS = 16
 PASSES_PER_START = 20
 MAX_PASSES = 200
 
-# Passes end once moving the centres would save less than this share of the cost.
+# Passes end once moving the centres would save less than this share of the cost. Reaching
+# MAX_PASSES before that is an error.
 MIN_GAIN = 0.002
 
 _AXES = ("x", "y", "z")
@@ -133,6 +134,6 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         moved = _directions(sums, centres)
         gain = np.linalg.norm(sums, axis=1) @ ((moved - centres) ** 2).sum(axis=1)
         if gain <= sum(row.negligible for row in regions):
-            break
+            return centres
         centres = moved
-    return centres
+    raise ArithmeticError(f"The regions had not settled after {MAX_PASSES} passes")

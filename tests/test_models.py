@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.control import control_frame
+from lauter.models import pair_matching, regions
 from lauter.models.listing_state import predict_states
 from lauter.models.listing_type import predict_types
 from lauter.models.pair_matching import score_pairs
@@ -50,6 +51,23 @@ def test_type_model_beats_the_commonest_type(spark, data_dir):
     assert mean(row.predicted_type == row.label for row in tested) >= baseline + 0.15
 
 
+def test_type_model_predicts_every_one_of_many_labels(spark):
+    kinds = [first + second for first in "abcdefgh" for second in "abcdefghij"]
+    records = [listing(str(n), name=kind, brewery_type=kind) for n, kind in enumerate(kinds * 12)]
+    rows = predict_types(latest_listings(archive(spark, (run(1), records)))).collect()
+    assert [row.predicted_type for row in rows] == [row.label for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("model", "passes", "query"),
+    [(pair_matching, 2, predictions.match_listing_pairs), (regions, 0, predictions.geo_regions)],
+)
+def test_a_fit_that_has_not_settled_raises(spark, data_dir, monkeypatch, model, passes, query):
+    monkeypatch.setattr(model, "MAX_PASSES", passes)
+    with pytest.raises(ArithmeticError, match="had not settled"):
+        query(spark, data_dir)
+
+
 def test_type_model_learns_from_training_rows_only(spark):
     unseen = [listing(key, brewery_type="bar") for key in HELD_OUT]
     unseen.append(listing("blank", brewery_type=" ", name=None))
