@@ -22,6 +22,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": f"{_SEAL}_error",
 }
 
+# Spark prints a parsed number anew, so that 1.50 in a text field would become 1.5. A page has no
+# such number unless this matches: a fraction, an exponent, -0 or a nested value after a field name.
+# Coordinates are exempt, since they are read as numbers anyway.
+_MAY_LOSE_DIGITS = r':(?:\s*+[\[{]|(?<!itude":)\s*+(?:-?\d++[.eE]|-0))'
+
+# All that follows the last match up to the next number outside a string, and then that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value a single time, however often `use` mentions it."""
@@ -64,13 +75,8 @@ def element_count(body: str) -> Column:
     return F.coalesce(*sizes).cast("long")
 
 
-@built_once
-def parse_elements(body: str, record: StructType) -> Column:
-    """The elements as structs of the text fields in `record`; null where one is not an object.
-
-    Pages of objects take one pass. Only the others are taken apart element by element.
-    """
-    text = _utf8(body)
+def _elements(text: Column, record: StructType) -> Column:
+    """Pages of objects take one pass. Only the others are taken apart element by element."""
     one_by_one = F.zip_with(
         _strict_array(text, StringType()),
         _strict_array(_pad_strings(text), StringType()),
@@ -79,6 +85,30 @@ def parse_elements(body: str, record: StructType) -> Column:
     return F.coalesce(_strict_array(text, record), one_by_one)
 
 
+@built_once
+def parse_elements(body: str, record: StructType) -> Column:
+    """The elements as structs of the text fields in `record`; null where one is not an object.
+
+    A number keeps the digits that it was sent with. Where the parser could change them, numbers
+    pass through it as sealed strings.
+    """
+
+    def unseal(element: Column) -> Column:
+        sealed = f'^{_SEAL}(.*)|"{_SEAL}([^"]*)"'
+        fields = (F.regexp_replace(element[n], sealed, "$1$2").alias(n) for n in record.names)
+        return F.when(element.isNotNull(), F.struct(*fields))
+
+    def parse(text: Column, at_risk: Column) -> Column:
+        sealed = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SEAL}$2"')
+        parsed = _let(F.when(at_risk, sealed).otherwise(text), lambda safe: _elements(safe, record))
+        return _let(parsed, lambda rows: F.when(at_risk, F.transform(rows, unseal)).otherwise(rows))
+
+    return _let(
+        _utf8(body),
+        lambda text: _let(text.rlike(_MAY_LOSE_DIGITS), lambda at_risk: parse(text, at_risk)),
+    )
+
+
 def page_objects(body: str) -> Column:
     """The elements that are objects, in the form that `field_types` takes."""
     elements = _strict_array(_pad_strings(_utf8(body)), StringType())

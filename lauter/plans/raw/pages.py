@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lauter.control import control_rows
 from lauter.errors import JobFailed
 from lauter.functions.json_pages import field_types, page_objects
-from lauter.operators.checks import Check, enforce, measure
+from lauter.operators.checks import enforce, measure
 from lauter.operators.pages import (
-    page_records,
     profile_pages,
+    readable_pages,
     records_and_bad_pages,
     volume_problem,
     with_typed_coordinates,
@@ -50,12 +50,8 @@ def json_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Unreadable files give no rows; how many each run has is logged.
     """
     folder = scratch_folder(spark, "page-files")
-    n_written = write_page_files(read_export(spark, data_dir, "raw_pages"), folder)
-    pages = read_page_files(spark, folder)
-    if n_blank := n_written - pages.count():
-        log.warning("%d page files have no content", n_blank)
-
-    parsed = materialize(records_and_bad_pages(pages))
+    write_page_files(read_export(spark, data_dir, "raw_pages"), folder)
+    parsed = materialize(records_and_bad_pages(read_page_files(spark, folder)))
     is_bad = F.col("bad_body").isNotNull()
     damage = parsed.where(is_bad).groupBy("run_id").agg(F.count("*"), F.min("page"))
     for run_id, n_files, first_page in sorted(control_rows(damage)):
@@ -72,13 +68,12 @@ def latest_valid_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_export(spark, data_dir, "raw_pages")
     try:
         run = newest_valid_run(read_export(spark, data_dir, "run_markers"))
-        pages = run.rows_of(pages)
-        readable = Check("readable_pages", F.col("n_records").isNull())
-        enforce(measure(profile_pages(pages), [readable]), f"Run {run.run_id}")
+        records = materialize(records_and_bad_pages(run.rows_of(pages)))
+        enforce(measure(records, [readable_pages()]), f"Run {run.run_id}")
     except JobFailed as failure:
         log.error("There is no valid snapshot: %s", failure)
-        pages = pages.where(F.lit(False))
-    return with_typed_coordinates(page_records(pages))
+        records = records_and_bad_pages(pages.where(F.lit(False)))
+    return with_typed_coordinates(records.drop("bad_body"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import date
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from lauter.operators.runs import LATEST, SUCCESS
 from lauter.sources.exports import EXPORT_SCHEMAS
 from lauter.storage import files
 
+_PAGE_NAMES = "*page_*.json"
 _PAGE_PATH = r"/ingestion_date=([^/]+)/run_id=([^/]+)/[^/]*page_(\d+)\.json$"
 _MARKER_PATH = re.compile(r"ingestion_date=([^/]+)/(?:run_id=([^/]+)/)?([^/]+)$")
 
@@ -30,7 +32,7 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
     Executors write in parallel. A repeated task writes the same bytes to the same path.
     """
     files.make_folder(pages.sparkSession, folder)
-    root_uri = quote(files.qualified(pages.sparkSession, folder), safe="/:@")
+    root_uri = _as_uri(files.qualified(pages.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(root_uri)
@@ -55,12 +57,14 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the page files under `folder`, which may be that of all days, one day or one run.
 
     Files are read as bytes and parsed afterwards, because Spark's JSON reader either fails on a
-    damaged file or turns it into a record of nulls. Spark passes over files of zero bytes.
+    damaged file or turns it into a record of nulls. A file of zero bytes has an empty body.
     """
     found = (
         spark.read.format("binaryFile")
-        .options(pathGlobFilter="*page_*.json", recursiveFileLookup=True)
+        .options(pathGlobFilter=_PAGE_NAMES, recursiveFileLookup=True)
         .load(folder)
+        .select("path", "modificationTime", "content")
+        .union(_empty_files(spark, folder))
     )
     day, run_id, page = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
     return found.select(
@@ -72,6 +76,28 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The page files that Spark's reader passes over. Executors list the folder of each run."""
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            file_system, run_folder = FileSystem.from_uri(uri)
+            for entry in file_system.get_file_info(FileSelector(run_folder)):
+                if entry.size == 0 and fnmatchcase(entry.base_name, _PAGE_NAMES):
+                    yield pa.record_batch([[entry.path], [entry.mtime], [b""]], columns)
+
+    columns = ["path", "modificationTime", "content"]
+    runs = [files.qualified(spark, folder)]
+    for pattern in ("run_id=*", "ingestion_date=*/run_id=*"):
+        runs += files.matching(spark, f"{folder}/{pattern}")
+    uris = control_frame(spark, [(_as_uri(run),) for run in runs], "uri string")
+    return uris.mapInArrow(list_runs, "path string, modificationTime timestamp, content binary")
+
+
+def _as_uri(qualified_path: str) -> str:
+    return quote(qualified_path, safe="/:@")
+
+
 def read_marker_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the markers of the days in `folder`.
 

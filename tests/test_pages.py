@@ -77,6 +77,17 @@ def test_fields_are_read_as_text_and_matched_exactly(spark):
     assert record.city is record.state is None
 
 
+@pytest.mark.parametrize("query", [json_pages_scan, latest_valid_snapshot])
+def test_numbers_in_text_fields_keep_their_digits(spark, tmp_path, query):
+    sent = ["1.50", "1e3", "1e999", "15551234567.0", "12345678901234567890.5", "-0", "7"]
+    sent += ['{"latitude":[0.10,"2.0 \\" 3.0,"]}', "[-1E+2]"]
+    bodies = [f'[{{"name": "a: 1.0, \\\\", "latitude": 4.50, "phone" : {each} }}]' for each in sent]
+    pages = [page(run(1), number, each.encode()) for number, each in enumerate(bodies)]
+    folder = write_exports(tmp_path, raw_pages=pages, run_markers=[commit(run(1))])
+    records = query(spark, folder).orderBy("page").select("name", "latitude", "phone")
+    assert records.collect() == [("a: 1.0, \\", 4.5, each) for each in sent]
+
+
 def test_elements_that_are_not_objects_give_null_fields(spark):
     elements = [{"id": 'a"\\'}, 1, None, [{"id": "b"}], '{"id": "c"}', {"id": "d"}]
     records = page_records(pages_of(spark, json.dumps(elements).encode())).collect()
@@ -109,7 +120,8 @@ def test_no_snapshot_without_a_commit_or_with_a_bad_page(spark, tmp_path, caplog
 def test_page_and_marker_files_round_trip(spark, tmp_path):
     folder = tmp_path / "raw files"
     pages = [page(run(1), 1, b'[\n"\xff"'), page(run(2, 9), 12, body(listing("a")))]
-    assert write_page_files(frame(spark, "raw_pages", pages), str(folder)) == 2
+    pages.append(page(run(1), 2, b""))
+    assert write_page_files(frame(spark, "raw_pages", pages), str(folder)) == 3
     markers = [commit(run(1)), pointer(run(2, 9))]
     for each in markers:
         Path(folder, each["file_path"]).write_text(each["marker_text"])
@@ -133,5 +145,4 @@ def test_unreadable_files_are_reported(spark, tmp_path, caplog):
     pages = [page(run(1), 1, body(listing("a"))), page(run(1), 2, b"[{"), page(run(1), 3, b"")]
     records = json_pages_scan(spark, write_exports(tmp_path, raw_pages=pages))
     assert [record.id for record in records.collect()] == ["a"]
-    assert "1 page files have no content" in caplog.text
-    assert "1 unreadable files, from page 2" in caplog.text
+    assert "2 unreadable files, from page 2" in caplog.text
