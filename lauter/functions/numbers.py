@@ -9,14 +9,17 @@ from lauter.functions import ColumnLike, as_column
 
 COORDINATE_DECIMALS = 6
 
-# Java source forms that Spark's cast would accept: hexadecimal, and type suffixes as in 1.5d.
-_JAVA_LITERAL = "[0-9.][dDfFxX]"
+# Spark's cast would also take hexadecimal, type suffixes as in 1.5d, "inf" and control characters.
+_NUMBER = r"\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)\s*+\z"
 
 
 def parse_number(text: ColumnLike) -> Column:
-    """Read decimal text as a double, or null. Exponents, NaN, Infinity and padding are allowed."""
+    """Read decimal text as a double, or null.
+
+    Exponents, outer white space, and NaN and Infinity in just that spelling are allowed.
+    """
     text = as_column(text)
-    return F.when(~text.rlike(_JAVA_LITERAL), text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def round_coordinate(degrees: ColumnLike) -> Column:

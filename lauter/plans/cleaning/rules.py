@@ -6,6 +6,7 @@ These answer "why does this row look like that?" and show the effect of a change
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.dates import processing_time
 from lauter.operators.cleaning import dimension_rows, normalize, resolve
 from lauter.schemas import SOURCE_FIELDS
 from lauter.sources.exports import read_archive
@@ -69,6 +70,6 @@ def flag_all_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived records are stamped with the start of their run's day, so a rebuild repeats."""
-    stamped = dimension_rows(read_archive(spark, data_dir))
+    """Every row that a job writes carries the same instant: the start of the query."""
+    stamped = dimension_rows(read_archive(spark, data_dir), processing_time())
     return stamped.select("record_no", "ingestion_date", "ingestion_timestamp")

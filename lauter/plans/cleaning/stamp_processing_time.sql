@@ -1,3 +1,3 @@
--- uses: rule_previews
-SELECT record_no, ingestion_date, ingestion_timestamp
-FROM rule_previews
+-- Without ingestion_timestamp, which depends on the clock.
+SELECT record_no, ingestion_date
+FROM listing_records

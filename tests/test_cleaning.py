@@ -49,6 +49,7 @@ CASES = {
         "-.5e1": -5.0,
         "Infinity": float("inf"),
         **dict.fromkeys(["", "n/a", "1,5", "1.5d", "2F", "0x1p3", "1_0", "１"]),
+        **dict.fromkeys(["inf", "-infinity", "nan", "\x011", "1e", "."]),
     },
     trigrams: {"ab": [], "aaaa": ["aaa"], "a🍺b𝔅": ["a🍺b", "🍺b𝔅"]},
     real_phone: {"5550100": "5550100", "+555010": None, "+0000000": None},

@@ -20,6 +20,7 @@ SQL_NAMES = {
 OPEN_COLUMNS = {
     "location_summary": ["last_update"],
     "daily_load_job": ["last_update"],
+    "stamp_processing_time": ["ingestion_timestamp"],
     "partitioned_write": ["n_files"],
     "stream_new_versions": ["record_no", "run_id"],
 }
