@@ -13,6 +13,10 @@ class IngestFailed(JobFailed):
     """A run ended without a commit."""
 
 
+class UnwritablePartition(JobFailed):
+    """A row's partition value cannot be the name of a folder."""
+
+
 class ChecksFailed(JobFailed):
     """At least one blocking quality check did not pass."""
 

@@ -10,7 +10,7 @@ from lauter.operators.checks import batch_report, blocks_publish
 from lauter.operators.cleaning import dimension_rows
 from lauter.operators.runs import chosen_runs
 from lauter.operators.snapshots import run_ids, versions
-from lauter.storage.staging import finish_interrupted
+from lauter.storage.staging import replace_all
 from lauter.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 def backfill(records: DataFrame, markers: DataFrame, dimension: Table) -> dict[str, list[str]]:
     """Replace the dimension by the merge of each day's chosen run, oldest first.
 
-    Runs that fail a check are left out; they are returned with the names of those checks.
+    Runs that fail a check are left out; they are returned with the names of those checks. If the
+    write fails, the dimension keeps its old rows.
 
     Merging run by run would rewrite the table once per day of history. It would also end with,
     for each id, the row that started its last version, and that row is found in one shuffle.
@@ -35,6 +36,5 @@ def backfill(records: DataFrame, markers: DataFrame, dimension: Table) -> dict[s
     passed = rows.where(F.col("run_id").isin([run for run in chosen if run not in skipped]))
     keyed = versions(passed.where(F.col("id").isNotNull())).where("is_current")
     unkeyed = passed.where(F.col("id").isNull())
-    finish_interrupted(records.sparkSession, dimension)
-    dimension.overwrite(keyed.select(*unkeyed.columns).union(unkeyed))
+    replace_all(dimension, keyed.select(*unkeyed.columns).union(unkeyed))
     return skipped

@@ -10,7 +10,7 @@ from lauter.operators.merge import fingerprint_differs, stored, with_departures
 from lauter.operators.snapshots import observations, versions
 from lauter.schemas import DIMENSION, column
 from lauter.scratch import materialize
-from lauter.storage.staging import finish_interrupted
+from lauter.storage.staging import finish_interrupted, replace_all
 from lauter.storage.tables import Table
 from lauter.storage.upsert import MergeCounts, upsert
 from lauter.storage.warehouse import Warehouse
@@ -39,7 +39,7 @@ def history_table(warehouse: Warehouse) -> Table:
 def rebuild_history(records: DataFrame, history: Table) -> None:
     """Replace the history by that of `records`. Absence from a run does not end a version."""
     # The versions are already spread evenly by id, so they are written without another shuffle.
-    history.overwrite_partitions(versions(observations(records)))
+    replace_all(history, versions(observations(records)), arranged=True)
 
 
 def active_listings_table(warehouse: Warehouse) -> Table:

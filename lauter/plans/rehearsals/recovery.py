@@ -17,6 +17,7 @@ from lauter.plans.rehearsals.curation import curate_on_run_day, ready_to_curate
 from lauter.plans.rehearsals.ingestion import recorded_source, stored_pages
 from lauter.plans.rehearsals.sandbox import imported
 from lauter.storage.raw_layer import IMPORTED
+from lauter.storage.staging import replace_all
 from lauter.storage.tables import Table
 from lauter.storage.warehouse import Warehouse
 
@@ -39,6 +40,11 @@ class StoppingTable(Table):
         super().overwrite_partitions(arranged.where(self.partition_key() == first))
         raise Stopped(f"Stopped while writing {self.name}")
 
+    def move_in(self, spark: SparkSession, root: str, path: str) -> None:
+        """Publish one staged partition, then raise `Stopped`."""
+        super().move_in(spark, root, path)
+        raise Stopped(f"Stopped while publishing {self.name}")
+
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop ingestion between its first landing and the commit, restart it, and list the pages."""
@@ -74,8 +80,8 @@ def _after_catalog_loss(spark: SparkSession, data_dir: str) -> dict[str, Table]:
     warehouse = Warehouse.sandbox(spark)
     tables = {"dimension": warehouse.dimension, "summary": warehouse.summary}
     set_up(spark, warehouse)
-    warehouse.dimension.overwrite(current_listings(spark, data_dir))
-    warehouse.summary.overwrite(summary_rows(warehouse.dimension.read(spark)))
+    replace_all(warehouse.dimension, current_listings(spark, data_dir))
+    replace_all(warehouse.summary, summary_rows(warehouse.dimension.read(spark)))
     set_up(spark, warehouse)
     for table in tables.values():
         table.unregister(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lauter.errors import JobFailed
 from lauter.sources.exports import read_export
 from lauter.storage.raw_layer import RawLayer
+from lauter.storage.staging import replace_all
 from lauter.storage.tables import Table
 from lauter.storage.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def sandbox_tables(spark: SparkSession, *definitions: Callable[[Warehouse], Tabl
 def filled(table: Table, rows: DataFrame) -> Table:
     """Create a table with the given rows."""
     table.ensure(rows.sparkSession)
-    table.overwrite(rows)
+    replace_all(table, rows)
     return table
 
 

@@ -43,14 +43,15 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
     if not wanted_files:
         return 0
 
-    def one_task_per_file(rows: DataFrame) -> DataFrame:
-        wanted = control_frame(spark, wanted_files.items(), "_key string, _files long")
-        # Rows are dealt out by where they were staged, so that even equal rows spread evenly.
-        chunk = F.xxhash64("_metadata.file_name", F.expr("_metadata.row_index div 1024"))
-        keyed = rows.withColumns({"_key": table.partition_key(), "_chunk": chunk})
-        sized = keyed.join(F.broadcast(wanted), "_key")
-        return sized.repartition("_key", F.pmod("_chunk", "_files"))
-
-    with staged(table, table.read_partitions(spark, wanted_files)) as stage:
-        stage.publish(layout=one_task_per_file)
+    # Rows are dealt out by where they are stored, so that even equal rows spread evenly.
+    chunk = F.xxhash64("_metadata.file_name", F.expr("_metadata.row_index div 1024"))
+    wanted = control_frame(spark, wanted_files.items(), "_key string, _files long")
+    one_task_per_file = (
+        table.read_partitions(spark, wanted_files)
+        .withColumns({"_key": table.partition_key(), "_chunk": chunk})
+        .join(F.broadcast(wanted), "_key")
+        .repartition("_key", F.pmod("_chunk", "_files"))
+    )
+    with staged(table, one_task_per_file, arranged=True) as stage:
+        stage.publish()
     return len(wanted_files)

@@ -4,13 +4,21 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -49,9 +57,10 @@ def matching(spark: SparkSession, pattern: str) -> dict[str, datetime]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a path that is not yet taken."""
+    """Give a file or folder a path that is not yet taken, making its parents where absent."""
     file_system, source = _resolve(spark, path)
     _, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not rename {path} to {new_path}")
 

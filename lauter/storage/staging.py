@@ -1,31 +1,37 @@
-"""Write, audit, publish: rewriting a Parquet table from rows that depend on it.
+"""Write, audit, publish: changing a Parquet table so that a failure changes nothing.
 
-New rows go to a staging folder beside the table first, where they can be checked. Publishing
-leaves a note there, copies the rows over the table, and then retires the note. A stop before the
-note leaves the table untouched; after it, `finish_interrupted` repeats the copy. Readers can see
-a mix of old and new partitions while the copy commits, but no row is ever lost.
+New rows are written once, in the table's own layout, to a staging folder beside it. Whatever can
+go wrong with the data goes wrong there. Publishing then leaves a note, renames the staged
+partitions into the table, and retires the note. A stop before the note leaves the table untouched;
+after it, `finish_interrupted` does the remaining renames. Readers can see partitions of both ages
+during the renames, but no row is ever lost.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterator
+import uuid
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.scratch import TRANSIENT_FILE_OPTIONS
+from lauter.errors import UnwritablePartition
 from lauter.storage import files
 from lauter.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-Layout = Callable[[DataFrame], DataFrame]
+# The longest folder name on local disks and, by default, on HDFS.
+MAX_NAME_BYTES = 255
 
 
 @dataclass(frozen=True)
 class Stage:
-    """The complete new content of some partitions, or of a whole unpartitioned table."""
+    """New content for some partitions, or for a whole unpartitioned table."""
 
     spark: SparkSession
     table: Table
@@ -35,40 +41,63 @@ class Stage:
     def _note(self) -> str:
         return f"{self.folder}/publishing.json"
 
+    @property
+    def _rows(self) -> str:
+        return f"{self.folder}/rows"
+
+    def write(self, arranged: DataFrame) -> None:
+        """Write the rows. Raises `UnwritablePartition` if one cannot name its folder."""
+        table = self.table
+        writer = arranged.to(table.schema).write.options(**table.options)
+        try:
+            writer.parquet(self._rows, partitionBy=list(table.partition_by))
+        except (Py4JJavaError, PySparkException) as error:
+            for key in sorted(table.partitions_of(arranged)):
+                if max(map(len, table.partition_path(key).encode().split(b"/"))) > MAX_NAME_BYTES:
+                    raise UnwritablePartition(f"{key} is too long to name a folder") from error
+            raise
+
     def rows(self) -> DataFrame:
-        """The staged rows."""
-        return self.spark.read.schema(self.table.schema).parquet(f"{self.folder}/rows")
+        """The staged rows, until they are published."""
+        return self.spark.read.schema(self.table.schema).parquet(self._rows)
 
     def is_publishing(self) -> bool:
         """Whether publishing has begun and not ended."""
         return files.exists(self.spark, self._note)
 
     def publish(
-        self, vacated: Collection[str] = (), layout: Layout | None = None, label: str = ""
+        self, vacated: Collection[str] = (), extended: Collection[str] = (), label: str = ""
     ) -> None:
-        """Put the staged rows into the table: `announce`, then `finish`."""
-        self.announce(vacated, label)
-        self.finish(layout)
-
-    def announce(self, vacated: Collection[str] = (), label: str = "") -> None:
-        """Leave the note. From here on the rows will be published, by this job or the next.
+        """Put the staged partitions in the place of the table's.
 
-        `vacated` names partitions that lost rows; those left with none are cleared. `label` lets
-        a restarted job recognize its own write.
+        Those whose keys are in `extended` are added to instead. The `vacated` ones go even if
+        nothing was staged for them. `label` lets a restarted job recognize its own write.
         """
-        emptied = set(vacated) - self.table.partitions_of(self.rows()) if vacated else ()
-        note = {"label": label, "emptied": sorted(emptied)}
+        paths = set(self.table.partition_paths(self.spark, self._rows))
+        note = {
+            "label": label,
+            "staged": sorted(paths),
+            "extended": sorted(map(self.table.partition_path, extended)),
+            "emptied": sorted(set(map(self.table.partition_path, vacated)) - paths),
+        }
         files.write_note(self.spark, self._note, json.dumps(note))
-
-    def finish(self, layout: Layout | None = None) -> str:
-        """Do what the note asks for, and return its label. Trying again gives the same table.
-
-        `layout` arranges the rows into files, by default with `Table.balanced`.
-        """
-        note = json.loads(files.read_note(self.spark, self._note))
-        self.table.overwrite_partitions((layout or self.table.balanced)(self.rows()))
-        self.table.clear_partitions(self.spark, note["emptied"])
-        files.rename(self.spark, self._note, f"{self.folder}/published.json")
+        self.finish()
+
+    def finish(self) -> str:
+        """Do what the note still asks for, and return its label."""
+        spark, table = self.spark, self.table
+        note = json.loads(files.read_note(spark, self._note))
+        version = f"{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
+        extended = set(note["extended"])
+        for path in note["staged"]:
+            if files.exists(spark, self._rows + path):
+                if path not in extended:
+                    table.set_aside(spark, path, version)
+                table.move_in(spark, self._rows, path)
+        for path in note["emptied"]:
+            table.set_aside(spark, path, version)
+        table.update_catalog(spark, added=note["staged"], dropped=note["emptied"])
+        files.rename(spark, self._note, f"{self.folder}/published.json")
         return note["label"]
 
 
@@ -77,16 +106,28 @@ def _staging_root(table: Table) -> str:
 
 
 @contextmanager
-def staged(table: Table, rows: DataFrame) -> Iterator[Stage]:
-    """Stage `rows` for `table`. The copy goes after the block, unless recovery will need it."""
+def staged(table: Table, rows: DataFrame, arranged: bool = False) -> Iterator[Stage]:
+    """Stage `rows` for `table`. The stage goes after the block, unless recovery will need it.
+
+    Rows that are already `arranged` into tasks are not shuffled again.
+    """
     spark = rows.sparkSession
 
     def is_needed(folder: str) -> bool:
         return Stage(spark, table, folder).is_publishing()
 
     with files.working_folder(spark, _staging_root(table), keep_if=is_needed) as folder:
-        rows.to(table.schema).write.options(**TRANSIENT_FILE_OPTIONS).parquet(f"{folder}/rows")
-        yield Stage(spark, table, folder)
+        stage = Stage(spark, table, folder)
+        stage.write(rows if arranged else table.balanced(rows))
+        yield stage
+
+
+def replace_all(table: Table, rows: DataFrame, arranged: bool = False) -> None:
+    """Replace all rows, keeping comments and properties. The old ones stay if the write fails."""
+    spark = rows.sparkSession
+    finish_interrupted(spark, table)
+    with staged(table, rows, arranged) as stage:
+        stage.publish(vacated=table.partition_keys(spark))
 
 
 def finish_interrupted(spark: SparkSession, table: Table) -> list[str]:
@@ -99,5 +140,5 @@ def finish_interrupted(spark: SparkSession, table: Table) -> list[str]:
         stage = Stage(spark, table, f"{root}/{name}")
         if stage.is_publishing():
             labels.append(stage.finish())
-            log.warning("Finished an interrupted write; %s is no longer needed", stage.folder)
+            log.warning("Finished an interrupted write to %s", table.name)
     return labels

@@ -1,8 +1,10 @@
 """External Parquet tables: their definition, registration and plain writes."""
 
 import json
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,11 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _REGISTERED = "partitions_registered"
 
 # Spark stores these partition values in the same folder as null.
-_NULL_SPELLINGS = ("", "__HIVE_DEFAULT_PARTITION__")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_NULL_SPELLINGS = ("", _NULL_FOLDER)
+
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def _identifier(name: str) -> str:
@@ -34,6 +40,15 @@ def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in values.items())
 
 
+def _escaped(value: str) -> str:
+    return _ESCAPED_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+
+def _path_values(path: str) -> list[str | None]:
+    values = (unquote(folder.partition("=")[2]) for folder in path.split("/")[1:])
+    return [None if value == _NULL_FOLDER else value for value in values]
+
+
 @dataclass(frozen=True)
 class Namespace:
     """A catalog database and the folder that holds its tables."""
@@ -55,7 +70,8 @@ class Namespace:
 class Table:
     """An external table. Its files outlive its catalog entry. One writer at a time is assumed.
 
-    A partition is named by its *key*: the JSON array of its values as text.
+    A partition is named by its *key*, the JSON array of its values as text, or by its *path* below
+    the table's folder, such as `/country=A/state=B`.
     """
 
     namespace: Namespace
@@ -119,9 +135,19 @@ class Table:
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name).selectExpr(*map(_identifier, self.schema.names))
 
+    def read_files(self, spark: SparkSession) -> DataFrame:
+        """The table from its folder, whether or not the catalog knows it."""
+        rows = spark.read.schema(self.schema).parquet(self.location)
+        return rows.selectExpr(*map(_identifier, self.schema.names))
+
     def read_partitions(self, spark: SparkSession, keys: Collection[str]) -> DataFrame:
-        """Some partitions only. The files of the others are not listed."""
-        return self.read(spark).where(self.partition_key().isin(list(keys)))
+        """Some partitions only. A plain filter per column lets a metastore prune the others."""
+        rows = self.read(spark)
+        for name, values in zip(self.partition_by, zip(*map(json.loads, keys))):
+            typed = [F.lit(v).cast(self.schema[name].dataType) for v in set(values) - {None}]
+            wanted = F.col(name).isin(typed)
+            rows = rows.where(wanted | F.col(name).isNull() if None in values else wanted)
+        return rows.where(self.partition_key().isin(list(keys)))
 
     def partition_key(self, column: Callable[[str], Column] = F.col) -> Column:
         """The key of the partition that a row belongs to. An unpartitioned table has just one."""
@@ -134,6 +160,28 @@ class Table:
         keys = rows.select(*self.partition_by).distinct().select(self.partition_key())
         return {key for (key,) in control_rows(keys)}
 
+    def partition_keys(self, spark: SparkSession) -> list[str]:
+        """The keys of the partitions that have a folder. No file is opened."""
+        values = map(_path_values, self.partition_paths(spark, self.location))
+        return [json.dumps(each, ensure_ascii=False, separators=(",", ":")) for each in values]
+
+    def partition_path(self, key: str) -> str:
+        """The path of a partition. It is empty for an unpartitioned table."""
+        values = zip(self.partition_by, json.loads(key), strict=True)
+        return "".join(f"/{name}={_escaped(value or _NULL_FOLDER)}" for name, value in values)
+
+    def partition_paths(self, spark: SparkSession, root: str) -> list[str]:
+        """The paths of the partitions in a folder that is laid out like the table."""
+        paths = [""]
+        for column in self.partition_by:
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in files.child_names(spark, root + path)
+                if name.startswith(f"{column}=")
+            ]
+        return paths
+
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: a small partition in one task, a large one across many."""
         return rows.hint("rebalance", *self.partition_by)
@@ -142,11 +190,6 @@ class Table:
         """Add rows."""
         self._in_stored_order(self.balanced(rows)).write.insertInto(self.name)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows, keeping comments and properties. `rows` must not read this table."""
-        with scoped_setting(rows.sparkSession, _OVERWRITE_MODE, "static"):
-            self._in_stored_order(self.balanced(rows)).write.insertInto(self.name, overwrite=True)
-
     def overwrite_partitions(self, arranged: DataFrame) -> None:
         """Replace the partitions that occur in `arranged`. Writing the same rows again is harmless.
 
@@ -164,10 +207,40 @@ class Table:
         """
         nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
         for key in sorted(keys):
-            values = zip(self.partition_by, json.loads(key), strict=True)
-            spec = ", ".join(f"{_identifier(name)} = {_literal(value)}" for name, value in values)
-            spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
-            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+            partition = self._partition_clause(self.partition_path(key))
+            spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+    def set_aside(self, spark: SparkSession, path: str, version: str) -> None:
+        """Take a partition out of the table, and keep its files for a rollback."""
+        if files.exists(spark, self.location + path):
+            files.rename(spark, self.location + path, f"{self.location}.previous/{version}{path}")
+
+    def move_in(self, spark: SparkSession, root: str, path: str) -> None:
+        """Add the files of a partition under `root` to the table, without copying them."""
+        source, target = root + path, self.location + path
+        if not files.exists(spark, target):
+            files.rename(spark, source, target)
+        for name in files.child_names(spark, source):
+            if not name.startswith(("_", ".")):
+                files.rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+    def update_catalog(
+        self, spark: SparkSession, added: Collection[str], dropped: Collection[str]
+    ) -> None:
+        """Tell the catalog of the partition paths that were moved in or set aside."""
+        if self.partition_by and added:
+            partitions = " ".join(map(self._partition_clause, added))
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        if dropped:
+            partitions = ", ".join(map(self._partition_clause, dropped))
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+        spark.catalog.refreshTable(self.name)
+
+    def _partition_clause(self, path: str) -> str:
+        values = zip(self.partition_by, _path_values(path), strict=True)
+        spec = ", ".join(f"{_identifier(name)} = {_literal(value)}" for name, value in values)
+        return f"PARTITION ({spec})"
 
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         """Inserts go by position, and the catalog keeps partition columns last."""

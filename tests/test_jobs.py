@@ -4,7 +4,7 @@ from datetime import UTC, datetime, time
 
 import pytest
 
-from lauter.errors import ChecksFailed, NoCommittedRun
+from lauter.errors import ChecksFailed, NoCommittedRun, UnwritablePartition
 from lauter.jobs import history, quarantine
 from lauter.jobs.backfill import backfill
 from lauter.jobs.curate import curate
@@ -16,6 +16,7 @@ from lauter.plans.rehearsals.recovery import Stopped, StoppingTable, setup_table
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.schemas import DIMENSION, SUMMARY
 from lauter.sources.paged_service import RecordedSource
+from lauter.storage.staging import replace_all
 from tests import builders
 from tests.builders import archive, body, commit, frame, listing, page, response, run
 from tests.comparison import assert_same_rows, rows_of
@@ -28,7 +29,7 @@ def land_and_commit(spark, warehouse, of, *contents: bytes) -> None:
 
 
 def store_listings(spark, warehouse, *records: dict) -> None:
-    warehouse.dimension.overwrite(dimension_rows(archive(spark, (run(1), records))))
+    replace_all(warehouse.dimension, dimension_rows(archive(spark, (run(1), records))))
 
 
 def city_counts(spark, warehouse) -> dict:
@@ -114,18 +115,35 @@ def test_shifting_the_summary_equals_recounting(spark, warehouse, stopped_in):
         assert city_counts(spark, warehouse) == {"Alderport": 3, "New": 2}
 
 
-def test_a_shift_that_stopped_before_its_merge_is_not_counted_twice(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("stops", [["write_changes"], ["write_changes", "find_changes"]])
+def test_stopped_shifts_are_not_counted_twice(spark, warehouse, monkeypatch, stops):
     def stop(*_arguments):
         raise Stopped
 
     arrivals = latest_listings(archive(spark, (run(1), [listing("a")])))
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("lauter.jobs.summarize.write_changes", stop)
-        merge_and_shift(arrivals, warehouse.dimension, warehouse.summary)
+    for step in stops:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(f"lauter.jobs.summarize.{step}", stop)
+            merge_and_shift(arrivals, warehouse.dimension, warehouse.summary)
     merge_and_shift(arrivals, warehouse.dimension, warehouse.summary)
     assert city_counts(spark, warehouse) == {"Alderport": 1}
 
 
+def test_a_state_too_long_for_a_folder_fails_only_its_own_job(spark, warehouse):
+    store_listings(spark, warehouse, listing("old"))
+    spoiled = [listing("a"), listing("b", state_province="x" * 260)]
+    markers = frame(spark, "run_markers", [commit(run(2))])
+    with pytest.raises(UnwritablePartition):
+        backfill(archive(spark, (run(2), spoiled)), markers, warehouse.dimension)
+
+    responses = [response(run(2), 1, body(*spoiled)), response(run(3), 1, body(listing("c")))]
+    source = RecordedSource(frame(spark, "api_responses", responses))
+    failure = daily_load(spark, source, warehouse, run(2), min_records=1)
+    assert isinstance(failure.error, UnwritablePartition)
+    assert daily_load(spark, source, warehouse, run(3), min_records=1) is None
+    assert sorted(row.id for row in warehouse.dimension.read(spark).collect()) == ["c", "old"]
+
+
 def test_daily_load_names_the_stage_that_failed_and_goes_on_after_a_skip(spark, warehouse):
     responses = [
         response(run(1, 6), 1, b"[]"),
@@ -139,7 +157,7 @@ def test_daily_load_names_the_stage_that_failed_and_goes_on_after_a_skip(spark,
 
     assert load(run(1, 6)).stage == "ingest"
     assert load(run(1, 7)) is None
-    warehouse.summary.overwrite(spark.createDataFrame([], SUMMARY))
+    replace_all(warehouse.summary, spark.createDataFrame([], SUMMARY))
     assert load(run(1, 8)) is None
     assert load(run(2)).stage == "curate"
     assert city_counts(spark, warehouse) == {"Alderport": 1}

@@ -1,6 +1,7 @@
 """Tables, upserts, recovery and compaction."""
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,7 +18,7 @@ from lauter.scratch import shared_root
 from lauter.session import scoped_setting
 from lauter.storage import files
 from lauter.storage.compaction import compact, file_layout
-from lauter.storage.staging import finish_interrupted, staged
+from lauter.storage.staging import finish_interrupted, replace_all, staged
 from lauter.storage.tables import Table
 from lauter.storage.upsert import upsert
 from lauter.storage.warehouse import Warehouse
@@ -36,7 +37,7 @@ def new_table(spark, *content) -> Table:
     )
     table.ensure(spark)
     if content:
-        table.overwrite(rows(spark, *content))
+        replace_all(table, rows(spark, *content))
     return table
 
 
@@ -128,20 +129,19 @@ def test_upserts_agree_with_a_dictionary(spark, sequence):
     assert stored_rows(spark, table) == [(key, *model[key]) for key in sorted(model)]
 
 
-class StopsBeforeClearing(StoppingTable):
-    overwrite_partitions = Table.overwrite_partitions
+class StopsBeforeTheCatalog(StoppingTable):
+    move_in = Table.move_in
 
-    def clear_partitions(self, spark, keys):
+    def update_catalog(self, spark, added, dropped):
         raise Stopped
 
 
-class StopsWithPartitionsMissing(StoppingTable):
-    def overwrite_partitions(self, arranged):
-        self.clear_partitions(arranged.sparkSession, self.partitions_of(arranged))
+class StopsWithRowsMissing(StoppingTable):
+    def move_in(self, spark, root, path):
         raise Stopped
 
 
-@pytest.mark.parametrize("fault", [StoppingTable, StopsBeforeClearing, StopsWithPartitionsMissing])
+@pytest.mark.parametrize("fault", [StoppingTable, StopsBeforeTheCatalog, StopsWithRowsMissing])
 def test_a_stopped_upsert_is_completed_without_its_source(spark, fault):
     table = new_table(spark, ("a", "A", "h1", ""), ("b", "A", "h1", ""), ("c", "C", "h1", ""))
     with pytest.raises(Stopped):
@@ -149,6 +149,29 @@ def test_a_stopped_upsert_is_completed_without_its_source(spark, fault):
     assert len(finish_interrupted(spark, registered_again(spark, table))) == 1
     assert [row[:2] for row in stored_rows(spark, table)] == [("a", "B"), ("b", "A"), ("c", "B")]
     assert finish_interrupted(spark, table) == []
+    assert data_files(f"{table.location}.staging") == []
+
+
+def data_files(folder: str) -> list[str]:
+    return sorted(path.name for path in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_staged_files_become_the_table_and_the_old_ones_are_kept(spark):
+    table = new_table(spark, ("a", "N", "h1", ""), ("b", "S", "h1", ""))
+    before = data_files(table.location)
+    with staged(table, rows(spark, ("c", "N", "h1", ""))) as stage:
+        written = data_files(stage.folder)
+        stage.publish(vacated=table.partition_keys(spark))
+    assert data_files(table.location) == written
+    assert data_files(f"{table.location}.previous") == before
+    assert stored_rows(spark, table) == [("c", "N", "h1", "")]
+
+
+def test_a_partition_that_only_gains_rows_is_not_rewritten(spark):
+    table = new_table(spark, ("a", "N", "h1", ""))
+    before = set(table.read(spark).inputFiles())
+    assert merge(spark, table, ("b", "N", "h1", "")) == (1, 0, 0)
+    assert before < set(table.read(spark).inputFiles())
 
 
 def test_staged_rows_that_were_not_published_never_reach_the_table(spark):
@@ -176,7 +199,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark):
         state, *(digest.alias(name) for name in ("id", "hash_merge", "note"))
     )
     with scoped_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k"):
-        table.overwrite(skewed)
+        replace_all(table, skewed)
     n_files = {row.state: row.n_files for row in file_layout(spark, table).collect()}
     assert n_files["cold"] == 1 < n_files["hot"]
 
