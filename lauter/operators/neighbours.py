@@ -6,6 +6,7 @@ A fixed grid of search-radius cells would compare all pairs within a city. Inste
 2. Sites are sorted along a Z-order curve. The closest of a site's neighbours on the curve gives
    its *reach*, an upper bound on the distance to its true nearest neighbour.
 3. Each site searches a grid whose cells match its reach: metres downtown, kilometres outside.
+   Cells that nobody searches are dropped, and one that holds a whole city is split into tiles.
 
 The curve only affects speed; the search always covers the whole reach. Grids are laid over
 three-dimensional coordinates, so poles and the 180th meridian need no special care.
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import EARTH_RADIUS_KM, canonical_longitude, distance_km, unit_vector
-from lauter.operators.joins import look_up, prefixed
+from lauter.operators.joins import broadcast_if_small, look_up, narrowed_to, prefixed
 from lauter.operators.ranking import top_per_group
 from lauter.schemas import COORDINATES
 from lauter.scratch import materialize
@@ -23,8 +24,10 @@ from lauter.scratch import materialize
 MM_PER_KM = 1_000_000
 LEVEL_RATIO = 4.0
 CURVE_NEIGHBOURS = 2
+SITES_PER_TILE = 1024
 
 _AXES = ("x", "y", "z")
+_TILE = ("cell", "tile")
 
 # Distances tie within a millimetre, so every search goes a little further than its bound.
 _MARGIN_KM = 2 / MM_PER_KM
@@ -103,6 +106,18 @@ def _with_reach(sites: DataFrame, max_km: float) -> DataFrame:
     )
 
 
+def tile_crowded_cells(searches: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each resident of a `cell` one `tile` of it, and each search of the cell all its tiles."""
+    sizes = residents.groupBy("cell").agg(F.ceil(F.count("*") / SITES_PER_TILE).alias("tile"))
+    crowded = broadcast_if_small(sizes.where(F.col("tile") > 1))
+    n_tiles = F.coalesce("tile", F.lit(1))
+    every, one = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.pmod(F.hash("first_id"), n_tiles)
+    return (
+        searches.join(crowded, "cell", "left").withColumn("tile", every),
+        residents.join(crowded, "cell", "left").withColumn("tile", one),
+    )
+
+
 def _closest_other_site(sites: DataFrame, max_km: float) -> DataFrame:
     def grid_line(km: Column) -> Column:
         return F.floor(km / F.col("cell_km"))
@@ -119,11 +134,12 @@ def _closest_other_site(sites: DataFrame, max_km: float) -> DataFrame:
     residents = sites.withColumn("cell_km", F.explode(F.lit(sizes).cast("array<double>")))
     cell = F.xxhash64("cell_km", *(grid_line(F.col(axis)) for axis in _AXES))
     residents = residents.select(cell.alias("cell"), *COORDINATES, *_AXES, "first_id")
+    searches, residents = tile_crowded_cells(searches, narrowed_to(residents, searches, ["cell"]))
 
     km = distance_km(*COORDINATES, "other_latitude", "other_longitude")
     return (
         # Size estimates ignore `explode`, so Spark must not pick a side to broadcast.
-        searches.join(prefixed(residents, "other_", keep=["cell"]).hint("merge"), "cell")
+        searches.join(prefixed(residents, "other_", keep=_TILE).hint("merge"), list(_TILE))
         .where(_chord_km({axis: F.col(f"other_{axis}") for axis in _AXES}) <= F.col("reach"))
         .where("latitude != other_latitude OR longitude != other_longitude")
         .select(*COORDINATES, _offer(km, F.col("other_first_id")).alias("offer"))

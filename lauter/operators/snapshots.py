@@ -27,9 +27,28 @@ def latest_listings(records: DataFrame) -> DataFrame:
     return newest_rows(records).select(*DIMENSION.names)
 
 
-def observations(records: DataFrame) -> DataFrame:
-    """One dimension row per listing and run, along with the archive's own columns."""
-    return newest_records(dimension_rows(records), per=["run_id"])
+def observations(records: DataFrame, per: str = "run_id") -> DataFrame:
+    """The newest dimension row of each listing in each run, or value of `per`.
+
+    The archive's own columns come along. Rows are shuffled by id alone, which also serves any
+    window over a listing's timeline. Ids that flood a run are thinned out in the map tasks first.
+    """
+    keyed = records.where(F.col("id").isNotNull())
+    if floods := _flooding_ids(keyed):
+        floods_a_run = F.col("id").isin(floods)
+        keyed = keyed.where(~floods_a_run).union(newest_records(keyed.where(floods_a_run), [per]))
+    arrivals = Window.partitionBy("id").orderBy(*dict.fromkeys([per, "run_id", "record_no"]))
+    is_last = ~F.lead(per).over(arrivals).eqNullSafe(F.col(per))
+    return dimension_rows(keyed).withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
+def _flooding_ids(records: DataFrame) -> list[str]:
+    """The ids that a run repeats ten thousand times or so. They only affect the plan.
+
+    A sample of the keys finds them. An id beyond the thousand worst has under 0.1% of the rows.
+    """
+    sampled = records.select("id", "run_id").sample(0.001, seed=0).groupBy("id", "run_id").count()
+    return [row.id for row in sampled.where("count >= 10").orderBy(F.desc("count")).take(1000)]
 
 
 def timeline() -> WindowSpec:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from lauter.control import control_frame, control_rows
 from lauter.functions.dates import utc_day
-from lauter.operators.cleaning import dimension_rows
 from lauter.operators.runs import RUN_KEYS, committed_runs
-from lauter.operators.snapshots import newest_records, observations, previous, run_ids
+from lauter.operators.snapshots import observations, previous, run_ids
 from lauter.operators.summary import is_countable
 from lauter.sources.exports import read_archive, read_export
 
@@ -103,7 +102,7 @@ def daily_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_day = Window.partitionBy("id").orderBy("ingestion_date")
     stays = (
-        newest_records(dimension_rows(read_archive(spark, data_dir)), per=["ingestion_date"])
+        observations(read_archive(spark, data_dir), per="ingestion_date")
         .withColumn("newest_run_id", F.max("run_id").over(by_day))
         .where(F.col("run_id") == F.col("newest_run_id"))
         .withColumn("left_on", F.lead("ingestion_date").over(by_day))

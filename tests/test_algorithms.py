@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lauter.control import control_frame
 from lauter.functions.geo import EARTH_RADIUS_KM
-from lauter.operators import similarity
+from lauter.operators import neighbours, similarity
 from lauter.operators.components import connected_components
 from lauter.operators.joins import with_group_totals
 from lauter.operators.medians import median_points
@@ -79,7 +79,17 @@ def scattered_points() -> list[tuple[str, float, float]]:
     return [(f"{n:04}", round(a, 6), round(b, 6)) for n, (a, b) in enumerate(points)]
 
 
-def test_nearest_neighbours_match_all_pairs(spark):
+def test_a_cell_that_holds_a_city_is_spread_over_tiles(spark):
+    cell = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("cell")
+    residents = spark.range(60_000).select(cell, F.col("id").alias("first_id"))
+    searches, residents = neighbours.tile_crowded_cells(spark.range(-1, 2).toDF("cell"), residents)
+    fullest = residents.groupBy("cell", "tile").count().agg(F.max("count")).first()[0]
+    assert fullest < 1.2 * neighbours.SITES_PER_TILE
+    assert sorted(searches.collect()) == [*((-1, tile) for tile in range(20)), (0, 0), (1, 0)]
+
+
+def test_nearest_neighbours_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SITES_PER_TILE", 8)
     points = scattered_points()
     north, east = np.radians([point[1:] for point in points]).T
     haversine = np.sin((north[:, None] - north) / 2) ** 2

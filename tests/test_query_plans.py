@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from lauter.operators import joins
 from lauter.operators.cleaning import dimension_rows
 from lauter.operators.pages import page_records, records_and_bad_pages
+from lauter.operators.snapshots import observations
 from lauter.operators.summary import REQUIRED_FLAGS, summary_rows
 from lauter.plans.catalog import all_queries
 from lauter.sources.exports import read_export
+from lauter.storage.staging import replace_all
 from tests.builders import archive, listing, run
 
 QUERIES = all_queries()
@@ -40,7 +42,7 @@ def columns_read(plan: str) -> set[str]:
         ("presence_spans", 1),
         ("quality_by_region", 1),
         ("location_summary", 2),
-        ("column_change_log", 2),
+        ("column_change_log", 1),
         ("column_profile", 2),
         ("schema_drift_report", 2),
     ],
@@ -56,6 +58,19 @@ def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, data_dir, plan_o
     assert re.search(r"Exchange hashpartitioning\(id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["run_churn", "partition_moves", "type_transitions"])
+def test_history_shuffles_the_archive_once(spark, data_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(id#", plan)) == 1
+
+
+def test_an_id_that_floods_a_run_is_thinned_before_the_shuffle(spark, plan_of):
+    records = archive(spark, (run(1), [listing("a")] * 30_000), (run(2), map(listing, "aab")))
+    observed = observations(records).select("id", "record_no")
+    assert re.search("WindowGroupLimit.*Partial", plan_of(observed))
+    assert sorted(observed.collect()) == [("a", 29_999), ("a", 30_001), ("b", 30_002)]
+
+
 def test_the_summary_reads_only_the_fields_it_needs(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["location_summary"](spark, data_dir), "formatted")
     assert "id" in columns_read(plan)
@@ -65,7 +80,7 @@ def test_the_summary_reads_only_the_fields_it_needs(spark, data_dir, plan_of):
 
 def test_filters_reach_the_stored_dimension(spark, warehouse, plan_of):
     records = [listing("a"), listing("b", state_province="South")]
-    warehouse.dimension.overwrite(dimension_rows(archive(spark, (run(1), records))))
+    replace_all(warehouse.dimension, dimension_rows(archive(spark, (run(1), records))))
     north = warehouse.dimension.read_partitions(spark, ['["Examplia","North"]'])
     plan = plan_of(summary_rows(north), "formatted")
     assert re.search(r"PushedFilters: .*has_proper_encoding", plan)
