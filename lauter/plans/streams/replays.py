@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.sources.exports import read_archive, read_export
-from lauter.streaming import listings, monitors, pages
+from lauter.streaming import keyed_log, listings, monitors, pages
 from lauter.streaming.replay import Inbox, replay
 
 
@@ -50,7 +50,7 @@ def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     (dimension,) = sandbox_tables(spark, listings.live_dimension_table)
     job = partial(listings.start_dimension_upsert, dimension=dimension)
     replay(job, _record_inbox(spark, data_dir))
-    return dimension.read(spark)
+    return keyed_log.current_rows(spark, dimension)
 
 
 def stream_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages of the source: a run's failed requests that follow within a minute."""
-    (outages,) = sandbox_tables(spark, monitors.outage_table)
+    failures, outages = sandbox_tables(spark, monitors.failure_table, monitors.outage_table)
     requests = read_export(spark, data_dir, "api_responses").drop("body")
-    job = partial(monitors.start_outage_monitor, outages=outages)
+    job = partial(monitors.start_outage_monitor, failures=failures, outages=outages)
     replay(job, Inbox(requests, shuffle_by="requested_at"))
     return outages.read(spark)

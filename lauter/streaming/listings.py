@@ -14,10 +14,10 @@ from lauter.operators.snapshots import newest_records, newest_rows
 from lauter.operators.summary import REQUIRED_FLAGS, shift_counts
 from lauter.schemas import BATCH_NO, DIMENSION, RECORD_NO, RUN_ID, SUMMARY, SUMMARY_KEYS
 from lauter.scratch import materialize
-from lauter.storage.staging import finish_interrupted, staged
+from lauter.storage.staging import finish_interrupted, replace_all
 from lauter.storage.tables import Table
-from lauter.storage.upsert import find_changes, write_changes
 from lauter.storage.warehouse import Warehouse
+from lauter.streaming import keyed_log
 from lauter.streaming.schedule import Schedule, append_once
 
 _MEMBERSHIP = (*SUMMARY_KEYS, *REQUIRED_FLAGS)
@@ -30,12 +30,16 @@ def _is_newer() -> Column:
 
 
 def live_dimension_table(warehouse: Warehouse) -> Table:
-    """The dimension, with the record that each row came from."""
+    """The dimension as a keyed log, with the record that each row came from.
+
+    Read it with `keyed_log.current_rows`.
+    """
     return replace(
         warehouse.dimension,
         short_name="live_listings",
-        schema=StructType([*DIMENSION, RUN_ID, RECORD_NO]),
-        comment="Newest record of every listing, unchecked",
+        schema=StructType([*DIMENSION, RUN_ID, RECORD_NO, BATCH_NO]),
+        comment="Records of every listing, unchecked; the newest holds",
+        partition_by=("batch_no",),
         properties={"update_frequency": "continuous", "load_type": "incremental"},
     )
 
@@ -45,16 +49,15 @@ def start_dimension_upsert(
 ) -> StreamingQuery:
     """Keep each listing's newest record. A late or repeated one never replaces a newer row."""
 
-    def write(batch: DataFrame, _batch_no: int) -> None:
-        arrived = newest_rows(batch)
-        changes = find_changes(dimension, arrived, ["id"], _is_newer(), sparse=True)
-        write_changes(dimension, changes, ["id"])
+    def write(batch: DataFrame, batch_no: int) -> None:
+        keyed_log.prepare_for(batch.sparkSession, dimension, batch_no)
+        append_once(dimension, newest_rows(batch), batch_no)
 
     return schedule.start(records, write)
 
 
 def membership_table(warehouse: Warehouse) -> Table:
-    """A log of the group that each listing joined; its newest entry holds."""
+    """A keyed log of the group that each listing joined; its newest entry holds."""
     columns = [DIMENSION[name] for name in ("id", *_MEMBERSHIP)]
     return Table(
         warehouse.namespace("summary"),
@@ -89,14 +92,13 @@ def update_counts(batch: DataFrame, batch_no: int, members: Table, counts: Table
         return
     columns = ("id", *_MEMBERSHIP, "run_id", "record_no")
     arrived = materialize(newest_rows(batch).select(*columns))
-    earlier = members.read(spark).where(F.col("batch_no") < batch_no)
+    earlier = keyed_log.prepare_for(spark, members, batch_no)
     known = newest_records(narrowed_to(earlier, arrived, ["id"]))
     moves = materialize(changed_rows(known, arrived, ["id"], _is_newer()))
 
     append_once(members, moves, batch_no)
     shifted = shift_counts(published, replaced_rows(moves, _MEMBERSHIP), joining=moves)
-    with staged(counts, shifted.withColumn("batch_no", F.lit(batch_no))) as stage:
-        stage.publish()
+    replace_all(counts, shifted.withColumn("batch_no", F.lit(batch_no)), arranged=True)
 
 
 def start_location_counts(

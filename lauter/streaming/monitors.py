@@ -12,12 +12,13 @@ from lauter.operators.checks import FLAG_TOLERANCES
 from lauter.operators.cleaning import resolve
 from lauter.operators.merge import stored
 from lauter.operators.request_log import ATTEMPT_KEYS, attempt_failed
-from lauter.schemas import RUN_ID, column
+from lauter.operators.snapshots import run_ids
+from lauter.schemas import BATCH_NO, RUN_ID, column
 from lauter.scratch import materialize
 from lauter.storage.tables import Table
 from lauter.storage.upsert import upsert
 from lauter.storage.warehouse import Warehouse
-from lauter.streaming.schedule import Schedule
+from lauter.streaming.schedule import Schedule, append_once
 
 log = logging.getLogger(__name__)
 
@@ -88,35 +89,62 @@ def outage_table(warehouse: Warehouse) -> Table:
         "source_outages",
         StructType(columns),
         "Stretches of failed requests",
+        partition_by=("run_id",),
     )
 
 
-def start_outage_monitor(requests: DataFrame, outages: Table, schedule: Schedule) -> StreamingQuery:
-    """Publish the outages after every batch. A late failure can join two outages into one.
+def failure_table(warehouse: Warehouse) -> Table:
+    """The failed requests, from which a run's outages are rebuilt when it gets more."""
+    columns = [
+        RUN_ID,
+        column("page", LongType(), "Page that was asked for"),
+        column("attempt", LongType(), "Counts the requests for that page from 1"),
+        column("requested_at", TimestampType(), "Start of the request"),
+        column("timed_out", BooleanType(), "There was no answer at all"),
+        BATCH_NO,
+    ]
+    return Table(
+        warehouse.namespace("raw"),
+        "failed_requests",
+        StructType(columns),
+        "Failed requests, batch by batch",
+        partition_by=("run_id", "batch_no"),
+    )
+
+
+def start_outage_monitor(
+    requests: DataFrame, failures: Table, outages: Table, schedule: Schedule
+) -> StreamingQuery:
+    """Publish the outages of the runs that a batch has failures of, and leave the others alone.
 
-    A session window would gather all failures of a run in one task. They are counted into slots
-    as long as the gap instead: no outage ends within a slot, so only slots need to be joined up.
+    A late failure can join two outages into one, and a repeated one counts once.
     """
-    slots = (
-        requests.where(attempt_failed())
-        .select(*ATTEMPT_KEYS, "requested_at", "http_status")
-        .dropDuplicates(list(ATTEMPT_KEYS))
-        .groupBy("run_id", F.window("requested_at", f"{OUTAGE_GAP_SECONDS} seconds"))
-        .agg(
-            F.min("requested_at").alias("started_at"),
-            F.max("requested_at").alias("ended_at"),
-            F.count("*").alias("n_failures"),
-            F.count_if(F.col("http_status").isNull()).alias("n_timeouts"),
-        )
-    )
 
-    def write(batch: DataFrame, _batch_no: int) -> None:
-        outages.overwrite(_join_slots(batch))
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if touched := run_ids(batch):
+            append_once(failures, batch, batch_no)
+            known = failures.read(batch.sparkSession).where(F.col("run_id").isin(touched))
+            outages.overwrite_partitions(_outages(known.drop("batch_no").distinct()))
+
+    failed = requests.where(attempt_failed()).select(
+        *ATTEMPT_KEYS, "requested_at", F.col("http_status").isNull().alias("timed_out")
+    )
+    return schedule.start(failed, write)
 
-    return schedule.start(slots, write, mode="complete")
 
+def _outages(failures: DataFrame) -> DataFrame:
+    """A session window would gather all failures of a run in one task.
 
-def _join_slots(slots: DataFrame) -> DataFrame:
+    They are counted into slots as long as the gap instead. No outage ends within a slot, so only
+    the slots need to be joined up.
+    """
+    slot = F.window("requested_at", f"{OUTAGE_GAP_SECONDS} seconds")
+    slots = failures.groupBy("run_id", slot).agg(
+        F.min("requested_at").alias("started_at"),
+        F.max("requested_at").alias("ended_at"),
+        F.count("*").alias("n_failures"),
+        F.count_if("timed_out").alias("n_timeouts"),
+    )
     in_run = Window.partitionBy("run_id").orderBy("started_at")
     pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_run))
     return (

@@ -1,6 +1,7 @@
 """Starting a streaming query."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,15 @@ from lauter.storage.tables import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# No row is dropped as late, so state only grows. RocksDB keeps it on disk and not on the heap.
+# A session's own choice of these settings goes first.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -45,7 +55,10 @@ class Schedule:
         )
         spark = stream.sparkSession
         partitions = self.state_partitions or spark.conf.get(_PARTITIONS)
-        with scoped_setting(spark, _PARTITIONS, str(partitions)):
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        with ExitStack() as scopes:
+            for name, value in {**settings, _PARTITIONS: str(partitions)}.items():
+                scopes.enter_context(scoped_setting(spark, name, value))
             return writer.start()
 
 

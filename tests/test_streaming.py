@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lauter.plans.rehearsals.recovery import Stopped
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.sources.exports import EXPORT_SCHEMAS
-from lauter.streaming import listings, monitors, pages
+from lauter.streaming import keyed_log, listings, monitors, pages
 from lauter.streaming.schedule import Schedule
 from tests.builders import NOON, archived, body, commit, frame, listing, page, response, run
 
@@ -83,8 +83,22 @@ def test_the_newest_record_wins_whenever_it_arrives(spark, tmp_path):
         (run(2), [listing("a"), listing("b")]),
     )
     feeder.deliver([new_a, old_b])
+    first_files = set(dimension.read(spark).inputFiles())
     feeder.deliver([old_a, new_b], twice=True)
-    assert values(spark, dimension, "record_no", "state") == [(2, "North"), (3, "North")]
+    current = keyed_log.current_rows(spark, dimension).select("record_no", "state")
+    assert sorted(current.collect()) == [(2, "North"), (3, "North")]
+    assert first_files < set(dimension.read(spark).inputFiles())
+
+
+def test_the_membership_log_is_merged_to_a_row_per_listing(spark, monkeypatch):
+    monkeypatch.setattr(keyed_log, "MAX_BATCHES", 2)
+    members, counts = sandbox_tables(spark, listings.membership_table, listings.live_counts_table)
+    for batch_no, keys in enumerate(["ab", "a", "b"]):
+        records = [listing(key, city=f"City {batch_no}") for key in keys]
+        batch = frame(spark, "listing_records", archived((run(batch_no + 1), records)))
+        listings.update_counts(batch, batch_no, members, counts)
+    assert values(spark, members, "batch_no", "id") == [(1, "a"), (1, "b"), (2, "b")]
+    assert values(spark, counts, "city", "brewery_count") == [("City 1", 1), ("City 2", 1)]
 
 
 def test_counts_follow_listings_between_groups(spark, tmp_path):
@@ -107,6 +121,7 @@ def test_each_version_is_emitted_once(spark, tmp_path):
     feeder.deliver(records[2:])
     feeder.deliver(records[:2], twice=True)
     assert values(spark, feed, "record_no", "run_id") == [(1, run(2).run_id), (2, run(3).run_id)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
 
 
 def test_late_records_update_their_window_and_can_end_an_alert(spark, tmp_path, caplog):
@@ -120,15 +135,18 @@ def test_late_records_update_their_window_and_can_end_an_alert(spark, tmp_path,
     assert values(spark, report, "total", "no_website", "alert") == [(1, 0, False), (2, 1, False)]
 
 
-def test_a_late_failure_joins_two_outages(spark, tmp_path):
-    (outages,) = sandbox_tables(spark, monitors.outage_table)
-    job = partial(monitors.start_outage_monitor, outages=outages)
+def test_a_late_failure_joins_two_outages_and_spares_other_runs(spark, tmp_path):
+    failures, outages = sandbox_tables(spark, monitors.failure_table, monitors.outage_table)
+    job = partial(monitors.start_outage_monitor, failures=failures, outages=outages)
     feeder = Feeder(spark, tmp_path, job, "api_responses")
     first, middle, last = (
         response(run(1), n, None, http_status=500, requested_at=NOON + timedelta(seconds=60 * n))
         for n in (1, 2, 3)
     )
-    feeder.deliver([first, last])
-    assert values(spark, outages, "n_failures") == [(1,), (1,)]
-    feeder.deliver([middle, first])
-    assert values(spark, outages, "n_failures") == [(3,)]
+    feeder.deliver([first, last, response(run(2), 1, None, http_status=None)])
+    assert values(spark, outages, "n_failures", "n_timeouts") == [(1, 0), (1, 0), (1, 1)]
+    before = set(outages.read(spark).inputFiles())
+    feeder.deliver([middle, first], twice=True)
+    assert values(spark, outages, "n_failures", "n_timeouts") == [(1, 1), (3, 0)]
+    (untouched,) = before & set(outages.read(spark).inputFiles())
+    assert run(2).run_id in untouched
