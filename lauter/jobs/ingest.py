@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.control import control_frame, control_rows
 from lauter.errors import IngestFailed
 from lauter.operators.pages import MIN_RECORDS
-from lauter.operators.request_log import answers, judge_runs
+from lauter.operators.request_log import ATTEMPT_KEYS, answers, judge_runs
 from lauter.operators.runs import RUN_KEYS, SUCCESS, Run
 from lauter.sources.paged_service import PageSource
 from lauter.storage.raw_layer import RawLayer
@@ -27,6 +27,7 @@ class RunOutcome:
     """How a run ended, and how much of it was landed.
 
     `status` is 'committed', 'skipped', 'fetch_failed', 'bad_page', 'empty' or 'low_volume'.
+    `reason` names the page that could not be fetched or read.
     """
 
     run: Run
@@ -34,6 +35,7 @@ class RunOutcome:
     total_pages: int = 0
     total_records: int = 0
     last_page: int | None = None
+    reason: str = ""
 
     @property
     def succeeded(self) -> bool:
@@ -47,7 +49,7 @@ class RunOutcome:
 
     def __str__(self) -> str:
         landed = f"{self.total_records} records on {self.total_pages} pages"
-        return f"Run {self.run.run_id} ended as {self.status} with {landed}"
+        return f"Run {self.run.run_id} ended as {self.status} with {landed}. {self.reason}".strip()
 
 
 def ingest(
@@ -69,10 +71,10 @@ def ingest(
     outcomes = {run: RunOutcome(run, SKIPPED) for run in runs}
     due = _due_runs(raw.marker_log(spark), runs, several_per_day)
     if due:
-        request_log = source.request_log(spark, due)
-        judged = _decide(judge_runs(request_log, min_records, source.max_attempts), due)
-        taken = judged if several_per_day else _until_first_commit(judged)
-        _land(raw, request_log, taken, source.max_attempts)
+        with source.request_log(spark, due) as request_log:
+            judged = _decide(request_log, due, min_records, source.max_attempts)
+            taken = judged if several_per_day else _until_first_commit(judged)
+            _land(raw, request_log, taken, source.max_attempts)
         _commit(spark, raw, source, taken)
         outcomes.update((outcome.run, outcome) for outcome in taken)
     for outcome in outcomes.values():
@@ -89,12 +91,39 @@ def _due_runs(markers: DataFrame, runs: Sequence[Run], several_per_day: bool) ->
     return [run for run in runs if (run.ingestion_date, None) not in done]
 
 
-def _decide(judgement: DataFrame, runs: Sequence[Run]) -> list[RunOutcome]:
+def _decide(
+    request_log: DataFrame, runs: Sequence[Run], min_records: int, max_attempts: int
+) -> list[RunOutcome]:
+    judged = control_rows(judge_runs(request_log, min_records, max_attempts))
+    reasons = _reasons(request_log.where(F.col("attempt") <= max_attempts), judged)
     found = {
         row.run_id: (row.problem or COMMITTED, row.total_pages, row.total_records, row.last_page)
-        for row in control_rows(judgement)
+        for row in judged
+    }
+    return [
+        RunOutcome(run, *found.get(run.run_id, ["empty"]), reason=reasons.get(run.run_id, ""))
+        for run in runs
+    ]
+
+
+def _reasons(attempts: DataFrame, judged: Sequence[Row]) -> dict[str, str]:
+    """For each run that a page ended early, what was wrong with that page's last attempt."""
+    reasons = {
+        row.run_id: f"Page {row.end_page}: not a JSON array in UTF-8"
+        for row in judged
+        if row.problem == "bad_page"
     }
-    return [RunOutcome(run, *found.get(run.run_id, ["empty"])) for run in runs]
+    if lost := {row.run_id: row.end_page for row in judged if row.problem == "fetch_failed"}:
+        why = F.coalesce(
+            F.concat(F.lit("HTTP status "), "http_status"),
+            F.make_valid_utf8(F.substring("body", 1, 500).cast("string")),
+            F.lit("no answer"),
+        )
+        near = attempts.where(F.col("run_id").isin(*lost) & F.col("page").isin(*lost.values()))
+        for row in sorted(control_rows(near.select(*ATTEMPT_KEYS, why.alias("why")))):
+            if row.page == lost[row.run_id]:
+                reasons[row.run_id] = f"Page {row.page}, attempt {row.attempt}: {row.why}"
+    return reasons
 
 
 def _until_first_commit(outcomes: Sequence[RunOutcome]) -> list[RunOutcome]:

@@ -46,6 +46,8 @@ def judge_runs(
 ) -> DataFrame:
     """Per run: `last_page` of its data, `total_pages`, `total_records` and its `problem`, if any.
 
+    `end_page` is the page that ended the data, if one did.
+
     Bodies are reduced to a count where they are read, so only a few numbers per page are shuffled.
     Pages are totalled in blocks and then blocks in runs, so that no task gets a whole run.
     """
@@ -68,7 +70,7 @@ def judge_runs(
     )
     runs = _total_before_end(_total_before_end(pages, "run_id", "block"), "run_id")
     problem = F.coalesce("end.fault", volume_problem(F.col("total_records"), min_records))
-    return runs.withColumn("problem", problem).drop("end")
+    return runs.withColumns({"problem": problem, "end_page": F.col("end.page")}).drop("end")
 
 
 def _total_before_end(parts: DataFrame, *keys: str) -> DataFrame:

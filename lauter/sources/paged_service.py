@@ -19,8 +19,9 @@ from lauter.errors import IngestFailed
 from lauter.functions.json_pages import element_count
 from lauter.operators.request_log import FIRST_ERROR_STATUS, MAX_ATTEMPTS, attempt_failed
 from lauter.operators.runs import RUN_KEYS, Run
-from lauter.scratch import scratch_folder
+from lauter.scratch import shared_root
 from lauter.sources.exports import EXPORT_SCHEMAS
+from lauter.storage import files
 
 # How the directory service is asked.
 PAGE_SIZE = 200
@@ -45,8 +46,10 @@ class PageSource(Protocol):
     page_size: int
     max_attempts: int
 
-    def request_log(self, spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
-        """The attempts of `runs`. Reading the result twice must not fetch twice."""
+    def request_log(
+        self, spark: SparkSession, runs: Sequence[Run]
+    ) -> AbstractContextManager[DataFrame]:
+        """The attempts of `runs`, for the length of a block. Reading them does not fetch again."""
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,10 @@ class RecordedSource:
         logged = control_rows(self.responses.select(*RUN_KEYS).distinct())
         return sorted((Run(*row) for row in logged), key=lambda run: run.run_id)
 
-    def request_log(self, spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    @contextmanager
+    def request_log(self, spark: SparkSession, runs: Sequence[Run]) -> Iterator[DataFrame]:
         """The logged attempts of `runs`."""
-        return self.responses.where(F.col("run_id").isin([run.run_id for run in runs]))
+        yield self.responses.where(F.col("run_id").isin([run.run_id for run in runs]))
 
 
 def http_connection(url: str, page_size: int, timeout_seconds: float) -> Connect:
@@ -106,13 +110,18 @@ class LiveSource:
     max_pages: int = 10**10
     connect: Connect | None = None
 
-    def request_log(self, spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
-        """Copy the directory once for each run."""
-        return reduce(DataFrame.union, (self._fetch_run(spark, run) for run in runs))
+    @contextmanager
+    def request_log(self, spark: SparkSession, runs: Sequence[Run]) -> Iterator[DataFrame]:
+        """Copy the directory once for each run, into a folder that goes after the block.
+
+        An attempt that got no answer has the reason as its body.
+        """
+        with files.working_folder(spark, shared_root(spark)) as folder:
+            logs = [self._fetch_run(spark, run, f"{folder}/{n}") for n, run in enumerate(runs)]
+            yield reduce(DataFrame.union, logs)
 
-    def _fetch_run(self, spark: SparkSession, run: Run) -> DataFrame:
+    def _fetch_run(self, spark: SparkSession, run: Run, folder: str) -> DataFrame:
         schema = StructType.fromDDL(EXPORT_SCHEMAS["api_responses"])
-        folder = scratch_folder(spark, "requests")
         waves = []
         first, size = 1, self.first_wave_pages
         while first <= self.max_pages:
@@ -149,8 +158,8 @@ class LiveSource:
                 started = time.monotonic()
                 try:
                     reply = request(page)
-                except OSError:
-                    reply = (None, None)
+                except OSError as error:
+                    reply = (None, ascii(error).encode())
                 if reply is None:
                     return rows, True
                 status, body = reply

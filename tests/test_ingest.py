@@ -15,7 +15,9 @@ from lauter.jobs.retention import expire
 from lauter.operators import request_log
 from lauter.operators.runs import Run, is_commit, newest_valid_run
 from lauter.plans.rehearsals.recovery import Stopped, StoppingTable
+from lauter.scratch import shared_root
 from lauter.sources.paged_service import LiveSource, RecordedSource, http_connection
+from lauter.storage import files
 from tests.builders import body, commit, frame, listing, page, pointer, response, run
 
 TWO = body(listing("a"), listing("b"))
@@ -140,13 +142,20 @@ def test_live_fetch_retries_and_goes_on_in_waves(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("replies", "status"), [([(429, b"")] * 3, "fetch_failed"), ([(200, b"[{")], "bad_page")]
+    ("replies", "message"),
+    [
+        ([(500, b""), (500, b""), (429, b"")], "fetch_failed.*Page 3, attempt 3: HTTP status 429"),
+        ([ConnectionError("no such host")] * 3, "fetch_failed.*Page 3.*ConnectionError.*such host"),
+        ([(200, b"[{")], "bad_page.*Page 3: not a JSON array"),
+    ],
 )
-def test_a_failed_live_run_keeps_its_pages_uncommitted(spark, warehouse, replies, status):
+def test_a_failed_live_run_keeps_its_pages_uncommitted(spark, warehouse, replies, message):
+    scratch = files.child_names(spark, shared_root(spark))
     (outcome,) = ingest(spark, service(7, {3: replies}), warehouse.raw, [run(1)], min_records=1)
     assert [number for _, number, _ in landed(spark, warehouse.raw)] == [1, 2]
     assert warehouse.raw.marker_log(spark).isEmpty()
-    with pytest.raises(IngestFailed, match=status):
+    assert files.child_names(spark, shared_root(spark)) == scratch
+    with pytest.raises(IngestFailed, match=message):
         outcome.raise_on_failure()
 
 
