@@ -1,8 +1,9 @@
-"""Run the jobs on a warehouse, or a ready-made query on exported tables."""
+"""Run the jobs on a warehouse, or a ready-made query on a warehouse or exported tables."""
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+import tempfile
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -16,9 +17,11 @@ from lauter.jobs.ingest import ingest
 from lauter.jobs.retention import RETENTION_DAYS, expire
 from lauter.jobs.setup import set_up
 from lauter.jobs.summarize import summarize
+from lauter.operators.checks import FLAG_TOLERANCES
 from lauter.operators.pages import MIN_RECORDS
 from lauter.operators.runs import Run
 from lauter.plans.catalog import all_queries
+from lauter.scratch import CHECKPOINT_SETTING
 from lauter.session import build_session
 from lauter.sources.exports import read_archive, read_export
 from lauter.sources.page_files import read_marker_files, read_page_files
@@ -29,14 +32,42 @@ from lauter.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The settings of `LiveSource` that are options of the same name.
+_SOURCE_OPTIONS = {
+    "connections": int,
+    "page_size": int,
+    "max_attempts": int,
+    "timeout_seconds": float,
+    "retry_pause_seconds": float,
+}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _tolerance(text: str) -> tuple[str, float]:
+    flag, share = _assignment(text)
+    if flag not in FLAG_TOLERANCES or not 0 <= float(share) <= 1:
+        raise ArgumentTypeError(f"give a share from 0 to 1 for one of {', '.join(FLAG_TOLERANCES)}")
+    return flag, float(share)
+
+
+def _rules(args: Namespace) -> dict:
+    tolerances = {**FLAG_TOLERANCES, **dict(args.tolerance)}
+    return {"tolerances": tolerances, "strict_address": args.strict_address}
+
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(files.qualified(spark, args.warehouse), args.prefix)
+    return Warehouse(files.qualified(spark, args.warehouse), args.prefix, dict(args.property))
 
 
 def _source(spark: SparkSession, args: Namespace) -> tuple[PageSource, list[Run]]:
     if args.url:
-        source = LiveSource(args.url, connections=args.connections)
+        source = LiveSource(args.url, **{name: getattr(args, name) for name in _SOURCE_OPTIONS})
         return source, [Run.starting_at(datetime.now(UTC))]
     recorded = RecordedSource(read_export(spark, args.recorded, "api_responses"))
     return recorded, recorded.runs()
@@ -60,7 +91,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Check the newest committed run and merge it into the dimension."""
     warehouse = _setup(spark, args)
-    curate(spark, warehouse.raw, warehouse.dimension)
+    curate(spark, warehouse.raw, warehouse.dimension, **_rules(args))
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
@@ -73,6 +104,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest, curate and summarize in one go."""
     warehouse, (source, runs) = _warehouse(spark, args), _source(spark, args)
     options = {"min_records": args.min_records, "several_per_day": args.several_per_day}
+    options |= _rules(args)
     failed = [run.run_id for run in runs if daily_load(spark, source, warehouse, run, **options)]
     if failed:
         raise JobFailed(f"These loads failed: {', '.join(failed)}")
@@ -86,7 +118,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Replace the dimension by one rebuilt from an exported archive."""
+    """Replace the dimension by one rebuilt from a raw layer or an exported archive."""
     markers = read_export(spark, args.data, "run_markers")
     backfill(read_archive(spark, args.data), markers, _setup(spark, args).dimension)
 
@@ -116,17 +148,25 @@ def _parser() -> ArgumentParser:
     on_warehouse = ArgumentParser(add_help=False)
     on_warehouse.add_argument("--warehouse", required=True, help="folder of all tables")
     on_warehouse.add_argument("--prefix", default=Warehouse.prefix, help="of the namespaces")
+    repeatable = {"action": "append", "default": []}
+    on_warehouse.add_argument("--property", type=_assignment, metavar="NAME=VALUE", **repeatable)
+
+    on_rules = ArgumentParser(add_help=False)
+    on_rules.add_argument("--tolerance", type=_tolerance, metavar="FLAG=SHARE", **repeatable)
+    on_rules.add_argument("--strict-address", action="store_true", help="count '' as no address")
 
     on_source = ArgumentParser(add_help=False, parents=[on_warehouse])
     origin = on_source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--url", help="address of the paged service")
     origin.add_argument("--recorded", help="folder with api_responses.parquet")
-    on_source.add_argument("--connections", type=int, default=LiveSource.connections)
+    for name, kind in _SOURCE_OPTIONS.items():
+        option = "--" + name.replace("_", "-")
+        on_source.add_argument(option, type=kind, default=getattr(LiveSource, name))
     on_source.add_argument("--min-records", type=int, default=MIN_RECORDS)
     on_source.add_argument("--several-per-day", action="store_true")
 
     on_exports = ArgumentParser(add_help=False)
-    on_exports.add_argument("--data", required=True, help="folder of exported tables")
+    on_exports.add_argument("--data", required=True, help="folder of a warehouse or of exports")
 
     parser = ArgumentParser(prog="lauter", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
@@ -139,9 +179,9 @@ def _parser() -> ArgumentParser:
 
     command(_setup, on_warehouse)
     command(_ingest, on_source)
-    command(_curate, on_warehouse)
+    command(_curate, on_warehouse, on_rules)
     command(_summarize, on_warehouse)
-    command(_daily, on_source)
+    command(_daily, on_source, on_rules)
     command(_adopt, on_warehouse).add_argument("folder")
     command(_backfill, on_warehouse, on_exports)
     command(_expire, on_warehouse).add_argument("--keep-days", type=int, default=RETENTION_DAYS)
@@ -163,8 +203,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lauter").setLevel(logging.INFO)
+    settings = {CHECKPOINT_SETTING: tempfile.mkdtemp(prefix="lauter-")} if args.local_cores else {}
     try:
-        args.run(build_session(args.local_cores), args)
+        args.run(build_session(args.local_cores, settings), args)
     except JobFailed as failure:
         log.error("%s", failure)
         return 1

@@ -1,7 +1,7 @@
 """The daily load: set-up, ingest, curate and summarize, each only after the one before."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +12,7 @@ from lauter.jobs.curate import curate
 from lauter.jobs.ingest import ingest
 from lauter.jobs.setup import set_up
 from lauter.jobs.summarize import summarize
+from lauter.operators.checks import FLAG_TOLERANCES
 from lauter.operators.pages import MIN_RECORDS
 from lauter.operators.runs import Run
 from lauter.sources.paged_service import PageSource
@@ -41,6 +42,8 @@ def daily_load(
     min_records: int = MIN_RECORDS,
     several_per_day: bool = False,
     alert: Callable[[LoadFailure], None] = log.error,
+    tolerances: Mapping[str, float] = FLAG_TOLERANCES,
+    strict_address: bool = False,
 ) -> LoadFailure | None:
     """Take one run from the source to the summary.
 
@@ -55,7 +58,7 @@ def daily_load(
         (outcome,) = ingest(spark, source, warehouse.raw, [run], min_records, several_per_day)
         outcome.raise_on_failure()
         stage = "curate"
-        curate(spark, warehouse.raw, warehouse.dimension, clock)
+        curate(spark, warehouse.raw, warehouse.dimension, clock, tolerances, strict_address)
         stage = "summarize"
         summarize(spark, warehouse.dimension, warehouse.summary, clock)
     except Exception as error:

@@ -12,6 +12,8 @@ from lauter.operators.cleaning import (
 from lauter.operators.snapshots import latest_listings
 from lauter.schemas import DIMENSION
 from lauter.sources.exports import read_archive
+from lauter.sources.stored import is_warehouse
+from lauter.storage.warehouse import Warehouse
 
 
 def standardize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +42,8 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest cleaned row of each listing, stamped with the day of its run.
 
     All runs count, committed or not, and a listing that left the source keeps its last row.
+    In a warehouse this is the stored dimension, which holds only what passed the checks.
     """
+    if is_warehouse(spark, data_dir):
+        return Warehouse(data_dir).dimension.read_files(spark)
     return latest_listings(read_archive(spark, data_dir))

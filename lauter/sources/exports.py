@@ -1,8 +1,11 @@
 """Exported tables: a folder with one Parquet file or folder `<name>.parquet` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lauter.schemas import SOURCE_FIELDS
+from lauter.sources.stored import is_warehouse, read_stored
+from lauter.storage.warehouse import Warehouse
 
 # Declaring the schemas spares every read a job that would infer them.
 EXPORT_SCHEMAS = {
@@ -28,7 +31,10 @@ EXPORT_SCHEMAS = {
 
 
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `EXPORT_SCHEMAS`."""
+    """One of the tables in `EXPORT_SCHEMAS`, from a folder of exports or that of a warehouse."""
+    if is_warehouse(spark, data_dir):
+        columns = StructType.fromDDL(EXPORT_SCHEMAS[name]).names
+        return read_stored(spark, Warehouse(data_dir), name).select(*columns)
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

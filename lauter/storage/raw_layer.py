@@ -18,6 +18,12 @@ from lauter.storage.tables import Table
 IMPORTED = 0
 
 
+def markers_in_force(marker_log: DataFrame) -> DataFrame:
+    """The newest entry of each marker."""
+    newest_first = [F.desc("commit_no"), F.desc("written_at")]
+    return first_per_group(marker_log, [*RUN_KEYS, "marker"], newest_first)
+
+
 @dataclass(frozen=True)
 class RawLayer:
     """Pages are rows of a Parquet table, not a file each, so a large run stays a few large files.
@@ -48,8 +54,7 @@ class RawLayer:
 
     def current_markers(self, spark: SparkSession) -> DataFrame:
         """The markers that hold now."""
-        newest_first = [F.desc("commit_no"), F.desc("written_at")]
-        return first_per_group(self.marker_log(spark), [*RUN_KEYS, "marker"], newest_first)
+        return markers_in_force(self.marker_log(spark))
 
     def land(self, pages: DataFrame, clock: datetime | None = None) -> None:
         """Store pages under their day and run, in place of what a stopped attempt left there."""

@@ -1,7 +1,8 @@
 """The tables of one deployment: where they lie and what they are called."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,15 @@ PAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "64
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Three namespaces under the absolute path `root`, named `<prefix>_<layer>`."""
+    """Three namespaces under the absolute path `root`, named `<prefix>_<layer>`.
+
+    `properties`, such as an owner or a source, are given to the dimension and the summary when
+    they are registered.
+    """
 
     root: str
     prefix: str = "directory"
+    properties: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Self:
@@ -61,7 +67,7 @@ class Warehouse:
             DIMENSION,
             "Latest checked values of every listing that the directory has held",
             partition_by=STATE_KEYS,
-            properties={**GOVERNANCE, "load_type": "incremental"},
+            properties={**GOVERNANCE, "load_type": "incremental", **self.properties},
         )
 
     @property
@@ -72,5 +78,5 @@ class Warehouse:
             "location_counts",
             SUMMARY,
             "Listings per country, state, city and type",
-            properties={**GOVERNANCE, "load_type": "full refresh"},
+            properties={**GOVERNANCE, "load_type": "full refresh", **self.properties},
         )

@@ -22,6 +22,30 @@ def test_daily_load_from_a_recording(spark, target, tmp_path):
     assert target.summary.read(spark).first().brewery_count == 1
 
 
+def test_a_load_with_its_own_settings_and_reports_on_its_warehouse(spark, target, tmp_path):
+    sent = body(listing("a", website_url=None), listing("b", website_url=None, city="Two"))
+    folder = write_exports(tmp_path, api_responses=[response(run(1), 1, sent)])
+    load = ("--recorded", folder, "--min-records", 1, "--property", "steward=data team")
+    assert call(target, "daily", *load) == 1
+    assert call(target, "daily", *load, "--tolerance", "has_website=1") == 0
+    assert target.dimension.stored_properties(spark)["steward"] == "data team"
+
+    def report(name: str, *columns: str) -> list[tuple]:
+        assert main(["query", name, "--data", target.root, "--output", f"{folder}/{name}"]) == 0
+        return sorted(spark.read.parquet(f"{folder}/{name}").select(*columns).collect())
+
+    assert report("location_summary", "city", "brewery_count") == [("Alderport", 1), ("Two", 1)]
+    assert report("run_catalog", "committed", "landed_pages", "archived_records") == [(True, 1, 2)]
+
+
+def test_an_adopted_page_of_zero_bytes_fails_curation(target, tmp_path, caplog):
+    for each in (page(run(1), 1, body(listing("a"))), page(run(1), 2, b""), commit(run(1))):
+        (tmp_path / each["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / each["file_path"]).write_bytes(each.get("body", b""))
+    assert (call(target, "adopt", tmp_path), call(target, "curate")) == (0, 1)
+    assert "readable_pages" in caplog.text
+
+
 def test_adopted_page_files_are_curated_until_they_expire(spark, target, tmp_path):
     landed = page(run(1), 1, body(listing("a"), listing("b")))
     (tmp_path / landed["file_path"]).parent.mkdir(parents=True)
