@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lauter.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "LAUTER_LOCAL_SCRATCH"
 
 # For Parquet files that are read once: dictionaries take longer to build than they then save.
 TRANSIENT_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
@@ -18,14 +19,14 @@ TRANSIENT_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a session that runs on one machine may go without; it gets a temporary folder.
+    Only a session that runs on one machine may go without, if `LOCAL_SCRATCH_VARIABLE` names one.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="lauter-")
+    if root is None and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE)
+    if not root:
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
