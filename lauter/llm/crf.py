@@ -38,7 +38,7 @@ class Crf:
     ) -> "Crf":
         """Maximize the conditional likelihood of labelled chains by AdaGrad, a batch per step."""
         crf = cls(np.zeros((n_labels, n_features), np.float32), np.zeros((n_labels, n_labels)))
-        weight_squares, transition_squares = np.ones_like(crf.weights), np.ones_like(crf.transitions)
+        weight_squares, transition_squares = map(np.ones_like, (crf.weights, crf.transitions))
         for chains, labels in list(batches) * epochs:
             lattice = Lattice(crf.emissions(chains), crf.transitions, chains.bounds)
             observed = np.eye(n_labels)[labels]

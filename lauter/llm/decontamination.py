@@ -13,29 +13,26 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lauter.control import control_frame
 from lauter.llm.bm25 import Bm25Index
-from lauter.llm.support.arrays import bounds_of, ranges, slices
+from lauter.llm.support.arrays import bounds_of, ranges, row_numbers, text_slices
 from lauter.llm.support.frames import texts_of
 from lauter.llm.support.words import Words
+from lauter.scratch import materialize
 
 # Items are indexed in pieces of at most this many words. Passages are twice as long and start this
 # far apart, so every copy of a piece lies wholly in some passage.
 STRIDE = 64
 
-_LEAKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "item_id": pa.int64(),
-        "bm25_share": pa.float64(),
-        "question_overlap": pa.float64(),
-        "answer_overlap": pa.float64(),
-    }
-)
+INDEX_BYTES = 4 * 2**20
+
+_MEASURES = ("bm25_share", "question_overlap", "answer_overlap")
+_LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())})
+_LEAKS = pa.schema([("doc_id", pa.int64()), *_LEAK])
 
 
 @dataclass(frozen=True)
@@ -65,7 +62,7 @@ def as_items(benchmark: DataFrame) -> DataFrame:
     n_asked = F.ceil(F.array_size(words) * 0.75).cast("int")
     completion = [F.slice(words, 1, n_asked), F.slice(words, n_asked + 1, F.array_size(words))]
 
-    def part(number: int):
+    def part(number: int) -> Column:
         patterns = (r"(?is)\A(.*)\banswer:(.*)", r"(?s)\A(.*\?)(.*)")
         marked = (F.when(text.rlike(p), F.regexp_extract(text, p, number + 1)) for p in patterns)
         return F.coalesce(*marked, F.array_join(completion[number], " "))
@@ -77,7 +74,7 @@ def find_leaks(
     documents: DataFrame,
     items: DataFrame,
     rule: LeakRule = LeakRule(),
-    index_bytes: int = 16 * 2**20,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The pairs of a document and an item (integer `item_id`, `question`, `answer`) that it holds.
 
@@ -88,34 +85,57 @@ def find_leaks(
 
     One index takes about `index_bytes` of item text; more items take more passes over the corpus.
     """
-    parts = {name: F.make_valid_utf8(name) for name in ("question", "answer")}
-    items = items.select(F.col("item_id").cast("long"), *parts).withColumns(parts).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", *parts)) + 16)).first()[0] or 0
-    n_indexes = math.ceil(n_bytes / index_bytes)
-    texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
+    texts = texts_of(documents)
+    none = control_frame(documents.sparkSession, [], from_arrow_schema(_LEAKS))
+    passes = (
+        texts.select("doc_id", F.inline(searcher.leaks_in("text")))
+        for searcher in _searchers(items, rule, index_bytes)
+    )
+    return reduce(DataFrame.union, passes, none)
 
-    leaks = [control_frame(documents.sparkSession, [], from_arrow_schema(_LEAKS))]
-    for number in range(n_indexes):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)
-        searcher = _Searcher(share.toArrow(), rule)
-        if searcher.index is not None:
-            leaks.append(texts.mapInArrow(searcher.leaks, leaks[0].schema))
-    return reduce(DataFrame.union, leaks)
+
+def without_leaks(
+    documents: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    index_bytes: int = INDEX_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, in which `find_leaks` finds nothing. None is shuffled."""
+    clean = documents.where(F.col("doc_id").isNotNull())
+    for number, searcher in enumerate(_searchers(items, rule, index_bytes)):
+        # Kept apart, so that no task holds two indexes.
+        remaining = materialize(clean) if number else clean
+        clean = remaining.where(F.array_size(searcher.leaks_in("text")) == 0)
+    return clean
 
 
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """A row per input row: `doc_id`, `contaminated`, its `item_ids` and their best measures."""
-    measures = [F.max(name).alias(name) for name in _LEAKS.names[2:]]
+    measures = [F.max(name).alias(name) for name in _MEASURES]
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     found = leaks.groupBy("doc_id").agg(item_ids, *measures)
-    return texts_of(documents).join(found, "doc_id", "left").select(
+    judged = texts_of(documents).join(found, "doc_id", "left")
+    return judged.select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
-        *_LEAKS.names[2:],
+        *_MEASURES,
     )
 
 
+def _searchers(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator["_Searcher"]:
+    """Measure the items, and divide them by hash among as many indexes as they need."""
+    parts = {name: F.make_valid_utf8(name) for name in ("question", "answer")}
+    items = items.select(F.col("item_id").cast("long"), *parts).withColumns(parts).distinct()
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", *parts)) + 16)).first()[0] or 0
+    n_indexes = math.ceil(n_bytes / index_bytes)
+    for number in range(n_indexes):
+        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)
+        searcher = _Searcher(share.toArrow(), rule)
+        if searcher.index is not None:
+            yield searcher
+
+
 class _Searcher:
     """The index of some items, with the words that verification needs."""
 
@@ -128,29 +148,37 @@ class _Searcher:
         firsts, lengths = words.bounds[:-1:2], np.diff(words.bounds[::2])
         n_pieces = np.where(lengths >= rule.min_words, -(-lengths // STRIDE), 0)
         item, piece = np.repeat(np.arange(len(lengths)), n_pieces), ranges(0, n_pieces)
-        start, end = (firsts[item] + k * lengths[item] // n_pieces[item] for k in (piece, piece + 1))
+        start, end = firsts[item] + np.stack([piece, piece + 1]) * lengths[item] // n_pieces[item]
         by_length = np.argsort(end - start, kind="stable")
         self.item_of, sizes = item[by_length], (end - start)[by_length]
         pieces = self.hashes[ranges(start[by_length], sizes)]
         self.index = Bm25Index(pieces, bounds_of(sizes), rule.min_bm25_share) if len(item) else None
 
-    def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, rows = _words(batch["text"]), []
-            hashes = words.hashes()
-            for (text, item), shares in self._retrieve(words, hashes).items():
-                own = hashes[words.bounds[text] : words.bounds[text + 1]]
-                # A stride more on each side finds the answer that follows a retrieved question.
-                passages = [own[max(n - 1, 0) * STRIDE : (n + 3) * STRIDE].tolist() for n in shares]
-                if overlaps := self._verify(item, passages):
-                    ids = batch["doc_id"][text].as_py(), self.item_ids[item]
-                    rows.append((*ids, max(shares.values()), *overlaps))
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAKS)))
+    def leaks_in(self, text: str) -> Column:
+        """An array of the items that a text column holds, each with its measures."""
+
+        @F.arrow_udf(from_arrow_type(pa.list_(_LEAK)))
+        def search(texts: pa.Array) -> pa.Array:
+            leaks = [found for part in text_slices(texts) for found in self._search(part)]
+            return pa.array(leaks, pa.list_(_LEAK))
+
+        return search(F.make_valid_utf8(text))
+
+    def _search(self, texts: pa.Array) -> list[list[tuple]]:
+        words, leaks = _words(texts), [[] for _ in range(len(texts))]
+        hashes = words.hashes()
+        for (text, item), shares in self._retrieve(words, hashes).items():
+            own = hashes[words.bounds[text] : words.bounds[text + 1]]
+            # A stride more on each side finds the answer that follows a retrieved question.
+            passages = [own[max(n - 1, 0) * STRIDE : (n + 3) * STRIDE].tolist() for n in shares]
+            if overlaps := self._verify(item, passages):
+                leaks[text].append((self.item_ids[item], max(shares.values()), *overlaps))
+        return leaks
 
     def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple, dict[int, float]]:
         """For each (text, item) that was retrieved, its best score by number of the passage."""
         n_passages = np.maximum(-(-words.counts() // STRIDE) - 1, 1)
-        text_of, number_of = np.repeat(np.arange(len(n_passages)), n_passages), ranges(0, n_passages)
+        text_of, number_of = row_numbers(bounds_of(n_passages)), ranges(0, n_passages)
         terms = self.index.terms_of(hashes)
         known = np.flatnonzero(terms >= 0)
         texts = words.text_numbers()[known]

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from lauter.control import control_rows
 from lauter.llm.crf import Chains, Crf
-from lauter.llm.support.arrays import bounds_of, index_in, ranges, run_bounds, scramble, slices
+from lauter.llm.support.arrays import bounds_of, index_in, ranges, run_bounds, scramble, text_slices
 from lauter.llm.support.frames import texts_of
 from lauter.llm.support.words import Words, code_points, distinct_words, gram_hashes
 
 UNDETERMINED = "und"
 
 _FEATURE_BITS = 18
-_SPANS = "array<struct<lang:string,start:int,end:int>>"
+_PREDICTION = (
+    "struct<lang_pred:string, score:double, spans:array<struct<lang:string, start:int, end:int>>>"
+)
 
 # Training sequences: the mean number of words between switches, and the stretches per sequence.
 _WORDS_PER_STRETCH = 16
@@ -88,32 +90,33 @@ def train_tagger(
     return LanguageTagger(tuple(languages.tolist()), lexicon, crf)
 
 
-def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
-    """Label every word of every text, without a shuffle.
+def language_of(text: str, tagger: LanguageTagger) -> Column:
+    """Label every word of a text column, and sum the labels up in a struct.
 
-    Returns a row per input row, repeated ones too: `doc_id`, `lang_pred` (the language with the
-    largest expected share of the words, the first by name on a tie), `score` (that share) and
-    `spans`, the stretches in one language as `lang` and the characters `[start, end)`. A null text
-    or one without a letter is `UNDETERMINED` with score 0 and no spans, as is every text if the
-    tagger has learned no language. An empty table gives an empty result.
+    `lang_pred` is the language with the largest expected share of the words, the first by name on
+    a tie, and `score` is that share. `spans` has the stretches in one language, as `lang` and the
+    characters `[start, end)`. A null text or one without a letter is `UNDETERMINED` with score 0
+    and no spans, as is every text if the tagger has learned no language.
     """
-    texts = texts_of(documents)
     if not tagger.languages:
-        return texts.select(
-            "doc_id",
-            F.lit(UNDETERMINED).alias("lang_pred"),
-            F.lit(0.0).alias("score"),
-            F.array().cast(_SPANS).alias("spans"),
-        )
-
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_PREDICTION)
+
+    @F.arrow_udf(_PREDICTION)
+    def tag(texts: pa.Array) -> pa.Array:
         # The lattice takes memory for every word and language.
-        for batch in slices(batches, max_bytes=2**24 // (4 + len(tagger.languages))):
-            yield _tag(batch, tagger)
+        parts = text_slices(texts, max_bytes=2**24 // (4 + len(tagger.languages)))
+        return pa.concat_arrays([_tag(part, tagger) for part in parts])
 
-    return texts.withColumn("text", _lettered("text")).mapInArrow(
-        tag, f"doc_id long, lang_pred string, score double, spans {_SPANS}"
-    )
+    return tag(_lettered(text))
+
+
+def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
+    """`doc_id` and the fields of `language_of` for each row, repeated ones too, without a shuffle.
+
+    An empty table gives an empty result.
+    """
+    predicted = texts_of(documents).withColumn("prediction", language_of("text", tagger))
+    return predicted.select("doc_id", "prediction.*")
 
 
 def _lettered(text: str) -> Column:
@@ -162,12 +165,12 @@ def _code_switched(words: Words, text_labels: np.ndarray) -> Iterator[tuple[Word
         lengths = np.diff(cuts)[stretches]
         chosen = ranges(cuts[stretches], lengths)
         bounds = np.append(bounds_of(lengths)[:-1:_STRETCHES_PER_CHAIN], len(chosen))
-        spliced = replace(words, starts=words.starts[chosen], ends=words.ends[chosen], bounds=bounds)
-        yield spliced, text_labels[texts[chosen]]
+        starts, ends = words.starts[chosen], words.ends[chosen]
+        yield replace(words, starts=starts, ends=ends, bounds=bounds), text_labels[texts[chosen]]
 
 
-def _tag(batch: pa.RecordBatch, tagger: LanguageTagger) -> pa.RecordBatch:
-    words = _words(batch["text"])
+def _tag(some_texts: pa.Array, tagger: LanguageTagger) -> pa.StructArray:
+    words = _words(some_texts)
     texts, counts = words.text_numbers(), words.counts()
     marginals = tagger.crf.marginals(_chains(words, tagger.lexicon))
     expected = np.stack([np.bincount(texts, column, len(counts)) for column in marginals.T])
@@ -182,9 +185,8 @@ def _tag(batch: pa.RecordBatch, tagger: LanguageTagger) -> pa.RecordBatch:
     )
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"],
             "lang_pred": names.take(np.where(counts, expected.argmax(axis=0), len(names) - 1)),
             "score": np.minimum(expected.max(axis=0) / np.maximum(counts, 1), 1.0),
             "spans": pa.ListArray.from_arrays(np.searchsorted(first, words.bounds), spans),
         }
-    )
+    ).to_struct_array()

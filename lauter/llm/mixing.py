@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lauter.control import control_rows
 from lauter.scratch import materialize
 
-# The gradient is scaled so that a step of 1 always descends. Longer ones are tried in the same pass.
+# The gradient is scaled so that a step of 1 always descends. One pass tries longer ones too.
 _STEP_SIZES = (1.0, 2.0, 4.0, 16.0, 64.0, 256.0)
 _STEPS_PER_CHECKPOINT = 8
 

@@ -72,7 +72,8 @@ def near_duplicates(
         )
         sets = sketches.where(F.col("n_shingles") > 0).select("doc_id", "set_digest")
         first = F.min("doc_id").alias("first")
-        copies = store(with_group_totals(sets, ["set_digest"], [first], "doc_id").drop("set_digest"))
+        grouped = with_group_totals(sets, ["set_digest"], [first], "doc_id")
+        copies = store(grouped.select("doc_id", "first"))
         distinct = sketches.join(copies.where("doc_id = first"), "doc_id", "left_semi")
 
         links = _links(distinct, sketches, texts, similarity, crowded_above, store)

@@ -1,5 +1,7 @@
 """Ready-made reports: each applies one operator to a whole table of a corpus folder."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,11 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents, Similarity(shingle_words=3, threshold=0.85))
 
 
+def equivalent_sql(name: str) -> str:
+    """The DuckDB SQL beside a report. It expects the tables as views under their own names."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _with_digests(results: DataFrame, digests: DataFrame) -> DataFrame:
     """Add the digest column. Should an id have several texts, it shows the smallest digest."""
     name = digests.columns[-1]

@@ -75,7 +75,7 @@ class JointLikelihood:
         return (low + high) / 2
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """False where the sizes, or a likelihood ratio below `miss_rate`, rule the threshold out."""
+        """False where the sizes or a likelihood ratio below `miss_rate` rule the threshold out."""
         best = self.estimate()
         likely = self.at(np.maximum(best, threshold)) - self.at(best) >= np.log(miss_rate)
         return likely & (self._ceiling >= threshold)

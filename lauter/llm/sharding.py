@@ -13,7 +13,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -57,6 +57,19 @@ def assign_shards(documents: DataFrame, n_shards: int, group: Column | None = No
     return slotted.select("doc_id", "size", "shard", "slot")
 
 
+def with_places(documents: DataFrame, n_shards: int) -> DataFrame:
+    """The documents with the `shard` and `slot` of `assign_shards`, in place of any they had."""
+    places = assign_shards(documents, n_shards).groupBy("doc_id")
+    by_size = places.agg(F.sort_array(F.collect_list(F.struct("size", "shard", "slot"))))
+    whole_rows = documents.select("doc_id", F.struct("*").alias("row"))
+    # Rows that share an id take one of its places each.
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.octet_length("row.text")))
+    place = F.element_at("places", turn)
+    row = F.col("row").withField("shard", place["shard"]).withField("slot", place["slot"])
+    placed = whole_rows.join(by_size.toDF("doc_id", "places"), "doc_id")
+    return placed.select(row.alias("row")).select("row.*")
+
+
 def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
     """Write rows that have a `shard` and a `slot` to a new folder, in slot order.
 

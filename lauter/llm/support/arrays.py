@@ -85,3 +85,8 @@ def slices(
         cuts = run_bounds(bounds_of(sizes)[:-1] // max_bytes)
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(start, end - start)
+
+
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """`slices` of a lone column of texts."""
+    return (part["text"] for part in slices([pa.record_batch({"text": texts})], max_bytes))

@@ -49,7 +49,7 @@ class BlockedCorpus:
         self._n_partitions = math.ceil(n_bytes / block_bytes)
 
     def count(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Count over the whole corpus the unsigned 64-bit hashes that `keys_of` finds in a block."""
+        """Count over the corpus the unsigned 64-bit hashes that `keys_of` finds in a block."""
         n_partitions = np.uint64(self._n_partitions)
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 
 from lauter.control import control_frame
 from lauter.llm.bm25 import Bm25Index
-from lauter.llm.decontamination import as_items, contamination, find_leaks
+from lauter.llm.decontamination import as_items, contamination, find_leaks, without_leaks
 from lauter.llm.support.arrays import bounds_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, tuples_of, with_clashing_columns
 
@@ -48,7 +48,7 @@ def test_block_max_wand_finds_what_scoring_every_entry_finds(threshold, block_si
 @pytest.mark.parametrize("index_bytes", [2**24, 2_000])
 def test_planted_items_are_found_at_any_position(spark, index_bytes):
     rng = random.Random(2)
-    items = [(n, prose(rng, length), prose(rng, 3)) for n, length in enumerate([8, 30, 61, 400] * 2)]
+    items = [(n, prose(rng, size), prose(rng, 3)) for n, size in enumerate([8, 30, 61, 400] * 2)]
     texts = [
         f"{prose(rng, before)} {question.upper()}?\nA: {answer}. {prose(rng, before % 3 * 70)}"
         for before in range(200)
@@ -56,8 +56,11 @@ def test_planted_items_are_found_at_any_position(spark, index_bytes):
     ]
     texts += [prose(rng, 300) for _ in range(40)] + list(ODD_TEXTS)
     documents = documents_of(spark, enumerate(texts))
-    leaks = find_leaks(documents, control_frame(spark, items, ITEMS), index_bytes=index_bytes)
+    benchmark = control_frame(spark, items, ITEMS)
+    leaks = find_leaks(documents, benchmark, index_bytes=index_bytes)
     assert tuples_of(leaks) == [(n, n % 8, pytest.approx(1.0), 1.0, 1.0) for n in range(200)]
+    clean = without_leaks(documents, benchmark, index_bytes=index_bytes)
+    assert tuples_of(clean) == tuples_of(documents.where("doc_id >= 200"))
 
 
 def test_verification_tells_question_from_answer_and_needs_word_order(spark):

@@ -55,7 +55,8 @@ def test_held_out_documents_get_their_language(spark, tagger):
 def test_neighbours_decide_a_shared_word_in_code_switched_text(spark, tagger):
     parts = ["kaki tani ma kuta niki", "Schölung berein ma zukeit einber", "доми стаков ренуда"]
     text = "🙂 " + ", ".join(parts) + "!"
-    _, row = sorted(identify_languages(documents_of(spark, enumerate(["öö", text]), 1), tagger).collect())
+    documents = documents_of(spark, enumerate(["öö", text]), partitions=1)
+    _, row = sorted(identify_languages(documents, tagger).collect())
     assert [(lang, text[start:end]) for lang, start, end in row.spans] == [*zip(SYLLABLES, parts)]
     assert row.score == pytest.approx(5 / 13, abs=0.03)
 

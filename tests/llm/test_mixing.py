@@ -57,7 +57,7 @@ def test_held_out_posteriors_are_sure_with_markers_and_soft_without(spark):
     rng, markers = random.Random(7), ["def ();", "HEREBY", "", ""]
     domains = ["code", "law", "law", "talk"]
     texts = [f"{prose(rng, 40, vocabulary=200)} {markers[n % 4]}" for n in range(800)]
-    documents = documents_of(spark, [*enumerate(texts + list(ODD_TEXTS)), (803, "one"), (None, "x")])
+    documents = documents_of(spark, [*enumerate([*texts, *ODD_TEXTS]), (803, "one"), (None, "x")])
     labels = [(n, domains[n % 4]) for n in range(600)] + [(0, "code"), (1, None), (9_999, "lost")]
     classifier = train_classifier(documents, control_frame(spark, labels, LABELS))
 

@@ -52,7 +52,8 @@ def test_a_long_conversation_is_rebuilt_in_parts(spark):
     rng = random.Random(1)
     texts = [prose(rng, 12) for _ in range(70)]
     quoting = [texts[0], *(f"> {before}\n{text}" for before, text in zip(texts, texts[1:]))]
-    linked = link_replies(messages_of(spark, [("t", n, "x", text) for n, text in enumerate(quoting)]))
+    rows = [("topic", number, "member", text) for number, text in enumerate(quoting)]
+    linked = link_replies(messages_of(spark, rows))
     parts = tuples_of(as_chats(linked, turns_per_part=32), "conversation", "part", "messages")
     assert [part for _, part, _ in parts] == [0, 1, 2]
     assert [turn.content for _, _, turns in parts for turn in turns] == texts

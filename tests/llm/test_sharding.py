@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.llm.sharding import assign_shards, write_shards
+from lauter.llm.sharding import assign_shards, with_places, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, tuples_of
 
 
@@ -49,11 +49,12 @@ def test_any_column_can_hold_a_group_together(spark):
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
-    placed = assign_shards(documents_of(spark, [(n, f"{n:03}") for n in range(50)]), 2)
+    placed = with_places(documents_of(spark, [(n // 2, f"{n:03}") for n in range(50)]), 2)
     write_shards(placed, str(tmp_path / "shards"), rows_per_file=10)
     part = spark.read.parquet(str(tmp_path / "shards/shard=1/part=2"))
     assert [row.slot for row in part.collect()] == [20, 21, 22, 23, 24]
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == 50
+    places = tuples_of(spark.read.parquet(str(tmp_path / "shards")), "shard", "slot")
+    assert places == [(shard, slot) for shard in range(2) for slot in range(25)]
 
 
 def test_no_documents(spark):

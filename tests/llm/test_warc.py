@@ -33,7 +33,9 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://two.arc 0.0.0.0 19970101000000 text/plain 200 - - 0 two.arc", b"2 0 C\n"),
-    record("http://b.example/ 192.0.2.4 19970102030405 text/html 302 f0 /b 9 two.arc", HEAD + TRICKY),
+    record(
+        "http://b.example/ 192.0.2.4 19970102030405 text/html 302 f0 /b 9 two.arc", HEAD + TRICKY
+    ),
 ]
 
 
@@ -47,8 +49,8 @@ def sha1(content: bytes) -> str:
 
 @pytest.fixture(scope="module")
 def records(spark):
-    compressed = b"".join(map(gzip.compress, VERSION_2))
-    return parse_arc(files_of(spark, ("d/one.arc", b"".join(VERSION_1)), ("two.arc.gz", compressed)))
+    plain, compressed = b"".join(VERSION_1), b"".join(map(gzip.compress, VERSION_2))
+    return parse_arc(files_of(spark, ("d/one.arc", plain), ("two.arc.gz", compressed)))
 
 
 def test_header_lines_follow_the_version_and_lengths_end_the_records(records):
@@ -130,7 +132,8 @@ def test_damage_to_arc_files_is_named_and_kept(spark):
 
 
 def test_damage_to_warc_files_is_named(spark):
-    sound = f"WARC/1.0\r\nwarc-block-digest: {sha1(b'abc')}\r\nContent-Length: 3\r\n\r\nabc".encode()
+    head = f"WARC/1.0\r\nwarc-block-digest: {sha1(b'abc')}\r\nContent-Length: 3\r\n\r\n"
+    sound = head.encode() + b"abc"
     contents = [sound, sound[:-1] + b"x", sound[:-1], b"junk", None]
     records = parse_warc(files_of(spark, *zip("abcde", contents, strict=True)))
     problems = [None, "wrong digest", "cut off", "no header"]
