@@ -2,17 +2,17 @@
 
 Each stage takes the session, the documents that the one before kept, and the folder of tables.
 All but the last return some of their input rows, with the same columns. Rows without a `doc_id`
-are dropped, rows that share one share its fate, and no documents give no documents.
+are dropped, repeated rows are judged alike, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lauter.llm.decontamination import as_items, contamination, find_leaks
-from lauter.llm.language_id import identify_languages, train_tagger
+from lauter.llm.decontamination import as_items, without_leaks
+from lauter.llm.language_id import language_of, train_tagger
 from lauter.llm.near_dedup import near_duplicates
 from lauter.llm.queries import N_SHARDS, target_mixture
-from lauter.llm.sharding import assign_shards
+from lauter.llm.sharding import with_places
 from lauter.llm.support.frames import only, workspace
 from lauter.llm.tables import read_domains, read_table
 from lauter.scratch import materialize
@@ -26,20 +26,27 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Null texts and texts without a letter go. If no document has a label, only those go.
     """
     tagger = train_tagger(docs)
-    if not tagger.languages:
-        return only(docs, docs.where(F.col("text").rlike(r"\p{L}")))
-    return only(docs, identify_languages(docs, tagger).where(F.col("score") >= MIN_LANGUAGE_SHARE))
+    if tagger.languages:
+        identified = language_of("text", tagger)["score"] >= MIN_LANGUAGE_SHARE
+    else:
+        identified = F.col("text").rlike(r"\p{L}")
+    return docs.where(F.col("doc_id").isNotNull() & identified)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose 5-word shingles agree to 80%, keep one row of the smallest id."""
-    return _one_row_per_id(only(docs, near_duplicates(docs).where("kept")))
+    """Of documents whose 5-word shingles agree to 80%, keep one row of the smallest id.
+
+    Null and wordless texts are copies of nothing, and stay.
+    """
+    kept = only(docs, near_duplicates(docs).where("kept"))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    numbered = kept.select(F.struct("*").alias("row"), number.alias("number"))
+    return numbered.where("number = 1").select("row.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table."""
-    leaks = find_leaks(docs, as_items(read_table(spark, sf_dir, "benchmark")))
-    return only(docs, contamination(docs, leaks).where("not contaminated"))
+    """Drop the documents that hold an item of the `benchmark` table. Null texts hold none."""
+    return without_leaks(docs, as_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def keep_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +55,8 @@ def keep_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row per id a `shard` and a `slot`, which replace any columns of those names."""
-    distinct = _one_row_per_id(docs.drop("shard", "slot"))
-    return distinct.join(assign_shards(distinct, N_SHARDS).drop("size"), "doc_id")
+    """Give every row a `shard` and a `slot`, which replace any columns of those names."""
+    return with_places(docs, N_SHARDS)
 
 
 STAGES = [
@@ -70,9 +76,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
-
-
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    numbered = docs.where(F.col("doc_id").isNotNull()).withColumn("_row_of_id", number)
-    return numbered.where(F.col("_row_of_id") == 1).drop("_row_of_id")
