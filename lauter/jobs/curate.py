@@ -12,7 +12,7 @@ from lauter.operators.cleaning import dimension_rows
 from lauter.operators.merge import fingerprint_differs
 from lauter.operators.pages import readable_pages, records_and_bad_pages
 from lauter.operators.runs import newest_valid_run
-from lauter.scratch import scratch_table
+from lauter.scratch import workspace
 from lauter.storage.raw_layer import RawLayer
 from lauter.storage.staging import finish_interrupted
 from lauter.storage.tables import Table
@@ -44,7 +44,8 @@ def curate(
 
     records = records_and_bad_pages(run.rows_of(raw.pages.read(spark)))
     cleaned = dimension_rows(records, processing_time(clock), strict_address)
-    with scratch_table(cleaned.select(*dimension.schema.names, "bad_body")) as batch:
+    with workspace(spark) as store:
+        batch = store(cleaned.select(*dimension.schema.names, "bad_body"))
         report = batch_report(batch, tolerances=tolerances, also=[readable_pages()])
         enforce(report, f"Run {run.run_id}")
         counts = upsert(dimension, batch, ["id"], fingerprint_differs(), label=run.run_id)

@@ -8,7 +8,7 @@ tens of passes and not a million. Hubs are harmless: neighbours are only ever re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.scratch import materialize
+from lauter.scratch import materialize, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,19 +16,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes. A node linked only to itself does not appear.
     """
-    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
-    passes = []
-    while not remaining.isEmpty():
-        # Two passes with the same hashes absorb a star, where new ones would only halve it.
-        leaders = materialize(_choose_leaders(remaining, seed=len(passes) // 2))
-        remaining = materialize(_contract(remaining, leaders))
-        passes.append(leaders)
-
-    labels = (passes.pop() if passes else remaining).toDF("node", "component")
-    for leaders in reversed(passes):
-        led = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = led.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels)
+    with workspace(edges.sparkSession) as store:
+        remaining = store(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+        passes = []
+        while not remaining.isEmpty():
+            # Two passes with the same hashes absorb a star, where new ones would only halve it.
+            leaders = store(_choose_leaders(remaining, seed=len(passes) // 2))
+            remaining = store(_contract(remaining, leaders))
+            passes.append(leaders)
+
+        labels = (passes.pop() if passes else remaining).toDF("node", "component")
+        for leaders in reversed(passes):
+            led = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+            labels = led.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -107,7 +107,7 @@ def _with_reach(sites: DataFrame, max_km: float) -> DataFrame:
 
 
 def tile_crowded_cells(searches: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each resident of a `cell` one `tile` of it, and each search of the cell all its tiles."""
+    """Give each resident of a `cell` one `tile` of it, and each search of it all its tiles."""
     sizes = residents.groupBy("cell").agg(F.ceil(F.count("*") / SITES_PER_TILE).alias("tile"))
     crowded = broadcast_if_small(sizes.where(F.col("tile") > 1))
     n_tiles = F.coalesce("tile", F.lit(1))

@@ -1,12 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import itertools
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.session import scoped_setting
 from lauter.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +17,10 @@ LOCAL_SCRATCH_VARIABLE = "LAUTER_LOCAL_SCRATCH"
 # For Parquet files that are read once: dictionaries take longer to build than they then save.
 TRANSIENT_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[..., DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -44,12 +50,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block, but as Parquet.
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that stores a DataFrame as Parquet until the block ends, and reads it back.
 
-    That is dearer to write, and pays off for wide rows of which most readers need few columns.
+    That is dearer than `materialize`, but readers can skip columns and the planner learns the true
+    size. A checkpoint inherits the estimate of its plan, which a loop of joins inflates until
+    planning alone takes minutes. The shuffle files that led to a table are released at once.
     """
-    spark = rows.sparkSession
+    numbers = itertools.count()
     with files.working_folder(spark, shared_root(spark)) as folder:
-        rows.write.options(**TRANSIENT_FILE_OPTIONS).parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+        def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+            path = f"{folder}/{next(numbers)}"
+            writer = rows.write.options(**TRANSIENT_FILE_OPTIONS, **(options or {}))
+            with scoped_setting(spark, _RELEASE_SHUFFLES, "true"):
+                writer.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store

@@ -41,15 +41,15 @@ def _markers(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def _records(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The records on the readable pages of all committed runs."""
     committed = F.lit(run_ids(committed_runs(_markers(spark, warehouse)))).cast("array<string>")
-    pages = _pages(spark, warehouse).withColumn("rank", F.array_position(committed, F.col("run_id")))
     elements = F.posexplode(parse_elements("body", SOURCE_RECORD)).alias("place", "record")
-    rank, page, place = F.col("rank"), F.col("page"), F.col("place")
+    rank, page, place = F.array_position(committed, F.col("run_id")), F.col("page"), F.col("place")
     record_no = F.when(
         (page < 2**_PAGE_BITS) & (place < 2**_PLACE_BITS),
         (rank * 2**_PAGE_BITS + page) * 2**_PLACE_BITS + place,
     ).otherwise(F.raise_error("Too many pages, or records on one, to number the records"))
     return (
-        pages.where(rank > 0)
+        _pages(spark, warehouse)
+        .where(rank > 0)
         .select("*", elements)
         .select(record_no.alias("record_no"), *PAGE_KEYS, "landed_at", "record.*")
         .withColumnRenamed("landed_at", "loaded_at")

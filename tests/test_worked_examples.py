@@ -334,7 +334,8 @@ def test_duplicates_ignore_case_accents_and_punctuation(expect):
         "id keep_id group_size",
         [("0", "0", 3), ("1", "0", 3), ("x", "0", 3)],
         each("name", ["Café Ale", "CAFE-ALE!", "...", "...", None, None], country=None)
-        + [listing("x", name="cafeale", city="Alder Port", country=None), listing("y", name="Café Ale")],
+        + [listing("x", name="cafeale", city="Alder Port", country=None)]
+        + [listing("y", name="Café Ale")],
     )
 
 
@@ -352,6 +353,7 @@ def test_hosts_ignore_scheme_case_and_path(expect):
 def test_all_records_get_one_stamp_from_the_clock(spark, tmp_path):
     records = archived((run(1), [listing("a")]), (run(2), [listing("b")]))
     started = datetime.now(UTC).replace(tzinfo=None)
-    result = QUERIES["stamp_processing_time"](spark, write_exports(tmp_path, listing_records=records))
+    folder = write_exports(tmp_path, listing_records=records)
+    result = QUERIES["stamp_processing_time"](spark, folder)
     (stamp,) = {row["ingestion_timestamp"] for row in rows_of(result)}
     assert stamp >= started
