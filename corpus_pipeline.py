@@ -13,9 +13,9 @@ from lauter.llm.language_id import language_of, train_tagger
 from lauter.llm.near_dedup import near_duplicates
 from lauter.llm.queries import N_SHARDS, target_mixture
 from lauter.llm.sharding import with_places
-from lauter.llm.support.frames import only, workspace
+from lauter.llm.support.frames import only
 from lauter.llm.tables import read_domains, read_table
-from lauter.scratch import materialize
+from lauter.scratch import materialize, workspace
 
 MIN_LANGUAGE_SHARE = 0.5
 
