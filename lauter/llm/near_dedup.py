@@ -21,10 +21,10 @@ from lauter.llm.prefix_filter import connecting_links
 from lauter.llm.setsketch import REGISTER, JointLikelihood, band_width, sketch
 from lauter.llm.shingles import shingle_hashes, shingle_set
 from lauter.llm.support.arrays import pack, slices, unpack
-from lauter.llm.support.frames import Store, salt, texts_of, workspace
+from lauter.llm.support.frames import salt, texts_of
 from lauter.operators.components import connected_components
 from lauter.operators.joins import broadcast_if_small, prefixed, with_group_totals
-from lauter.scratch import materialize
+from lauter.scratch import Store, materialize, workspace
 
 _PAIRS = "a long, b long"
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from lauter.llm.shingles import shingle_hashes
 from lauter.llm.support.arrays import row_numbers
 from lauter.llm.support.counting import BlockedCorpus
-from lauter.llm.support.frames import Store
 from lauter.operators.joins import prefixed, with_group_totals
+from lauter.scratch import Store
 
 _MEMBERS_PER_TILE = 1024
 

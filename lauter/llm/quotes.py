@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.support.frames import join_spread
-from lauter.scratch import materialize
+from lauter.scratch import Store, materialize, workspace
 
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|said|schrieb|a écrit|escribió)\b"
 _SENTENCE_ENDS = ".!?。！？"
@@ -35,7 +35,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     parsed = materialize(_parse(messages).dropDuplicates(["message"]))
     replies = materialize(_parents(parsed))
-    placed = parsed.join(replies, "message", "left").join(_positions(replies), "message", "left")
+    with workspace(messages.sparkSession) as store:
+        positions = materialize(_positions(replies, store))
+    placed = parsed.join(replies, "message", "left").join(positions, "message", "left")
     return placed.select(
         "message.thread",
         F.xxhash64(F.coalesce("head", "message")).alias("conversation"),
@@ -132,7 +134,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _positions(replies: DataFrame) -> DataFrame:
+def _positions(replies: DataFrame, store: Store) -> DataFrame:
     """The `head` of its conversation and the `position` of each message that continues one.
 
     Each pass doubles how far a message looks back. Conversations do not branch, so no two open
@@ -141,7 +143,7 @@ def _positions(replies: DataFrame) -> DataFrame:
     first_answers = replies.groupBy(F.col("parent").alias("head")).agg(
         F.min("message").alias("message"), F.lit(1).cast("long").alias("position")
     )
-    chains = materialize(first_answers.withColumn("open", F.lit(True)))
+    chains = store(first_answers.withColumn("open", F.lit(True)))
     while not (pending := chains.where("open")).isEmpty():
         earlier = chains.select(F.col("message").alias("head"), F.struct("*").alias("earlier"))
         advanced = pending.join(earlier, "head", "left").select(
@@ -150,5 +152,5 @@ def _positions(replies: DataFrame) -> DataFrame:
             (F.col("position") + F.coalesce("earlier.position", F.lit(0))).alias("position"),
             F.coalesce("earlier.open", F.lit(False)).alias("open"),
         )
-        chains = materialize(chains.where("not open").union(advanced))
+        chains = store(chains.where("not open").union(advanced))
     return chains.drop("open")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.support.arrays import pack, run_bounds, slices, unpack
-from lauter.llm.support.frames import Store
+from lauter.scratch import Store
 
 BLOCK_BYTES = 4 * 2**20
 
