@@ -7,7 +7,7 @@ to be paired hands its documents to an exact prefix filter, so crowding loses no
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
@@ -21,12 +21,12 @@ from lauter.llm.prefix_filter import connecting_links
 from lauter.llm.setsketch import REGISTER, JointLikelihood, band_width, sketch
 from lauter.llm.shingles import shingle_hashes, shingle_set
 from lauter.llm.support.arrays import pack, slices, unpack
-from lauter.llm.support.frames import salt, texts_of
+from lauter.llm.support.frames import growing, salt, texts_of
 from lauter.operators.components import connected_components
 from lauter.operators.joins import broadcast_if_small, prefixed, with_group_totals
 from lauter.scratch import Store, materialize, workspace
 
-_PAIRS = "a long, b long"
+_PairTest = Callable[[pa.RecordBatch, "Similarity"], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,12 @@ def near_duplicates(
                 "doc_id long, n_shingles long, set_digest binary, registers binary",
             )
         )
-        sets = sketches.where(F.col("n_shingles") > 0).select("doc_id", "set_digest")
-        first = F.min("doc_id").alias("first")
-        grouped = with_group_totals(sets, ["set_digest"], [first], "doc_id")
-        copies = store(grouped.select("doc_id", "first"))
-        distinct = sketches.join(copies.where("doc_id = first"), "doc_id", "left_semi")
-
-        links = _links(distinct, sketches, texts, similarity, crowded_above, store)
-        labels = connected_components(links.union(copies))
+        sets = sketches.where(F.col("n_shingles") > 0)
+        first = F.min("doc_id")
+        copies = with_group_totals(sets, ["set_digest"], [first.alias("first")], "doc_id")
+        distinct = sets.groupBy("set_digest", "n_shingles", "registers").agg(first.alias("doc_id"))
+        links = _links(store(distinct.drop("set_digest")), texts, similarity, crowded_above, store)
+        labels = connected_components(links.union(copies.select("doc_id", "first")))
         smallest = F.min("node").alias("component_id")
         groups = with_group_totals(labels, ["component"], [smallest], "node")
         component_id = F.coalesce("component_id", "doc_id")
@@ -92,43 +90,39 @@ def near_duplicates(
 
 
 def _links(
-    distinct: DataFrame,
-    sketches: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    crowded_above: int,
-    store: Store,
+    sketches: DataFrame, texts: DataFrame, similarity: Similarity, crowded_above: int, store: Store
 ) -> DataFrame:
-    """Confirmed links that connect the `distinct` sets as all links would."""
-    buckets = store(_buckets(distinct, similarity))
+    """Confirmed links that connect the sketched documents as all links would."""
+
+    def passing(pairs: DataFrame, entries: DataFrame, *tests: _PairTest) -> DataFrame:
+        sieve = partial(_sift, tests=tests, similarity=similarity)
+        return _with_both_ends(pairs, entries).mapInArrow(sieve, "a long, b long")
+
+    buckets = _buckets(sketches, similarity)
     sizes = buckets.groupBy("bucket").count()
     crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_above).select("bucket"))
-    crowd = store(buckets.join(crowded, "bucket", "left_semi").select("doc_id").distinct())
     roomy = buckets.join(crowded, "bucket", "left_anti")
     neighbours = roomy.toDF("bucket", "a").join(roomy.toDF("bucket", "b"), "bucket").where("a < b")
+    plausible = store(passing(store(neighbours.select("a", "b").distinct()), sketches, _may_link))
 
-    def estimate(pairs: DataFrame) -> DataFrame:
-        sketched = _with_both_ends(store(pairs.distinct()), sketches.drop("set_digest"))
-        return store(sketched.mapInArrow(partial(_plausible, similarity=similarity), _PAIRS))
-
-    plausible = estimate(neighbours.select("a", "b"))
-    involved = crowd.union(plausible.select(F.explode(F.array("a", "b")))).distinct()
-    involved_texts = store(texts.join(involved, "doc_id", "left_semi"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        spelled_out = _with_both_ends(pairs, involved_texts)
-        return store(spelled_out.mapInArrow(partial(_verified, similarity=similarity), _PAIRS))
-
-    if crowd.isEmpty():
-        return verify(plausible)
-    within_crowd = connecting_links(
-        involved_texts.join(crowd, "doc_id", "left_semi"),
-        similarity.shingle_words,
-        similarity.exact_threshold,
-        lambda pairs: verify(estimate(pairs)),
-        store,
-    )
-    return verify(plausible).union(within_crowd)
+    # Only the texts that will be compared are shuffled more than once.
+    paired = plausible.select(F.explode(F.array("a", "b")), F.lit(False)).toDF("doc_id", "crowded")
+    crowd = buckets.join(crowded, "bucket", "left_semi").select("doc_id", F.lit(True))
+    wanted = paired.union(crowd).groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    described = growing(sketches).join(wanted, "doc_id")
+    involved = store(texts.join(growing(described), "doc_id").distinct())
+    links = passing(plausible, involved.select("doc_id", "text"), _is_link)
+
+    crowd_members = involved.where("crowded").drop("crowded")
+    if crowd_members.isEmpty():
+        return links
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return passing(store(pairs.distinct()), crowd_members, _may_link, _is_link)
+
+    crowd_texts = crowd_members.select("doc_id", "text")
+    words, threshold = similarity.shingle_words, similarity.exact_threshold
+    return links.union(connecting_links(crowd_texts, words, threshold, confirm, store))
 
 
 def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,10 +138,10 @@ def _with_both_ends(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the entries of `a` and `b`, salted so that a document with many partners is spread."""
     salted = pairs.withColumn("_salt", salt("a", "b"))
     ends = salted.select(F.explode(F.array("a", "b")).alias("doc_id"), "_salt").distinct()
-    copies = ends.join(entries, "doc_id")
+    copies = ends.join(growing(entries), "doc_id")
     for end in "ab":
         named = prefixed(copies.withColumnRenamed("doc_id", end), f"{end}_", keep=[end, "_salt"])
-        salted = salted.join(named, [end, "_salt"])
+        salted = salted.join(growing(named), [end, "_salt"])
     return salted.drop("_salt")
 
 
@@ -170,22 +164,25 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
-def _plausible(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
+def _sift(
+    batches: Iterator[pa.RecordBatch], tests: Sequence[_PairTest], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        registers = (unpack(batch[f"{end}_registers"], REGISTER)[0] for end in "ab")
-        likelihood = JointLikelihood(
-            *(values.reshape(-1, similarity.n_registers) for values in registers),
-            *(batch[f"{end}_n_shingles"].to_numpy() for end in "ab"),
-        )
-        may_link = likelihood.may_reach(similarity.threshold, similarity.miss_rate)
-        yield batch.select(["a", "b"]).filter(may_link)
+    for pairs in batches:
+        for test in tests:
+            pairs = pairs.filter(test(pairs, similarity))
+        yield pairs.select(["a", "b"])
 
 
-def _verified(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
+def _may_link(pairs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    registers = (unpack(pairs[f"{end}_registers"], REGISTER)[0] for end in "ab")
+    likelihood = JointLikelihood(
+        *(values.reshape(-1, similarity.n_registers) for values in registers),
+        *(pairs[f"{end}_n_shingles"].to_numpy() for end in "ab"),
+    )
+    return likelihood.may_reach(similarity.threshold, similarity.miss_rate)
+
+
+def _is_link(pairs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     set_of = lru_cache(maxsize=4)(partial(shingle_set, n_words=similarity.shingle_words))
     threshold = similarity.exact_threshold
 
@@ -194,6 +191,4 @@ def _verified(
         shared = len(a & b)
         return shared > 0 and shared >= threshold * (len(a) + len(b) - shared)
 
-    for batch in batches:
-        is_link = pa.array(map(linked, batch["a_text"], batch["b_text"]), pa.bool_())
-        yield batch.select(["a", "b"]).filter(is_link)
+    return np.fromiter(map(linked, pairs["a_text"], pairs["b_text"]), bool)

@@ -59,7 +59,7 @@ def connecting_links(
         .where(leaves_room(F.col("rest"), F.col("least_size")))
         .withColumns(_pair("doc_id", "pivot"))
     )
-    spokes = confirm(members.select("a", "b"))
+    spokes = store(confirm(members.select("a", "b")))
 
     n_tiles = F.ceil(F.col("n_members") / _MEMBERS_PER_TILE)
     tiled = members.withColumn("tile", F.pmod(F.xxhash64("doc_id"), n_tiles))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lauter.llm.support.frames import join_spread, numbered_within
+from lauter.llm.support.frames import growing, join_spread, numbered_within
 from lauter.scratch import materialize
 
 # What a stored document takes beside its text.
@@ -66,7 +66,7 @@ def with_places(documents: DataFrame, n_shards: int) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.octet_length("row.text")))
     place = F.element_at("places", turn)
     row = F.col("row").withField("shard", place["shard"]).withField("slot", place["slot"])
-    placed = whole_rows.join(by_size.toDF("doc_id", "places"), "doc_id")
+    placed = whole_rows.join(growing(by_size.toDF("doc_id", "places")), "doc_id")
     return placed.select(row.alias("row")).select("row.*")
 
 

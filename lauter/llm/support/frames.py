@@ -16,9 +16,15 @@ def texts_of(documents: DataFrame) -> DataFrame:
     )
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Keep a side that grows with the corpus from being broadcast, so one plan serves all sizes."""
+    return rows.hint("merge")
+
+
 def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is among the `chosen`."""
-    return documents.join(chosen.select("doc_id"), "doc_id", "left_semi").select(documents["*"])
+    ids = growing(chosen.select("doc_id"))
+    return documents.join(ids, "doc_id", "left_semi").select(documents["*"])
 
 
 def salt(*columns: Column | str) -> Column:
