@@ -9,6 +9,7 @@ from lauter.functions.flags import all_of
 from lauter.scratch import materialize
 
 SALTS = 1024
+MEMBERS_PER_TILE = 1024
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -30,6 +31,11 @@ def _total_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether `rows` are small enough to be broadcast."""
+    return _total_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Have `rows` broadcast in the next join if they fit; larger ones are joined by a shuffle.
 
@@ -48,11 +54,30 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     `wanted` is read twice. If its keys are too many to broadcast, all rows are returned.
     """
     wanted_keys = wanted.select(*keys)
-    if _total_bytes(wanted_keys) > MAX_BROADCAST_BYTES:
+    if not fits_broadcast(wanted_keys):
         return rows
     return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi")
 
 
+def tile_crowded_keys(
+    probes: DataFrame, members: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare a many-to-many join on `key` and `tile`, in which no key fills a task.
+
+    Each member gets one tile of its key, and each probe all of them. `members` is read twice.
+    """
+    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tile"))
+    crowded = materialize(sizes.where(F.col("tile") > 1))
+    if not (n_bytes := _total_bytes(crowded)):
+        return probes.withColumn("tile", F.lit(0)), members.withColumn("tile", F.lit(0))
+    crowded, n_tiles = broadcast_if_small(crowded, n_bytes), F.coalesce("tile", F.lit(1))
+    every, one = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.pmod(F.hash(spread_by), n_tiles)
+    return (
+        probes.join(crowded, key, "left").withColumn("tile", every),
+        members.join(crowded, key, "left").withColumn("tile", one),
+    )
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import EARTH_RADIUS_KM, canonical_longitude, distance_km, unit_vector
-from lauter.operators.joins import broadcast_if_small, look_up, narrowed_to, prefixed
+from lauter.operators.joins import look_up, narrowed_to, prefixed, tile_crowded_keys
 from lauter.operators.ranking import top_per_group
 from lauter.schemas import COORDINATES
 from lauter.scratch import materialize
@@ -24,7 +24,6 @@ from lauter.scratch import materialize
 MM_PER_KM = 1_000_000
 LEVEL_RATIO = 4.0
 CURVE_NEIGHBOURS = 2
-SITES_PER_TILE = 1024
 
 _AXES = ("x", "y", "z")
 _TILE = ("cell", "tile")
@@ -106,18 +105,6 @@ def _with_reach(sites: DataFrame, max_km: float) -> DataFrame:
     )
 
 
-def tile_crowded_cells(searches: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each resident of a `cell` one `tile` of it, and each search of it all its tiles."""
-    sizes = residents.groupBy("cell").agg(F.ceil(F.count("*") / SITES_PER_TILE).alias("tile"))
-    crowded = broadcast_if_small(sizes.where(F.col("tile") > 1))
-    n_tiles = F.coalesce("tile", F.lit(1))
-    every, one = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.pmod(F.hash("first_id"), n_tiles)
-    return (
-        searches.join(crowded, "cell", "left").withColumn("tile", every),
-        residents.join(crowded, "cell", "left").withColumn("tile", one),
-    )
-
-
 def _closest_other_site(sites: DataFrame, max_km: float) -> DataFrame:
     def grid_line(km: Column) -> Column:
         return F.floor(km / F.col("cell_km"))
@@ -134,7 +121,8 @@ def _closest_other_site(sites: DataFrame, max_km: float) -> DataFrame:
     residents = sites.withColumn("cell_km", F.explode(F.lit(sizes).cast("array<double>")))
     cell = F.xxhash64("cell_km", *(grid_line(F.col(axis)) for axis in _AXES))
     residents = residents.select(cell.alias("cell"), *COORDINATES, *_AXES, "first_id")
-    searches, residents = tile_crowded_cells(searches, narrowed_to(residents, searches, ["cell"]))
+    residents = narrowed_to(residents, searches, ["cell"])
+    searches, residents = tile_crowded_keys(searches, residents, "cell", spread_by="first_id")
 
     km = distance_km(*COORDINATES, "other_latitude", "other_longitude")
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.json_pages import element_count
+from lauter.operators.joins import fits_broadcast
 from lauter.operators.pages import PAGE_KEYS, volume_problem
 from lauter.operators.ranking import first_per_group
 
@@ -36,9 +37,16 @@ def distinct_attempts(request_log: DataFrame) -> DataFrame:
 
 
 def answers(request_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The body of each page that has an answer."""
-    answered = request_log.where(attempt_answered(max_attempts))
-    return first_per_group(answered, PAGE_KEYS, ["attempt"]).select(*PAGE_KEYS, "body")
+    """The body of each page that has an answer.
+
+    Few pages were answered twice. If their keys fit a broadcast, only their bodies are shuffled.
+    """
+    answered, keys = request_log.where(attempt_answered(max_attempts)), list(PAGE_KEYS)
+    repeated = answered.groupBy(keys).count().where(F.col("count") > 1).select(keys)
+    if not fits_broadcast(repeated):
+        return first_per_group(answered, keys, ["attempt"]).select(*keys, "body")
+    single, several = (answered.join(F.broadcast(repeated), keys, how) for how in ("anti", "semi"))
+    return single.union(first_per_group(several, keys, ["attempt"])).select(*keys, "body")
 
 
 def judge_runs(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.text import trigrams
-from lauter.operators.joins import look_up, prefixed, with_group_totals
+from lauter.operators.joins import look_up, prefixed, tile_crowded_keys, with_group_totals
 from lauter.scratch import materialize
 
 # A bucket of more texts than this is split, until it is keyed by MAX_KEY_TRIGRAMS trigrams.
@@ -120,9 +120,12 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     shorter = entries.where(F.col("room") >= _at_least(2 * share * F.col("size")))
     needed = _at_least(share * (F.col("a_size") + F.col("b_size")))
     by_digest = F.expr("(a_size + b_size - bit_count(a_digest ^ b_digest)) / 2")
+    # A bucket that no trigram could split is compared tile by tile.
+    shorter, entries = tile_crowded_keys(shorter, entries, "bucket", spread_by="text_id")
+    keys = ["bucket", "tile"]
     return (
-        prefixed(shorter, "a_", keep=["bucket"])
-        .join(prefixed(entries, "b_", keep=["bucket"]), "bucket")
+        prefixed(shorter, "a_", keep=keys)
+        .join(prefixed(entries, "b_", keep=keys), keys)
         .where(F.least(by_digest, "a_room", "b_room") >= needed)
         .where("a_size < b_size OR a_size = b_size AND a_text_id < b_text_id")
         .select("a_text_id", "b_text_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lauter.control import control_frame
 from lauter.functions.geo import EARTH_RADIUS_KM
-from lauter.operators import neighbours, similarity
+from lauter.operators import joins, similarity
 from lauter.operators.components import connected_components
 from lauter.operators.joins import with_group_totals
 from lauter.operators.medians import median_points
@@ -82,14 +82,15 @@ def scattered_points() -> list[tuple[str, float, float]]:
 def test_a_cell_that_holds_a_city_is_spread_over_tiles(spark):
     cell = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("cell")
     residents = spark.range(60_000).select(cell, F.col("id").alias("first_id"))
-    searches, residents = neighbours.tile_crowded_cells(spark.range(-1, 2).toDF("cell"), residents)
+    searches = spark.range(-1, 2).toDF("cell")
+    searches, residents = joins.tile_crowded_keys(searches, residents, "cell", "first_id")
     fullest = residents.groupBy("cell", "tile").count().agg(F.max("count")).first()[0]
-    assert fullest < 1.2 * neighbours.SITES_PER_TILE
+    assert fullest < 1.2 * joins.MEMBERS_PER_TILE
     assert sorted(searches.collect()) == [*((-1, tile) for tile in range(20)), (0, 0), (1, 0)]
 
 
 def test_nearest_neighbours_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SITES_PER_TILE", 8)
+    monkeypatch.setattr(joins, "MEMBERS_PER_TILE", 8)
     points = scattered_points()
     north, east = np.radians([point[1:] for point in points]).T
     haversine = np.sin((north[:, None] - north) / 2) ** 2
@@ -116,6 +117,7 @@ def test_similar_pairs_match_all_pairs(spark, monkeypatch, threshold, max_bucket
     monkeypatch.setattr(similarity, "MAX_BUCKET", max_bucket)
     monkeypatch.setattr(similarity, "MAX_SPLIT_SIZE", 28)
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)
+    monkeypatch.setattr(joins, "MEMBERS_PER_TILE", 4)
     rng = random.Random(5)
     texts = ["aaa", "aaaa", "ab", None] + ["copperkettle"] * 15 + ["copperkettles"] * 6
     for length in (3, 4, 5, 8, 12, 20, 30, 45, 60, 70, 90, 300):

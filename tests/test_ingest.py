@@ -72,11 +72,11 @@ def test_a_run_ends_at_its_first_closing_or_faulty_page(spark, monkeypatch, page
         responses.append(response(run(day), 7, content, http_status=status))
     judged = request_log.judge_runs(frame(spark, "api_responses", responses), min_records=7)
     assert [tuple(row)[1:] for row in judged.orderBy("run_id").collect()] == [
-        (9, 6, 12, None),
-        (6, 3, 6, "low_volume"),
-        (6, 3, 6, "bad_page"),
-        (6, 3, 6, "fetch_failed"),
-        (6, 3, 6, "fetch_failed"),
+        (9, 6, 12, None, None),
+        (6, 3, 6, "low_volume", 7),
+        (6, 3, 6, "bad_page", 7),
+        (6, 3, 6, "fetch_failed", 7),
+        (6, 3, 6, "fetch_failed", 7),
     ]
 
 
