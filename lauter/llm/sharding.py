@@ -73,7 +73,8 @@ def with_places(documents: DataFrame, n_shards: int) -> DataFrame:
 def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
     """Write rows that have a `shard` and a `slot` to a new folder, in slot order.
 
-    The files lie in `shard=S/part=P`, and the parts of one shard are written in parallel.
+    The files lie in `shard=S/part=P`, and the parts of one shard are written in parallel. Any
+    column named `part` is replaced.
     """
     parts = placed.withColumn("part", F.floor(F.col("slot") / rows_per_file))
     in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")

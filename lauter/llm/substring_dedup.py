@@ -33,7 +33,7 @@ from lauter.llm.support.frames import texts_of
 from lauter.llm.support.words import Words, gram_hashes
 from lauter.scratch import materialize, workspace
 
-# A longer run of windows, as in a text that repeats one word, makes several passages.
+# A longer run of windows, as in a text that repeats one word, counts as several.
 _WINDOWS_PER_PASSAGE = 16
 
 _PASSAGES = "doc_id long, start int, passage binary, anchor long, n_salts long"
@@ -94,7 +94,9 @@ def _anchor_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.
     grams, starts = gram_hashes(words.hashes(), gram), words.window_starts(window)
     anchors = reduce(np.minimum, (grams[shift:][starts] for shift in range(window - gram + 1)))
     runs = run_bounds(anchors, words.text_numbers()[starts])
-    return anchors[runs[:-1]], starts[runs[:-1]], np.diff(runs)
+    n_parts = -(-np.diff(runs) // _WINDOWS_PER_PASSAGE)
+    firsts = np.repeat(runs[:-1], n_parts) + ranges(0, n_parts) * _WINDOWS_PER_PASSAGE
+    return anchors[firsts], starts[firsts], np.diff(firsts, append=len(starts))
 
 
 def _anchors(block: pa.Table, window: int) -> np.ndarray:
@@ -111,11 +113,10 @@ def _shared_passages(
     everywhere, elsewhere = occurrence_counts(anchors, texts, totals[0])
 
     n_salts = -(-everywhere // hot_anchor)
-    step = np.where(n_salts > 1, 1, _WINDOWS_PER_PASSAGE)
-    n_passages = np.where(elsewhere > 0, -(-n_windows // step), 0)
+    n_passages = np.where(n_salts > 1, n_windows, 1) * (elsewhere > 0)
     run = np.repeat(np.arange(len(anchors)), n_passages)
-    first = firsts[run] + ranges(0, n_passages) * step[run]
-    last = np.minimum(first + step[run], (firsts + n_windows)[run]) + window - 2
+    first = ranges(firsts, n_passages)
+    last = first + n_windows[run] // n_passages[run] + window - 2
 
     data = words.data.tobytes()
     extents = zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)
