@@ -8,7 +8,8 @@ wrapped anew. A quoted sentence is joined to the first message of the thread tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.llm.support.frames import join_spread
+from lauter.llm.support.frames import growing
+from lauter.operators.joins import tile_crowded_keys
 from lauter.scratch import Store, materialize, workspace
 
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|said|schrieb|a écrit|escribió)\b"
@@ -33,21 +34,24 @@ def link_replies(messages: DataFrame) -> DataFrame:
     different ones with one id are separate messages. A null text is empty, a null thread is a
     thread, and a null id sorts first. An empty table gives an empty result.
     """
-    parsed = materialize(_parse(messages).dropDuplicates(["message"]))
-    replies = materialize(_parents(parsed))
     with workspace(messages.sparkSession) as store:
-        positions = materialize(_positions(replies, store))
-    placed = parsed.join(replies, "message", "left").join(positions, "message", "left")
-    return placed.select(
-        "message.thread",
-        F.xxhash64(F.coalesce("head", "message")).alias("conversation"),
-        F.coalesce("position", F.lit(0)).alias("position"),
-        "message.message_id",
-        F.col("parent.message_id").alias("reply_to"),
-        "quote_level",
-        "role",
-        "text",
-    )
+        parsed = store(_parse(messages).dropDuplicates(["message"]))
+        replies = store(_parents(parsed))
+        placed = parsed
+        for found in (replies, _positions(replies, store)):
+            placed = placed.join(growing(found), "message", "left")
+        return materialize(
+            placed.select(
+                "message.thread",
+                F.xxhash64(F.coalesce("head", "message")).alias("conversation"),
+                F.coalesce("position", F.lit(0)).alias("position"),
+                "message.message_id",
+                F.col("parent.message_id").alias("reply_to"),
+                "quote_level",
+                "role",
+                "text",
+            )
+        )
 
 
 def as_chats(linked: DataFrame, turns_per_part: int = 64) -> DataFrame:
@@ -101,7 +105,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lined = messages.select(
         F.struct("thread", "message_id", F.xxhash64("role", text).alias("hash")).alias("message"),
-        "role",
+        F.col("role").cast("string"),
         F.transform(F.split(text, r"\r?\n"), parse_line).alias("lines"),
     )
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["line"]
@@ -121,8 +125,11 @@ def _parents(parsed: DataFrame) -> DataFrame:
         "message", "level", "needed", F.inline("passages")
     )
     originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("parent"))
+    originals, quoted = tile_crowded_keys(
+        originals, passages.where("level > 0"), "passage", spread_by="message"
+    )
     sources = (
-        join_spread(passages.where("level > 0"), originals, ["passage"], "message")
+        quoted.join(growing(originals), ["passage", "tile"])
         .where(F.col("parent") < F.col("message"))
         .groupBy("message", "level", "needed", "parent")
         .agg(F.sum("n_chars").alias("n_chars"))
