@@ -5,11 +5,15 @@ a constant share of the nodes whatever the shape of the graph, so a chain of a m
 tens of passes and not a million. Hubs are harmless: neighbours are only ever reduced to a minimum.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.scratch import materialize, workspace
 
+EDGES_PER_FILE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (`a`, `b`), numbers or text, as (`node`, `component`).
@@ -19,10 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with workspace(edges.sparkSession) as store:
         remaining = store(edges.where(F.col("a") != F.col("b")).select("a", "b"))
         passes = []
-        while not remaining.isEmpty():
+        while n_files := math.ceil(remaining.count() / EDGES_PER_FILE):
             # Two passes with the same hashes absorb a star, where new ones would only halve it.
-            leaders = store(_choose_leaders(remaining, seed=len(passes) // 2))
-            remaining = store(_contract(remaining, leaders))
+            leaders = store(_choose_leaders(remaining, seed=len(passes) // 2).repartition(n_files))
+            remaining = store(_contract(remaining, leaders).repartition(n_files))
             passes.append(leaders)
 
         labels = (passes.pop() if passes else remaining).toDF("node", "component")
