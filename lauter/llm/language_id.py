@@ -7,10 +7,11 @@ document: the code-switched training sequences are spliced from pieces of labell
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lauter.control import control_rows
@@ -72,16 +73,7 @@ def train_tagger(
     The model is fitted on a bounded sample: per language, one piece of `piece_chars` characters
     from anywhere in each of at most `pieces_per_language` documents.
     """
-    usable = labelled.where(F.col("lang").isNotNull()).withColumn("text", _lettered("text"))
-    ticket = F.xxhash64("doc_id", "text")
-    start = F.pmod(ticket, F.greatest(F.length("text") - piece_chars + 1, F.lit(1))).cast("int")
-    pieces = usable.where(F.col("text").isNotNull()).select(
-        "lang", ticket.alias("ticket"), F.substring("text", start + 1, piece_chars).alias("piece")
-    )
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    drawn = pieces.withColumn("draw", draw).where(F.col("draw") <= pieces_per_language)
-    sample = sorted(control_rows(drawn))
-
+    sample = _sample(labelled.where(F.col("lang").isNotNull()), pieces_per_language, piece_chars)
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     words = _words(pa.array([row.piece for row in sample], pa.string()))
     lexicon = Lexicon.of(words, labels, len(languages))
@@ -119,6 +111,24 @@ def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFram
     return predicted.select("doc_id", "prediction.*")
 
 
+def _sample(labelled: DataFrame, per_language: int, piece_chars: int) -> list[Row]:
+    """The `lang` and a `piece` of the documents with the smallest hashes in each language.
+
+    The size of a language says how small those hashes will be, so the scan drops all others.
+    """
+    ticket = F.xxhash64("doc_id", "text")
+    sizes = control_rows(labelled.groupBy("lang").count())
+    if not sizes:
+        return []
+    size = F.create_map(*(F.lit(each) for pair in sizes for each in pair))[F.col("lang")]
+    start = F.pmod(ticket, F.greatest(F.length("text") - piece_chars + 1, F.lit(1))).cast("int")
+    piece = F.substring(_lettered("text"), start + 1, piece_chars).alias("piece")
+    likely = labelled.where((ticket / 2.0**64 + 0.5) * size <= 2 * per_language)
+    drawn = control_rows(likely.select("lang", ticket.alias("ticket"), piece).dropna().distinct())
+    by_language = groupby(sorted(drawn), key=lambda row: row.lang)
+    return [row for _, rows in by_language for row in islice(rows, per_language)]
+
+
 def _lettered(text: str) -> Column:
     return F.when(F.col(text).rlike(r"\p{L}"), F.make_valid_utf8(text))
 
