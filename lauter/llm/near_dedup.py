@@ -7,7 +7,7 @@ to be paired hands its documents to an exact prefix filter, so crowding loses no
 """
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
@@ -63,19 +63,26 @@ def near_duplicates(
     result. `crowded_above` is the largest bucket that is paired directly; it only shapes the work.
     """
     texts = texts_of(documents)
-    with workspace(documents.sparkSession) as store:
-        sketches = store(
+    with workspace(documents.sparkSession) as store_as_is:
+        sketches = store_as_is(
             texts.mapInArrow(
                 partial(_sketch, similarity=similarity),
                 "doc_id long, n_shingles long, set_digest binary, registers binary",
             )
         )
+        # The later tables are smaller than the corpus, and need no more files than it has parts.
+        n_files = max(len(sketches.inputFiles()), 1)
+
+        def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+            return store_as_is(rows.repartition(n_files), options)
+
         sets = sketches.where(F.col("n_shingles") > 0)
         first = F.min("doc_id")
         copies = with_group_totals(sets, ["set_digest"], [first.alias("first")], "doc_id")
         distinct = sets.groupBy("set_digest", "n_shingles", "registers").agg(first.alias("doc_id"))
         links = _links(store(distinct.drop("set_digest")), texts, similarity, crowded_above, store)
-        labels = connected_components(links.union(copies.select("doc_id", "first")))
+        edges = links.union(copies.select("doc_id", "first")).repartition(n_files)
+        labels = connected_components(edges)
         smallest = F.min("node").alias("component_id")
         groups = with_group_totals(labels, ["component"], [smallest], "node")
         component_id = F.coalesce("component_id", "doc_id")
@@ -94,16 +101,18 @@ def _links(
 ) -> DataFrame:
     """Confirmed links that connect the sketched documents as all links would."""
 
-    def passing(pairs: DataFrame, entries: DataFrame, *tests: _PairTest) -> DataFrame:
+    def passing(pairs: DataFrame, *tests: _PairTest) -> DataFrame:
         sieve = partial(_sift, tests=tests, similarity=similarity)
-        return _with_both_ends(pairs, entries).mapInArrow(sieve, "a long, b long")
+        return pairs.mapInArrow(sieve, "a long, b long")
 
     buckets = _buckets(sketches, similarity)
     sizes = buckets.groupBy("bucket").count()
     crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_above).select("bucket"))
     roomy = buckets.join(crowded, "bucket", "left_anti")
     neighbours = roomy.toDF("bucket", "a").join(roomy.toDF("bucket", "b"), "bucket").where("a < b")
-    plausible = store(passing(store(neighbours.select("a", "b").distinct()), sketches, _may_link))
+    # A document has few neighbours per band, so these joins have no hot key.
+    candidates = _with_both_ends(neighbours.select("a", "b").distinct(), sketches)
+    plausible = store(passing(candidates, _may_link))
 
     # Only the texts that will be compared are shuffled more than once.
     paired = plausible.select(F.explode(F.array("a", "b")), F.lit(False)).toDF("doc_id", "crowded")
@@ -111,14 +120,18 @@ def _links(
     wanted = paired.union(crowd).groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
     described = growing(sketches).join(wanted, "doc_id")
     involved = store(texts.join(growing(described), "doc_id").distinct())
-    links = passing(plausible, involved.select("doc_id", "text"), _is_link)
+    links = passing(_with_both_ends(plausible, involved.select("doc_id", "text")), _is_link)
 
     crowd_members = involved.where("crowded").drop("crowded")
     if crowd_members.isEmpty():
         return links
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        return passing(store(pairs.distinct()), crowd_members, _may_link, _is_link)
+        """A pivot has any number of partners, so it is copied to the salts of its pairs."""
+        salted = store(pairs.distinct()).withColumn("salt", salt("a", "b"))
+        ends = salted.select(F.explode(F.array("a", "b")).alias("doc_id"), "salt").distinct()
+        copies = ends.join(crowd_members, "doc_id")
+        return passing(_with_both_ends(salted, copies, "salt"), _may_link, _is_link)
 
     crowd_texts = crowd_members.select("doc_id", "text")
     words, threshold = similarity.shingle_words, similarity.exact_threshold
@@ -134,15 +147,13 @@ def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return sketches.withColumn("band", bands).select(bucket, "doc_id")
 
 
-def _with_both_ends(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the entries of `a` and `b`, salted so that a document with many partners is spread."""
-    salted = pairs.withColumn("_salt", salt("a", "b"))
-    ends = salted.select(F.explode(F.array("a", "b")).alias("doc_id"), "_salt").distinct()
-    copies = ends.join(growing(entries), "doc_id")
+def _with_both_ends(pairs: DataFrame, entries: DataFrame, *more_keys: str) -> DataFrame:
+    """Add the columns of the entries of `a` and `b`, with those letters as prefixes."""
     for end in "ab":
-        named = prefixed(copies.withColumnRenamed("doc_id", end), f"{end}_", keep=[end, "_salt"])
-        salted = salted.join(growing(named), [end, "_salt"])
-    return salted.drop("_salt")
+        keys = [end, *more_keys]
+        named = prefixed(entries.withColumnRenamed("doc_id", end), f"{end}_", keep=keys)
+        pairs = pairs.join(growing(named), keys)
+    return pairs
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
