@@ -92,6 +92,18 @@ def look_up(
     return rows.join(renamed, matches, how).drop(*(f"_entry_{key}" for key in keys))
 
 
+def join_spread(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Inner join of many `rows` to one entry per key, with a hot key spread over many tasks.
+
+    An entry is copied only to the salts that its rows use. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    copies = salted.select(*keys, "_salt").distinct().join(entries, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.text import trigrams
-from lauter.operators.joins import look_up, prefixed, tile_crowded_keys, with_group_totals
+from lauter.operators.components import connected_components
+from lauter.operators.joins import (
+    join_spread,
+    look_up,
+    prefixed,
+    tile_crowded_keys,
+    with_group_totals,
+)
 from lauter.scratch import materialize
 
 # A bucket of more texts than this is split, until it is keyed by MAX_KEY_TRIGRAMS trigrams.
@@ -33,21 +40,62 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float) -> D
 
     Returns `left_id`, a greater `right_id` and their `similarity`, which is at least `threshold`.
     """
-    items = materialize(items.select("id", "text", *block)).where(F.length("text") >= 3)
-    identity = [F.min("id").alias("text_id"), F.count("*").alias("copies")]
-    texts = materialize(
-        items.groupBy(*block, "text")
-        .agg(*identity)
-        .withColumns({"block": F.struct(*block), "grams": trigrams("text")})
+    items = _comparable(items, block)
+    texts = _distinct_texts(items)
+    is_repeated = F.col("copies") > 1
+    itself = texts.where(is_repeated).select("text_id", "copies", "text_id", "copies", F.lit(1.0))
+    copies = with_group_totals(items, ["block", "text"], _identity(), "id", having=is_repeated)
+    return _pair_copies(_matches(texts, threshold).union(itself), copies)
+
+
+def similar_groups(items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """The (`id`, `text`) rows that `similar_pairs` would pair, each once and with its cluster.
+
+    Equal texts of a block form a group, and chains of similar groups a cluster. Adds `group_id`,
+    `cluster_id` (their smallest ids), `group_size` and `cluster_size`. Only groups are compared,
+    so the copies of a text cost one row each and are never paired.
+    """
+    items = _comparable(items, block, keep=items.columns)
+    texts = _distinct_texts(items)
+    links = _matches(texts, threshold).select("a_text_id", "b_text_id").toDF("a", "b")
+    components = connected_components(links).withColumnRenamed("node", "text_id")
+    groups = texts.join(components, "text_id", "left").where("component IS NOT NULL OR copies > 1")
+    groups = groups.select(
+        "block",
+        "text",
+        F.col("text_id").alias("group_id"),
+        F.col("copies").alias("group_size"),
+        F.coalesce("component", "text_id").alias("component"),
+    )
+    totals = [F.min("group_id").alias("cluster_id"), F.sum("group_size").alias("cluster_size")]
+    clustered = with_group_totals(materialize(groups), ["component"], totals, "group_id")
+    return join_spread(items, clustered, ["block", "text"], "id").drop("block", "component")
+
+
+def _comparable(
+    items: DataFrame, block: Sequence[str], keep: Sequence[str] = ("id", "text")
+) -> DataFrame:
+    """The items that have a trigram, with their `block` as one value."""
+    blocked = items.select(*keep, F.struct(*block).alias("block"))
+    return materialize(blocked).where(F.length("text") >= 3)
+
+
+def _identity() -> list[Column]:
+    return [F.min("id").alias("text_id"), F.count("*").alias("copies")]
+
+
+def _distinct_texts(items: DataFrame) -> DataFrame:
+    return materialize(
+        items.groupBy("block", "text")
+        .agg(*_identity())
+        .withColumn("grams", trigrams("text"))
         .withColumns({"size": F.size("grams"), "digest": _digest("grams")})
-        .drop(*block, "grams")
+        .drop("grams")
     )
-    matches = _verify(_candidates(_bucket_entries(texts, threshold), threshold), texts, threshold)
 
-    is_repeated = F.col("copies") > 1
-    itself = texts.where(is_repeated).select("text_id", "copies", "text_id", "copies", F.lit(1.0))
-    copies = with_group_totals(items, [*block, "text"], identity, "id", having=is_repeated)
-    return _pair_copies(matches.union(itself), copies)
+
+def _matches(texts: DataFrame, threshold: float) -> DataFrame:
+    return _verify(_candidates(_bucket_entries(texts, threshold), threshold), texts, threshold)
 
 
 def _digest(grams: str) -> Column:

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from lauter.functions.flags import all_filled
 from lauter.functions.text import fold
 from lauter.operators.joins import with_group_totals
-from lauter.operators.similarity import similar_pairs
+from lauter.operators.similarity import similar_groups, similar_pairs
 from lauter.plans.cleaning.records import current_listings
 from lauter.schemas import STATE_KEYS
 from lauter.scratch import materialize
 
 MIN_NAME_SIMILARITY = 0.7
 
+# Names are compared only within these.
+_POSTAL_AREA = ("country", "postal_code")
+
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with the same name in the same city, ignoring case, accents and punctuation.
@@ -33,6 +36,19 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs under one country and postal code whose folded names share 70% of trigrams."""
-    block = ("country", "postal_code")
-    listings = current_listings(spark, data_dir).where(all_filled(*block))
-    return similar_pairs(listings.withColumn("text", fold("name")), block, MIN_NAME_SIMILARITY)
+    return similar_pairs(_folded_names(spark, data_dir), _POSTAL_AREA, MIN_NAME_SIMILARITY)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of `near_duplicate_names`, each once, in groups and clusters instead of pairs.
+
+    A group has one folded name, and a cluster is a chain of similar groups. Both are named by
+    their smallest id. A chain with a thousand branches is a thousand rows, not half a million.
+    """
+    grouped = similar_groups(_folded_names(spark, data_dir), _POSTAL_AREA, MIN_NAME_SIMILARITY)
+    return grouped.select("id", "name", "group_id", "group_size", "cluster_id", "cluster_size")
+
+
+def _folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = current_listings(spark, data_dir).where(all_filled(*_POSTAL_AREA))
+    return listings.select("id", "name", *_POSTAL_AREA, fold("name").alias("text"))
