@@ -7,14 +7,17 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lauter.errors import JobFailed
+from lauter.jobs.archive import archive_runs
 from lauter.jobs.backfill import backfill
 from lauter.jobs.curate import curate
 from lauter.jobs.daily import daily_load
 from lauter.jobs.ingest import ingest
+from lauter.jobs.report import state_report
 from lauter.jobs.retention import RETENTION_DAYS, expire
+from lauter.jobs.rollback import roll_back
 from lauter.jobs.setup import set_up
 from lauter.jobs.summarize import summarize
 from lauter.operators.checks import FLAG_TOLERANCES
@@ -123,6 +126,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(read_archive(spark, args.data), markers, _setup(spark, args).dimension)
 
 
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Undo the latest merges into the dimension, and recount the summary."""
+    warehouse = _setup(spark, args)
+    roll_back(spark, warehouse.dimension, warehouse.summary, args.merges)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the records of newly committed runs to the archive, which does not expire."""
+    warehouse = _setup(spark, args)
+    if left_out := archive_runs(spark, warehouse.raw, warehouse.archive).left_out:
+        raise JobFailed(f"These runs were not archived: {', '.join(left_out)}")
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows of old days from the raw tables."""
     expire(spark, _setup(spark, args).raw, datetime.now(UTC).date(), args.keep_days)
@@ -135,9 +151,17 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         log.info("Compacted %d partitions of %s", compact(spark, table), table.name)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Count the stored, filtered and vanished listings of each state."""
+    _deliver(state_report(spark, _setup(spark, args)), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -168,6 +192,9 @@ def _parser() -> ArgumentParser:
     on_exports = ArgumentParser(add_help=False)
     on_exports.add_argument("--data", required=True, help="folder of a warehouse or of exports")
 
+    on_output = ArgumentParser(add_help=False)
+    on_output.add_argument("--output", help="new folder for the result, as Parquet")
+
     parser = ArgumentParser(prog="lauter", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -184,11 +211,13 @@ def _parser() -> ArgumentParser:
     command(_daily, on_source, on_rules)
     command(_adopt, on_warehouse).add_argument("folder")
     command(_backfill, on_warehouse, on_exports)
+    command(_rollback, on_warehouse).add_argument("--merges", type=int, default=1)
+    command(_archive, on_warehouse)
     command(_expire, on_warehouse).add_argument("--keep-days", type=int, default=RETENTION_DAYS)
     command(_compact, on_warehouse)
-    query = command(_query, on_exports)
+    command(_report, on_warehouse, on_output)
+    query = command(_query, on_exports, on_output)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 

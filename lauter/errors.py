@@ -1,4 +1,4 @@
-"""Failures that are caused by the data or the source, as opposed to bugs and outages."""
+"""How jobs fail. A `JobFailed` is caused by the data or the source, so a retry does not help."""
 
 
 class JobFailed(Exception):
@@ -13,7 +13,15 @@ class IngestFailed(JobFailed):
     """A run ended without a commit."""
 
 
-class UnwritablePartition(JobFailed):
+class WriteFailed(Exception):
+    """New rows could not be written. The table is unchanged, and later writes are not affected."""
+
+    def __init__(self, table_name: str, cause: str):
+        super().__init__(f"Could not write {table_name}: {cause}")
+        self.table_name, self.cause = table_name, cause
+
+
+class UnwritablePartition(WriteFailed, JobFailed):
     """A row's partition value cannot be the name of a folder."""
 
 

@@ -24,10 +24,10 @@ def built_once(build: Callable[..., _Built]) -> Callable[..., _Built]:
     Every node of an expression costs several calls into the JVM, which adds up for rules that are
     applied anew to each micro-batch. Columns are immutable, so sharing them is safe.
     """
-    cached = lru_cache(maxsize=16)(lambda _application, *args: build(*args))
+    cached = lru_cache(maxsize=16)(lambda _application, *args, **named: build(*args, **named))
 
     @wraps(build)
-    def reuse(*args: Hashable) -> _Built:
-        return cached(SparkContext.getOrCreate(), *args)
+    def reuse(*args: Hashable, **named: Hashable) -> _Built:
+        return cached(SparkContext.getOrCreate(), *args, **named)
 
     return reuse

@@ -24,8 +24,10 @@ _STRICT = {
 
 # Spark prints a parsed number anew, so that 1.50 in a text field would become 1.5. A page has no
 # such number unless this matches: a fraction, an exponent, -0 or a nested value after a field name.
-# Coordinates are exempt, since they are read as numbers anyway.
-_MAY_LOSE_DIGITS = r':(?:\s*+[\[{]|(?<!itude":)\s*+(?:-?\d++[.eE]|-0))'
+_MAY_LOSE_DIGITS = r":\s*+(?:[\[{]|-?\d++[.eE]|-0)"
+
+# The same without the coordinates, which most callers read as numbers anyway.
+_MAY_LOSE_TEXT_DIGITS = r':(?:\s*+[\[{]|(?<!itude":)\s*+(?:-?\d++[.eE]|-0))'
 
 # All that follows the last match up to the next number outside a string, and then that number.
 _UP_TO_NUMBER = (
@@ -86,12 +88,14 @@ def _elements(text: Column, record: StructType) -> Column:
 
 
 @built_once
-def parse_elements(body: str, record: StructType) -> Column:
+def parse_elements(body: str, record: StructType, spell_coordinates: bool = False) -> Column:
     """The elements as structs of the text fields in `record`; null where one is not an object.
 
     A number keeps the digits that it was sent with. Where the parser could change them, numbers
-    pass through it as sealed strings.
+    pass through it as sealed strings. Coordinates only keep their value, which is cheaper, unless
+    `spell_coordinates` is set.
     """
+    risk = _MAY_LOSE_DIGITS if spell_coordinates else _MAY_LOSE_TEXT_DIGITS
 
     def unseal(element: Column) -> Column:
         sealed = f'^{_SEAL}(.*)|"{_SEAL}([^"]*)"'
@@ -105,7 +109,7 @@ def parse_elements(body: str, record: StructType) -> Column:
 
     return _let(
         _utf8(body),
-        lambda text: _let(text.rlike(_MAY_LOSE_DIGITS), lambda at_risk: parse(text, at_risk)),
+        lambda text: _let(text.rlike(risk), lambda at_risk: parse(text, at_risk)),
     )
 
 

@@ -1,7 +1,7 @@
 """Curation: clean and check the newest committed run, and merge it into the dimension."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -11,7 +11,7 @@ from lauter.operators.checks import FLAG_TOLERANCES, batch_report, enforce
 from lauter.operators.cleaning import dimension_rows
 from lauter.operators.merge import fingerprint_differs
 from lauter.operators.pages import readable_pages, records_and_bad_pages
-from lauter.operators.runs import newest_valid_run
+from lauter.operators.runs import Run, newest_valid_run
 from lauter.scratch import workspace
 from lauter.storage.raw_layer import RawLayer
 from lauter.storage.staging import finish_interrupted
@@ -25,14 +25,15 @@ def curate(
     spark: SparkSession,
     raw: RawLayer,
     dimension: Table,
-    clock: datetime | None = None,
+    clock: datetime | Callable[[Run], datetime] | None = None,
     tolerances: Mapping[str, float] = FLAG_TOLERANCES,
     strict_address: bool = False,
 ) -> MergeCounts | None:
     """Upsert the newest valid run: new ids are inserted, changed ones replaced, none deleted.
 
-    Written rows are stamped with `clock`. Raises `JobFailed`, before any write, if no run is
-    committed, a page is unreadable or a check fails. An older run is not tried in its place.
+    Written rows are stamped with `clock`, which may be a function of the run. Raises `JobFailed`,
+    before any write, if no run is committed, a page is unreadable or a check fails. An older run
+    is not tried in its place.
 
     If a merge of this run was stopped, the job only completes it and returns None. Merging once
     more would insert a record without an id twice.
@@ -43,7 +44,8 @@ def curate(
         return None
 
     records = records_and_bad_pages(run.rows_of(raw.pages.read(spark)))
-    cleaned = dimension_rows(records, processing_time(clock), strict_address)
+    stamp = processing_time(clock(run) if callable(clock) else clock)
+    cleaned = dimension_rows(records, stamp, strict_address)
     with workspace(spark) as store:
         batch = store(cleaned.select(*dimension.schema.names, "bad_body"))
         report = batch_report(batch, tolerances=tolerances, also=[readable_pages()])

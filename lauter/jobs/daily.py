@@ -44,12 +44,15 @@ def daily_load(
     alert: Callable[[LoadFailure], None] = log.error,
     tolerances: Mapping[str, float] = FLAG_TOLERANCES,
     strict_address: bool = False,
+    merge_clock: Callable[[Run], datetime] | None = None,
 ) -> LoadFailure | None:
     """Take one run from the source to the summary.
 
     A day that is already ingested is still curated and summarized. Every failure goes to `alert`.
     One caused by the data is then returned, with the tables as the last good stage left them;
     any other is raised again, for the scheduler to retry.
+
+    `merge_clock` stamps merged rows by the run that they come from, in place of `clock`.
     """
     stage = "set-up"
     try:
@@ -58,7 +61,8 @@ def daily_load(
         (outcome,) = ingest(spark, source, warehouse.raw, [run], min_records, several_per_day)
         outcome.raise_on_failure()
         stage = "curate"
-        curate(spark, warehouse.raw, warehouse.dimension, clock, tolerances, strict_address)
+        stamp = merge_clock or clock
+        curate(spark, warehouse.raw, warehouse.dimension, stamp, tolerances, strict_address)
         stage = "summarize"
         summarize(spark, warehouse.dimension, warehouse.summary, clock)
     except Exception as error:

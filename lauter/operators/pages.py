@@ -1,13 +1,20 @@
 """From landed pages, one row each with a binary `body`, to profiles and records."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.errors import JobFailed
 from lauter.functions.json_pages import element_count, parse_elements
 from lauter.functions.numbers import parse_number
-from lauter.operators.checks import Check
-from lauter.operators.runs import RUN_KEYS
-from lauter.schemas import COORDINATES, SOURCE_RECORD
+from lauter.operators.checks import Check, enforce, measure
+from lauter.operators.runs import RUN_KEYS, newest_valid_run
+from lauter.schemas import COORDINATES, SOURCE_FIELDS, SOURCE_RECORD
+from lauter.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 PAGE_KEYS = (*RUN_KEYS, "page")
 
@@ -49,6 +56,21 @@ def readable_pages() -> Check:
     return Check("readable_pages", F.col("bad_body").isNotNull())
 
 
+def valid_snapshot(
+    pages: DataFrame, markers: DataFrame, columns: Sequence[str] = (*PAGE_KEYS, *SOURCE_FIELDS)
+) -> DataFrame:
+    """The records of the newest valid run. Without one, or if it has a bad page, there are none."""
+    try:
+        run = newest_valid_run(markers)
+        parsed = records_and_bad_pages(run.rows_of(pages))
+        records = materialize(parsed.select(*columns, "bad_body"))
+        enforce(measure(records, [readable_pages()]), f"Run {run.run_id}")
+    except JobFailed as failure:
+        log.error("There is no valid snapshot: %s", failure)
+        records = page_records(pages.where(F.lit(False)))
+    return records.select(*columns)
+
+
 def with_typed_coordinates(records: DataFrame) -> DataFrame:
     """Read latitude and longitude as unrounded doubles, and leave the other fields as sent."""
     return records.withColumns({axis: parse_number(axis) for axis in COORDINATES})

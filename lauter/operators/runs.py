@@ -4,7 +4,7 @@ A run is *committed* once it has a success marker. A day has a success marker of
 makes ingestion skip it, and a *pointer* that names the run to read.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,10 @@ class Run(NamedTuple):
         instant = clock.astimezone(UTC)
         return cls(instant.date(), instant.strftime(RUN_ID_FORMAT))
 
+    def midnight(self) -> datetime:
+        """The start of the run's day. As a clock, it makes a repeated load give the same rows."""
+        return datetime.combine(self.ingestion_date, time(), UTC)
+
     def rows_of(self, table: DataFrame) -> DataFrame:
         """This run's part of a table, by literal filters that prune its partitions."""
         same_day = F.col("ingestion_date") == self.ingestion_date

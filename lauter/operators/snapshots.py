@@ -27,6 +27,12 @@ def latest_listings(records: DataFrame) -> DataFrame:
     return newest_rows(records).select(*DIMENSION.names)
 
 
+def merge_batch(records: DataFrame) -> DataFrame:
+    """What an unchecked merge takes from a run: the last row of each id, and all without an id."""
+    keyless = dimension_rows(records.where(F.col("id").isNull()))
+    return latest_listings(records).union(keyless.select(*DIMENSION.names))
+
+
 def observations(records: DataFrame, per: str = "run_id") -> DataFrame:
     """The newest dimension row of each listing in each run, or value of `per`.
 

@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.control import control_rows
-from lauter.errors import JobFailed
 from lauter.functions.json_pages import field_types, page_objects
-from lauter.operators.checks import enforce, measure
 from lauter.operators.pages import (
     profile_pages,
-    readable_pages,
     records_and_bad_pages,
+    valid_snapshot,
     volume_problem,
     with_typed_coordinates,
 )
-from lauter.operators.runs import RUN_KEYS, newest_valid_run
+from lauter.operators.runs import RUN_KEYS
 from lauter.schemas import SOURCE_FIELDS
 from lauter.scratch import materialize, scratch_folder
 from lauter.sources.exports import read_export
@@ -66,14 +64,8 @@ def latest_valid_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     rows: part of a snapshot, or an older one, would pass for the current state.
     """
     pages = read_export(spark, data_dir, "raw_pages")
-    try:
-        run = newest_valid_run(read_export(spark, data_dir, "run_markers"))
-        records = materialize(records_and_bad_pages(run.rows_of(pages)))
-        enforce(measure(records, [readable_pages()]), f"Run {run.run_id}")
-    except JobFailed as failure:
-        log.error("There is no valid snapshot: %s", failure)
-        records = records_and_bad_pages(pages.where(F.lit(False)))
-    return with_typed_coordinates(records.drop("bad_body"))
+    markers = read_export(spark, data_dir, "run_markers")
+    return with_typed_coordinates(valid_snapshot(pages, markers))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rehearsals of the jobs that write the curated layer."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,7 @@ from lauter.jobs import history, quarantine
 from lauter.jobs.backfill import backfill
 from lauter.jobs.curate import curate
 from lauter.operators.merge import as_active, fingerprint_differs
-from lauter.operators.runs import newest_valid_run
-from lauter.operators.snapshots import latest_listings, split_newest_run
+from lauter.operators.snapshots import latest_listings, merge_batch, split_newest_run
 from lauter.plans.cleaning.records import current_listings
 from lauter.plans.rehearsals.sandbox import filled, imported, reporting_failure, sandbox_tables
 from lauter.sources.exports import read_archive, read_export
@@ -32,8 +31,7 @@ def curate_on_run_day(
 ) -> None:
     """Curate with the clock at the start of the chosen run's day, so that the result repeats."""
     with reporting_failure("curate"):
-        day = newest_valid_run(raw.current_markers(spark)).ingestion_date
-        curate(spark, raw, dimension, datetime.combine(day, time(), UTC) + timedelta(days_later))
+        curate(spark, raw, dimension, lambda run: run.midnight() + timedelta(days_later))
 
 
 def curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +52,12 @@ def backfill_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the archive's newest run is upserted, unchecked, into the earlier ones.
 
-    Unchanged rows keep their timestamp, and listings that the run lacks stay.
+    Unchanged rows keep their timestamp, and listings that the run lacks stay. Of a repeated id the
+    last record counts, and every record without an id is inserted.
     """
     earlier, newest, _ = split_newest_run(read_archive(spark, data_dir))
     dimension = filled(Warehouse.sandbox(spark).dimension, latest_listings(earlier))
-    upsert(dimension, latest_listings(newest), ["id"], fingerprint_differs())
+    upsert(dimension, merge_batch(newest), ["id"], fingerprint_differs())
     return dimension.read(spark)
 
 

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.control import control_frame
+from lauter.jobs.archive import archive_runs
 from lauter.jobs.ingest import RunOutcome, ingest
 from lauter.jobs.retention import expire, is_expired
 from lauter.operators.pages import PAGE_KEYS, profile_pages
 from lauter.operators.runs import RUN_KEYS, run_states
-from lauter.plans.rehearsals.sandbox import imported
-from lauter.sources.exports import read_export
+from lauter.plans.rehearsals.sandbox import filled, imported
+from lauter.schemas import SOURCE_FIELDS
+from lauter.sources.exports import read_archive, read_export
 from lauter.sources.paged_service import LiveSource, RecordedSource
 from lauter.sources.playback import playback_connection
 from lauter.storage.raw_layer import RawLayer
@@ -121,3 +123,17 @@ def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_bytes").alias("bytes_freed"),
         )
     )
+
+
+def archive_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that archiving the committed raw runs adds, with their `position` on the page.
+
+    The job is called twice, to show that it adds each run once.
+    """
+    warehouse, earlier = Warehouse.sandbox(spark), read_archive(spark, data_dir)
+    raw, archive = imported(spark, data_dir, warehouse.raw), filled(warehouse.archive, earlier)
+    added = [run_id for _ in range(2) for run_id in archive_runs(spark, raw, archive).added]
+    on_page = Window.partitionBy("run_id", "page").orderBy("record_no")
+    position = F.row_number().over(on_page).cast("long").alias("position")
+    records = archive.read(spark).where(F.col("run_id").isin(added))
+    return records.select(*PAGE_KEYS, position, "record_no", *SOURCE_FIELDS)

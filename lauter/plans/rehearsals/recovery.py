@@ -1,5 +1,6 @@
 """Recovery drills: break the sandbox at the worst moment, and let the jobs put it right."""
 
+import logging
 from contextlib import suppress
 from dataclasses import replace
 from typing import Self
@@ -8,36 +9,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.control import control_frame
+from lauter.errors import WriteFailed
+from lauter.jobs.backfill import backfill
 from lauter.jobs.ingest import ingest
+from lauter.jobs.rollback import roll_back
 from lauter.jobs.setup import set_up
+from lauter.jobs.summarize import recount
+from lauter.operators.merge import fingerprint_differs
 from lauter.operators.runs import RUN_KEYS, committed_runs
+from lauter.operators.snapshots import merge_batch, run_ids, split_newest_run
 from lauter.operators.summary import summary_rows
 from lauter.plans.cleaning.records import current_listings
 from lauter.plans.rehearsals.curation import curate_on_run_day, ready_to_curate
 from lauter.plans.rehearsals.ingestion import recorded_source, stored_pages
-from lauter.plans.rehearsals.sandbox import imported
+from lauter.plans.rehearsals.sandbox import imported, loaded_from
+from lauter.scratch import materialize
+from lauter.sources.exports import read_archive, read_export
+from lauter.storage import undo_log
+from lauter.storage.compaction import compact
 from lauter.storage.raw_layer import IMPORTED
 from lauter.storage.staging import replace_all
 from lauter.storage.tables import Table
+from lauter.storage.upsert import latest_merges, upsert
 from lauter.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The columns by which a drill shows a listing.
+_SHOWN = ("name", "state", "country", "ingestion_timestamp", "hash_merge")
+
 
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 
 
-class StoppingTable(Table):
-    """A table whose writes get through their first partition and no further."""
+class FaultyTable(Table):
+    """A stored table, seen through writes that go wrong."""
 
     @classmethod
     def like(cls, table: Table) -> Self:
         """The same stored table as `table`."""
         return cls(**vars(table))
 
+    def _first_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.partition_key() == min(self.partitions_of(rows), default=None))
+
+
+class FullDiskTable(FaultyTable):
+    """A table whose disk has room for one more partition."""
+
+    def write_files(self, arranged: DataFrame, folder: str) -> None:
+        """Write one partition, then fail."""
+        super().write_files(self._first_partition(arranged), folder)
+        raise OSError("No space left on device (a drill)")
+
+
+class StoppingTable(FaultyTable):
+    """A table whose writes get through their first partition and no further."""
+
     def overwrite_partitions(self, arranged: DataFrame) -> None:
         """Write one partition, then raise `Stopped`."""
-        first = min(self.partitions_of(arranged), default=None)
-        super().overwrite_partitions(arranged.where(self.partition_key() == first))
+        super().overwrite_partitions(self._first_partition(arranged))
         raise Stopped(f"Stopped while writing {self.name}")
 
     def move_in(self, spark: SparkSession, root: str, path: str) -> None:
@@ -71,8 +103,80 @@ def curate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         curate_on_run_day(spark, raw, StoppingTable.like(dimension))
     curate_on_run_day(spark, raw, dimension)
     curate_on_run_day(spark, raw, dimension, days_later=1)
-    shown = ("id", "name", "state", "country", "ingestion_timestamp", "hash_merge")
-    return dimension.read(spark).select(*shown)
+    return dimension.read(spark).select("id", *_SHOWN)
+
+
+def safe_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each kind of write fail half-way, and show the totals of both tables after every step.
+
+    The steps are a merge of the newest run, a backfill, the merge again, a recount, a compaction
+    and the recount again. Only the repeats have room on the disk. Nothing is repaired in between.
+    """
+    records, markers = read_archive(spark, data_dir), read_export(spark, data_dir, "run_markers")
+    earlier, newest, _ = split_newest_run(records)
+    dimension, summary = loaded_from(earlier)
+    batch, full_disk = materialize(merge_batch(newest)), FullDiskTable.like
+    writes = [
+        lambda: upsert(full_disk(dimension), batch, ["id"], fingerprint_differs()),
+        lambda: backfill(records, markers, full_disk(dimension)),
+        lambda: upsert(dimension, batch, ["id"], fingerprint_differs()),
+        lambda: recount(spark, dimension, full_disk(summary)),
+        lambda: compact(spark, full_disk(dimension), full=True),
+        lambda: recount(spark, dimension, summary),
+    ]
+    rows = []
+    for step, write in enumerate(writes, 1):
+        succeeded = True
+        try:
+            write()
+        except WriteFailed as failure:
+            log.error("Step %d: %s", step, failure)
+            succeeded = False
+        rows.append((step, succeeded, *_totals(spark, dimension, summary)))
+    return control_frame(
+        spark,
+        rows,
+        "step long, succeeded boolean, dimension_rows long, dimension_checksum long, "
+        "summary_groups long, summary_total long",
+    )
+
+
+def _totals(spark: SparkSession, dimension: Table, summary: Table) -> list[int]:
+    """The dimension's rows and a checksum of them, and the summary's rows and their sum."""
+    hash_prefix = F.conv(F.substring("hash_merge", 1, 8), 16, 10).cast("long")
+    listings = dimension.read(spark).agg(F.count("*"), F.sum(hash_prefix)).first()
+    groups = summary.read(spark).agg(F.count("*"), F.sum("brewery_count")).first()
+    return [total or 0 for total in (*listings, *groups)]
+
+
+def rollback_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the three newest runs, undo the last two, and show what became of each row.
+
+    A row is 'removed' if an undone merge inserted it, else 'restored' if one replaced it, else
+    'kept'. `previous_hash` is from before the rollback, and the other values are from after it.
+    """
+    n_merged, n_undone = 3, 2
+    records = read_archive(spark, data_dir)
+    merged_runs = run_ids(records)[-n_merged:]
+    dimension, summary = loaded_from(records.where(~F.col("run_id").isin(merged_runs)))
+    for run_id in merged_runs:
+        batch = merge_batch(records.where(F.col("run_id") == run_id))
+        upsert(dimension, batch, ["id"], fingerprint_differs())
+
+    previous_hash = F.col("hash_merge").alias("previous_hash")
+    before = materialize(dimension.read(spark).select("id", previous_hash))
+    logged = undo_log.read(spark, dimension, latest_merges(spark, dimension, n_undone))
+    written = materialize(logged.select("id", F.lit(True).alias("was_written")).distinct())
+    roll_back(spark, dimension, summary, n_undone)
+    after = dimension.read(spark).select("id", *_SHOWN, F.lit(True).alias("stays"))
+
+    has_id = F.col("id").isNotNull()
+    keyed = before.where(has_id).join(after, "id", "left").join(written, "id", "left")
+    keyless = after.where(~has_id).select("*", previous_hash)
+    gone = before.where(~has_id).exceptAll(keyless.select(*before.columns))
+    rows = keyed.unionByName(keyless, True).unionByName(gone, allowMissingColumns=True)
+    action = F.when(F.isnull("stays"), "removed").when(F.col("was_written"), "restored")
+    return rows.select("id", action.otherwise("kept").alias("action"), "previous_hash", *_SHOWN)
 
 
 def _after_catalog_loss(spark: SparkSession, data_dir: str) -> dict[str, Table]:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.errors import JobFailed
+from lauter.operators.snapshots import latest_listings
+from lauter.operators.summary import summary_rows
 from lauter.sources.exports import read_export
 from lauter.storage.raw_layer import RawLayer
 from lauter.storage.staging import replace_all
@@ -32,6 +34,14 @@ def filled(table: Table, rows: DataFrame) -> Table:
     return table
 
 
+def loaded_from(records: DataFrame) -> tuple[Table, Table]:
+    """A new sandbox's dimension with the latest listings of `records`, and its summary."""
+    spark = records.sparkSession
+    warehouse = Warehouse.sandbox(spark)
+    dimension = filled(warehouse.dimension, latest_listings(records))
+    return dimension, filled(warehouse.summary, summary_rows(dimension.read(spark)))
+
+
 def imported(spark: SparkSession, data_dir: str, raw: RawLayer, pages: bool = True) -> RawLayer:
     """Create a raw layer with the exported markers and, unless `pages` is off, the pages."""
     raw.ensure(spark)

@@ -73,6 +73,17 @@ RAW_MARKERS = StructType(
     ]
 )
 
+ARCHIVE = StructType(
+    [
+        RECORD_NO,
+        INGESTION_DATE,
+        RUN_ID,
+        PAGE,
+        column("loaded_at", TimestampType(), "When the record's page was landed"),
+        *SOURCE_RECORD,
+    ]
+)
+
 DIMENSION = StructType(
     [
         column("id", StringType(), "Key of the listing in the directory"),

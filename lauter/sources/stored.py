@@ -6,18 +6,13 @@ They are read from their folders, which needs neither the catalog nor the right
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.json_pages import parse_elements
-from lauter.operators.pages import PAGE_KEYS
-from lauter.operators.runs import committed_runs
-from lauter.operators.snapshots import run_ids
-from lauter.schemas import SOURCE_RECORD
+from lauter.control import control_frame
+from lauter.operators.runs import SUCCESS
 from lauter.storage import files
+from lauter.storage.archive import archived_runs, unarchived
 from lauter.storage.raw_layer import markers_in_force
 from lauter.storage.warehouse import Warehouse
 
-# A record's number is made of its run's rank, its page and its place on the page.
-_PAGE_BITS, _PLACE_BITS = 32, 16
-
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     """Whether the jobs have been set up in `folder`."""
@@ -35,25 +30,21 @@ def _pages(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 
 def _markers(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return _with_file_path(markers_in_force(warehouse.raw.markers.read_files(spark)), "marker")
+    """The markers in force. An archived run stays committed after its own marker has expired."""
+    marker_log = warehouse.raw.markers.read_files(spark)
+    commits = [(*run, SUCCESS) for run in archived_runs(spark, warehouse.archive)]
+    implied = control_frame(spark, commits, "ingestion_date date, run_id string, marker string")
+    markers = markers_in_force(marker_log.unionByName(implied, allowMissingColumns=True))
+    return _with_file_path(markers, "marker")
 
 
 def _records(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The records on the readable pages of all committed runs."""
-    committed = F.lit(run_ids(committed_runs(_markers(spark, warehouse)))).cast("array<string>")
-    elements = F.posexplode(parse_elements("body", SOURCE_RECORD)).alias("place", "record")
-    rank, page, place = F.array_position(committed, F.col("run_id")), F.col("page"), F.col("place")
-    record_no = F.when(
-        (page < 2**_PAGE_BITS) & (place < 2**_PLACE_BITS),
-        (rank * 2**_PAGE_BITS + page) * 2**_PLACE_BITS + place,
-    ).otherwise(F.raise_error("Too many pages, or records on one, to number the records"))
-    return (
-        _pages(spark, warehouse)
-        .where(rank > 0)
-        .select("*", elements)
-        .select(record_no.alias("record_no"), *PAGE_KEYS, "landed_at", "record.*")
-        .withColumnRenamed("landed_at", "loaded_at")
-    )
+    """The archive, and the runs that it is yet to get. Archiving therefore changes no report."""
+    archive = warehouse.archive
+    records = unarchived(_pages(spark, warehouse), _markers(spark, warehouse), archive).records
+    if files.exists(spark, archive.location):
+        return archive.read_files(spark).unionByName(records)
+    return records
 
 
 def read_stored(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:

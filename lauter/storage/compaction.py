@@ -27,20 +27,21 @@ def file_layout(spark: SparkSession, table: Table) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES, full: bool = False
+) -> int:
     """Rewrite the fragmented partitions into files of about `target_bytes`; return how many.
 
-    Rows, schema and properties stay as they are, and sound partitions are not touched.
+    Rows, schema and properties stay as they are. Sound partitions are not touched, unless a `full`
+    rewrite is asked for, as after a change of the target size.
     """
     finish_interrupted(spark, table)
     average_bytes = F.try_divide("n_bytes", "n_files")
-    fragmented = control_rows(
-        file_layout(spark, table)
-        .where((F.col("n_files") > 1) & (average_bytes < target_bytes * SMALL_FILE_SHARE))
-        .select(table.partition_key(), "n_bytes")
-    )
-    wanted_files = {key: math.ceil(n_bytes / target_bytes) for key, n_bytes in fragmented}
-    if not wanted_files:
+    is_fragmented = (F.col("n_files") > 1) & (average_bytes < target_bytes * SMALL_FILE_SHARE)
+    due = file_layout(spark, table).where(is_fragmented | F.lit(full))
+    sizes = control_rows(due.select(table.partition_key(), "n_bytes"))
+    wanted_files = {key: math.ceil(n_bytes / target_bytes) for key, n_bytes in sizes}
+    if not (wanted_files or full):
         return 0
 
     # Rows are dealt out by where they are stored, so that even equal rows spread evenly.

@@ -10,8 +10,8 @@ during the renames, but no row is ever lost.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -19,8 +19,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.errors import UnwritablePartition
-from lauter.storage import files
+from lauter.errors import UnwritablePartition, WriteFailed
+from lauter.storage import files, undo_log
 from lauter.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,14 @@ log = logging.getLogger(__name__)
 # The longest folder name on local disks and, by default, on HDFS.
 MAX_NAME_BYTES = 255
 
+_WRITE_ERRORS = (OSError, Py4JJavaError, PySparkException)
+
+
+def _cause(error: Exception) -> str:
+    """What went wrong, without the stack trace."""
+    text = str(error.java_exception if isinstance(error, Py4JJavaError) else error)
+    return text.strip().partition("\n")[0]
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -46,16 +54,33 @@ class Stage:
         return f"{self.folder}/rows"
 
     def write(self, arranged: DataFrame) -> None:
-        """Write the rows. Raises `UnwritablePartition` if one cannot name its folder."""
+        """Write the rows, or raise `WriteFailed` with the table and the cause."""
         table = self.table
-        writer = arranged.to(table.schema).write.options(**table.options)
         try:
-            writer.parquet(self._rows, partitionBy=list(table.partition_by))
-        except (Py4JJavaError, PySparkException) as error:
-            for key in sorted(table.partitions_of(arranged)):
-                if max(map(len, table.partition_path(key).encode().split(b"/"))) > MAX_NAME_BYTES:
-                    raise UnwritablePartition(f"{key} is too long to name a folder") from error
-            raise
+            table.write_files(arranged, self._rows)
+        except _WRITE_ERRORS as error:
+            if key := self._overlong_partition(arranged):
+                cause = f"{key} is too long to name a folder"
+                raise UnwritablePartition(table.name, cause) from error
+            raise WriteFailed(table.name, _cause(error)) from error
+
+    def _overlong_partition(self, rows: DataFrame) -> str | None:
+        # Rows that failed to be computed once may well fail again.
+        with suppress(*_WRITE_ERRORS):
+            for key in sorted(self.table.partitions_of(rows)):
+                names = self.table.partition_path(key).encode().split(b"/")
+                if max(map(len, names)) > MAX_NAME_BYTES:
+                    return key
+        return None
+
+    def attach(self, rows: DataFrame) -> str:
+        """Write rows that belong beside the table, and return their folder for `publish`."""
+        folder = f"{self.folder}/attached"
+        try:
+            rows.write.parquet(folder)
+        except _WRITE_ERRORS as error:
+            raise WriteFailed(self.table.name, _cause(error)) from error
+        return folder
 
     def rows(self) -> DataFrame:
         """The staged rows, until they are published."""
@@ -66,12 +91,17 @@ class Stage:
         return files.exists(self.spark, self._note)
 
     def publish(
-        self, vacated: Collection[str] = (), extended: Collection[str] = (), label: str = ""
+        self,
+        vacated: Collection[str] = (),
+        extended: Collection[str] = (),
+        label: str = "",
+        renames: Mapping[str, str] | None = None,
     ) -> None:
         """Put the staged partitions in the place of the table's.
 
         Those whose keys are in `extended` are added to instead. The `vacated` ones go even if
         nothing was staged for them. `label` lets a restarted job recognize its own write.
+        `renames` gives new paths to other folders as part of the same publish.
         """
         paths = set(self.table.partition_paths(self.spark, self._rows))
         note = {
@@ -79,6 +109,7 @@ class Stage:
             "staged": sorted(paths),
             "extended": sorted(map(self.table.partition_path, extended)),
             "emptied": sorted(set(map(self.table.partition_path, vacated)) - paths),
+            "renames": dict(renames or {}),
         }
         files.write_note(self.spark, self._note, json.dumps(note))
         self.finish()
@@ -96,6 +127,9 @@ class Stage:
                 table.move_in(spark, self._rows, path)
         for path in note["emptied"]:
             table.set_aside(spark, path, version)
+        for folder, new_path in note.get("renames", {}).items():
+            if files.exists(spark, folder):
+                files.rename(spark, folder, new_path)
         table.update_catalog(spark, added=note["staged"], dropped=note["emptied"])
         files.rename(spark, self._note, f"{self.folder}/published.json")
         return note["label"]
@@ -123,11 +157,15 @@ def staged(table: Table, rows: DataFrame, arranged: bool = False) -> Iterator[St
 
 
 def replace_all(table: Table, rows: DataFrame, arranged: bool = False) -> None:
-    """Replace all rows, keeping comments and properties. The old ones stay if the write fails."""
+    """Replace all rows, keeping comments and properties. The old ones stay if the write fails.
+
+    Merges into the old rows can no longer be undone.
+    """
     spark = rows.sparkSession
     finish_interrupted(spark, table)
     with staged(table, rows, arranged) as stage:
-        stage.publish(vacated=table.partition_keys(spark))
+        outdated = undo_log.closing(table, undo_log.open_merges(spark, table))
+        stage.publish(vacated=table.partition_keys(spark), renames=outdated)
 
 
 def finish_interrupted(spark: SparkSession, table: Table) -> list[str]:

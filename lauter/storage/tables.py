@@ -71,7 +71,8 @@ class Table:
     """An external table. Its files outlive its catalog entry. One writer at a time is assumed.
 
     A partition is named by its *key*, the JSON array of its values as text, or by its *path* below
-    the table's folder, such as `/country=A/state=B`.
+    the table's folder, such as `/country=A/state=B`. Upserts into an `undoable` table log what
+    they replace.
     """
 
     namespace: Namespace
@@ -81,6 +82,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    undoable: bool = False
 
     @property
     def name(self) -> str:
@@ -112,15 +114,20 @@ class Table:
 
         A property, set last, records that the partitions were found. Without it a stop half-way
         would leave a table that looks empty, and the next merge would overwrite unseen rows.
+        A table that is already registered gets the `properties` that it lacks, and keeps others.
         """
         if not spark.catalog.tableExists(self.name):
             self.namespace.ensure(spark)
             files.make_folder(spark, self.location)
             spark.sql(self.ddl())
-        if self.partition_by and _REGISTERED not in self.stored_properties(spark):
+        stored = self.stored_properties(spark) if self.partition_by or self.properties else {}
+        due = {key: value for key, value in self.properties.items() if stored.get(key) != value}
+        if self.partition_by and _REGISTERED not in stored:
             if files.child_names(spark, self.location):
                 spark.catalog.recoverPartitions(self.name)
-            spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_REGISTERED} = 'true')")
+            due[_REGISTERED] = "true"
+        if due:
+            spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_assignments(due)})")
 
     def unregister(self, spark: SparkSession) -> None:
         """Remove the catalog entry. The table is external, so its files stay."""
@@ -155,6 +162,13 @@ class Table:
         values = [F.when(~text.isin(*_NULL_SPELLINGS), text) for text in texts]
         return F.to_json(F.array(*values)) if values else F.lit("[]")
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """`rows` as they are read back, with null for a partition value that shares its folder."""
+        for name in self.partition_by:
+            has_own_folder = ~F.col(name).cast("string").isin(*_NULL_SPELLINGS)
+            rows = rows.withColumn(name, F.when(has_own_folder, F.col(name)))
+        return rows
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The keys of the partitions that `rows` belong to."""
         keys = rows.select(*self.partition_by).distinct().select(self.partition_key())
@@ -186,6 +200,11 @@ class Table:
         """Arrange rows for writing: a small partition in one task, a large one across many."""
         return rows.hint("rebalance", *self.partition_by)
 
+    def write_files(self, arranged: DataFrame, folder: str) -> None:
+        """Write rows to a new folder that is laid out like the table."""
+        writer = arranged.to(self.schema).write.options(**self.options)
+        writer.parquet(folder, partitionBy=list(self.partition_by))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._in_stored_order(self.balanced(rows)).write.insertInto(self.name)

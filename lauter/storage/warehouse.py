@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from lauter.operators.runs import RUN_KEYS
-from lauter.schemas import DIMENSION, RAW_MARKERS, RAW_PAGES, STATE_KEYS, SUMMARY
+from lauter.schemas import ARCHIVE, DIMENSION, RAW_MARKERS, RAW_PAGES, STATE_KEYS, SUMMARY
 from lauter.scratch import scratch_folder
 from lauter.storage import files
 from lauter.storage.raw_layer import RawLayer
@@ -16,6 +16,9 @@ from lauter.storage.tables import Namespace, Table
 
 GOVERNANCE = {"update_frequency": "daily", "sensitive_data": "no", "needs_masking": "no"}
 
+# Spark reserves the property `owner` for the user who created a table.
+OWNER_PROPERTY = "data_owner"
+
 # A page is some 80 kB. Short row groups keep a reader's batches small and the files splittable.
 PAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "64"}
 
@@ -24,8 +27,8 @@ PAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "64
 class Warehouse:
     """Three namespaces under the absolute path `root`, named `<prefix>_<layer>`.
 
-    `properties`, such as an owner or a source, are given to the dimension and the summary when
-    they are registered.
+    `properties`, such as a `source`, are given to the dimension and the summary by the set-up.
+    An `owner` is stored as `OWNER_PROPERTY`.
     """
 
     root: str
@@ -58,6 +61,17 @@ class Warehouse:
             markers=Table(namespace, "markers", RAW_MARKERS, "Log of commits and day pointers"),
         )
 
+    @property
+    def archive(self) -> Table:
+        """One row per record of each archived run."""
+        return Table(
+            self.namespace("raw"),
+            "records",
+            ARCHIVE,
+            "Records of earlier runs, parsed but not cleaned",
+            partition_by=RUN_KEYS,
+        )
+
     @property
     def dimension(self) -> Table:
         """One row per listing."""
@@ -67,7 +81,8 @@ class Warehouse:
             DIMENSION,
             "Latest checked values of every listing that the directory has held",
             partition_by=STATE_KEYS,
-            properties={**GOVERNANCE, "load_type": "incremental", **self.properties},
+            properties=self._described("incremental"),
+            undoable=True,
         )
 
     @property
@@ -78,5 +93,9 @@ class Warehouse:
             "location_counts",
             SUMMARY,
             "Listings per country, state, city and type",
-            properties={**GOVERNANCE, "load_type": "full refresh", **self.properties},
+            properties=self._described("full refresh"),
         )
+
+    def _described(self, load_type: str) -> dict[str, str]:
+        own = {OWNER_PROPERTY if k == "owner" else k: v for k, v in self.properties.items()}
+        return {**GOVERNANCE, "load_type": load_type, **own}

@@ -38,6 +38,26 @@ def test_a_load_with_its_own_settings_and_reports_on_its_warehouse(spark, target
     assert report("run_catalog", "committed", "landed_pages", "archived_records") == [(True, 1, 2)]
 
 
+def test_report_archive_and_rollback_keep_the_owner(spark, target, tmp_path):
+    days = [body(listing("a"), listing("b")), body(listing("b"), listing("c"), listing(None))]
+    responses = [response(run(day), 1, sent) for day, sent in enumerate(days, 1)]
+    folder = write_exports(tmp_path, api_responses=responses)
+    described = ("--property", "owner=data team", "--property", "source=a recording")
+    assert call(target, "setup") == 0
+    assert call(target, "daily", "--recorded", folder, "--min-records", 1, *described) == 0
+
+    assert call(target, "report", "--output", f"{folder}/report") == 0
+    (state,) = spark.read.parquet(f"{folder}/report").collect()
+    assert (state.n_rows, state.n_null_id, state.n_vanished, state.summary_total) == (4, 1, 1, 3)
+
+    assert (call(target, "archive"), call(target, "rollback", "--merges", 1)) == (0, 0)
+    assert target.archive.read(spark).count() == 5
+    assert target.summary.read(spark).first().brewery_count == 2
+    for table in (target.dimension, target.summary):
+        properties = table.stored_properties(spark)
+        assert (properties["data_owner"], properties["source"]) == ("data team", "a recording")
+
+
 def test_an_adopted_page_of_zero_bytes_fails_curation(target, tmp_path, caplog):
     for each in (page(run(1), 1, body(listing("a"))), page(run(1), 2, b""), commit(run(1))):
         (tmp_path / each["file_path"]).parent.mkdir(parents=True, exist_ok=True)
