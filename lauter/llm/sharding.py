@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lauter.llm.support.frames import growing, join_spread, numbered_within
+from lauter.llm.support.frames import growing, numbered_within
+from lauter.operators.joins import join_spread
 from lauter.scratch import materialize
 
 # What a stored document takes beside its text.

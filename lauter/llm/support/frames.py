@@ -32,18 +32,6 @@ def salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
 
 
-def join_spread(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: str
-) -> DataFrame:
-    """Inner join of many `rows` to one entry per key, with a hot key spread over many tasks.
-
-    An entry is copied only to the salts that its rows use. `rows` is read twice.
-    """
-    salted = rows.withColumn("_salt", salt(spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(entries, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
 def numbered_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each `key` from 0 without gaps, in a fixed pseudo-random order.
 
