@@ -49,6 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize` for bulky rows: compressed, and kept as long as the shared folder is."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    spark = rows.sparkSession
+    writer = rows.write.options(**TRANSIENT_FILE_OPTIONS, **(options or {}))
+    with scoped_setting(spark, _RELEASE_SHUFFLES, "true"):
+        writer.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores a DataFrame as Parquet until the block ends, and reads it back.
@@ -61,10 +74,6 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     with files.working_folder(spark, shared_root(spark)) as folder:
 
         def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-            path = f"{folder}/{next(numbers)}"
-            writer = rows.write.options(**TRANSIENT_FILE_OPTIONS, **(options or {}))
-            with scoped_setting(spark, _RELEASE_SHUFFLES, "true"):
-                writer.parquet(path, compression="zstd")
-            return spark.read.schema(rows.schema).parquet(path)
+            return _written(rows, f"{folder}/{next(numbers)}", options)
 
         yield store
