@@ -2,15 +2,16 @@
 
 A line's quote level is its number of leading ">". Each level of a message is cut into sentences,
 and each sentence is hashed without case, spacing and punctuation, so a quote may be trimmed and
-wrapped anew. A quoted sentence is joined to the first message of the thread that said it itself.
+wrapped anew. A quote is first joined as a whole to the first message of the thread that said just
+that. Only the quotes that find none are looked up sentence by sentence.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.support.frames import growing
-from lauter.operators.joins import tile_crowded_keys
-from lauter.scratch import Store, materialize, workspace
+from lauter.operators.joins import narrowed_to, tile_crowded_keys
+from lauter.scratch import Store, materialize_table, workspace
 
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|said|schrieb|a écrit|escribió)\b"
 _SENTENCE_ENDS = ".!?。！？"
@@ -24,9 +25,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     `messages` has `thread` (where quotes are looked up, such as a topic or a whole mailing list),
     `message_id` (which sorts by time of sending), `role` and `text`. A message answers the earlier
-    one that it quotes most, and the later of equals, at the shallowest level whose source is
-    known. The first answer to a message continues its conversation. Each later answer, and each
-    message that answers nothing, starts a conversation, so no text is repeated.
+    one that its shallowest quote repeats whole. Failing that, it answers the one that it quotes
+    most, and the later of equals, at the shallowest level whose source is known. The first answer
+    to a message continues its conversation. Each later answer, and each message that answers
+    nothing, starts a conversation, so no text is repeated.
 
     Returns a row per distinct message: `thread`, `conversation` (a hash of its first message),
     `position` from 0, `message_id`, `reply_to`, `quote_level`, `role`, and the `text` without
@@ -35,23 +37,22 @@ def link_replies(messages: DataFrame) -> DataFrame:
     thread, and a null id sorts first. An empty table gives an empty result.
     """
     with workspace(messages.sparkSession) as store:
-        parsed = store(_parse(messages).dropDuplicates(["message"]))
-        replies = store(_parents(parsed))
-        placed = parsed
+        parsed = store(_parse(messages))
+        replies = _parents(parsed, store)
+        placed = parsed.select("message", "role", "text").dropDuplicates(["message"])
         for found in (replies, _positions(replies, store)):
             placed = placed.join(growing(found), "message", "left")
-        return materialize(
-            placed.select(
-                "message.thread",
-                F.xxhash64(F.coalesce("head", "message")).alias("conversation"),
-                F.coalesce("position", F.lit(0)).alias("position"),
-                "message.message_id",
-                F.col("parent.message_id").alias("reply_to"),
-                "quote_level",
-                "role",
-                "text",
-            )
+        linked = placed.select(
+            "message.thread",
+            F.xxhash64(F.coalesce("head", "message")).alias("conversation"),
+            F.coalesce("position", F.lit(0)).alias("position"),
+            "message.message_id",
+            F.col("parent.message_id").alias("reply_to"),
+            "quote_level",
+            "role",
+            "text",
         )
+        return materialize_table(linked, "replies")
 
 
 def as_chats(linked: DataFrame, turns_per_part: int = 64) -> DataFrame:
@@ -76,12 +77,14 @@ def as_chats(linked: DataFrame, turns_per_part: int = 64) -> DataFrame:
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each `message` with its own `text` and the hashed `passages` of each of its `levels`."""
+    """Each `message` with its own `text` and the hashed `passages` of each of its `levels`.
 
-    def parse_line(line: Column) -> Column:
-        markers = F.regexp_extract(line, r"^[> \t]*+", 0)
-        level = F.length(F.translate(markers, " \t", ""))
-        return F.struct(level.alias("level"), line.alias("line"))
+    `said` is one hash of all its own passages, and `quoted` that of its shallowest quote.
+    """
+
+    def parse_line(line: Column, unspaced: Column) -> Column:
+        level = F.length(F.regexp_extract(unspaced, r"^>*+", 0))
+        return F.struct(level.alias("level"), line.alias("line"), unspaced.alias("unspaced"))
 
     def is_content(line: Column, number: Column) -> Column:
         deepest_next = F.greatest(*(F.get("lines", number + ahead)["level"] for ahead in (1, 2)))
@@ -90,8 +93,8 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     def level_passages(level: Column) -> Column:
         def or_break(line: Column) -> Column:
-            is_blank = F.btrim(line["line"], F.lit("> \t")) == ""
-            return F.when((line["level"] == level) & ~is_blank, line["line"]).otherwise(".")
+            has_text = (line["level"] == level) & (F.octet_length(line["unspaced"]) > level)
+            return F.when(has_text, line["unspaced"]).otherwise(".")
 
         def hashed(sentence: Column) -> Column:
             passage = F.xxhash64(F.col("message.thread"), sentence)
@@ -102,35 +105,65 @@ def _parse(messages: DataFrame) -> DataFrame:
         sentences = F.array_distinct(F.array_remove(F.split(bare, f"[{_SENTENCE_ENDS}]"), ""))
         return F.struct(level.alias("level"), F.transform(sentences, hashed).alias("passages"))
 
+    def whole(level: Column) -> Column:
+        passage = F.xxhash64(level["passages"])
+        return F.struct(level["level"].alias("quote_level"), passage.alias("passage"))
+
     text = F.coalesce("text", F.lit(""))
+    unix = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    unspaced = F.replace(F.replace(unix, F.lit(" ")), F.lit("\t"))
     lined = messages.select(
         F.struct("thread", "message_id", F.xxhash64("role", text).alias("hash")).alias("message"),
         F.col("role").cast("string"),
-        F.transform(F.split(text, r"\r?\n"), parse_line).alias("lines"),
+        F.zip_with(F.split(unix, "\n"), F.split(unspaced, "\n"), parse_line).alias("lines"),
     )
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["line"]
-    return lined.withColumn("lines", F.filter("lines", is_content)).select(
+    leveled = lined.withColumn("lines", F.filter("lines", is_content)).select(
         "message",
         "role",
         F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text"),
         F.transform(F.array_distinct("lines.level"), level_passages).alias("levels"),
     )
+    wholes = F.transform(F.filter("levels", lambda level: F.size(level["passages"]) > 0), whole)
+    said = F.get(F.filter(wholes, lambda each: each["quote_level"] == 0), 0)["passage"]
+    quoted = F.array_min(F.filter(wholes, lambda each: each["quote_level"] > 0))
+    return leveled.withColumns({"said": said, "quoted": quoted})
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, store: Store) -> DataFrame:
     """The `parent` and `quote_level` of each `message` that answers another."""
-    levels = parsed.select("message", F.inline("levels"))
-    level_chars = F.aggregate("passages.n_chars", F.lit(0), lambda total, n: total + n)
-    passages = levels.withColumn("needed", F.least(level_chars / 2, F.lit(_ENOUGH_CHARS))).select(
-        "message", "level", "needed", F.inline("passages")
-    )
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("parent"))
-    originals, quoted = tile_crowded_keys(
-        originals, passages.where("level > 0"), "passage", spread_by="message"
-    )
+    said = parsed.where("said is not null").select("message", F.col("said").alias("passage"))
+    quotes = parsed.where("quoted is not null").select("message", "quoted.*")
+    whole = store(_with_authors(quotes, said).select("message", "parent", "quote_level").distinct())
+    trimmed = store(quotes.select("message").distinct().join(growing(whole), "message", "anti"))
+    if trimmed.isEmpty():
+        return whole
+
+    thread = F.xxhash64("message.thread").alias("thread")
+    nearby = narrowed_to(parsed.select("*", thread), trimmed.select(thread).distinct(), ["thread"])
+    quoting = parsed.select("message", "levels").join(trimmed, "message", "left_semi")
+    return whole.union(store(_most_quoted(quoting.dropDuplicates(["message"]), nearby)))
+
+
+def _with_authors(quotes: DataFrame, said: DataFrame) -> DataFrame:
+    """The quotes of a `passage` that an earlier message said, with the first such as `parent`."""
+    originals = said.groupBy("passage").agg(F.min("message").alias("parent"))
+    originals, quotes = tile_crowded_keys(originals, quotes, "passage", spread_by="message")
+    found = quotes.join(growing(originals), ["passage", "tile"])
+    return found.where(F.col("parent") < F.col("message"))
+
+
+def _most_quoted(quoting: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The parents of the `quoting` messages among those `nearby`, judged by their sentences."""
+
+    def sentences(parsed: DataFrame) -> DataFrame:
+        level_chars = F.aggregate("passages.n_chars", F.lit(0), lambda total, n: total + n)
+        needed = F.least(level_chars / 2, F.lit(_ENOUGH_CHARS)).alias("needed")
+        levels = parsed.select("message", F.inline("levels"))
+        return levels.select("message", "level", needed, F.inline("passages"))
+
     sources = (
-        quoted.join(growing(originals), ["passage", "tile"])
-        .where(F.col("parent") < F.col("message"))
+        _with_authors(sentences(quoting).where("level > 0"), sentences(nearby).where("level = 0"))
         .groupBy("message", "level", "needed", "parent")
         .agg(F.sum("n_chars").alias("n_chars"))
         .where(F.col("n_chars") >= F.col("needed"))
@@ -150,14 +183,15 @@ def _positions(replies: DataFrame, store: Store) -> DataFrame:
     first_answers = replies.groupBy(F.col("parent").alias("head")).agg(
         F.min("message").alias("message"), F.lit(1).cast("long").alias("position")
     )
-    chains = store(first_answers.withColumn("open", F.lit(True)))
-    while not (pending := chains.where("open")).isEmpty():
+    chains = latest = store(first_answers.withColumn("open", F.lit(True)))
+    while not (pending := latest.where("open")).isEmpty():
         earlier = chains.select(F.col("message").alias("head"), F.struct("*").alias("earlier"))
-        advanced = pending.join(earlier, "head", "left").select(
+        advanced = pending.join(growing(earlier), "head", "left").select(
             F.coalesce("earlier.head", "head").alias("head"),
             "message",
             (F.col("position") + F.coalesce("earlier.position", F.lit(0))).alias("position"),
             F.coalesce("earlier.open", F.lit(False)).alias("open"),
         )
-        chains = store(chains.where("not open").union(advanced))
+        latest = store(advanced)
+        chains = chains.where("not open").union(latest)
     return chains.drop("open")

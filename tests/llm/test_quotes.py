@@ -59,6 +59,26 @@ def test_a_long_conversation_is_rebuilt_in_parts(spark):
     assert [turn.content for _, _, turns in parts for turn in turns] == texts
 
 
+def test_a_whole_quote_names_its_source_even_if_another_said_parts_of_it_first(spark):
+    texts = [
+        "The cellar stays at nine degrees all year. Is that too cold?",
+        "The cellar stays at nine degrees all year. Fine.",
+        "> The cellar stays at nine\n> degrees all year. Fine.\nGood to hear.",
+        "> The cellar stays at nine degrees all year.\nIn summer too?",
+    ]
+    rows = [("topic", number, "member", text) for number, text in enumerate(texts)]
+    linked = link_replies(messages_of(spark, rows * 2))
+    assert tuples_of(linked, "message_id", "reply_to") == [(0, None), (1, None), (2, 1), (3, 0)]
+
+
+def test_thousands_of_answers_to_one_message_all_find_it(spark):
+    quotes = ["> The fair opens on Friday. Who is coming?", "> Who is coming?"]
+    rows = [("topic", n, "member", f"{quotes[n % 2]}\nGuest {n}.") for n in range(1, 5001)]
+    linked = link_replies(messages_of(spark, [("topic", 0, "host", quotes[0][2:]), *rows]))
+    places = linked.where("message_id > 0").groupBy("reply_to", "position").count()
+    assert tuples_of(places, "reply_to", "position", "count") == [(0, 0, 4999), (0, 1, 1)]
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, "No id and no thread.")] * 2
     rows += [(None, 1, "a", "> No id and no thread.\nStill linked."), (None, 1, "b", "Same id.")]
