@@ -1,4 +1,4 @@
-"""Archiving: keep the records of committed runs for the history reports, after the pages expire."""
+"""Archiving: keep the records of committed runs for history reports after the pages expire."""
 
 import logging
 from typing import NamedTuple

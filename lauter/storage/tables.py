@@ -231,7 +231,7 @@ class Table:
             spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def set_aside(self, spark: SparkSession, path: str, version: str) -> None:
-        """Take a partition out of the table, and keep its files for a rollback."""
+        """Take a partition out of the table, and keep its files beside it."""
         if files.exists(spark, self.location + path):
             files.rename(spark, self.location + path, f"{self.location}.previous/{version}{path}")
 

@@ -99,9 +99,9 @@ def test_the_rollback_drill_tells_what_became_of_each_row(spark, tmp_path):
 def test_a_failed_task_is_reported_with_its_table_and_cause(spark, warehouse):
     dimension = warehouse.dimension
     before = merge(spark, dimension, 1, listing("a"))
-    failing = dimension.read(spark).withColumn("name", F.raise_error("made-up fault").cast("string"))
+    fault = F.raise_error("made-up fault").cast("string")
     with pytest.raises(WriteFailed, match="listings.*made-up fault") as raised:
-        replace_all(dimension, failing)
+        replace_all(dimension, dimension.read(spark).withColumn("name", fault))
     assert not isinstance(raised.value, JobFailed)
     assert (content(spark, dimension), open_merges(spark, dimension)) == (before, [1])
 
