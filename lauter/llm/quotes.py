@@ -2,15 +2,15 @@
 
 A line's quote level is its number of leading ">". Each level of a message is cut into sentences,
 and each sentence is hashed without case, spacing and punctuation, so a quote may be trimmed and
-wrapped anew. A quote is first joined as a whole to the first message of the thread that said just
+wrapped anew. A quote is first joined as a whole to an earlier message of the thread that said just
 that. Only the quotes that find none are looked up sentence by sentence.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.llm.support.frames import growing
-from lauter.operators.joins import narrowed_to, tile_crowded_keys
+from lauter.operators.joins import join_spread, narrowed_to, tile_crowded_keys
 from lauter.scratch import Store, materialize_table, workspace
 
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|said|schrieb|a écrit|escribió)\b"
@@ -19,6 +19,9 @@ _SENTENCE_ENDS = ".!?。！？"
 # A quote names its source by this many letters and digits, or by half of all that it has.
 _ENOUGH_CHARS = 24
 
+# A matching context counts for less than one letter, so it only decides between equals.
+_CONTEXT_CHARS = 0.5
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Find what each message answers, remove its quotes, and give it a place in a conversation.
@@ -26,9 +29,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     `messages` has `thread` (where quotes are looked up, such as a topic or a whole mailing list),
     `message_id` (which sorts by time of sending), `role` and `text`. A message answers the earlier
     one that its shallowest quote repeats whole. Failing that, it answers the one that it quotes
-    most, and the later of equals, at the shallowest level whose source is known. The first answer
-    to a message continues its conversation. Each later answer, and each message that answers
-    nothing, starts a conversation, so no text is repeated.
+    most, at the shallowest level whose source is known. Among equals it answers one whose own quote
+    it repeats at the next level, and then the latest. The first answer to a message continues its
+    conversation. Each later answer, and each message that answers nothing, starts a conversation,
+    so no text is repeated.
 
     Returns a row per distinct message: `thread`, `conversation` (a hash of its first message),
     `position` from 0, `message_id`, `reply_to`, `quote_level`, `role`, and the `text` without
@@ -79,7 +83,7 @@ def as_chats(linked: DataFrame, turns_per_part: int = 64) -> DataFrame:
 def _parse(messages: DataFrame) -> DataFrame:
     """Each `message` with its own `text` and the hashed `passages` of each of its `levels`.
 
-    `said` is one hash of all its own passages, and `quoted` that of its shallowest quote.
+    `said` is one hash of all its own passages, and `quotes` has one per level, shallowest first.
     """
 
     def parse_line(line: Column, unspaced: Column) -> Column:
@@ -126,51 +130,136 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
     wholes = F.transform(F.filter("levels", lambda level: F.size(level["passages"]) > 0), whole)
     said = F.get(F.filter(wholes, lambda each: each["quote_level"] == 0), 0)["passage"]
-    quoted = F.array_min(F.filter(wholes, lambda each: each["quote_level"] > 0))
-    return leveled.withColumns({"said": said, "quoted": quoted})
+    quotes = F.sort_array(F.filter(wholes, lambda each: each["quote_level"] > 0))
+    return leveled.withColumns({"said": said, "quotes": quotes})
 
 
 def _parents(parsed: DataFrame, store: Store) -> DataFrame:
     """The `parent` and `quote_level` of each `message` that answers another."""
-    said = parsed.where("said is not null").select("message", F.col("said").alias("passage"))
-    quotes = parsed.where("quoted is not null").select("message", "quoted.*")
-    whole = store(_with_authors(quotes, said).select("message", "parent", "quote_level").distinct())
-    trimmed = store(quotes.select("message").distinct().join(growing(whole), "message", "anti"))
+    whole = store(_wholly_quoted(parsed, store))
+    replies = parsed.where(F.size("quotes") > 0).select("message").distinct()
+    trimmed = store(replies.join(growing(whole), "message", "anti"))
     if trimmed.isEmpty():
         return whole
 
     thread = F.xxhash64("message.thread").alias("thread")
     nearby = narrowed_to(parsed.select("*", thread), trimmed.select(thread).distinct(), ["thread"])
-    quoting = parsed.select("message", "levels").join(trimmed, "message", "left_semi")
-    return whole.union(store(_most_quoted(quoting.dropDuplicates(["message"]), nearby)))
+    quoting = parsed.join(trimmed, "message", "left_semi").dropDuplicates(["message"])
+    quoted = store(_quoted_passages(quoting))
+    return whole.union(store(_most_quoted(quoted, _own_passages(nearby), store)))
+
+
+def _wholly_quoted(parsed: DataFrame, store: Store) -> DataFrame:
+    """The parents of the messages whose shallowest quote is all that an earlier one said."""
+
+    def keys(text: Column, context: Column) -> Column:
+        in_context = F.when(context.isNotNull(), F.xxhash64(text, context))
+        return F.posexplode(F.array_compact(F.array(text, in_context))).alias("fit", "passage")
+
+    first, second = F.get("quotes", 0), F.get("quotes", 1)
+    said = parsed.where("said is not null").select("message", keys(F.col("said"), first["passage"]))
+    quoted = parsed.where(F.size("quotes") > 0).select(
+        "message",
+        first["quote_level"].alias("quote_level"),
+        keys(first["passage"], second["passage"]),
+    )
+    found = _with_nearest_authors(quoted, said, store).groupBy("message", "quote_level")
+    return found.agg(F.max_by("parent", "fit").alias("parent"))
+
+
+def _with_nearest_authors(quoted: DataFrame, said: DataFrame, store: Store) -> DataFrame:
+    """The `quoted` rows whose `passage` an earlier message said, with the latest such as `parent`.
+
+    Both sides are sorted together into buckets of similar size, so a common passage spans several
+    tasks, and each bucket hands on only its last author. `n_authors` counts the earlier authors in
+    the row's bucket, as a hint of how common the passage is.
+    """
+    events = quoted.withColumn("says", F.lit(False)).unionByName(
+        said.withColumn("says", F.lit(True)), allowMissingColumns=True
+    )
+    ranged = events.repartitionByRange("passage", "message", "says")
+    events = store(ranged.withColumn("bucket", F.spark_partition_id()))
+
+    author = F.when(F.col("says"), F.struct("passage", "message"))
+    lasts = events.groupBy("bucket").agg(F.max(author).alias("last"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = lasts.select("bucket", F.max("last").over(before).alias("nearest"))
+
+    in_order = Window.partitionBy("bucket", "passage").orderBy("message", "says")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    nearest = F.coalesce(F.last(author, ignorenulls=True).over(so_far), "nearest")
+    found = events.join(F.broadcast(handed_on), "bucket").withColumns(
+        {"nearest": nearest, "n_authors": F.count_if("says").over(so_far)}
+    )
+    return found.where("not says and nearest.passage = passage").select(
+        *quoted.columns, "n_authors", F.col("nearest.message").alias("parent")
+    )
 
 
-def _with_authors(quotes: DataFrame, said: DataFrame) -> DataFrame:
-    """The quotes of a `passage` that an earlier message said, with the first such as `parent`."""
-    originals = said.groupBy("passage").agg(F.min("message").alias("parent"))
-    originals, quotes = tile_crowded_keys(originals, quotes, "passage", spread_by="message")
-    found = quotes.join(growing(originals), ["passage", "tile"])
-    return found.where(F.col("parent") < F.col("message"))
+def _own_passages(parsed: DataFrame) -> DataFrame:
+    """Each `passage` that a `message` said, and one for its context: the quote that it answers."""
+    sentences = F.flatten(F.filter("levels", lambda level: level["level"] == 0)["passages"])
+    context = F.transform(F.slice("quotes", 1, 1), lambda quote: quote["passage"])
+    passages = F.concat(sentences["passage"], context)
+    return parsed.select("message", F.explode(passages).alias("passage"))
 
 
-def _most_quoted(quoting: DataFrame, nearby: DataFrame) -> DataFrame:
-    """The parents of the `quoting` messages among those `nearby`, judged by their sentences."""
+def _quoted_passages(parsed: DataFrame) -> DataFrame:
+    """Each `passage` of each `quote` of a `message`, with the next deeper level as its context."""
 
-    def sentences(parsed: DataFrame) -> DataFrame:
-        level_chars = F.aggregate("passages.n_chars", F.lit(0), lambda total, n: total + n)
-        needed = F.least(level_chars / 2, F.lit(_ENOUGH_CHARS)).alias("needed")
-        levels = parsed.select("message", F.inline("levels"))
-        return levels.select("message", "level", needed, F.inline("passages"))
+    def as_context(quote: Column) -> Column:
+        return F.struct(quote["passage"].alias("passage"), F.lit(_CONTEXT_CHARS).alias("n_chars"))
 
-    sources = (
-        _with_authors(sentences(quoting).where("level > 0"), sentences(nearby).where("level = 0"))
-        .groupBy("message", "level", "needed", "parent")
-        .agg(F.sum("n_chars").alias("n_chars"))
-        .where(F.col("n_chars") >= F.col("needed"))
+    levels = parsed.select("message", "quotes", F.inline("levels")).where("level > 0")
+    level_chars = F.aggregate("passages.n_chars", F.lit(0), lambda total, n: total + n)
+    needed = F.least(F.ceil(level_chars / 2), F.lit(_ENOUGH_CHARS)).alias("needed")
+    deeper = F.filter("quotes", lambda quote: quote["quote_level"] > F.col("level"))
+    passages = F.concat("passages", F.transform(F.slice(deeper, 1, 1), as_context))
+    quotes = levels.where(F.size("passages") > 0).withColumn("quote", F.struct("level", needed))
+    return quotes.select("message", "quote", F.inline(passages))
+
+
+def _most_quoted(quoted: DataFrame, said: DataFrame, store: Store) -> DataFrame:
+    """The parent of each message: of all earlier ones, that which said most of what it `quoted`.
+
+    The nearest authors of a quote's passages are scored first, each on all of the quote. If one has
+    every passage that anyone said, nobody can do better. Otherwise the quote meets all authors of
+    its passages, but for the commonest ones that even together could not equal the best score.
+    """
+    said = store(narrowed_to(said, quoted, ["passage"]).distinct())
+    authors = said.withColumnRenamed("message", "parent")
+    known = store(_with_nearest_authors(quoted, said, store))
+    quote = ["message", "quote"]
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        candidates = growing(candidates.select(*quote, "parent").distinct())
+        pairs = known.drop("parent").join(candidates, quote)
+        shared = join_spread(pairs, growing(authors), ["passage", "parent"], spread_by="message")
+        scores = shared.groupBy(*quote, "parent").agg(F.sum("n_chars").alias("n_chars"))
+        return store(scores.groupBy(*quote).agg(F.max(F.struct("n_chars", "parent")).alias("best")))
+
+    sources = best_of(known)
+    of_quote = Window.partitionBy(*quote)
+    sums = {
+        "in_all": F.sum("n_chars").over(of_quote),
+        "with_commoner": F.sum("n_chars").over(of_quote.orderBy(F.desc("n_authors"), "passage")),
+    }
+    decisive = store(
+        known.join(growing(sources), quote)
+        .withColumns(sums)
+        .where("in_all > best.n_chars and with_commoner >= greatest(best.n_chars, quote.needed)")
+        .select(*quote, "passage")
     )
-    best = F.max(F.struct((-F.col("level")).alias("height"), "n_chars", "parent"))
-    return sources.groupBy("message").agg(
-        best["parent"].alias("parent"), (-best["height"]).alias("quote_level")
+    if not decisive.isEmpty():
+        rivals, decisive = tile_crowded_keys(authors, decisive, "passage", spread_by="message")
+        met = decisive.join(growing(rivals), ["passage", "tile"])
+        sources = sources.union(best_of(met.where(F.col("parent") < F.col("message"))))
+
+    best = F.max(F.struct((-F.col("quote.level")).alias("height"), "best.n_chars", "best.parent"))
+    return (
+        sources.where("best.n_chars >= quote.needed")
+        .groupBy("message")
+        .agg((-best["height"]).alias("quote_level"), best["parent"].alias("parent"))
     )
 
 

@@ -4,6 +4,7 @@ import random
 
 from lauter.control import control_frame
 from lauter.llm.quotes import as_chats, link_replies
+from lauter.session import scoped_setting
 from tests.llm.corpus import ODD_TEXTS, prose, tuples_of, with_clashing_columns
 
 
@@ -68,7 +69,43 @@ def test_a_whole_quote_names_its_source_even_if_another_said_parts_of_it_first(s
     ]
     rows = [("topic", number, "member", text) for number, text in enumerate(texts)]
     linked = link_replies(messages_of(spark, rows * 2))
-    assert tuples_of(linked, "message_id", "reply_to") == [(0, None), (1, None), (2, 1), (3, 0)]
+    assert tuples_of(linked, "message_id", "reply_to") == [(0, None), (1, None), (2, 1), (3, 1)]
+
+
+def parents_in(spark, **threads):
+    rows = [(name, n, "member", t) for name, texts in threads.items() for n, t in enumerate(texts)]
+    links = tuples_of(link_replies(messages_of(spark, rows)), "thread", "message_id", "reply_to")
+    return {name: [parent for thread, _, parent in links if thread == name] for name in threads}
+
+
+def test_every_author_of_a_repeated_text_can_be_answered(spark):
+    turns = [
+        "Is it open?",
+        "> Is it open?\nYes. Come in.",
+        ">> Is it open?\n> Yes. Come in.\nOn Sunday too?",
+        ">> Yes. Come in.\n> On Sunday too?\nYes. Come in.",
+        ">> On Sunday too?\n> Yes. Come in.\nGood.",
+        ">> Is it open?\n> Yes. Come in.\nTo the first copy.",
+        ">> Is it open?\n> Come in.\nTo the first copy, trimmed.",
+        "> Yes. Come in.\nTo the nearest copy.",
+    ]
+    signature = "Sent from the brewing club of the old town by the river."
+    signed = [f"{text} Cheers. {signature}" for text in ("Hello.", "Use rye.", "Any kegs?")]
+    signed.append(f"> Use rye. {signature}\nI will.")
+    malt, hops = "The malt comes on Monday.", "The hops come on Friday."
+    scattered = [malt, f"{malt} {hops} Be there.", malt, hops, f"> {malt} {hops}\nNoted."]
+    assert parents_in(spark, turns=turns, signed=signed, scattered=scattered) == {
+        "turns": [None, 0, 1, 2, 3, 1, 1, 3],
+        "signed": [None, None, None, 1],
+        "scattered": [None, None, None, None, 1],
+    }
+
+
+def test_the_nearest_copy_is_found_across_buckets(spark):
+    texts = ["> Ping.\nPong." if n % 100 else "Ping." for n in range(300)]
+    with scoped_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        parents = parents_in(spark, topic=texts)["topic"]
+    assert parents == [n - n % 100 if n % 100 else None for n in range(300)]
 
 
 def test_thousands_of_answers_to_one_message_all_find_it(spark):
