@@ -3,7 +3,8 @@
 A line's quote level is its number of leading ">". Each level of a message is cut into sentences,
 and each sentence is hashed without case, spacing and punctuation, so a quote may be trimmed and
 wrapped anew. A quote is first joined as a whole to an earlier message of the thread that said just
-that. Only the quotes that find none are looked up sentence by sentence.
+that. Only the quotes that find none are looked up by their sentences and, as a quote may begin or
+end inside a sentence, by all their windows of a few words.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,11 @@ from lauter.scratch import Store, materialize_table, workspace
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|said|schrieb|a écrit|escribió)\b"
 _SENTENCE_ENDS = ".!?。！？"
 
+# In scripts that are written without spaces, each character counts as a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++|[\p{{L}}\p{{N}}]"
+_WINDOW_WORDS = 4
+
 # A quote names its source by this many letters and digits, or by half of all that it has.
 _ENOUGH_CHARS = 24
 
@@ -84,6 +90,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     """Each `message` with its own `text` and the hashed `passages` of each of its `levels`.
 
     `said` is one hash of all its own passages, and `quotes` has one per level, shallowest first.
+    A quoted level keeps its `wording`, from which windows are made only if they are needed.
     """
 
     def parse_line(line: Column, unspaced: Column) -> Column:
@@ -107,7 +114,12 @@ def _parse(messages: DataFrame) -> DataFrame:
         text = F.lower(F.array_join(F.transform("lines", or_break), ""))
         bare = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_SENTENCE_ENDS}]++", "")
         sentences = F.array_distinct(F.array_remove(F.split(bare, f"[{_SENTENCE_ENDS}]"), ""))
-        return F.struct(level.alias("level"), F.transform(sentences, hashed).alias("passages"))
+        quoted = F.filter("lines", lambda line: (line["level"] == level) & (level > 0))
+        return F.struct(
+            level.alias("level"),
+            F.transform(sentences, hashed).alias("passages"),
+            F.array_join(quoted["line"], " ").alias("wording"),
+        )
 
     def whole(level: Column) -> Column:
         passage = F.xxhash64(level["passages"])
@@ -136,17 +148,21 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 def _parents(parsed: DataFrame, store: Store) -> DataFrame:
     """The `parent` and `quote_level` of each `message` that answers another."""
-    whole = store(_wholly_quoted(parsed, store))
-    replies = parsed.where(F.size("quotes") > 0).select("message").distinct()
-    trimmed = store(replies.join(growing(whole), "message", "anti"))
-    if trimmed.isEmpty():
-        return whole
-
+    parents = found = store(_wholly_quoted(parsed, store))
+    pending = parsed.where(F.size("quotes") > 0).select("message").distinct()
     thread = F.xxhash64("message.thread").alias("thread")
-    nearby = narrowed_to(parsed.select("*", thread), trimmed.select(thread).distinct(), ["thread"])
-    quoting = parsed.join(trimmed, "message", "left_semi").dropDuplicates(["message"])
-    quoted = store(_quoted_passages(quoting))
-    return whole.union(store(_most_quoted(quoted, _own_passages(nearby), store)))
+    is_shallowest = F.col("level") == F.get("quotes", 0)["quote_level"]
+    for wanted in (is_shallowest, ~is_shallowest):
+        pending = store(pending.join(growing(found), "message", "anti"))
+        if pending.isEmpty():
+            break
+        threads = pending.select(thread).distinct()
+        nearby = narrowed_to(parsed.select("*", thread), threads, ["thread"])
+        quoting = nearby.join(pending, "message", "left_semi").dropDuplicates(["message"])
+        quoted = store(_quoted_passages(quoting, wanted))
+        found = store(_most_quoted(quoted, _own_passages(nearby), store))
+        parents = parents.unionByName(found)
+    return parents
 
 
 def _wholly_quoted(parsed: DataFrame, store: Store) -> DataFrame:
@@ -196,27 +212,52 @@ def _with_nearest_authors(quoted: DataFrame, said: DataFrame, store: Store) -> D
     )
 
 
+def _windows(text: str) -> Column:
+    """Each run of `_WINDOW_WORDS` words as a `passage`, with the `n_chars` that it adds."""
+
+    def hashed(window: Column, number: Column) -> Column:
+        words = [window[str(n)] for n in range(_WINDOW_WORDS)]
+        added = F.when(number == 0, F.concat(*words)).otherwise(words[-1])
+        passage = F.xxhash64(F.col("message.thread"), window)
+        return F.struct(passage.alias("passage"), F.length(added).alias("n_chars"))
+
+    def windows_of(words: Column) -> Column:
+        n_windows = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
+        shifted = (F.slice(words, n + 1, n_windows) for n in range(_WINDOW_WORDS))
+        return F.transform(F.arrays_zip(*shifted), hashed)
+
+    # As the only element of an array, the words are extracted once for all their uses.
+    return F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)), windows_of)[0]
+
+
 def _own_passages(parsed: DataFrame) -> DataFrame:
     """Each `passage` that a `message` said, and one for its context: the quote that it answers."""
     sentences = F.flatten(F.filter("levels", lambda level: level["level"] == 0)["passages"])
     context = F.transform(F.slice("quotes", 1, 1), lambda quote: quote["passage"])
-    passages = F.concat(sentences["passage"], context)
+    passages = F.concat(sentences["passage"], _windows("text")["passage"], context)
     return parsed.select("message", F.explode(passages).alias("passage"))
 
 
-def _quoted_passages(parsed: DataFrame) -> DataFrame:
-    """Each `passage` of each `quote` of a `message`, with the next deeper level as its context."""
+def _quoted_passages(parsed: DataFrame, wanted: Column) -> DataFrame:
+    """Each `passage` of the `wanted` levels of a `message`, with the next level as their context.
+
+    A level makes one `quote` of its sentences and one of its windows, which are scored apart.
+    """
 
     def as_context(quote: Column) -> Column:
         return F.struct(quote["passage"].alias("passage"), F.lit(_CONTEXT_CHARS).alias("n_chars"))
 
-    levels = parsed.select("message", "quotes", F.inline("levels")).where("level > 0")
+    levels = parsed.select("message", "quotes", F.inline("levels")).where("level > 0").where(wanted)
+    cuts = F.posexplode(F.array("passages", _windows("wording"))).alias("cut", "passages")
     level_chars = F.aggregate("passages.n_chars", F.lit(0), lambda total, n: total + n)
     needed = F.least(F.ceil(level_chars / 2), F.lit(_ENOUGH_CHARS)).alias("needed")
     deeper = F.filter("quotes", lambda quote: quote["quote_level"] > F.col("level"))
     passages = F.concat("passages", F.transform(F.slice(deeper, 1, 1), as_context))
-    quotes = levels.where(F.size("passages") > 0).withColumn("quote", F.struct("level", needed))
-    return quotes.select("message", "quote", F.inline(passages))
+    return (
+        levels.select("message", "quotes", "level", cuts)
+        .withColumn("quote", F.struct("level", "cut", needed))
+        .select("message", "quote", F.inline(F.when(F.size("passages") > 0, passages)))
+    )
 
 
 def _most_quoted(quoted: DataFrame, said: DataFrame, store: Store) -> DataFrame:

@@ -101,6 +101,21 @@ def test_every_author_of_a_repeated_text_can_be_answered(spark):
     }
 
 
+def test_a_quote_of_part_of_a_sentence_finds_its_source(spark):
+    wrapped = [
+        "We keep the lager in the cellar under the old mill until the frost is over.",
+        "Does anyone sell used kegs nearby?",
+        "> in the cellar under\n> the OLD mill until\nIs it dry? The floor was wet last year.",
+        ">> Does anyone sell used kegs nearby?\n> it dry? The floor\nIt is.",
+        "> words that nobody here has said\nWhose are they?",
+    ]
+    unspaced = ["我们把啤酒放在老磨坊下面的地窖里。", "> 老磨坊下面的\n好。"]
+    assert parents_in(spark, wrapped=wrapped, unspaced=unspaced) == {
+        "wrapped": [None, None, 0, 2, None],
+        "unspaced": [None, 0],
+    }
+
+
 def test_the_nearest_copy_is_found_across_buckets(spark):
     texts = ["> Ping.\nPong." if n % 100 else "Ping." for n in range(300)]
     with scoped_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
