@@ -1,8 +1,9 @@
 """Soft domain membership from a table of labels: Bernoulli naive Bayes in SQL functions.
 
 Features are the hashed tokens that a text has. Naive Bayes adds up the noise of thousands of weak
-features, so only *markers* get a weight: features that one domain has several times as often as
-the others, by more than chance. A text without markers stays a soft member of several domains.
+features, so each weight is shrunk by the probability that its feature is a *marker*: one that a
+domain has several times as often as the others. No feature is dropped, so rare ones add up. A text
+without markers stays a soft member of several domains.
 """
 
 import math
@@ -19,9 +20,9 @@ from lauter.scratch import materialize
 # Bounds the model, and so its broadcast, whatever the vocabulary.
 N_FEATURES = 2**20
 
-# A marker is this many times as common in one domain, and this many standard errors more so.
-_MIN_LIFT = 3.0
-_MIN_Z = 5.0
+# Before its counts are seen, a feature marks a given domain with these odds, by one of these lifts.
+_MARKER_ODDS = 0.001
+_LIFTS = (4, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -53,28 +54,22 @@ def train_classifier(
 
     features = _features(texts.join(F.broadcast(sample), "doc_id"))
     uses = features.select("doc_id", "domain", "feature").repartition("feature").distinct()
-    counts = uses.groupBy("feature").agg(
-        F.count("*").alias("total"),
-        *(F.count_if(F.col("domain") == name).alias(f"n{i}") for i, name in enumerate(sizes)),
+    counts = materialize(
+        uses.groupBy("feature").agg(
+            F.count("*").alias("total"),
+            *(F.count_if(F.col("domain") == name).alias(f"n{i}") for i, name in enumerate(sizes)),
+        )
     )
+    by_domain = [F.col(f"n{i}") for i in range(len(sizes))]
+    n_uses, *domain_uses = counts.agg(F.sum("total"), *map(F.sum, by_domain)).first()
+    chance = _marker_chance(by_domain, [n / n_uses for n in domain_uses])
 
     pooled = F.col("total") / (n_labelled + 1)
-    is_marker, rates = F.lit(False), []
-    for i, size in enumerate(sizes.values()):
-        count, n_others = F.col(f"n{i}"), max(n_labelled - size, 1)
-        inside, outside = count / size, (F.col("total") - count) / n_others
-        # On the arcsine scale the standard error is the same for rare and common features.
-        gap = 2 * (F.asin(F.sqrt(inside)) - F.asin(F.sqrt(outside)))
-        is_sure = gap >= _MIN_Z * math.sqrt(1 / size + 1 / n_others)
-        is_marker |= is_sure & (inside >= _MIN_LIFT * outside)
-        rates.append((count + pooled) / (size + 1))
-
-    markers = materialize(
-        counts.where(is_marker).select(
-            "feature",
-            F.array(*(F.log(rate / (1 - rate)) for rate in rates)).alias("weights"),
-            F.array(*(F.log1p(-rate) for rate in rates)).alias("if_absent"),
-        )
+    rates = [(n + pooled) / (size + 1) for n, size in zip(by_domain, sizes.values(), strict=True)]
+    markers = counts.withColumn("chance", chance).select(
+        "feature",
+        F.array(*(F.col("chance") * F.log(rate / (1 - rate)) for rate in rates)).alias("weights"),
+        F.array(*(F.col("chance") * F.log1p(-rate) for rate in rates)).alias("if_absent"),
     )
     absences = [F.sum(F.col("if_absent")[i]) for i in range(len(sizes))]
     _, *if_all_absent = markers.agg(F.count("*"), *absences).first()
@@ -108,6 +103,20 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Dat
     return scored.select("doc_id", "n_tokens", posteriors.alias("posteriors"))
 
 
+def _marker_chance(counts: Sequence[Column], shares: Sequence[float]) -> Column:
+    """The probability that a feature with these `counts` per domain is a marker.
+
+    The `total` uses of any other feature fall to the domains by their `shares` of all uses.
+    """
+    likelihood_ratios = (
+        F.exp(count * math.log(lift) - F.col("total") * math.log1p((lift - 1) * share))
+        for count, share in zip(counts, shares, strict=True)
+        for lift in _LIFTS
+    )
+    odds = _MARKER_ODDS * sum(likelihood_ratios, F.lit(0.0)) / len(_LIFTS)
+    return 1 - 1 / (1 + odds)
+
+
 def _features(texts: DataFrame) -> DataFrame:
     """A row per distinct token of each text, or one row for a text without tokens."""
     return (

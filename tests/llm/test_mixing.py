@@ -70,6 +70,20 @@ def test_held_out_posteriors_are_sure_with_markers_and_soft_without(spark):
     assert [row.n_tokens for row in rows[799:805]] == [40, 0, 0, 0, 2, 1]
 
 
+def test_rare_words_add_up_to_a_domain(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 40, vocabulary=200) for _ in range(1_200)]
+    for n in range(120):
+        texts[10 * n] += "".join(f" rare{(4 * n + k) % 100}" for k in range(4))
+    documents = documents_of(spark, enumerate(texts))
+    labels = [(n, "clean" if n % 10 else "toxic") for n in range(1_000)]
+    classifier = train_classifier(documents, control_frame(spark, labels, LABELS))
+
+    held_out = domain_posteriors(documents.where("doc_id >= 1000"), classifier)
+    toxic = held_out.where("posteriors.toxic > 0.5")
+    assert tuples_of(toxic, "doc_id") == [(n,) for n in range(1_000, 1_200, 10)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)]])
 def test_without_labels_everything_is_taken_once(spark, rows):
     documents = documents_of(spark, rows)

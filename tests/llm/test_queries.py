@@ -3,12 +3,15 @@
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import duckdb
 import pytest
 
 from lauter.llm import queries
+from lauter.llm.domains import domain_posteriors, train_classifier
+from lauter.llm.tables import read_domains, read_table
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -71,6 +74,19 @@ def test_the_mixture_meets_its_target_and_keeps_clean_documents(spark, corpus_di
 
     labelled = [(sample["labels"].get(row.doc_id, {}), row.copies) for row in rows]
     assert mean(n for label, n in labelled if label.get("quality") and not label["toxic"]) > 0.97
-    # A quarter of the sample's toxic labels are on harmless texts, so this goes by the text.
+    # Toxic texts without an English insult mostly use rare words, of which few labels teach little.
+    assert mean(n for label, n in labelled if label.get("toxic")) < 1 / 3
     texts = {doc_id: row["text"] or "" for doc_id, row in sample["documents"].items()}
     assert mean(row.copies for row in rows if "idiot" in texts[row.doc_id]) < 0.1
+
+
+def test_held_out_toxic_labels_are_recognized_whatever_their_words(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    documents, labels = read_table(spark, folder, "documents"), read_domains(spark, folder)
+    posteriors = []
+    for fold in range(5):
+        classifier = train_classifier(documents, labels.where(f"doc_id % 5 != {fold}"))
+        held_out = labels.where(f"doc_id % 5 = {fold} and domain = 'toxic'")
+        rows = domain_posteriors(documents.join(held_out, "doc_id", "semi"), classifier).collect()
+        posteriors += [row.posteriors["toxic"] for row in rows]
+    assert sum(posterior < 0.5 for posterior in posteriors) < 0.1 * len(posteriors)
