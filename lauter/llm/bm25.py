@@ -37,6 +37,7 @@ class Bm25Index:
         self._vocabulary, terms = np.unique(hashes, return_inverse=True)
         postings, counts = np.unique(terms * n_entries + row_numbers(bounds), return_counts=True)
         terms, self._entries = np.divmod(postings, n_entries)
+        self._postings, self._n_entries = postings, n_entries
 
         n_holders = np.bincount(terms)[terms]
         rarity = np.log(1 + (n_entries - n_holders + 0.5) / (n_holders + 0.5))
@@ -65,6 +66,17 @@ class Bm25Index:
         """The term number of each word hash, or -1 if no entry has the word."""
         return index_in(hashes, self._vocabulary)
 
+    def score(self, hashes: np.ndarray, entry: int) -> float:
+        """The score of one entry for a query of word `hashes`, even below the threshold."""
+
+        def places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            return at[known[at] == values]
+
+        terms = places(np.unique(hashes), self._vocabulary)
+        postings = places(terms * self._n_entries + entry, self._postings)
+        return min(float(self._scores[postings].sum()), 1.0)
+
     def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """All (query, entry, score) that reach the threshold; `queries[i]` has `terms[i]`."""
         pairs = np.sort(queries << 32 | terms)

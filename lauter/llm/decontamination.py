@@ -2,7 +2,8 @@
 
 The items are indexed with BM25 and sent to the documents, which are not shuffled. Every passage of
 every document is a query. BM25 ignores word order, so each retrieved item is then verified by how
-much of its question and of its answer the passage repeats word for word.
+much of its question and of its answer the passage repeats word for word. A long verbatim run
+can be too small a share of its item for BM25, so such runs are also looked up by their hashes.
 """
 
 import math
@@ -19,9 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lauter.control import control_frame
 from lauter.llm.bm25 import Bm25Index
-from lauter.llm.support.arrays import bounds_of, ranges, row_numbers, text_slices
+from lauter.llm.support.arrays import bounds_of, index_in, ranges, row_numbers, text_slices
 from lauter.llm.support.frames import texts_of
-from lauter.llm.support.words import Words
+from lauter.llm.support.words import Words, gram_hashes
 from lauter.scratch import materialize
 
 # Items are indexed in pieces of at most this many words. Passages are twice as long and start this
@@ -43,12 +44,16 @@ class LeakRule:
     a question or answer is the share of its words in runs of `run_words` that the passage repeats.
     It must reach `min_overlap` in both, or in one that has `min_words` words by itself. An item
     with fewer words than that in all cannot be told from chance, and is never reported.
+
+    Part of an item is enough in two cases: `min_overlap` of a retrieved piece, if that makes
+    `min_words` words, and a run of `verbatim_words` words, whatever its share and its score.
     """
 
     min_bm25_share: float = 0.5
     min_overlap: float = 0.6
     run_words: int = 4
     min_words: int = 8
+    verbatim_words: int = 13
 
 
 def as_items(benchmark: DataFrame) -> DataFrame:
@@ -153,6 +158,14 @@ class _Searcher:
         self.item_of, sizes = item[by_length], (end - start)[by_length]
         pieces = self.hashes[ranges(start[by_length], sizes)]
         self.index = Bm25Index(pieces, bounds_of(sizes), rule.min_bm25_share) if len(item) else None
+        self.piece_starts, self.piece_ends = start[by_length], end[by_length]
+
+        # A run belongs to the piece in which it starts, and may reach into the next.
+        starts, owners = ranges(self.piece_starts, sizes), row_numbers(bounds_of(sizes))
+        fits = starts + rule.verbatim_words <= (firsts + lengths)[self.item_of[owners]]
+        runs = gram_hashes(self.hashes, rule.verbatim_words)[starts[fits]]
+        self.runs, n_owners = np.unique(runs, return_counts=True)
+        self.run_owners, self.owner_bounds = owners[fits][np.argsort(runs)], bounds_of(n_owners)
 
     def leaks_in(self, text: str) -> Column:
         """An array of the items that a text column holds, each with its measures."""
@@ -167,16 +180,20 @@ class _Searcher:
     def _search(self, texts: pa.Array) -> list[list[tuple]]:
         words, leaks = _words(texts), [[] for _ in range(len(texts))]
         hashes = words.hashes()
-        for (text, item), shares in self._retrieve(words, hashes).items():
+        retrieved, verbatim = self._retrieve(words, hashes), self._verbatim(words, hashes)
+        for text, item in sorted(retrieved.keys() | verbatim.keys()):
+            scores = verbatim.get((text, item), {}) | retrieved.get((text, item), {})
+            numbers, pieces = map(set, zip(*scores, strict=True))
             own = hashes[words.bounds[text] : words.bounds[text + 1]]
             # A stride more on each side finds the answer that follows a retrieved question.
-            passages = [own[max(n - 1, 0) * STRIDE : (n + 3) * STRIDE].tolist() for n in shares]
-            if overlaps := self._verify(item, passages):
-                leaks[text].append((self.item_ids[item], max(shares.values()), *overlaps))
+            passages = [own[max(n - 1, 0) * STRIDE : (n + 3) * STRIDE].tolist() for n in numbers]
+            overlaps, is_leak = self._verify(item, passages)
+            if is_leak or (text, item) in verbatim or self._holds_any(pieces, passages):
+                leaks[text].append((self.item_ids[item], max(scores.values()), *overlaps))
         return leaks
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple, dict[int, float]]:
-        """For each (text, item) that was retrieved, its best score by number of the passage."""
+    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple, dict[tuple, float]]:
+        """For each (text, item) that was retrieved, its scores by (passage number, piece)."""
         n_passages = np.maximum(-(-words.counts() // STRIDE) - 1, 1)
         text_of, number_of = row_numbers(bounds_of(n_passages)), ranges(0, n_passages)
         terms = self.index.terms_of(hashes)
@@ -186,21 +203,47 @@ class _Searcher:
         numbers = np.stack([np.maximum(strides - 1, 0), np.minimum(strides, n_passages[texts] - 1)])
         passages = (bounds_of(n_passages)[texts] + numbers).ravel()
 
-        retrieved = defaultdict(lambda: defaultdict(float))
+        retrieved = defaultdict(dict)
         for passage, piece, score in self.index.search(passages, np.tile(terms[known], 2)):
-            shares = retrieved[text_of[passage], self.item_of[piece]]
-            shares[number_of[passage]] = max(shares[number_of[passage]], score)
+            retrieved[text_of[passage], self.item_of[piece]][number_of[passage], piece] = score
         return retrieved
 
-    def _verify(self, item: int, passages: Sequence[list[int]]) -> list[float | None] | None:
-        """The overlaps of the question and the answer, if they make a leak."""
+    def _verbatim(self, words: Words, hashes: np.ndarray) -> dict[tuple, dict[tuple, float]]:
+        """Like `_retrieve`, for the passages and pieces that share a run of `verbatim_words`."""
+        starts = words.window_starts(self.rule.verbatim_words)
+        runs = index_in(gram_hashes(hashes, self.rule.verbatim_words)[starts], self.runs)
+        starts, runs = starts[runs >= 0], runs[runs >= 0]
+        texts = np.searchsorted(words.bounds, starts, side="right") - 1
+        numbers = (starts - words.bounds[texts]) // STRIDE
+
+        found = defaultdict(dict)
+        for text, number, run in np.unique(np.stack([texts, numbers, runs], 1), axis=0).tolist():
+            own = hashes[words.bounds[text] : words.bounds[text + 1]]
+            for piece in self.run_owners[self.owner_bounds[run] : self.owner_bounds[run + 1]]:
+                scores = found[text, self.item_of[piece]]
+                if (number, piece) not in scores:
+                    passage = own[number * STRIDE : (number + 2) * STRIDE]
+                    scores[number, piece] = self.index.score(passage, piece)
+        return found
+
+    def _verify(self, item: int, passages: Sequence[list[int]]) -> tuple[list[float | None], bool]:
+        """The overlaps of the question and the answer, and whether they make a leak."""
         start, middle, end = self.part_bounds[2 * item : 2 * item + 3]
         overlaps, n_words = [], 0
         for part in (self.hashes[start:middle].tolist(), self.hashes[middle:end].tolist()):
             overlaps.append(_overlap(part, passages, self.rule.run_words) if part else None)
             if part and overlaps[-1] >= self.rule.min_overlap:
                 n_words += len(part)
-        return overlaps if n_words >= self.rule.min_words else None
+        return overlaps, n_words >= self.rule.min_words
+
+    def _holds_any(self, pieces: set[int], passages: Sequence[list[int]]) -> bool:
+        """Whether the passages repeat enough of one of the pieces."""
+        for piece in pieces:
+            part = self.hashes[self.piece_starts[piece] : self.piece_ends[piece]].tolist()
+            enough = max(self.rule.min_overlap, self.rule.min_words / len(part))
+            if _overlap(part, passages, self.rule.run_words) >= enough:
+                return True
+        return False
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Words:

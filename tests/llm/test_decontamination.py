@@ -91,6 +91,24 @@ def test_verification_tells_question_from_answer_and_needs_word_order(spark):
     ]
 
 
+def test_a_long_run_or_most_of_a_piece_is_a_leak_whatever_its_share_of_the_item(spark):
+    rng = random.Random(4)
+    long, short = prose(rng, 400).split(), prose(rng, 59).split()
+    items = [(0, " ".join(long), None), (1, " ".join(short[:45]), " ".join(short[45:]))]
+    reworded = [word if n % 10 else "changed" for n, word in enumerate(long[:120])]
+    parts = [long[100:270], short[:26], long[51:64], short[39:52], reworded, long[51:63]]
+    texts = ["before " * 60 + " ".join(part) + " after" * 200 for part in parts]
+    leaks = find_leaks(documents_of(spark, enumerate(texts)), control_frame(spark, items, ITEMS))
+    assert tuples_of(leaks.drop("bm25_share")) == [
+        (0, 0, 170 / 400, None),
+        (1, 1, 26 / 45, 0.0),
+        (2, 0, 13 / 400, None),
+        (3, 1, 6 / 45, 7 / 14),
+        (4, 0, 108 / 400, None),
+    ]
+    assert leaks.where("doc_id = 3").first().bm25_share == pytest.approx(13 / 59, abs=0.03)
+
+
 def test_item_texts_split_into_question_and_answer(spark):
     texts = ["Why? Say.\nANSWER: So", "Who? What? That", "a b c d e f g h", None]
     items = as_items(control_frame(spark, enumerate(texts), "item_id long, text string"))
