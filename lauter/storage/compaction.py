@@ -1,11 +1,14 @@
 """Merging the small files that repeated appends leave behind."""
 
 import math
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.control import control_frame, control_rows
+from lauter.session import scoped_setting
 from lauter.storage.staging import finish_interrupted, staged
 from lauter.storage.tables import Table
 
@@ -14,6 +17,9 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A partition is fragmented if its files average less than this share of the target size.
 SMALL_FILE_SHARE = 0.25
 
+# This many of the largest partitions get a scan of their own, which spares their rows a shuffle.
+MAX_SCANS = 16
+
 
 def file_layout(spark: SparkSession, table: Table) -> DataFrame:
     """`n_files` and `n_bytes` of each partition. No data column is read."""
@@ -44,15 +50,32 @@ def compact(
     if not (wanted_files or full):
         return 0
 
+    largest = sorted(sizes, key=lambda row: row.n_bytes, reverse=True)[:MAX_SCANS]
+    parts = [table.read_partitions(spark, [k]).coalesce(wanted_files.pop(k)) for k, _ in largest]
+    if wanted_files or not parts:
+        parts.append(_dealt_into_files(spark, table, wanted_files))
+    with (
+        # A task that holds one partition then writes it without sorting.
+        scoped_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+        # Spark would otherwise give a union of single tasks to one task.
+        scoped_setting(spark, "spark.sql.unionOutputPartitioning", "false"),
+        staged(table, reduce(DataFrame.union, parts), arranged=True) as stage,
+    ):
+        stage.publish()
+    return len(sizes)
+
+
+def _dealt_into_files(
+    spark: SparkSession, table: Table, wanted_files: Mapping[str, int]
+) -> DataFrame:
+    """The rows of some partitions, shuffled so that one task writes each of their files."""
     # Rows are dealt out by where they are stored, so that even equal rows spread evenly.
     chunk = F.xxhash64("_metadata.file_name", F.expr("_metadata.row_index div 1024"))
     wanted = control_frame(spark, wanted_files.items(), "_key string, _files long")
-    one_task_per_file = (
+    return (
         table.read_partitions(spark, wanted_files)
         .withColumns({"_key": table.partition_key(), "_chunk": chunk})
         .join(F.broadcast(wanted), "_key")
         .repartition("_key", F.pmod("_chunk", "_files"))
+        .drop("_key", "_chunk", "_files")
     )
-    with staged(table, one_task_per_file, arranged=True) as stage:
-        stage.publish()
-    return len(wanted_files)
