@@ -22,6 +22,7 @@ from lauter.operators.joins import (
     tile_crowded_keys,
     with_group_totals,
 )
+from lauter.operators.key_filter import key_filter, key_hash, split_by
 from lauter.scratch import materialize
 
 # A bucket of more texts than this is split, until it is keyed by MAX_KEY_TRIGRAMS trigrams.
@@ -44,7 +45,8 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float) -> D
     texts = _distinct_texts(items)
     is_repeated = F.col("copies") > 1
     itself = texts.where(is_repeated).select("text_id", "copies", "text_id", "copies", F.lit(1.0))
-    copies = with_group_totals(items, ["block", "text"], _identity(), "id", having=is_repeated)
+    repeated = _possibly_in(items, texts.where(is_repeated), ["block", "text"])
+    copies = with_group_totals(repeated, ["block", "text"], _identity(), "id", having=is_repeated)
     return _pair_copies(_matches(texts, threshold).union(itself), copies)
 
 
@@ -59,8 +61,9 @@ def similar_groups(items: DataFrame, block: Sequence[str], threshold: float) ->
     texts = _distinct_texts(items)
     links = _matches(texts, threshold).select("a_text_id", "b_text_id").toDF("a", "b")
     components = connected_components(links).withColumnRenamed("node", "text_id")
-    groups = texts.join(components, "text_id", "left").where("component IS NOT NULL OR copies > 1")
-    groups = groups.select(
+    linked = _possibly_in(texts.where("copies = 1"), components, ["text_id"])
+    groups = linked.union(texts.where("copies > 1")).join(components, "text_id", "left")
+    groups = groups.where("component IS NOT NULL OR copies > 1").select(
         "block",
         "text",
         F.col("text_id").alias("group_id"),
@@ -68,8 +71,15 @@ def similar_groups(items: DataFrame, block: Sequence[str], threshold: float) ->
         F.coalesce("component", "text_id").alias("component"),
     )
     totals = [F.min("group_id").alias("cluster_id"), F.sum("group_size").alias("cluster_size")]
-    clustered = with_group_totals(materialize(groups), ["component"], totals, "group_id")
-    return join_spread(items, clustered, ["block", "text"], "id").drop("block", "component")
+    groups = materialize(groups)
+    clustered = with_group_totals(groups, ["component"], totals, "group_id")
+    members = _possibly_in(items, groups, ["block", "text"])
+    return join_spread(members, clustered, ["block", "text"], "id").drop("block", "component")
+
+
+def _possibly_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Most texts resemble no other. This drops nearly all of them ahead of a join."""
+    return split_by(rows, key_filter(wanted.select(key_hash(keys))), keys)[0]
 
 
 def _comparable(
@@ -85,11 +95,13 @@ def _identity() -> list[Column]:
 
 
 def _distinct_texts(items: DataFrame) -> DataFrame:
+    """Each text once. In its many buckets it goes by `text_no`, which is shorter than an id."""
     return materialize(
         items.groupBy("block", "text")
         .agg(*_identity())
         .withColumn("grams", trigrams("text"))
         .withColumns({"size": F.size("grams"), "digest": _digest("grams")})
+        .withColumn("text_no", F.monotonically_increasing_id())
         .drop("grams")
     )
 
@@ -122,14 +134,14 @@ def _with_crowds(entries: DataFrame) -> DataFrame:
 def _rare_trigrams(entries: DataFrame, least_shared: Column) -> DataFrame:
     """The trigrams by which each text can be split off, with their `rank` from the commonest."""
     grams = entries.withColumn("gram", F.explode(trigrams("text"))).select(
-        "text_id", "size", F.xxhash64("bucket", "gram").alias("bucket")
+        "text_no", "size", F.xxhash64("bucket", "gram").alias("bucket")
     )
-    commonest_first = Window.partitionBy("text_id").orderBy(F.desc("crowd"), "bucket")
+    commonest_first = Window.partitionBy("text_no").orderBy(F.desc("crowd"), "bucket")
     return (
         _with_crowds(grams)
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") + MAX_KEY_TRIGRAMS > least_shared)
-        .select("text_id", F.col("bucket").alias("gram"), "rank")
+        .select("text_no", F.col("bucket").alias("gram"), "rank")
     )
 
 
@@ -141,8 +153,9 @@ def _bucket_entries(texts: DataFrame, threshold: float) -> DataFrame:
     """
     size, least_shared = F.col("size"), _at_least(threshold * F.col("size"))
     is_crowded = F.col("crowd") > MAX_BUCKET
-    columns = ("bucket", "text_id", "size", "digest", "room")
-    entries = _with_crowds(texts.withColumns({"bucket": F.xxhash64("block"), "room": size}))
+    columns = ("bucket", "text_no", "size", "digest", "room")
+    blocks = texts.withColumns({"bucket": F.xxhash64("block"), "room": size})
+    entries = materialize(_with_crowds(blocks.select(*columns, "text")))
     rare, settled = None, []
     for depth in range(MAX_KEY_TRIGRAMS):
         splitting = entries.where(is_crowded & ((least_shared <= MAX_SPLIT_SIZE) | (depth == 0)))
@@ -155,7 +168,7 @@ def _bucket_entries(texts: DataFrame, threshold: float) -> DataFrame:
         settled.append(entries.where(~is_crowded | stays).select(*columns))
         room_left = F.col("rank") + depth
         narrower = (
-            splitting.join(rare, "text_id")
+            splitting.join(rare, "text_no")
             .where(room_left.between(least_shared, F.col("room")))
             .withColumns({"bucket": F.xxhash64("bucket", "gram"), "room": room_left})
         )
@@ -169,21 +182,24 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     needed = _at_least(share * (F.col("a_size") + F.col("b_size")))
     by_digest = F.expr("(a_size + b_size - bit_count(a_digest ^ b_digest)) / 2")
     # A bucket that no trigram could split is compared tile by tile.
-    shorter, entries = tile_crowded_keys(shorter, entries, "bucket", spread_by="text_id")
+    shorter, entries = tile_crowded_keys(shorter, entries, "bucket", spread_by="text_no")
     keys = ["bucket", "tile"]
     return (
         prefixed(shorter, "a_", keep=keys)
         .join(prefixed(entries, "b_", keep=keys), keys)
         .where(F.least(by_digest, "a_room", "b_room") >= needed)
-        .where("a_size < b_size OR a_size = b_size AND a_text_id < b_text_id")
-        .select("a_text_id", "b_text_id")
+        .where("a_size < b_size OR a_size = b_size AND a_text_no < b_text_no")
+        .select("a_text_no", "b_text_no")
         .distinct()
     )
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    candidates = materialize(candidates)
+    ends = candidates.select(F.explode(F.array("a_text_no", "b_text_no")).alias("text_no"))
+    texts = _possibly_in(texts, ends, ["text_no"])
     for side in ("a_", "b_"):
-        candidates = candidates.join(prefixed(texts, side), f"{side}text_id")
+        candidates = candidates.join(prefixed(texts, side), f"{side}text_no")
     common = F.size(F.array_intersect(trigrams("a_text"), trigrams("b_text")))
     similarity = F.expr("common / (a_size + b_size - common)").alias("similarity")
     return (
