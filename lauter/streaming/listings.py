@@ -41,17 +41,24 @@ def live_dimension_table(warehouse: Warehouse) -> Table:
         comment="Records of every listing, unchecked; the newest holds",
         partition_by=("batch_no",),
         properties={"update_frequency": "continuous", "load_type": "incremental"},
+        # Readers sort each split in their own session, so a split must not hold too many rows.
+        options={"compression": "snappy"},
     )
 
 
 def start_dimension_upsert(
     records: DataFrame, dimension: Table, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep each listing's newest record. A late or repeated one never replaces a newer row."""
+    """Keep each listing's newest record. A late or repeated one never replaces a newer row.
+
+    It is not logged either, so readers need not sort it out again.
+    """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        keyed_log.prepare_for(batch.sparkSession, dimension, batch_no)
-        append_once(dimension, newest_rows(batch), batch_no)
+        earlier = keyed_log.prepare_for(batch.sparkSession, dimension, batch_no)
+        known = newest_records(earlier.select("id", "run_id", "record_no"))
+        newer = changed_rows(known, newest_rows(batch), ["id"], _is_newer())
+        append_once(dimension, newer, batch_no)
 
     return schedule.start(records, write)
 

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.scratch import TRANSIENT_FILE_OPTIONS, scratch_folder
+from lauter.session import small_splits
 from lauter.storage import files
 from lauter.streaming.schedule import Schedule
 
 # The micro-batches of each start of the query.
 BATCHES_PER_START = (2, 1)
 
+# Each partition of state keeps a store of its own open, so several small files share one.
+FILES_PER_STATE_PARTITION = 4
+
 
 class Inbox:
     """A folder that a file stream watches, into which a table is delivered part by part.
@@ -27,7 +31,8 @@ class Inbox:
         self._folder = scratch_folder(self.spark, "replay")
         dealt = rows.withColumn("part", F.pmod(F.xxhash64(shuffle_by), F.lit(parts)))
         writer = dealt.write.options(**TRANSIENT_FILE_OPTIONS).partitionBy("part")
-        writer.parquet(f"{self._folder}/waiting")
+        with small_splits(self.spark):
+            writer.parquet(f"{self._folder}/waiting", compression="zstd")
         files.make_folder(self.spark, f"{self._folder}/inbox")
         self.files_per_part = [
             len(files.child_names(self.spark, self._waiting(part))) for part in range(parts)
@@ -57,7 +62,11 @@ def replay(start: Callable[..., StreamingQuery], *inboxes: Inbox) -> None:
     """
     spark = inboxes[0].spark
     widest = max(max(inbox.files_per_part) for inbox in inboxes)
-    partitions = max(spark.sparkContext.defaultParallelism, widest)
+    needed = math.ceil(widest / FILES_PER_STATE_PARTITION)
+    partitions = max(spark.sparkContext.defaultParallelism, needed)
     schedule = Schedule(scratch_folder(spark, "progress"), state_partitions=partitions)
-    for batches in BATCHES_PER_START:
-        start(*(inbox.deliver(batches) for inbox in inboxes), schedule=schedule).awaitTermination()
+    # A file stream splits each batch by the settings that its session has at that moment.
+    with small_splits(spark):
+        for batches in BATCHES_PER_START:
+            streams = (inbox.deliver(batches) for inbox in inboxes)
+            start(*streams, schedule=schedule).awaitTermination()
