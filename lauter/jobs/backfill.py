@@ -10,6 +10,7 @@ from lauter.operators.checks import batch_report, blocks_publish
 from lauter.operators.cleaning import dimension_rows
 from lauter.operators.runs import chosen_runs
 from lauter.operators.snapshots import run_ids, versions
+from lauter.scratch import workspace
 from lauter.storage.staging import replace_all
 from lauter.storage.tables import Table
 
@@ -24,6 +25,7 @@ def backfill(records: DataFrame, markers: DataFrame, dimension: Table) -> dict[s
 
     Merging run by run would rewrite the table once per day of history. It would also end with,
     for each id, the row that started its last version, and that row is found in one shuffle.
+    Those rows are stored first, so that looking into a failed write does not repeat the shuffle.
     """
     chosen = run_ids(chosen_runs(markers))
     rows = dimension_rows(records)
@@ -36,5 +38,7 @@ def backfill(records: DataFrame, markers: DataFrame, dimension: Table) -> dict[s
     passed = rows.where(F.col("run_id").isin([run for run in chosen if run not in skipped]))
     keyed = versions(passed.where(F.col("id").isNotNull())).where("is_current")
     unkeyed = passed.where(F.col("id").isNull())
-    replace_all(dimension, keyed.select(*unkeyed.columns).union(unkeyed))
+    merged = keyed.select(*unkeyed.columns).union(unkeyed)
+    with workspace(records.sparkSession) as store:
+        replace_all(dimension, store(merged.select(*dimension.schema.names)))
     return skipped
