@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from lauter.functions.dates import processing_time
 from lauter.operators.checks import FLAG_TOLERANCES, batch_report, enforce
 from lauter.operators.cleaning import dimension_rows
-from lauter.operators.merge import fingerprint_differs
+from lauter.operators.merge import FINGERPRINT, fingerprint_differs
 from lauter.operators.pages import readable_pages, records_and_bad_pages
 from lauter.operators.runs import Run, newest_valid_run
 from lauter.scratch import workspace
@@ -50,6 +50,8 @@ def curate(
         batch = store(cleaned.select(*dimension.schema.names, "bad_body"))
         report = batch_report(batch, tolerances=tolerances, also=[readable_pages()])
         enforce(report, f"Run {run.run_id}")
-        counts = upsert(dimension, batch, ["id"], fingerprint_differs(), label=run.run_id)
+        counts = upsert(
+            dimension, batch, ["id"], fingerprint_differs(), label=run.run_id, compared=FINGERPRINT
+        )
     log.info("Merged run %s: %s", run.run_id, counts)
     return counts
