@@ -66,4 +66,5 @@ def merge_snapshot(snapshot: DataFrame, run_id: str | None, table: Table) -> Mer
     finish_interrupted(spark, table)
     source = with_departures(table.read(spark), materialize(snapshot), run_id)
     status_differs = F.col("is_active") != stored("is_active")
-    return upsert(table, source, ["id"], fingerprint_differs() | status_differs)
+    compared = ("hash_merge", "is_active")
+    return upsert(table, source, ["id"], fingerprint_differs() | status_differs, compared=compared)
