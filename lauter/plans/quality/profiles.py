@@ -10,6 +10,7 @@ from lauter.functions.flags import REPLACEMENT_CHARACTER
 from lauter.functions.text import strip_spaces
 from lauter.operators.checks import FLAG_TOLERANCES
 from lauter.operators.cleaning import dimension_rows
+from lauter.operators.joins import look_up
 from lauter.operators.snapshots import latest_listings
 from lauter.operators.summary import REQUIRED_FLAGS, is_countable, location_counts
 from lauter.schemas import SOURCE_FIELDS, STATE_KEYS, SUMMARY_KEYS
@@ -23,6 +24,9 @@ _REGION_RATIOS = {
     "no_address_ratio": "has_address",
 }
 
+# The bits of a long, without its sign.
+_RUNS_PER_WORD = 63
+
 
 def quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality ratios per run and state, since a region can break a tolerance that its run meets.
@@ -47,27 +51,49 @@ def quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, damage, exact distinct values and lengths of each raw field in each run."""
-    value = F.col("value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    return (
-        read_archive(spark, data_dir)
-        .unpivot("run_id", list(SOURCE_FIELDS), "field", "value")
-        .groupBy("run_id", "field", "value")
-        .count()
+    records, value = read_archive(spark, data_dir), F.col("value")
+    tallies = materialize(
+        records.unpivot("run_id", list(SOURCE_FIELDS), "field", "value")
         .groupBy("run_id", "field")
         .agg(
-            F.sum("count").alias("n_rows"),
-            rows_where(value.isNull()).alias("n_null"),
-            rows_where(strip_spaces(value) == "").alias("n_blank"),
-            rows_where(value.contains(REPLACEMENT_CHARACTER)).alias("n_damaged"),
-            F.count(value).alias("n_distinct"),
+            F.count("*").alias("n_rows"),
+            F.count_if(value.isNull()).alias("n_null"),
+            F.count_if(strip_spaces(value) == "").alias("n_blank"),
+            F.count_if(value.contains(REPLACEMENT_CHARACTER)).alias("n_damaged"),
+            F.lit(0).cast("long").alias("n_distinct"),
             F.min(F.length(value)).cast("long").alias("min_length"),
             F.max(F.length(value)).cast("long").alias("max_length"),
         )
     )
+    runs = [row.run_id for row in control_rows(tallies.select("run_id").distinct())]
+    return (
+        tallies.unionByName(_distinct_values(records, runs), allowMissingColumns=True)
+        .groupBy("run_id", "field")
+        .agg(*(F.sum(name).alias(name) for name in tallies.columns[2:]))
+    )
+
+
+def _distinct_values(records: DataFrame, runs: list[str | None]) -> DataFrame:
+    """A row with an `n_distinct` of 1 for each run, field and non-null value.
+
+    Runs mostly repeat each other's values, so a value is held once, with a bit for each of them.
+    """
+    spark, starts = records.sparkSession, range(0, len(runs), _RUNS_PER_WORD)
+    words = [(start, runs[start : start + _RUNS_PER_WORD]) for start in starts]
+    bits = [(run, word, 1 << n) for word, members in words for n, run in enumerate(members)]
+    bit_of_run = F.broadcast(control_frame(spark, bits, "run_id string, word int, bit long"))
+    runs_of_word = F.broadcast(control_frame(spark, words, "word int, runs array<string>"))
+    return (
+        look_up(records, bit_of_run, ["run_id"], "inner")
+        .unpivot(["word", "bit"], list(SOURCE_FIELDS), "field", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("word", "field", "value")
+        .agg(F.bit_or("bit").alias("bits"))
+        .join(runs_of_word, "word")
+        .select("field", "bits", F.posexplode("runs").alias("position", "run_id"))
+        .where(F.bit_get("bits", "position") == 1)
+        .select("run_id", "field", F.lit(1).alias("n_distinct"))
+    )
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
