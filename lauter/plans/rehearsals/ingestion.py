@@ -131,7 +131,8 @@ def archive_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The job is called twice, to show that it adds each run once.
     """
     warehouse, earlier = Warehouse.sandbox(spark), read_archive(spark, data_dir)
-    raw, archive = imported(spark, data_dir, warehouse.raw), filled(warehouse.archive, earlier)
+    raw = imported(spark, data_dir, warehouse.raw)
+    archive = filled(warehouse.archive, earlier, arranged=True)
     added = [run_id for _ in range(2) for run_id in archive_runs(spark, raw, archive).added]
     on_page = Window.partitionBy("run_id", "page").orderBy("record_no")
     position = F.row_number().over(on_page).cast("long").alias("position")
