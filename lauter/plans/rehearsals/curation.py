@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lauter.jobs import history, quarantine
 from lauter.jobs.backfill import backfill
 from lauter.jobs.curate import curate
-from lauter.operators.merge import as_active, fingerprint_differs
+from lauter.operators.merge import FINGERPRINT, as_active, fingerprint_differs
 from lauter.operators.snapshots import latest_listings, merge_batch, split_newest_run
 from lauter.plans.cleaning.records import current_listings
 from lauter.plans.rehearsals.sandbox import filled, imported, reporting_failure, sandbox_tables
@@ -57,7 +57,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     earlier, newest, _ = split_newest_run(read_archive(spark, data_dir))
     dimension = filled(Warehouse.sandbox(spark).dimension, latest_listings(earlier))
-    upsert(dimension, merge_batch(newest), ["id"], fingerprint_differs())
+    upsert(dimension, merge_batch(newest), ["id"], fingerprint_differs(), compared=FINGERPRINT)
     return dimension.read(spark)
 
 
