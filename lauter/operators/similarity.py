@@ -5,8 +5,12 @@ sets that share enough trigrams must share one among their rarest few (Xiao, Wan
 2008), two among their rarest few plus one, and so on. A crowded bucket can therefore be split by
 trigram, and again if need be, without parting a similar pair. Within a bucket a 64-bit digest
 rules out nearly all pairs (Sandes, Teodoro and Melo, 2017), and the rest are compared in full.
+
+A block that fits in a task is shuffled once, as texts. Its trigrams and candidate pairs, which grow
+faster than the block does, stay in that task. Only larger blocks are spread over many tasks.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -24,6 +28,11 @@ from lauter.operators.joins import (
 )
 from lauter.operators.key_filter import key_filter, key_hash, split_by
 from lauter.scratch import materialize
+from lauter.session import scoped_setting
+
+# The characters of text that a task gets on average, and the most that it gets from one block.
+LENGTH_PER_TASK = 2**20
+MAX_BLOCK_LENGTH = 2**22
 
 # A bucket of more texts than this is split, until it is keyed by MAX_KEY_TRIGRAMS trigrams.
 MAX_BUCKET = 1000
@@ -35,6 +44,8 @@ MAX_SPLIT_SIZE = 64
 # Copies of one text are paired up in tiles of about this many by this many.
 TILE_SIZE = 500
 
+_ENTRY = ("text_no", "size", "digest", "room")
+
 
 def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Pairs of (`id`, `text`) rows with equal `block` values and similar texts.
@@ -47,7 +58,11 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float) -> D
     itself = texts.where(is_repeated).select("text_id", "copies", "text_id", "copies", F.lit(1.0))
     repeated = _possibly_in(items, texts.where(is_repeated), ["block", "text"])
     copies = with_group_totals(repeated, ["block", "text"], _identity(), "id", having=is_repeated)
-    return _pair_copies(_matches(texts, threshold).union(itself), copies)
+    matches = _matches(texts, threshold)
+    named = _with_texts(matches, _possibly_paired(texts, matches)).select(
+        "a_text_id", "a_copies", "b_text_id", "b_copies", "similarity"
+    )
+    return _pair_copies(named.union(itself), copies)
 
 
 def similar_groups(items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
@@ -59,16 +74,16 @@ def similar_groups(items: DataFrame, block: Sequence[str], threshold: float) ->
     """
     items = _comparable(items, block, keep=items.columns)
     texts = _distinct_texts(items)
-    links = _matches(texts, threshold).select("a_text_id", "b_text_id").toDF("a", "b")
-    components = connected_components(links).withColumnRenamed("node", "text_id")
-    linked = _possibly_in(texts.where("copies = 1"), components, ["text_id"])
-    groups = linked.union(texts.where("copies > 1")).join(components, "text_id", "left")
+    links = _matches(texts, threshold).select("a_text_no", "b_text_no").toDF("a", "b")
+    components = connected_components(links).withColumnRenamed("node", "text_no")
+    linked = _possibly_in(texts.where("copies = 1"), components, ["text_no"])
+    groups = linked.union(texts.where("copies > 1")).join(components, "text_no", "left")
     groups = groups.where("component IS NOT NULL OR copies > 1").select(
         "block",
         "text",
         F.col("text_id").alias("group_id"),
         F.col("copies").alias("group_size"),
-        F.coalesce("component", "text_id").alias("component"),
+        F.coalesce("component", "text_no").alias("component"),
     )
     totals = [F.min("group_id").alias("cluster_id"), F.sum("group_size").alias("cluster_size")]
     groups = materialize(groups)
@@ -99,15 +114,70 @@ def _distinct_texts(items: DataFrame) -> DataFrame:
     return materialize(
         items.groupBy("block", "text")
         .agg(*_identity())
-        .withColumn("grams", trigrams("text"))
-        .withColumns({"size": F.size("grams"), "digest": _digest("grams")})
         .withColumn("text_no", F.monotonically_increasing_id())
-        .drop("grams")
     )
 
 
 def _matches(texts: DataFrame, threshold: float) -> DataFrame:
-    return _verify(_candidates(_bucket_entries(texts, threshold), threshold), texts, threshold)
+    """Each similar pair once, as `a_text_no`, `b_text_no` and `similarity`."""
+    texts = texts.select("block", "text", "text_no", F.xxhash64("block").alias("bucket"))
+    lengths = materialize(texts.groupBy("bucket").agg(F.sum(F.length("text")).alias("length")))
+    is_large = F.col("length") > MAX_BLOCK_LENGTH
+    large = F.broadcast(lengths.where(is_large))
+    length = lengths.where(~is_large).agg(F.sum("length")).first()[0] or 0
+    if large.isEmpty():
+        return _matches_within_tasks(texts, threshold, length)
+    fitting, oversized = (texts.join(large, "bucket", how) for how in ("left_anti", "left_semi"))
+    candidates = materialize(_candidates(_bucket_entries(oversized, threshold), threshold))
+    spread = _verify(_with_texts(candidates, _possibly_paired(texts, candidates)), threshold)
+    return _matches_within_tasks(fitting, threshold, length).union(materialize(spread))
+
+
+def _matches_within_tasks(texts: DataFrame, threshold: float, length: int) -> DataFrame:
+    """Deal whole blocks out to tasks. Every later key includes `bucket`, so no row moves again."""
+    spark = texts.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(length / LENGTH_PER_TASK))
+    dealt = texts.repartition(n_tasks, "bucket")
+    a, b = (F.inline("entries").alias(*(side + name for name in _ENTRY)) for side in ("a_", "b_"))
+    candidates = (
+        _trigram_entries(dealt, threshold)
+        .groupBy("gram", "bucket")
+        .agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
+        .select("*", a)
+        .where(_may_be_shorter(threshold, "a_"))
+        .select("*", b)
+        .where(_may_match(threshold))
+        .select("a_text_no", "b_text_no", "bucket")
+        .distinct()
+    )
+    # Spark would otherwise shuffle both sides of a join by all of its keys.
+    with scoped_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return materialize(_verify(_with_texts(candidates, dealt, ["bucket"]), threshold))
+
+
+def _trigram_entries(texts: DataFrame, threshold: float) -> DataFrame:
+    """An entry for each rare `gram` of a text. In an uncrowded block all texts share one `gram`."""
+    keys = F.when(F.col("is_split"), F.col("grams")).otherwise(F.array(F.lit("")))
+    commonest_first = Window.partitionBy("text_no", "bucket").orderBy(F.desc("crowd"), "gram")
+    room = F.when(F.col("is_split"), F.row_number().over(commonest_first)).otherwise(F.col("size"))
+
+    def in_company(rows: DataFrame, *by: str) -> DataFrame:
+        crowd = F.count("*").over(Window.partitionBy(*by))
+        return rows.withColumn("crowd", crowd).where(F.col("crowd") > 1)
+
+    grams = (
+        _with_trigrams(in_company(texts, "bucket", "block"))
+        .withColumn("is_split", F.col("crowd") > MAX_BUCKET)
+        .withColumn("gram", F.explode(keys))
+        .withColumn("gram", F.xxhash64("bucket", "gram"))
+    )
+    entries = in_company(grams, "gram", "bucket").withColumn("room", room)
+    return entries.where(F.col("room") >= _at_least(threshold * F.col("size")))
+
+
+def _with_trigrams(texts: DataFrame) -> DataFrame:
+    summaries = {"size": F.size("grams"), "digest": _digest("grams")}
+    return texts.withColumn("grams", trigrams("text")).withColumns(summaries)
 
 
 def _digest(grams: str) -> Column:
@@ -153,8 +223,8 @@ def _bucket_entries(texts: DataFrame, threshold: float) -> DataFrame:
     """
     size, least_shared = F.col("size"), _at_least(threshold * F.col("size"))
     is_crowded = F.col("crowd") > MAX_BUCKET
-    columns = ("bucket", "text_no", "size", "digest", "room")
-    blocks = texts.withColumns({"bucket": F.xxhash64("block"), "room": size})
+    columns = ("bucket", *_ENTRY)
+    blocks = _with_trigrams(texts).withColumn("room", size)
     entries = materialize(_with_crowds(blocks.select(*columns, "text")))
     rare, settled = None, []
     for depth in range(MAX_KEY_TRIGRAMS):
@@ -176,36 +246,56 @@ def _bucket_entries(texts: DataFrame, threshold: float) -> DataFrame:
     return reduce(DataFrame.union, settled, entries.select(*columns))
 
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+def _may_be_shorter(threshold: float, side: str = "") -> Column:
+    """Whether an entry has the room to match a text of its own size or more."""
     share = threshold / (1 + threshold)
-    shorter = entries.where(F.col("room") >= _at_least(2 * share * F.col("size")))
-    needed = _at_least(share * (F.col("a_size") + F.col("b_size")))
+    return F.col(f"{side}room") >= _at_least(2 * share * F.col(f"{side}size"))
+
+
+def _may_match(threshold: float) -> Column:
+    """Whether two entries, the shorter first, can share enough trigrams."""
+    needed = _at_least(threshold / (1 + threshold) * (F.col("a_size") + F.col("b_size")))
     by_digest = F.expr("(a_size + b_size - bit_count(a_digest ^ b_digest)) / 2")
+    in_order = F.expr("a_size < b_size OR a_size = b_size AND a_text_no < b_text_no")
+    return (F.least(by_digest, "a_room", "b_room") >= needed) & in_order
+
+
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    shorter = entries.where(_may_be_shorter(threshold))
     # A bucket that no trigram could split is compared tile by tile.
     shorter, entries = tile_crowded_keys(shorter, entries, "bucket", spread_by="text_no")
     keys = ["bucket", "tile"]
     return (
         prefixed(shorter, "a_", keep=keys)
         .join(prefixed(entries, "b_", keep=keys), keys)
-        .where(F.least(by_digest, "a_room", "b_room") >= needed)
-        .where("a_size < b_size OR a_size = b_size AND a_text_no < b_text_no")
+        .where(_may_match(threshold))
         .select("a_text_no", "b_text_no")
         .distinct()
     )
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    candidates = materialize(candidates)
-    ends = candidates.select(F.explode(F.array("a_text_no", "b_text_no")).alias("text_no"))
-    texts = _possibly_in(texts, ends, ["text_no"])
+def _possibly_paired(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("a_text_no", "b_text_no")).alias("text_no"))
+    return _possibly_in(texts, ends, ["text_no"])
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
     for side in ("a_", "b_"):
-        candidates = candidates.join(prefixed(texts, side), f"{side}text_no")
-    common = F.size(F.array_intersect(trigrams("a_text"), trigrams("b_text")))
-    similarity = F.expr("common / (a_size + b_size - common)").alias("similarity")
+        pairs = pairs.join(prefixed(texts, side, keep=shared), [f"{side}text_no", *shared])
+    return pairs
+
+
+def _verify(pairs: DataFrame, threshold: float) -> DataFrame:
+    def jaccard(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return common / (F.size(sets["a"]) + F.size(sets["b"]) - common)
+
+    # As the argument of a function, each set is built once however often it is used.
+    sets = F.struct(trigrams("a_text").alias("a"), trigrams("b_text").alias("b"))
+    similarity = F.explode(F.transform(F.array(sets), jaccard)).alias("similarity")
     return (
-        candidates.where(F.col("a_block") == F.col("b_block"))
-        .withColumn("common", common)
-        .select("a_text_id", "a_copies", "b_text_id", "b_copies", similarity)
+        pairs.where(F.col("a_block") == F.col("b_block"))
+        .select("a_text_no", "b_text_no", similarity)
         .where(F.col("similarity") >= threshold)
     )
 

@@ -1,6 +1,10 @@
 """Texts that resemble no other stay out of the joins that make clusters."""
 
+import itertools
+import random
+
 from lauter.control import control_frame
+from lauter.operators import joins, similarity
 from lauter.operators.similarity import similar_groups
 from tests.volume.support import BULK_BYTES, N_LISTINGS, noise, shuffling_under
 
@@ -12,3 +16,34 @@ def test_the_ids_of_unclustered_texts_are_shuffled_once(spark):
     with shuffling_under(spark, 1.5 * BULK_BYTES):
         groups = similar_groups(rows, ["area"], 0.7).select("id", "group_id", "cluster_size")
         assert sorted(groups.collect()) == [("a", "a", 3), ("b", "a", 3), ("c", "c", 3)]
+
+
+def test_the_trigrams_of_a_crowded_block_are_not_shuffled(plain):
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    items = [(str(n), "x", noise(n, 30)) for n in range(3 * similarity.MAX_BUCKET)]
+    items += [("a", "x", "millstone"), ("b", "x", "millstones")]
+    rows = control_frame(plain, items, "id string, area string, text string")
+    with shuffling_under(plain, 200 * len(items)):
+        groups = similar_groups(rows, ["area"], 0.7).select("id", "cluster_id")
+        assert sorted(groups.collect()) == [("a", "a"), ("b", "a")]
+
+
+def test_no_link_is_lost_in_blocks_that_fit_a_task_or_exceed_it(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_BLOCK_LENGTH", 2000)
+    monkeypatch.setattr(similarity, "MAX_BUCKET", 6)
+    monkeypatch.setattr(similarity, "MAX_SPLIT_SIZE", 28)
+    monkeypatch.setattr(joins, "MEMBERS_PER_TILE", 4)
+    rng, items = random.Random(7), []
+    for length in (3, 5, 12, 20, 30, 45, 70):
+        stem = "".join(rng.choices("abcdefgh", k=length))
+        for area in ["oversized"] * 25 + ["fitting"] * 8:
+            cut = rng.randrange(length)
+            items.append((f"{len(items):04}", area, stem[:cut] + rng.choice("abc") + stem[cut:]))
+    sets = [(key, area, {t[at : at + 3] for at in range(len(t) - 2)}) for key, area, t in items]
+    expected = [
+        (left, right, len(a & b) / len(a | b))
+        for (left, area, a), (right, other_area, b) in itertools.combinations(sets, 2)
+        if area == other_area and len(a & b) / len(a | b) >= 0.7
+    ]
+    rows = control_frame(spark, items, "id string, area string, text string")
+    assert sorted(similarity.similar_pairs(rows, ["area"], 0.7).collect()) == expected
