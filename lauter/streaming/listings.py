@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lauter.operators.cleaning import dimension_rows
-from lauter.operators.joins import narrowed_to
+from lauter.operators.joins import narrowed_to, too_many_to_broadcast
 from lauter.operators.merge import changed_rows, replaced_rows, stored
 from lauter.operators.snapshots import newest_records, newest_rows
 from lauter.operators.summary import REQUIRED_FLAGS, shift_counts
@@ -98,9 +98,11 @@ def update_counts(batch: DataFrame, batch_no: int, members: Table, counts: Table
     if not published.where(F.col("batch_no") >= batch_no).isEmpty():
         return
     columns = ("id", *_MEMBERSHIP, "run_id", "record_no")
-    arrived = materialize(newest_rows(batch).select(*columns))
     earlier = keyed_log.prepare_for(spark, members, batch_no)
-    known = newest_records(narrowed_to(earlier, arrived, ["id"]))
+    if not too_many_to_broadcast(batch):
+        earlier = narrowed_to(earlier, batch, ["id"])
+    # Both sides stay partitioned by id from picking their newest records to the join.
+    known, arrived = newest_records(earlier), newest_rows(batch).select(*columns)
     moves = materialize(changed_rows(known, arrived, ["id"], _is_newer()))
 
     append_once(members, moves, batch_no)
