@@ -7,7 +7,13 @@ from lauter.functions.fingerprint import field_text
 from lauter.functions.flags import all_filled, all_of
 from lauter.operators import merge
 from lauter.operators.cleaning import VALUE_COLUMNS, dimension_rows
-from lauter.operators.snapshots import latest_listings, observations, previous, split_newest_run
+from lauter.operators.snapshots import (
+    latest_listings,
+    newest_records,
+    observations,
+    previous,
+    split_newest_run,
+)
 from lauter.schemas import DIMENSION, STATE_KEYS
 from lauter.scratch import materialize
 from lauter.sources.exports import read_archive
@@ -24,7 +30,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     stays = all_of(F.col(key).eqNullSafe(merge.stored(key)) for key in STATE_KEYS)
     moves = (F.col("action") == merge.UPDATE) & ~stays
     judged = merge.match_rows(target, dimension_rows(newest), ["id"], merge.fingerprint_differs())
-    retained = merge.unmatched_rows(target, newest.select("id").distinct(), ["id"])
+    # Repeated ids are dropped in the order that the join needs anyway, without a table of all ids.
+    retained = merge.unmatched_rows(target, newest_records(newest), ["id"])
     return judged.select("id", "record_no", "action", moves.alias("changes_partition")).union(
         retained.select("id", F.lit(None), F.lit(merge.RETAINED), F.lit(False))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lauter.jobs import history, quarantine
 from lauter.jobs.backfill import backfill
 from lauter.jobs.curate import curate
+from lauter.operators.cleaning import fingerprinted
 from lauter.operators.merge import FINGERPRINT, as_active, fingerprint_differs
 from lauter.operators.snapshots import latest_listings, merge_batch, split_newest_run
 from lauter.plans.cleaning.records import current_listings
@@ -23,7 +24,9 @@ def ready_to_curate(spark: SparkSession, data_dir: str) -> tuple[RawLayer, Table
     """The exported raw layer, and a dimension that holds the archive's current listings."""
     warehouse = Warehouse.sandbox(spark)
     raw = imported(spark, data_dir, warehouse.raw)
-    return raw, filled(warehouse.dimension, current_listings(spark, data_dir))
+    # A fingerprint does not compress, so it is computed after the shuffle.
+    listings = warehouse.dimension.balanced(current_listings(spark, data_dir).drop(*FINGERPRINT))
+    return raw, filled(warehouse.dimension, fingerprinted(listings), arranged=True)
 
 
 def curate_on_run_day(

@@ -1,6 +1,7 @@
 """Bulky records and a meter for shuffles. The long addresses and ids are made up for the tests."""
 
 import random
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
@@ -33,6 +34,21 @@ def in_small_splits(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.input_file_block_length() <= 16 * 2**20).isNull())
 
 
+def written_as_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Bulky `rows`, which fail if a task holds all of them back before it opens a file."""
+    root = Path(folder.removeprefix("file:"))
+
+    def pass_on(batches: Iterator) -> Iterator:
+        for batch in batches:
+            yield from (batch.slice(start, 50) for start in range(0, len(batch), 50))
+        deadline = time.monotonic() + 10
+        while not any(root.rglob("*.parquet")):
+            assert time.monotonic() < deadline, "All rows were held back"
+            time.sleep(0.05)
+
+    return rows.coalesce(1).mapInArrow(pass_on, rows.schema)
+
+
 @contextmanager
 def shuffling_under(spark: SparkSession, limit: float) -> Iterator[None]:
     """Fail if the block leaves `limit` bytes of shuffle files or more."""

@@ -2,8 +2,14 @@
 
 from lauter.operators import joins
 from lauter.plans.rehearsals.curation import curate_job
-from tests.builders import archived, body, commit, page, run, write_exports
-from tests.volume.support import BULK_BYTES, bulky_listings, one_renamed, shuffling_under
+from tests.builders import archived, body, commit, frame, page, run, write_exports
+from tests.volume.support import (
+    BULK_BYTES,
+    bulky_listings,
+    one_renamed,
+    shuffling_under,
+    written_as_read,
+)
 
 
 def test_only_building_the_dimension_shuffles_all_listings(spark, tmp_path, monkeypatch):
@@ -16,3 +22,11 @@ def test_only_building_the_dimension_shuffles_all_listings(spark, tmp_path, monk
     )
     with shuffling_under(spark, 2.5 * BULK_BYTES):
         assert curate_job(spark, folder).where("name = 'Renamed'").count() == 1
+
+
+def test_pages_are_imported_without_a_sort(spark, warehouse):
+    pages = [page(run(1 + n % 2), n, body(record)) for n, record in enumerate(bulky_listings())]
+    raw = warehouse.raw
+    raw.import_pages(written_as_read(frame(spark, "raw_pages", pages), raw.pages.location))
+    stored = raw.pages.read(spark).select("page", "run_id", "body").collect()
+    assert sorted(stored) == [(each["page"], each["run_id"], each["body"]) for each in pages]

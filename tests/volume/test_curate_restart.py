@@ -1,7 +1,9 @@
 """Restarting and repeating a curation do not shuffle the run."""
 
+from lauter.plans.cleaning.records import current_listings
+from lauter.plans.rehearsals.curation import ready_to_curate
 from lauter.plans.rehearsals.recovery import curate_restart
-from tests.builders import archived, body, commit, page, run, write_exports
+from tests.builders import archived, body, commit, listing, page, run, write_exports
 from tests.volume.support import BULK_BYTES, bulky_listings, one_renamed, shuffling_under
 
 
@@ -15,3 +17,13 @@ def test_only_building_the_dimension_shuffles_all_listings(spark, tmp_path):
     with shuffling_under(spark, 2.5 * BULK_BYTES):
         names = [row.name for row in curate_restart(spark, folder).collect()]
     assert sorted(names) == sorted(record["name"] for record in one_renamed())
+
+
+def test_the_starting_dimension_is_shuffled_without_its_fingerprints(spark, tmp_path):
+    records = [listing(str(n), name=str(n)) for n in range(5000)]
+    records.append(listing("placeless", country="", state_province=""))
+    folder = write_exports(tmp_path, listing_records=archived((run(1), records)))
+    with shuffling_under(spark, 75 * len(records)):
+        _, dimension = ready_to_curate(spark, folder)
+    expected = current_listings(spark, folder).collect()
+    assert sorted(dimension.read(spark).collect()) == sorted(expected)

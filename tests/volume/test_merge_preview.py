@@ -11,3 +11,10 @@ def test_the_target_is_read_in_small_splits(plain, bulky_dir, monkeypatch):
     )
     actions = changes.classify_changes(plain, bulky_dir).groupBy("action").count()
     assert sorted(actions.collect()) == [("retained", 4999), ("unchanged", 1)]
+
+
+def test_no_task_keeps_a_table_of_the_delivered_ids(plain, bulky_dir, capsys):
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    changes.classify_changes(plain, bulky_dir).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "HashAggregate" not in plan and "HashJoin" not in plan

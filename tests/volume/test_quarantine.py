@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from lauter.jobs import quarantine
+from lauter.operators.cleaning import dimension_rows
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.sources.exports import read_archive
 from lauter.storage.compaction import file_layout
-from tests.volume.support import URL_BYTES, in_small_splits
+from tests.volume.support import URL_BYTES, in_small_splits, written_as_read
 
 
 def test_records_are_sorted_in_small_splits_and_stored_compactly(plain, bulky_dir):
@@ -14,3 +15,11 @@ def test_records_are_sorted_in_small_splits_and_stored_compactly(plain, bulky_di
     quarantine.sort_records(in_small_splits(read_archive(plain, bulky_dir)), *tables)
     assert [table.read(plain).count() for table in tables] == [5001, 0]
     assert file_layout(plain, tables[0]).agg(F.sum("n_bytes")).first()[0] < 0.7 * 5001 * URL_BYTES
+
+
+def test_accepted_records_are_written_by_run_without_a_sort(plain, bulky_dir):
+    (accepted,) = sandbox_tables(plain, quarantine.accepted_table)
+    records = written_as_read(read_archive(plain, bulky_dir), accepted.location)
+    accepted.overwrite_partitions(dimension_rows(records))
+    runs = accepted.read(plain).groupBy("run_id").count()
+    assert [n_records for _, n_records in sorted(runs.collect())] == [5000, 1]

@@ -1,10 +1,18 @@
 """Dealing a table into parts sorts it, which must fit a task's memory."""
 
 from lauter.sources.exports import read_archive
+from lauter.streaming import replay
 from lauter.streaming.replay import Inbox
-from tests.volume.support import in_small_splits
+from tests.volume.support import in_small_splits, written_as_read
 
 
 def test_an_inbox_is_filled_in_small_splits(plain, bulky_dir):
     inbox = Inbox(in_small_splits(read_archive(plain, bulky_dir)), shuffle_by="record_no")
     assert inbox.files_per_part == [2, 2, 2]
+
+
+def test_an_inbox_is_filled_without_a_sort(plain, bulky_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "scratch_folder", lambda spark, purpose: str(tmp_path))
+    records = written_as_read(read_archive(plain, bulky_dir), str(tmp_path))
+    assert Inbox(records, shuffle_by="record_no").files_per_part == [1, 1, 1]
+    assert plain.read.parquet(f"{tmp_path}/waiting").count() == 5001

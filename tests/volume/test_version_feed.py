@@ -3,11 +3,21 @@
 from functools import partial
 
 from lauter.plans.rehearsals.sandbox import sandbox_tables
+from lauter.sources.exports import read_archive
 from lauter.streaming import listings
-from lauter.streaming.replay import replay
+from lauter.streaming.replay import Inbox, replay
+from tests.volume.support import written_as_read
 
 
 def test_a_version_seen_in_two_splits_is_emitted_once(plain, bulky_inbox):
     (feed,) = sandbox_tables(plain, listings.version_feed_table)
     replay(partial(listings.start_version_feed, feed=feed), bulky_inbox)
     assert feed.read(plain).count() == 5000
+
+
+def test_an_archive_reaches_the_feed_without_being_sorted(plain, bulky_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("lauter.streaming.replay.scratch_folder", lambda _, n: f"{tmp_path}/{n}")
+    inbox = Inbox(written_as_read(read_archive(plain, bulky_dir), str(tmp_path)), "record_no")
+    (feed,) = sandbox_tables(plain, listings.version_feed_table)
+    replay(partial(listings.start_version_feed, feed=feed), inbox)
+    assert feed.read(plain).count() == 5000
