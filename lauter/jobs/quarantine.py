@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from lauter.operators.cleaning import dimension_rows, resolve
 from lauter.operators.joins import broadcast_if_small, look_up
+from lauter.operators.key_filter import repeated_keys, split_by
 from lauter.schemas import DIMENSION, INGESTION_DATE, PAGE, RECORD_NO, RUN_ID, SOURCE_RECORD, column
 from lauter.storage.tables import Table
 from lauter.storage.warehouse import Warehouse
@@ -40,9 +41,10 @@ def with_reasons(records: DataFrame) -> DataFrame:
     Of a run's records with one id, all but the last are superseded. Only the ids that do repeat
     are joined back, so while they are few the records themselves are not shuffled.
     """
+    keyed, keys = records.where(F.col("id").isNotNull()), ["run_id", "id"]
+    suspects, _ = split_by(keyed, repeated_keys(keyed, keys), keys)
     repeats = broadcast_if_small(
-        records.where(F.col("id").isNotNull())
-        .groupBy("run_id", "id")
+        suspects.groupBy(keys)
         .agg(F.count("*").alias("copies"), F.max("record_no").alias("last_record_no"))
         .where(F.col("copies") > 1)
     )
@@ -51,7 +53,7 @@ def with_reasons(records: DataFrame) -> DataFrame:
         .when(F.col("record_no") < F.col("last_record_no"), "superseded")
         .when(~F.col("has_proper_encoding"), "bad_encoding")
     )
-    joined = look_up(records, repeats, ["run_id", "id"])
+    joined = look_up(records, repeats, keys)
     flagged = resolve(joined.withColumn("as_sent", F.struct(*records.columns)))
     return flagged.select("as_sent.*", reason.alias("reason"))
 

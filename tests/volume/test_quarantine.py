@@ -7,7 +7,16 @@ from lauter.operators.cleaning import dimension_rows
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.sources.exports import read_archive
 from lauter.storage.compaction import file_layout
-from tests.volume.support import URL_BYTES, in_small_splits, written_as_read
+from tests.builders import archive, listing, run
+from tests.volume.support import (
+    BULK_BYTES,
+    N_LISTINGS,
+    URL_BYTES,
+    in_small_splits,
+    noise,
+    shuffling_under,
+    written_as_read,
+)
 
 
 def test_records_are_sorted_in_small_splits_and_stored_compactly(plain, bulky_dir):
@@ -23,3 +32,11 @@ def test_accepted_records_are_written_by_run_without_a_sort(plain, bulky_dir):
     accepted.overwrite_partitions(dimension_rows(records))
     runs = accepted.read(plain).groupBy("run_id").count()
     assert [n_records for _, n_records in sorted(runs.collect())] == [5000, 1]
+
+
+def test_ids_that_do_not_repeat_are_not_shuffled(spark):
+    listings = [listing(noise(number)) for number in range(N_LISTINGS)]
+    records = archive(spark, (run(1), [*listings, listings[7]]), (run(2), listings))
+    with shuffling_under(spark, BULK_BYTES / 4):
+        rejected = quarantine.with_reasons(records).where("reason IS NOT NULL").collect()
+    assert [(row.record_no, row.reason) for row in rejected] == [(7, "superseded")]
