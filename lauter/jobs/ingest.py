@@ -13,6 +13,7 @@ from lauter.errors import IngestFailed
 from lauter.operators.pages import MIN_RECORDS
 from lauter.operators.request_log import ATTEMPT_KEYS, answers, judge_runs
 from lauter.operators.runs import RUN_KEYS, SUCCESS, Run
+from lauter.session import small_splits
 from lauter.sources.paged_service import PageSource
 from lauter.storage.raw_layer import RawLayer
 
@@ -71,7 +72,8 @@ def ingest(
     outcomes = {run: RunOutcome(run, SKIPPED) for run in runs}
     due = _due_runs(raw.marker_log(spark), runs, several_per_day)
     if due:
-        with source.request_log(spark, due) as request_log:
+        # A run is a small part of a log, so in large splits a few tasks would parse all its pages.
+        with source.request_log(spark, due) as request_log, small_splits(spark):
             judged = _decide(request_log, due, min_records, source.max_attempts)
             taken = judged if several_per_day else _until_first_commit(judged)
             _land(raw, request_log, taken, source.max_attempts)
