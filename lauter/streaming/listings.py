@@ -133,11 +133,12 @@ def start_version_feed(records: DataFrame, feed: Table, schedule: Schedule) -> S
 
     This is an aggregation and not `dropDuplicates`, which would shuffle every copy of a
     much-repeated record to one task. A version is new while all its sightings share a batch time.
+    Fingerprints are shuffled and kept in the state as bytes, which take half the room of hex text.
     """
     sightings = (
         dimension_rows(records.where(F.col("id").isNotNull()))
         .withColumn("seen_at", F.current_timestamp())
-        .groupBy("id", "hash_merge")
+        .groupBy("id", F.unhex("hash_merge").alias("digest"))
         .agg(
             F.min(F.struct("record_no", "run_id")).alias("first"),
             (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
@@ -145,6 +146,7 @@ def start_version_feed(records: DataFrame, feed: Table, schedule: Schedule) -> S
     )
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        append_once(feed, batch.where("is_new").select("id", "hash_merge", "first.*"), batch_no)
+        hash_merge = F.lower(F.hex("digest")).alias("hash_merge")
+        append_once(feed, batch.where("is_new").select("id", hash_merge, "first.*"), batch_no)
 
     return schedule.start(sightings, write, mode="update")

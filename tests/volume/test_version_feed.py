@@ -2,11 +2,13 @@
 
 from functools import partial
 
+from lauter.operators.cleaning import dimension_rows
 from lauter.plans.rehearsals.sandbox import sandbox_tables
 from lauter.sources.exports import read_archive
 from lauter.streaming import listings
 from lauter.streaming.replay import Inbox, replay
-from tests.volume.support import written_as_read
+from tests.builders import archive, listing, run
+from tests.volume.support import shuffling_under, written_as_read
 
 
 def test_a_version_seen_in_two_splits_is_emitted_once(plain, bulky_inbox):
@@ -21,3 +23,14 @@ def test_an_archive_reaches_the_feed_without_being_sorted(plain, bulky_dir, tmp_
     (feed,) = sandbox_tables(plain, listings.version_feed_table)
     replay(partial(listings.start_version_feed, feed=feed), inbox)
     assert feed.read(plain).count() == 5000
+
+
+def test_fingerprints_are_shuffled_as_bytes_and_emitted_as_text(spark):
+    records = archive(spark, (run(1), [listing(str(n), name=str(n)) for n in range(20_000)]))
+    inbox = Inbox(records, "record_no")
+    (feed,) = sandbox_tables(spark, listings.version_feed_table)
+    with shuffling_under(spark, 70 * 20_000):
+        replay(partial(listings.start_version_feed, feed=feed), inbox)
+    columns = ("id", "hash_merge", "record_no", "run_id")
+    expected = dimension_rows(records).select(*columns).collect()
+    assert sorted(feed.read(spark).select(*columns).collect()) == sorted(expected)
