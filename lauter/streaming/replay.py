@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.scratch import TRANSIENT_FILE_OPTIONS, scratch_folder
+from lauter.scratch import scratch_folder
 from lauter.session import small_splits, unsorted_writes
 from lauter.storage import files
 from lauter.streaming.schedule import Schedule
@@ -30,7 +30,7 @@ class Inbox:
         self.spark, self.schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self.spark, "replay")
         dealt = rows.withColumn("part", F.pmod(F.xxhash64(shuffle_by), F.lit(parts)))
-        writer = dealt.write.options(**TRANSIENT_FILE_OPTIONS).partitionBy("part")
+        writer = dealt.write.partitionBy("part")
         with small_splits(self.spark), unsorted_writes(self.spark):
             writer.parquet(f"{self._folder}/waiting", compression="zstd")
         files.make_folder(self.spark, f"{self._folder}/inbox")

@@ -1,5 +1,7 @@
 """Dealing a table into parts sorts it, which must fit a task's memory."""
 
+import pyarrow.parquet as pq
+
 from lauter.sources.exports import read_archive
 from lauter.streaming import replay
 from lauter.streaming.replay import Inbox
@@ -16,3 +18,10 @@ def test_an_inbox_is_filled_without_a_sort(plain, bulky_dir, tmp_path, monkeypat
     records = written_as_read(read_archive(plain, bulky_dir), str(tmp_path))
     assert Inbox(records, shuffle_by="record_no").files_per_part == [1, 1, 1]
     assert plain.read.parquet(f"{tmp_path}/waiting").count() == 5001
+
+
+def test_an_inbox_stores_a_repeated_value_once_per_file(plain, bulky_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "scratch_folder", lambda spark, purpose: str(tmp_path))
+    Inbox(read_archive(plain, bulky_dir).select("city", "record_no"), shuffle_by="record_no")
+    cities = [pq.read_metadata(path).row_group(0).column(0) for path in tmp_path.rglob("*.parquet")]
+    assert sum(chunk.num_values for chunk in cities if chunk.has_dictionary_page) == 5001
