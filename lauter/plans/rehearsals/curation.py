@@ -10,10 +10,14 @@ from lauter.jobs.backfill import backfill
 from lauter.jobs.curate import curate
 from lauter.operators.cleaning import fingerprinted
 from lauter.operators.merge import FINGERPRINT, as_active, fingerprint_differs
-from lauter.operators.snapshots import latest_listings, merge_batch, split_newest_run
-from lauter.plans.cleaning.records import current_listings
+from lauter.operators.snapshots import (
+    latest_listings,
+    merge_batch,
+    split_newest_run,
+    without_outdated,
+)
 from lauter.plans.rehearsals.sandbox import filled, imported, reporting_failure, sandbox_tables
-from lauter.sources.exports import read_archive, read_export
+from lauter.sources.exports import read_archive, read_export, read_listings
 from lauter.storage.raw_layer import RawLayer
 from lauter.storage.tables import Table
 from lauter.storage.upsert import upsert
@@ -25,7 +29,7 @@ def ready_to_curate(spark: SparkSession, data_dir: str) -> tuple[RawLayer, Table
     warehouse = Warehouse.sandbox(spark)
     raw = imported(spark, data_dir, warehouse.raw)
     # A fingerprint does not compress, so it is computed after the shuffle.
-    listings = warehouse.dimension.balanced(current_listings(spark, data_dir).drop(*FINGERPRINT))
+    listings = warehouse.dimension.balanced(read_listings(spark, data_dir).drop(*FINGERPRINT))
     return raw, filled(warehouse.dimension, fingerprinted(listings), arranged=True)
 
 
@@ -59,7 +63,8 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     last record counts, and every record without an id is inserted.
     """
     earlier, newest, _ = split_newest_run(read_archive(spark, data_dir))
-    dimension = filled(Warehouse.sandbox(spark).dimension, latest_listings(earlier))
+    listings = latest_listings(without_outdated(earlier))
+    dimension = filled(Warehouse.sandbox(spark).dimension, listings)
     upsert(dimension, merge_batch(newest), ["id"], fingerprint_differs(), compared=FINGERPRINT)
     return dimension.read(spark)
 
@@ -68,7 +73,7 @@ def merge_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `merge_upsert`, but the listings that the newest run lacks are marked inactive."""
     earlier, newest, run_id = split_newest_run(read_archive(spark, data_dir))
     table = history.active_listings_table(Warehouse.sandbox(spark))
-    filled(table, as_active(latest_listings(earlier)))
+    filled(table, as_active(latest_listings(without_outdated(earlier))))
     history.merge_snapshot(latest_listings(newest), run_id, table)
     return table.read(spark)
 

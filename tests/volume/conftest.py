@@ -4,8 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lauter.sources.exports import EXPORT_SCHEMAS
-from tests.builders import archived, run, write_exports
-from tests.volume.support import bulky_listings, in_small_splits
+from tests.builders import archived, listing, run, write_exports
+from tests.volume.support import N_LISTINGS, bulky_listings, in_small_splits, noise
 
 
 @pytest.fixture
@@ -27,6 +27,17 @@ def bulky_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def snapshots_dir(tmp_path_factory) -> str:
+    """An archive of six runs of the same listings with bulky names, each run in a row group."""
+    folder = tmp_path_factory.mktemp("snapshots")
+    listings = [listing(str(number), name=noise(number)) for number in range(N_LISTINGS)]
+    records = archived(*((run(day), listings) for day in range(1, 7)))
+    path = f"{write_exports(folder, listing_records=records)}/listing_records.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=N_LISTINGS)
+    return str(folder)
+
+
 @pytest.fixture
 def bulky_inbox(plain, bulky_dir):
     """An inbox with that archive as its one file, which must be read in small splits."""

@@ -1,8 +1,12 @@
 """Restarting and repeating a curation do not shuffle the run."""
 
+import pytest
+
+from lauter.operators import key_filter
 from lauter.plans.cleaning.records import current_listings
 from lauter.plans.rehearsals.curation import ready_to_curate
 from lauter.plans.rehearsals.recovery import curate_restart
+from lauter.sources.exports import read_listings
 from tests.builders import archived, body, commit, listing, page, run, write_exports
 from tests.volume.support import BULK_BYTES, bulky_listings, one_renamed, shuffling_under
 
@@ -27,3 +31,24 @@ def test_the_starting_dimension_is_shuffled_without_its_fingerprints(spark, tmp_
         _, dimension = ready_to_curate(spark, folder)
     expected = current_listings(spark, folder).collect()
     assert sorted(dimension.read(spark).collect()) == sorted(expected)
+
+
+def test_records_that_a_later_run_replaces_are_not_shuffled(spark, snapshots_dir):
+    with shuffling_under(spark, 2.5 * BULK_BYTES):
+        _, dimension = ready_to_curate(spark, snapshots_dir)
+    expected = current_listings(spark, snapshots_dir).collect()
+    assert sorted(dimension.read(spark).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("n_words", [1, key_filter.MAX_WORDS])
+def test_each_listing_keeps_its_newest_record_in_any_run(spark, tmp_path, monkeypatch, n_words):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", n_words)
+    ids = {1: [*range(100), 0], 2: [*range(30, 100), 50], 3: [99, 100, 99]}
+    runs = [
+        (run(day), [listing(None), *(listing(str(n), name=f"{day}.{i}") for i, n in enumerate(ns))])
+        for day, ns in ids.items()
+    ]
+    folder = write_exports(tmp_path, listing_records=archived(*runs))
+    expected = current_listings(spark, folder).collect()
+    assert len(expected) == 101
+    assert sorted(read_listings(spark, folder).collect()) == sorted(expected)
