@@ -15,14 +15,16 @@ from lauter.operators.cleaning import FLAG_COLUMNS
 from lauter.plans.cleaning.records import current_listings
 from lauter.schemas import CITY_KEYS, COORDINATES, STATE_KEYS
 from lauter.scratch import materialize
-from lauter.sources.exports import read_export
+from lauter.session import small_shuffle_reads
+from lauter.sources.exports import read_export, read_listings
 
 N_REGIONS = 12
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely type for every listing, to fill the null types that the summary warns about."""
-    predictions = predict_types(current_listings(spark, data_dir))
+    with small_shuffle_reads(spark):
+        predictions = predict_types(read_listings(spark, data_dir))
     report_accuracy(predictions, F.col("predicted_type") == F.col("label"), "The type model")
     return predictions
 

@@ -2,10 +2,17 @@
 
 from lauter.models.listing_type import predict_types
 from lauter.operators.snapshots import latest_listings
+from lauter.plans.predictions.listings import predict_brewery_type
 from lauter.sources.exports import read_archive
-from tests.volume.support import in_small_splits
+from tests.volume.support import BULK_BYTES, N_LISTINGS, in_small_splits, shuffling_under
 
 
 def test_examples_are_read_in_small_splits(plain, bulky_dir):
     listings = latest_listings(in_small_splits(read_archive(plain, bulky_dir)))
     assert predict_types(listings).groupBy("predicted_type").count().collect() == [("micro", 5000)]
+
+
+def test_outdated_records_do_not_reach_the_tasks_that_pick_examples(spark, snapshots_dir):
+    with shuffling_under(spark, 2 * BULK_BYTES):
+        predicted = predict_brewery_type(spark, snapshots_dir).groupBy("predicted_type").count()
+        assert predicted.collect() == [("micro", N_LISTINGS)]
