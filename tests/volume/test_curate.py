@@ -1,7 +1,8 @@
 """Curation shuffles the changed records, however many they are."""
 
 from lauter.operators import joins
-from lauter.plans.rehearsals.curation import curate_job
+from lauter.plans.cleaning.records import current_listings
+from lauter.plans.rehearsals.curation import curate_job, ready_to_curate
 from tests.builders import archived, body, commit, frame, page, run, write_exports
 from tests.volume.support import (
     BULK_BYTES,
@@ -30,3 +31,10 @@ def test_pages_are_imported_without_a_sort(spark, warehouse):
     raw.import_pages(written_as_read(frame(spark, "raw_pages", pages), raw.pages.location))
     stored = raw.pages.read(spark).select("page", "run_id", "body").collect()
     assert sorted(stored) == [(each["page"], each["run_id"], each["body"]) for each in pages]
+
+
+def test_a_listing_is_shuffled_once_on_its_way_into_the_dimension(spark, snapshots_dir):
+    with shuffling_under(spark, 1.5 * BULK_BYTES):
+        _, dimension = ready_to_curate(spark, snapshots_dir)
+    expected = current_listings(spark, snapshots_dir).collect()
+    assert sorted(dimension.read(spark).collect()) == sorted(expected)
