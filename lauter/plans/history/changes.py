@@ -13,9 +13,11 @@ from lauter.operators.snapshots import (
     observations,
     previous,
     split_newest_run,
+    without_outdated,
 )
 from lauter.schemas import DIMENSION, STATE_KEYS
 from lauter.scratch import materialize
+from lauter.session import small_shuffle_reads
 from lauter.sources.exports import read_archive
 
 
@@ -26,7 +28,9 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     'retained'. An update that `changes_partition` makes the merge rewrite two partitions.
     """
     earlier, newest, _ = split_newest_run(read_archive(spark, data_dir))
-    target = materialize(latest_listings(earlier).select("id", "hash_merge", *STATE_KEYS))
+    listings = latest_listings(without_outdated(earlier))
+    with small_shuffle_reads(spark):
+        target = materialize(listings.select("id", "hash_merge", *STATE_KEYS))
     stays = all_of(F.col(key).eqNullSafe(merge.stored(key)) for key in STATE_KEYS)
     moves = (F.col("action") == merge.UPDATE) & ~stays
     judged = merge.match_rows(target, dimension_rows(newest), ["id"], merge.fingerprint_differs())

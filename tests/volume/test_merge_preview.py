@@ -2,7 +2,7 @@
 
 from lauter.operators.snapshots import latest_listings
 from lauter.plans.history import changes
-from tests.volume.support import in_small_splits
+from tests.volume.support import BULK_BYTES, N_LISTINGS, in_small_splits, shuffling_under
 
 
 def test_the_target_is_read_in_small_splits(plain, bulky_dir, monkeypatch):
@@ -18,3 +18,9 @@ def test_no_task_keeps_a_table_of_the_delivered_ids(plain, bulky_dir, capsys):
     changes.classify_changes(plain, bulky_dir).explain()
     plan = capsys.readouterr().out
     assert "LeftAnti" in plan and "HashAggregate" not in plan and "HashJoin" not in plan
+
+
+def test_outdated_records_do_not_reach_the_tasks_that_build_the_target(spark, snapshots_dir):
+    with shuffling_under(spark, 1.5 * BULK_BYTES):
+        actions = changes.classify_changes(spark, snapshots_dir).groupBy("action").count()
+        assert actions.collect() == [("unchanged", N_LISTINGS)]
